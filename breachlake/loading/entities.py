@@ -1,0 +1,142 @@
+"""Giving ids to the catalog values and entities that a delivery names."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from breachlake.functions.expressions import named
+from breachlake.functions.forms import level_of
+from breachlake.loading.variants import first_descriptions
+from breachlake.model import Model
+from breachlake.operators.frames import union_all
+from breachlake.operators.joins import is_small
+from breachlake.operators.numbering import assign_positions
+from breachlake.schema import KEYED_TABLES, LEVEL_CATALOGS, Table
+from breachlake.session import concurrently
+from breachlake.sources.scratch import Scratch
+
+# Keys and names of valid rows have at most 100 characters, so a row count bounds a lookup's size.
+BROADCAST_ROWS = 200_000
+
+
+class Entities:
+    """The keys named in a sheet's valid rows, each with its id and its first row's attributes.
+
+    A key that ``stored`` already has keeps its id. New ones continue from their table's highest id
+    in key order (labels in level order) without gaps. All tables are resolved together, in one pass
+    over the sheet and one over the stored keys.
+    """
+
+    def __init__(
+        self,
+        valid: DataFrame,
+        stored: Model | None,
+        scratch: Scratch,
+        tables: Sequence[Table] = KEYED_TABLES,
+    ):
+        matched = _with_stored_ids(first_descriptions(valid, tables), valid, stored, tables)
+        label_tables = ", ".join(f"'{table.name}'" for table in LEVEL_CATALOGS)
+        order = [F.expr(f"if(tabla IN ({label_tables}), {level_of('llave')}, 0)"), "llave"]
+        self._positions, self._highest_ids = concurrently(
+            scratch.spark,
+            [
+                lambda: assign_positions(matched, ["tabla", "nueva"], order, scratch),
+                lambda: _highest_ids(stored, tables),
+            ],
+        )
+
+    def count_new(self, table: Table) -> int:
+        return self._positions.sizes[table.name, True]
+
+    def fits_broadcast(self, table: Table) -> bool:
+        return self.count_new(table) + self._positions.sizes[table.name, False] <= BROADCAST_ROWS
+
+    def lookup(self, table: Table, key: str, **values: str) -> DataFrame:
+        """A table's keys under the name ``key``, ready to be joined.
+
+        ``values`` are expressions over ``id``, ``nueva``, ``id_organizacion_guardada`` and the
+        first row's sheet columns.
+        """
+        rows = self._rows(table).select(*named(**{key: "llave"}, **values))
+        return rows.hint("broadcast") if self.fits_broadcast(table) else rows
+
+    def new_rows(self, table: Table) -> DataFrame:
+        """The rows to add to a model table, with the names of their parents turned into ids."""
+        rows = self._rows(table).where("nueva")
+        values = {table.id: "id", table.natural_key: "llave"}
+        if table.level:
+            values[table.level] = level_of("llave")
+        for field in table.attributes:
+            if parent := table.parent_of(field):
+                parents = self.lookup(parent, field.source, **{field.name: "id"})
+                rows = rows.join(parents, field.source)
+            values[field.name] = field.name if parent else field.source
+        return rows.select(*named(**values))
+
+    def _rows(self, table: Table) -> DataFrame:
+        first_new = self._positions.starts.get((table.name, True), 0)
+        shift = self._highest_ids.get(table.name, 0) + 1 - first_new
+        return self._positions.rows.where(f"tabla = '{table.name}'").selectExpr(
+            "*", f"coalesce(id_guardado, posicion + {shift}) AS id"
+        )
+
+
+def build_table(valid: DataFrame, table: Table, stored: Model | None = None) -> DataFrame:
+    """The rows that a sheet adds to one table, resolving only that table and its parents."""
+    tables = [*(key.parent for key in table.foreign_keys), table]
+    return Entities(valid, stored, Scratch(valid.sparkSession), tables).new_rows(table)
+
+
+def build_catalogs(valid: DataFrame, catalogs: Sequence[Table]) -> DataFrame:
+    """Several catalogs of one shape in one listing: ``catalogo``, ``id``, ``nombre``, ``nivel``."""
+    entities = Entities(valid, None, Scratch(valid.sparkSession), catalogs)
+    return union_all(
+        entities.new_rows(table)
+        .toDF(*(column.removesuffix(f"_{table.name}") for column in table.columns))
+        .selectExpr(f"'{table.name}' AS catalogo", "*")
+        for table in catalogs
+    )
+
+
+def stored_keys(model: Model, tables: Sequence[Table]) -> DataFrame:
+    """The natural keys of several stored tables: ``tabla``, ``llave``, ``id`` and organization."""
+    return union_all(
+        model[table].selectExpr(
+            f"'{table.name}' AS tabla",
+            f"{table.natural_key} AS llave",
+            f"{table.id} AS id",
+            "id_organizacion"
+            if "id_organizacion" in table.columns
+            else "CAST(NULL AS bigint) AS id_organizacion",
+        )
+        for table in tables
+    )
+
+
+def _highest_ids(stored: Model | None, tables: Sequence[Table]) -> dict[str, int]:
+    if stored is None:
+        return {}
+    return dict(stored_keys(stored, tables).groupBy("tabla").max("id").collect())
+
+
+def _with_stored_ids(
+    delivered: DataFrame, valid: DataFrame, stored: Model | None, tables: Sequence[Table]
+) -> DataFrame:
+    if stored is None:
+        return delivered.selectExpr(
+            "*",
+            "CAST(NULL AS bigint) AS id_guardado",
+            "CAST(NULL AS bigint) AS id_organizacion_guardada",
+            "true AS nueva",
+        )
+    key = ["tabla", "llave"]
+    known = stored_keys(stored, tables)
+    if is_small(valid) and not is_small(known):
+        # A small delivery filters the stored keys where they lie, so they are never shuffled.
+        known = known.join(delivered.select(*key).hint("broadcast"), key, "left_semi")
+    # Files do not enforce unique names; should one repeat, its lowest id stands for it.
+    known = known.groupBy(*key).agg(
+        *named(id_guardado="min(id)", id_organizacion_guardada="min_by(id_organizacion, id)")
+    )
+    return delivered.join(known, key, "left").selectExpr("*", "id_guardado IS NULL AS nueva")

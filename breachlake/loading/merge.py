@@ -1,0 +1,112 @@
+"""What a delivery adds to a model, and which of its rows add nothing."""
+
+from pyspark.sql import DataFrame
+
+from breachlake.functions.expressions import computed, named
+from breachlake.loading.entities import Entities
+from breachlake.model import Model
+from breachlake.operators.joins import as_lookup
+from breachlake.schema import BREACH, DATA_TYPE, ENTITIES, EXPOSURE, ORGANIZATION, USER
+from breachlake.sheet import EXPOSURE_KEY
+from breachlake.sources.scratch import Scratch
+
+OTHER_ORGANIZATION = "otra_organizacion"
+ALREADY_STORED = "ya_guardada"
+REPEATED = "repetida"
+
+_CLAIM_KEY = [*EXPOSURE_KEY, "nombre_organizacion"]
+_ID_KEY = list(EXPOSURE.primary_key)
+
+# A new breach or user knows its organization by name, a stored one by id.
+_OWNER = "named_struct('nombre', nombre_organizacion, 'id', id_organizacion_guardada)"
+
+
+def judge_claims(valid: DataFrame, entities: Entities, stored: Model | None) -> DataFrame:
+    """Decide on every claim: the rows that name one breach, user, data type and organization.
+
+    A claim has its ids, its first row's ``id_fila`` and date, and a ``motivo`` that is null if it
+    becomes an exposure. It does when its organization is that of both the breach and the user and
+    the model lacks the exposure. Only one organization can qualify, so no exposure comes twice.
+    """
+    rows = valid.select("id_fila", *_CLAIM_KEY, "fecha_notificacion_usuario")
+    for table, values in (
+        (DATA_TYPE, {"tipo_nuevo": "nueva"}),
+        (ORGANIZATION, {"organizacion_nueva": "nueva"}),
+        (BREACH, {"brecha_nueva": "nueva", "de_brecha": _OWNER}),
+        (USER, {"usuario_nuevo": "nueva", "de_usuario": _OWNER}),
+    ):
+        key = table.named_in[0]
+        rows = rows.join(entities.lookup(table, key, **{table.id: "id"}, **values), key)
+
+    foreign_column = (
+        f"CASE WHEN NOT {_owns('de_brecha', 'brecha_nueva')} THEN 'codigo_brecha'"
+        f" WHEN NOT {_owns('de_usuario', 'usuario_nuevo')} THEN 'codigo_usuario' END"
+    )
+    novelty = ["brecha_nueva", "usuario_nuevo", "tipo_nuevo"]
+    claims = rows.groupBy(
+        *_CLAIM_KEY, *_ID_KEY, "id_organizacion", *novelty, *named(columna=foreign_column)
+    ).agg(
+        *named(
+            filas="count(*)",
+            id_fila="min(id_fila)",
+            fecha_notificacion_usuario="min_by(fecha_notificacion_usuario, id_fila)",
+        )
+    )
+
+    is_stored = "false"
+    if stored is not None:
+        claims = claims.join(_stored_exposures(stored, entities), _ID_KEY, "left")
+        is_stored = f"guardada AND NOT ({' OR '.join(novelty)})"
+    reason = (
+        f"CASE WHEN columna IS NOT NULL THEN '{OTHER_ORGANIZATION}'"
+        f" WHEN {is_stored} THEN '{ALREADY_STORED}' END"
+    )
+    return claims.selectExpr("*", f"{reason} AS motivo").drop("guardada", "tipo_nuevo")
+
+
+def claims_of(valid: DataFrame, stored: Model | None, scratch: Scratch) -> DataFrame:
+    """``judge_claims`` for callers that need none of the other tables."""
+    return judge_claims(valid, Entities(valid, stored, scratch, ENTITIES), stored)
+
+
+def new_exposures(claims: DataFrame) -> DataFrame:
+    """The rows to add to the exposure table."""
+    return claims.where("motivo IS NULL").select(*EXPOSURE.columns)
+
+
+def rejected_rows(checked: DataFrame, claims: DataFrame, scratch: Scratch) -> DataFrame:
+    """Every row of ``sheet.with_fault`` that becomes no exposure, with its text and the reason.
+
+    Only refused or repeated claims are joined back, and in a sound delivery those are few.
+    """
+    doubtful = claims.where("motivo IS NOT NULL OR filas > 1").select(
+        *_CLAIM_KEY, *named(primera="id_fila", rechazo="motivo", ajena="columna")
+    )
+    repeated = f"if(id_fila > primera, '{REPEATED}', NULL)"
+    return (
+        checked.join(as_lookup(doubtful, scratch), _CLAIM_KEY, "left")
+        .withColumns(
+            computed(
+                motivo=f"coalesce(motivo, rechazo, {repeated})",
+                columna="if(motivo IS NULL, ajena, columna)",
+            )
+        )
+        .where("motivo IS NOT NULL")
+        .select(*checked.columns)
+    )
+
+
+def _owns(owner: str, is_new: str) -> str:
+    # A stored id that points to no organization must not match one that is only now given that id.
+    stored_match = f"NOT organizacion_nueva AND {owner}.id <=> id_organizacion"
+    return f"if({is_new}, {owner}.nombre = nombre_organizacion, {stored_match})"
+
+
+def _stored_exposures(stored: Model, entities: Entities) -> DataFrame:
+    """The stored exposure keys, cut down at the scan to the delivery's users and breaches if few."""
+    keys = stored.exposures.select(*_ID_KEY)
+    for table in (USER, BREACH):
+        if entities.fits_broadcast(table):
+            delivered = entities.lookup(table, "llave", **{table.id: "id"})
+            keys = keys.join(delivered, table.id, "left_semi")
+    return keys.distinct().selectExpr("*", "true AS guardada")

@@ -1,0 +1,81 @@
+"""The way back from the model to the sheet, and what a trip there and back loses."""
+
+from collections.abc import Container
+
+from pyspark.sql import DataFrame
+
+from breachlake import sheet
+from breachlake.functions.expressions import named
+from breachlake.loading.entities import Entities
+from breachlake.loading.merge import judge_claims, new_exposures
+from breachlake.model import Model
+from breachlake.operators.joins import broadcast_if_small
+from breachlake.schema import BREACH, DATA_TYPE, EXPOSURE, ORGANIZATION, USER, Table
+from breachlake.sources.scratch import Scratch
+
+
+def in_sheet_terms(model: Model, table: Table) -> DataFrame:
+    """A stored entity under its sheet column names, with its id; an unknown parent gives null."""
+    return _name_parents(_renamed(model, table, ()), model, table, (), "left")
+
+
+def typed_sheet(model: Model) -> DataFrame:
+    """One typed sheet row per exposure whose every id resolves.
+
+    The organization is the exposure's own. Catalog names are joined last, to keep shuffles narrow.
+    """
+    entities = (ORGANIZATION, BREACH, USER, DATA_TYPE)
+    rows = model.exposures
+    for table in entities:
+        rows = rows.join(broadcast_if_small(_renamed(model, table, [ORGANIZATION])), table.id)
+    for table in entities:
+        rows = _name_parents(rows, model, table, [ORGANIZATION], "inner")
+    return rows.select(*sheet.COLUMNS)
+
+
+def text_sheet(model: Model) -> DataFrame:
+    """``typed_sheet`` as text, the way a delivery would state it; nulls stay null."""
+    return typed_sheet(model).selectExpr(*(f"CAST({c} AS string) AS {c}" for c in sheet.COLUMNS))
+
+
+def normalisation_losses(rows: DataFrame) -> DataFrame:
+    """Per batch, the rows that are invalid, lost, equal or changed once loaded and rebuilt."""
+    scratch = Scratch(rows.sparkSession)
+    checked = scratch.materialize(sheet.with_fault(rows))
+    valid = sheet.converted(checked.where("motivo IS NULL"))
+    entities = Entities(valid, None, scratch)
+    exposures = new_exposures(judge_claims(valid, entities, None))
+    model = Model(rows.sparkSession, entities.new_rows).replacing({EXPOSURE: exposures})
+
+    values = f"struct({', '.join(c for c in sheet.COLUMNS if c not in sheet.EXPOSURE_KEY)})"
+    rebuilt = typed_sheet(model).selectExpr(*sheet.EXPOSURE_KEY, f"{values} AS reconstruida")
+    compared = valid.join(rebuilt, sheet.EXPOSURE_KEY, "left").selectExpr(
+        "lote",
+        f"CASE WHEN reconstruida IS NULL THEN 'perdidas' WHEN reconstruida = {values}"
+        " THEN 'iguales' ELSE 'cambiadas' END AS suerte",
+    )
+    invalid = checked.where("motivo IS NOT NULL").selectExpr("lote", "'invalidas' AS suerte")
+    outcomes = ("invalidas", "perdidas", "iguales", "cambiadas")
+    counts = {outcome: f"count_if(suerte = '{outcome}')" for outcome in outcomes}
+    return compared.unionByName(invalid).groupBy("lote").agg(*named(filas="count(*)", **counts))
+
+
+def _renamed(model: Model, table: Table, skipped: Container[Table]) -> DataFrame:
+    """The table under sheet names; the id of a parent is called ``id_de_<sheet column>``."""
+    values = {table.named_in[0]: table.natural_key}
+    for field in table.attributes:
+        parent = table.parent_of(field)
+        if parent not in skipped:
+            values[f"id_de_{field.source}" if parent else field.source] = field.name
+    return model[table].select(table.id, *named(**values))
+
+
+def _name_parents(
+    rows: DataFrame, model: Model, table: Table, skipped: Container[Table], how: str
+) -> DataFrame:
+    for field in table.attributes:
+        parent, key = table.parent_of(field), f"id_de_{field.source}"
+        if parent and parent not in skipped:
+            names = model[parent].select(parent.id, parent.natural_key).toDF(key, field.source)
+            rows = rows.join(broadcast_if_small(names), key, how).drop(key)
+    return rows

@@ -1,0 +1,67 @@
+"""The distinct ways in which a sheet describes each catalog value and entity."""
+
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from breachlake.functions.expressions import named
+from breachlake.operators.frames import first_per_key
+from breachlake.schema import Table
+
+
+@dataclass(frozen=True)
+class Subject:
+    """Something a sheet row describes: the column that names it and the columns that depend on it."""
+
+    name: str
+    key: str
+    attributes: tuple[str, ...] = ()
+
+
+def subjects_of(tables: Iterable[Table]) -> list[Subject]:
+    return [
+        Subject(table.name, key, tuple(field.source for field in table.attributes))
+        for table in tables
+        for key in table.named_in
+    ]
+
+
+def variants(valid: DataFrame, subjects: Sequence[Subject], scope: Sequence[str] = ()) -> DataFrame:
+    """One row per subject (``tabla``), key (``llave``) and distinct set of typed attributes.
+
+    ``filas`` counts its rows and ``id_fila`` is the first of them; attributes of other subjects are
+    null. Grouping sets cover all subjects in one pass, and the sheet's many repetitions collapse
+    before the shuffle.
+    """
+    sets = [(subject.key, *subject.attributes) for subject in subjects]
+    columns = list(dict.fromkeys(column for members in sets for column in members))
+    attributes = dict.fromkeys(column for subject in subjects for column in subject.attributes)
+
+    def by_set(values: Iterable[str]) -> str:
+        cases = (f"WHEN {_grouping_id(columns, s)} THEN {value}" for s, value in zip(sets, values))
+        return f"CASE conjunto {' '.join(cases)} END"
+
+    return (
+        valid.groupingSets([[*scope, *members] for members in sets], *scope, *columns)
+        .agg(*named(conjunto="grouping_id()", filas="count(*)", id_fila="min(id_fila)"))
+        .selectExpr(
+            *scope,
+            f"{by_set(repr(subject.name) for subject in subjects)} AS tabla",
+            f"{by_set(subject.key for subject in subjects)} AS llave",
+            *attributes,
+            "filas",
+            "id_fila",
+        )
+    )
+
+
+def first_descriptions(valid: DataFrame, tables: Iterable[Table]) -> DataFrame:
+    """Per ``tabla`` and ``llave``, the attributes in the first valid row that names it."""
+    described = variants(valid, subjects_of(tables)).drop("filas")
+    return first_per_key(described, ["tabla", "llave"], "id_fila").drop("id_fila")
+
+
+def _grouping_id(columns: Sequence[str], members: Sequence[str]) -> int:
+    """Spark's ``grouping_id()`` of a set: one bit for each column left out, the last one lowest."""
+    return sum(1 << bit for bit, column in enumerate(reversed(columns)) if column not in members)

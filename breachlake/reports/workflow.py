@@ -1,0 +1,43 @@
+"""The whole way from a folder of batch files to the exported critical breaches report."""
+
+import logging
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from breachlake.loading.loads import load_files
+from breachlake.model import Model
+from breachlake.quality.rules import rule_summary
+from breachlake.reports import views
+from breachlake.reports.critical import critical_breaches
+from breachlake.session import concurrently
+from breachlake.sources.exports import exported
+from breachlake.sources.store import TableStore
+
+log = logging.getLogger(__name__)
+
+RULE_CHECKS = "validaciones"
+
+
+def load_and_report(
+    spark: SparkSession, input_folder: str, output_folder: str, reference_date: date | None = None
+) -> DataFrame:
+    """Load batch files, check the rules, offer the detail views and export the report.
+
+    ``<output_folder>/model`` is a store with the ten tables, the quarantine and the rule checks;
+    ``<output_folder>/report`` is the export. Running again adds only what is absent.
+    """
+    store = TableStore(spark, f"{output_folder}/model")
+    load_files(store, input_folder)
+    model = Model.from_store(store)
+    for view in views.VIEWS:
+        views.offer_view(model, view)
+    checks, report = concurrently(
+        spark,
+        [
+            lambda: store.add(RULE_CHECKS, rule_summary(model)).first(),
+            lambda: exported(critical_breaches(model, reference_date), f"{output_folder}/report"),
+        ],
+    )
+    log.log(logging.INFO if checks.pasa else logging.WARNING, "rule checks: %s", checks.asDict())
+    return report

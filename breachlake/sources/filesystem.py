@@ -1,0 +1,82 @@
+"""Paths on whatever file system the cluster uses, through the Hadoop client that Spark brings."""
+
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A file or folder; ``str(location)`` is the path to give to Spark's readers and writers."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._text = str(path).rstrip("/")
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self._text)
+        self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __str__(self) -> str:
+        return self._text
+
+    def __truediv__(self, name: str) -> "Location":
+        return Location(self._spark, f"{self._text}/{name}")
+
+    def absolute(self) -> str:
+        """The path with its scheme, so that it means the same from any working directory."""
+        return self._system.makeQualified(self._path).toString()
+
+    def exists(self) -> bool:
+        return self._system.exists(self._path)
+
+    def size(self) -> int:
+        return self._system.getFileStatus(self._path).getLen()
+
+    def names(self, pattern: str = "*") -> list[str]:
+        """The sorted names of the folder's entries that match a glob pattern."""
+        entries = self._system.globStatus((self / pattern)._path) or []
+        return sorted(entry.getPath().getName() for entry in entries)
+
+    def make_folder(self) -> None:
+        self._system.mkdirs(self._path)
+
+    def read_text(self) -> str:
+        stream = self._system.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, text: str) -> None:
+        stream = self._system.create(self._path, True)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def publish_text(self, name: str, text: str) -> None:
+        """Make a file appear in this folder whole or not at all; fail if the name is taken."""
+        draft = self / f"_draft-{uuid4().hex}"
+        draft.write_text(text)
+        draft.move_to(self / name)
+
+    def move_to(self, target: "Location") -> None:
+        """Rename without ever replacing ``target``."""
+        if target.exists():
+            raise FileExistsError(str(target))
+        if not self._system.rename(self._path, target._path):
+            raise OSError(f"could not move {self} to {target}")
+
+
+class TemporaryFolder:
+    """A new folder under ``parent`` that goes away on ``remove`` or when the application ends."""
+
+    def __init__(self, parent: Location, prefix: str):
+        self._folder = parent / f"{prefix}-{uuid4().hex}"
+        self._folder.make_folder()
+        self._folder._system.deleteOnExit(self._folder._path)
+
+    def __str__(self) -> str:
+        return str(self._folder)
+
+    def remove(self) -> None:
+        self._folder._system.delete(self._folder._path, True)
+        self._folder._system.cancelDeleteOnExit(self._folder._path)

@@ -1,0 +1,73 @@
+"""Intermediate results in the cluster's shared folder, where they outlive any executor."""
+
+import tempfile
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from breachlake.sources.filesystem import Location, TemporaryFolder
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor can reach.
+
+    Only a single-machine session may leave it unnamed, and then gets a temporary one.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if folder is None:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="breachlake-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def output_folder(spark: SparkSession, output: str | None, purpose: str) -> str:
+    """Where a job writes: ``output`` if given, else a new folder under the shared one."""
+    return output or f"{shared_folder(spark)}/breachlake/{purpose}-{uuid4().hex}"
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a reliable checkpoint, which keeps their partitions and order."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+class Scratch:
+    """A private folder for intermediate tables.
+
+    It is removed at the end of a ``with`` block, or else when the application ends, which suits
+    results that are read lazily.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        parent = Location(spark, f"{shared_folder(spark)}/breachlake")
+        self._folder = TemporaryFolder(parent, "scratch")
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *exception: object) -> None:
+        self._folder.remove()
+
+    def new_path(self) -> str:
+        return f"{self._folder}/{uuid4().hex}"
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` as Parquet and read them back.
+
+        Unlike a checkpoint, the result has a known size, and readers pay only for their columns.
+        """
+        path = self.new_path()
+        rows.write.parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize(rows: DataFrame, scratch: Scratch | None = None) -> DataFrame:
+    """Write ``rows`` to ``scratch``, by default one that lasts as long as the application."""
+    return (scratch or Scratch(rows.sparkSession)).materialize(rows)

@@ -37,7 +37,8 @@ def risk_segments(model: Model, segments: int) -> DataFrame:
 
     scaled = ", ".join(_standardised(f"log1p({m})", *moments[m]) for m in _MEASURES)
     points = profiles.withColumn("features", array_to_vector(F.expr(f"array({scaled})")))
-    fits = [partial(KMeans(k=segments, seed=seed, tol=0.01).fit, points) for seed in _SEEDS]
+    # Only the row solver copes with fewer distinct points than segments.
+    fits = [partial(KMeans(k=segments, seed=s, tol=0.01, solver="row").fit, points) for s in _SEEDS]
     best = min(concurrently(model.spark, fits), key=lambda fit: round(fit.summary.trainingCost, 6))
 
     heights = [tuple([centre.sum(), *centre]) for centre in best.clusterCenters()]

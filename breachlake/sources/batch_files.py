@@ -12,6 +12,7 @@ from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
 from breachlake.functions.expressions import named
+from breachlake.functions.text import BYTE_ORDER_MARK
 from breachlake.operators.frames import literal_table, union_all
 from breachlake.operators.joins import as_lookup
 from breachlake.sources.filesystem import Location
@@ -35,11 +36,14 @@ def write_batch_files(
     stretch = ["archivo", "tramo"]
     in_stretch = Window.partitionBy(*stretch).orderBy("num_linea")
     follows_gap = ~F.lag("num_linea").over(in_stretch).eqNullSafe(F.col("num_linea") - 1)
-    text = (
-        "if(contains(linea, char(10)),"
-        " raise_error(concat('line feed inside line ', num_linea, ' of ', archivo)),"
-        " coalesce(linea, ''))"
-    )
+    # Readers drop a byte order mark at the start of a file, so one that belongs there is doubled.
+    text = f"""
+        CASE WHEN contains(linea, char(10))
+                 THEN raise_error(concat('line feed inside line ', num_linea, ' of ', archivo))
+             WHEN num_linea = desde AND startswith(linea, '{BYTE_ORDER_MARK}')
+                 THEN concat('{BYTE_ORDER_MARK}', linea)
+             ELSE coalesce(linea, '') END
+    """
     (
         lines.selectExpr("*", f"num_linea div {lines_per_chunk} AS tramo")
         .withColumn("desde", F.max(F.when(follows_gap, F.col("num_linea"))).over(in_stretch))

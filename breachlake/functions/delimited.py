@@ -27,7 +27,9 @@ class InputDialect:
     def is_well_formed(self, line: str, fields: int) -> str:
         """Whether the line is exactly ``fields`` fields, each bare or wholly quoted."""
         field = f"(?:{self._field})"
-        return rf"({line} RLIKE r'(?s)\A{field}(?:,{field}){{{fields - 1}}}\z')"
+        matches = rf"{line} RLIKE r'(?s)\A{field}(?:,{field}){{{fields - 1}}}\z'"
+        commas = f"octet_length({line}) - octet_length(replace({line}, ','))"
+        return f"""if(contains({line}, '"'), {matches}, {commas} = {fields - 1})"""
 
     def split(self, line: str) -> str:
         """The fields of a well-formed line as an array, quotes still on."""

@@ -216,7 +216,7 @@ def _copy_of_model(spark: SparkSession, data_dir: str, target: str) -> TableStor
 
 def _stage(lines: DataFrame, dialect: InputDialect, output: str | None) -> DataFrame:
     spark = lines.sparkSession
-    split = staging.split_lines(lines, dialect)
+    judged = staging.judge_lines(lines, dialect)
     store = TableStore(spark, output_folder(spark, output, "staging"))
-    store.replace({loads.QUARANTINE: staging.unstaged_lines(split)})
-    return staging.staged_rows(split)
+    store.replace({loads.QUARANTINE: judged.where("motivo IS NOT NULL")})
+    return staging.staged_rows(judged, dialect)

@@ -17,7 +17,8 @@ MALFORMED = "mal_formada"
 # A line's number fills the low bits of its arrival order and its file's rank the others.
 _LINE_BITS = 40
 
-_AS_HEADER = without_byte_order_mark(without_carriage_return("linea"))
+_TEXT = without_carriage_return("linea")
+_AS_HEADER = without_byte_order_mark(_TEXT)
 
 
 def header_gate(lines: DataFrame, scratch: Scratch | None = None) -> DataFrame:
@@ -50,61 +51,49 @@ def require_headers(lines: DataFrame) -> None:
         )
 
 
-def split_lines(
+def judge_lines(
     lines: DataFrame, dialect: InputDialect = CHECKED, scratch: Scratch | None = None
 ) -> DataFrame:
-    """Split every line but its file's first into the sheet columns, as text.
+    """Every line but its file's first, with the ``motivo`` why it cannot be staged, if any.
 
-    ``motivo`` is null for a staged row. Otherwise it says why the line gives none, and ``linea``
-    keeps its text. The lines are not shuffled: only one verdict per file is joined to them.
+    The lines are not shuffled: only one verdict per file is joined to them.
     """
     is_header = f"contains(linea, '{sheet.HEADER}') AND {_AS_HEADER} = '{sheet.HEADER}'"
     accepted = f"min(num_linea) <=> min(if({is_header}, num_linea, NULL))"
     files = lines.groupBy("archivo").agg(
         *named(primera="min(num_linea)", aceptado=accepted if dialect.checks_header else "true")
     )
-    well_formed = dialect.is_well_formed("texto", len(sheet.COLUMNS))
+    well_formed = dialect.is_well_formed(_TEXT, len(sheet.COLUMNS))
     reason = (
         f"CASE WHEN NOT aceptado THEN '{WRONG_HEADER}'"
         f" WHEN {well_formed} IS NOT TRUE THEN '{MALFORMED}' END"
     )
-    values = [
-        f"{dialect.value(f'get(campos, {index})')} AS {column}"
-        for index, column in enumerate(sheet.COLUMNS)
-    ]
-    origin = [column for column in lines.columns if column != "linea"]
     return (
         lines.join(as_lookup(files, scratch), "archivo")
         .where("num_linea > primera")
-        .selectExpr("*", f"{without_carriage_return('linea')} AS texto")
-        .selectExpr("*", f"{reason} AS motivo")
-        .selectExpr("*", f"if(motivo IS NULL, {dialect.split('texto')}, NULL) AS campos")
-        .selectExpr(*origin, *values, "if(motivo IS NULL, NULL, linea) AS linea", "motivo")
+        .selectExpr(*lines.columns, f"{reason} AS motivo")
     )
 
 
-def staged_rows(split: DataFrame) -> DataFrame:
-    """The lines of ``split_lines`` that became sheet rows."""
-    return split.where("motivo IS NULL").drop("linea", "motivo")
-
-
-def unstaged_lines(split: DataFrame) -> DataFrame:
-    """The lines of ``split_lines`` that did not, with the reason."""
-    return split.where("motivo IS NOT NULL").select("archivo", "num_linea", "linea", "motivo")
+def staged_rows(judged: DataFrame, dialect: InputDialect = CHECKED) -> DataFrame:
+    """The sound lines of ``judge_lines``, split into the sheet columns as text."""
+    sound = judged.where("motivo IS NULL")
+    return _with_sheet_columns(sound, _TEXT, dialect).drop("linea", "motivo")
 
 
 def check_lines(lines: DataFrame, scratch: Scratch | None = None) -> DataFrame:
-    """Split and validate lines; ``motivo`` names the first fault of the file, line or values."""
-    split = split_lines(lines, CHECKED, scratch).withColumnRenamed("motivo", "de_linea")
-    return (
-        sheet.with_fault(split)
-        .withColumns(
-            computed(
-                motivo="coalesce(de_linea, motivo)", columna="if(de_linea IS NULL, columna, NULL)"
-            )
-        )
-        .drop("de_linea")
+    """Split and validate lines; ``motivo`` names the first fault of the file, line or values.
+
+    ``linea`` keeps the text only of the lines that could not be split.
+    """
+    judged = judge_lines(lines, CHECKED, scratch).withColumnRenamed("motivo", "de_linea")
+    split = _with_sheet_columns(judged, f"if(de_linea IS NULL, {_TEXT}, NULL)", CHECKED)
+    outcome = computed(
+        linea="if(de_linea IS NULL, NULL, linea)",
+        motivo="coalesce(de_linea, motivo)",
+        columna="if(de_linea IS NULL, columna, NULL)",
     )
+    return sheet.with_fault(split).withColumns(outcome).drop("de_linea")
 
 
 def with_arrival_order(lines: DataFrame, scratch: Scratch) -> DataFrame:
@@ -128,3 +117,15 @@ def file_accounts(lines: DataFrame) -> DataFrame:
     }
     totals = {name: f"sum(if({condition}, lineas, 0))" for name, condition in conditions.items()}
     return outcomes.unionByName(every_file).groupBy("archivo").agg(*named(**totals))
+
+
+def _with_sheet_columns(lines: DataFrame, text: str, dialect: InputDialect) -> DataFrame:
+    values = [
+        f"{dialect.value(f'get(campos, {index})')} AS {column}"
+        for index, column in enumerate(sheet.COLUMNS)
+    ]
+    return (
+        lines.selectExpr("*", f"{text} AS texto")
+        .selectExpr("*", f"{dialect.split('texto')} AS campos")
+        .selectExpr(*lines.columns, *values)
+    )

@@ -74,10 +74,10 @@ def number_within(
     if not hot:
         return rows.withColumn(name, row_number)
 
-    ordinary, heavy = split_hot(rows, key, hot)
     scratch = Scratch(rows.sparkSession)
     # A stored tie-breaker lets the sort cut through any number of equal rows.
-    heavy = scratch.materialize(heavy.selectExpr("*", "monotonically_increasing_id() AS desempate"))
+    stored = scratch.materialize(rows.selectExpr("*", "monotonically_increasing_id() AS desempate"))
+    ordinary, heavy = split_hot(stored, key, hot)
     positions = assign_positions(heavy, [key], [*order, "desempate"], scratch)
     starts = literal_table(
         rows.sparkSession,
@@ -87,4 +87,4 @@ def number_within(
     numbered = positions.rows.join(starts.hint("broadcast"), key).selectExpr(
         *rows.columns, f"posicion - inicio + 1 AS {name}"
     )
-    return ordinary.withColumn(name, row_number).unionByName(numbered)
+    return ordinary.drop("desempate").withColumn(name, row_number).unionByName(numbered)

@@ -88,15 +88,19 @@ def victims_of_other_organizations(model: Model) -> DataFrame:
     """The breaches and users that share exposures although their organizations differ."""
     breaches = model.breaches.withColumnRenamed("id_organizacion", "id_organizacion_brecha")
     users = model.users.withColumnRenamed("id_organizacion", "id_organizacion_usuario")
-    pair = ["id_brecha_seguridad", "id_usuario"]
-    shown = ["codigo_brecha", "codigo_usuario", "id_organizacion_brecha", "id_organizacion_usuario"]
     return (
-        model.exposures.join(breaches, "id_brecha_seguridad")
+        model.exposures.groupBy("id_brecha_seguridad", "id_usuario")
+        .agg(*named(filas="count(*)"))
+        .join(breaches, "id_brecha_seguridad")
         .join(users, "id_usuario")
         .where(_ORGANIZATIONS_DIFFER)
-        .groupBy(*pair, *shown)
-        .agg(*named(filas="count(*)"))
-        .drop(*pair)
+        .select(
+            "codigo_brecha",
+            "codigo_usuario",
+            "id_organizacion_brecha",
+            "id_organizacion_usuario",
+            "filas",
+        )
     )
 
 

@@ -13,12 +13,13 @@ from pyspark.sql.streaming import DataStreamReader
 
 from breachlake.functions.expressions import named
 from breachlake.functions.text import BYTE_ORDER_MARK
-from breachlake.operators.frames import literal_table, union_all
+from breachlake.operators.frames import literal_table, shuffle_partitions, union_all
 from breachlake.operators.joins import as_lookup
 from breachlake.sources.filesystem import Location
 from breachlake.sources.scratch import Scratch
 
-LINES_PER_CHUNK = 1_000_000
+MIN_CHUNK_LINES = 5_000
+MAX_CHUNK_LINES = 1_000_000
 
 _CHUNK_PATH = "^archivo=([^/]+)/desde=(-?[0-9]+)/[^/]+$"
 
@@ -26,15 +27,15 @@ _CHUNK_PATH = "^archivo=([^/]+)/desde=(-?[0-9]+)/[^/]+$"
 _PLACEHOLDER = -1
 
 
-def write_batch_files(
-    lines: DataFrame, folder: str, lines_per_chunk: int = LINES_PER_CHUNK
-) -> None:
+def write_batch_files(lines: DataFrame, folder: str, chunk_lines: int | None = None) -> None:
     """Turn archived lines back into batch files; a null line becomes a blank one.
 
     A gap in the numbering starts a new chunk, so every line is read back under its own number.
     """
-    stretch = ["archivo", "tramo"]
-    in_stretch = Window.partitionBy(*stretch).orderBy("num_linea")
+    if chunk_lines is None:
+        fair_share = lines.count() // (4 * shuffle_partitions(lines.sparkSession))
+        chunk_lines = min(max(fair_share, MIN_CHUNK_LINES), MAX_CHUNK_LINES)
+    in_stretch = Window.partitionBy("archivo", "tramo").orderBy("num_linea")
     follows_gap = ~F.lag("num_linea").over(in_stretch).eqNullSafe(F.col("num_linea") - 1)
     # Readers drop a byte order mark at the start of a file, so one that belongs there is doubled.
     text = f"""
@@ -45,7 +46,7 @@ def write_batch_files(
              ELSE coalesce(linea, '') END
     """
     (
-        lines.selectExpr("*", f"num_linea div {lines_per_chunk} AS tramo")
+        lines.selectExpr("*", f"num_linea div {chunk_lines} AS tramo")
         .withColumn("desde", F.max(F.when(follows_gap, F.col("num_linea"))).over(in_stretch))
         .sortWithinPartitions("archivo", "desde", "num_linea")
         .selectExpr("archivo", "desde", f"{text} AS linea")

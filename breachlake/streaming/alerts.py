@@ -43,6 +43,8 @@ def other_breaches(pairs: DataFrame, model: Model, scratch: Scratch) -> DataFram
     users = model.users.select("id_usuario", "codigo_usuario").join(codes, "codigo_usuario", "semi")
     history = scratch.materialize(
         model.exposures.join(as_lookup(users, scratch), "id_usuario")
+        .select("codigo_usuario", "id_brecha_seguridad")
+        .distinct()
         .join(model.breaches, "id_brecha_seguridad")
         .groupBy(*_PAIR)
         .agg(*named(dia="max(fecha_deteccion_brecha)"))

@@ -48,7 +48,7 @@ def test_a_large_batch_file_is_written_in_chunks_and_read_back_unchanged(spark,
     lines = [("a/b=c%.csv", number, f"{BYTE_ORDER_MARK}{number}") for number in numbers]
     folder = tmp_path / "landing"
 
-    write_batch_files(literal_table(spark, LINES_SCHEMA, lines), str(folder), lines_per_chunk=10)
+    write_batch_files(literal_table(spark, LINES_SCHEMA, lines), str(folder), chunk_lines=10)
 
     assert len(list(folder.glob("*/*/part-*"))) == 5
     assert bag(read_batch_files(spark, str(folder), scratch).collect()) == bag(lines)

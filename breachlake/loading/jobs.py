@@ -15,8 +15,8 @@ from breachlake.loading import loads, merge, rebuild, staging, strict
 from breachlake.loading.entities import build_catalogs, build_table
 from breachlake.model import Model
 from breachlake.quality.rules import count_rows
-from breachlake.sources.batch_files import write_batch_files
-from breachlake.sources.scratch import Scratch, checkpointed, output_folder
+from breachlake.sources.batch_files import BatchFiles, write_batch_files
+from breachlake.sources.scratch import Scratch, output_folder
 from breachlake.sources.store import TableStore
 from breachlake.sources.tables import read_lines, read_sheet
 
@@ -27,10 +27,10 @@ class LoadInterrupted(Exception):
 
 def csv_header_gate(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Check each batch file's header, and store the expected and found one of those refused."""
-    gate = checkpointed(staging.header_gate(read_lines(spark, data_dir)))
+    files = BatchFiles.from_lines(read_lines(spark, data_dir))
     store = TableStore(spark, output_folder(spark, output, "header-gate"))
-    store.replace({loads.REFUSED_FILES: staging.refused_files(gate)})
-    return gate
+    store.replace({loads.REFUSED_FILES: staging.refused_files(files)})
+    return staging.header_gate(files)
 
 
 def csv_stage_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -45,7 +45,7 @@ def csv_stage_unchecked(spark: SparkSession, data_dir: str, output: str | None =
 
 def csv_file_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every line of every batch file: refused, malformed, invalid or ready to load."""
-    return staging.file_accounts(read_lines(spark, data_dir))
+    return staging.file_accounts(BatchFiles.from_lines(read_lines(spark, data_dir)))
 
 
 def sheet_typed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,7 +216,7 @@ def _copy_of_model(spark: SparkSession, data_dir: str, target: str) -> TableStor
 
 def _stage(lines: DataFrame, dialect: InputDialect, output: str | None) -> DataFrame:
     spark = lines.sparkSession
-    judged = staging.judge_lines(lines, dialect)
+    judged = staging.judge_lines(BatchFiles.from_lines(lines), dialect)
     store = TableStore(spark, output_folder(spark, output, "staging"))
     store.replace({loads.QUARANTINE: judged.where("motivo IS NOT NULL")})
     return staging.staged_rows(judged, dialect)

@@ -122,14 +122,13 @@ def load_files(store: TableStore, folder: str, all_or_nothing: bool = False) ->
     ``all_or_nothing`` a wrong header, malformed line or invalid row raises ``LoadRefused`` instead.
     """
     with Scratch(store.spark) as scratch:
-        lines = read_batch_files(store.spark, folder, scratch)
+        files = read_batch_files(store.spark, folder, scratch)
         if all_or_nothing:
-            staging.require_headers(lines)
-        ordered = staging.with_arrival_order(lines, scratch)
-        checked = scratch.materialize(staging.check_lines(ordered, scratch))
+            staging.require_headers(files)
+        checked = scratch.materialize(staging.check_lines(files, scratch))
         if all_or_nothing:
             _require_valid(checked)
-        refused = {REFUSED_FILES: staging.refused_files(staging.header_gate(lines, scratch))}
+        refused = {REFUSED_FILES: staging.refused_files(files)}
         additions, refusals = concurrently(
             store.spark,
             [partial(write_additions, store, checked, scratch), partial(store.write, refused)],

@@ -1,4 +1,4 @@
-"""From the numbered lines of batch files to the 19 text columns of the sheet."""
+"""From the lines of batch files to the 19 text columns of the sheet."""
 
 from pyspark.sql import DataFrame
 
@@ -7,44 +7,36 @@ from breachlake.errors import LoadRefused
 from breachlake.functions.delimited import CHECKED, InputDialect
 from breachlake.functions.expressions import computed, named
 from breachlake.functions.text import without_byte_order_mark, without_carriage_return
-from breachlake.operators.joins import as_lookup, broadcast_if_small
-from breachlake.operators.numbering import assign_positions
+from breachlake.operators.joins import as_lookup
+from breachlake.sources.batch_files import BatchFiles
 from breachlake.sources.scratch import Scratch
 
 WRONG_HEADER = "encabezado"
 MALFORMED = "mal_formada"
 
-# A line's number fills the low bits of its arrival order and its file's rank the others.
-_LINE_BITS = 40
-
 _TEXT = without_carriage_return("linea")
-_AS_HEADER = without_byte_order_mark(_TEXT)
+_FOUND_HEADER = without_byte_order_mark(_TEXT)
+_IS_ACCEPTED = f"({_FOUND_HEADER} <=> '{sheet.HEADER}')"
 
 
-def header_gate(lines: DataFrame, scratch: Scratch | None = None) -> DataFrame:
+def header_gate(files: BatchFiles) -> DataFrame:
     """Per file: the header found, whether it is the expected one, and the lines that follow it."""
-    files = lines.groupBy("archivo").agg(
-        *named(num_linea="min(num_linea)", lineas_de_datos="count(*) - 1")
-    )
-    return lines.join(as_lookup(files, scratch), ["archivo", "num_linea"]).selectExpr(
-        "archivo",
-        f"{_AS_HEADER} AS encontrado",
-        f"{_AS_HEADER} <=> '{sheet.HEADER}' AS aceptado",
-        "lineas_de_datos",
+    sizes = files.lines.groupBy("archivo").agg(*named(lineas_de_datos="count(*) - 1"))
+    return files.first_lines.join(sizes, "archivo").select(
+        "archivo", *named(encontrado=_FOUND_HEADER, aceptado=_IS_ACCEPTED), "lineas_de_datos"
     )
 
 
-def refused_files(gate: DataFrame) -> DataFrame:
-    """The expected and the found header of each file that fails ``header_gate``."""
-    return gate.where("NOT aceptado").selectExpr(
-        "archivo", f"'{sheet.HEADER}' AS esperado", "encontrado"
+def refused_files(files: BatchFiles) -> DataFrame:
+    """The expected and the found header of each file where they differ."""
+    return files.first_lines.where(f"NOT {_IS_ACCEPTED}").select(
+        "archivo", *named(esperado=f"'{sheet.HEADER}'", encontrado=_FOUND_HEADER)
     )
 
 
-def require_headers(lines: DataFrame) -> None:
+def require_headers(files: BatchFiles) -> None:
     """Raise ``LoadRefused`` for the first file whose header is not the expected one."""
-    refused = refused_files(header_gate(lines)).orderBy("archivo").first()
-    if refused:
+    if refused := refused_files(files).orderBy("archivo").first():
         raise LoadRefused(
             f"wrong header in {refused.archivo}: "
             f"expected {refused.esperado!r}, found {refused.encontrado!r}"
@@ -52,26 +44,23 @@ def require_headers(lines: DataFrame) -> None:
 
 
 def judge_lines(
-    lines: DataFrame, dialect: InputDialect = CHECKED, scratch: Scratch | None = None
+    files: BatchFiles, dialect: InputDialect = CHECKED, scratch: Scratch | None = None
 ) -> DataFrame:
     """Every line but its file's first, with the ``motivo`` why it cannot be staged, if any.
 
     The lines are not shuffled: only one verdict per file is joined to them.
     """
-    is_header = f"contains(linea, '{sheet.HEADER}') AND {_AS_HEADER} = '{sheet.HEADER}'"
-    accepted = f"min(num_linea) <=> min(if({is_header}, num_linea, NULL))"
-    files = lines.groupBy("archivo").agg(
-        *named(primera="min(num_linea)", aceptado=accepted if dialect.checks_header else "true")
-    )
+    accepted = _IS_ACCEPTED if dialect.checks_header else "true"
+    verdicts = files.first_lines.select("archivo", *named(primera="num_linea", aceptado=accepted))
     well_formed = dialect.is_well_formed(_TEXT, len(sheet.COLUMNS))
     reason = (
         f"CASE WHEN NOT aceptado THEN '{WRONG_HEADER}'"
         f" WHEN {well_formed} IS NOT TRUE THEN '{MALFORMED}' END"
     )
     return (
-        lines.join(as_lookup(files, scratch), "archivo")
+        files.lines.join(as_lookup(verdicts, scratch), "archivo")
         .where("num_linea > primera")
-        .selectExpr(*lines.columns, f"{reason} AS motivo")
+        .selectExpr(*files.lines.columns, f"{reason} AS motivo")
     )
 
 
@@ -81,12 +70,12 @@ def staged_rows(judged: DataFrame, dialect: InputDialect = CHECKED) -> DataFrame
     return _with_sheet_columns(sound, _TEXT, dialect).drop("linea", "motivo")
 
 
-def check_lines(lines: DataFrame, scratch: Scratch | None = None) -> DataFrame:
+def check_lines(files: BatchFiles, scratch: Scratch | None = None) -> DataFrame:
     """Split and validate lines; ``motivo`` names the first fault of the file, line or values.
 
     ``linea`` keeps the text only of the lines that could not be split.
     """
-    judged = judge_lines(lines, CHECKED, scratch).withColumnRenamed("motivo", "de_linea")
+    judged = judge_lines(files, CHECKED, scratch).withColumnRenamed("motivo", "de_linea")
     split = _with_sheet_columns(judged, f"if(de_linea IS NULL, {_TEXT}, NULL)", CHECKED)
     outcome = computed(
         linea="if(de_linea IS NULL, NULL, linea)",
@@ -96,18 +85,10 @@ def check_lines(lines: DataFrame, scratch: Scratch | None = None) -> DataFrame:
     return sheet.with_fault(split).withColumns(outcome).drop("de_linea")
 
 
-def with_arrival_order(lines: DataFrame, scratch: Scratch) -> DataFrame:
-    """Add ``id_fila``, one number that orders lines by file name and then by line."""
-    files = assign_positions(lines.select("archivo").distinct(), [], ["archivo"], scratch).rows
-    return lines.join(broadcast_if_small(files), "archivo").selectExpr(
-        f"posicion * {2**_LINE_BITS} + num_linea AS id_fila", *lines.columns
-    )
-
-
-def file_accounts(lines: DataFrame) -> DataFrame:
+def file_accounts(files: BatchFiles) -> DataFrame:
     """Per file, how many data lines were refused with it, malformed, invalid or ready to load."""
-    outcomes = check_lines(lines).groupBy("archivo", "motivo").agg(*named(lineas="count(*)"))
-    every_file = lines.selectExpr("archivo", "'' AS motivo", "0L AS lineas")
+    data_lines = check_lines(files).selectExpr("archivo", "true AS es_dato", "motivo")
+    every_file = files.first_lines.selectExpr("archivo", "false AS es_dato", "NULL AS motivo")
     conditions = {
         "lineas_de_datos": "true",
         "por_encabezado": f"motivo = '{WRONG_HEADER}'",
@@ -115,8 +96,8 @@ def file_accounts(lines: DataFrame) -> DataFrame:
         "invalidas": f"motivo NOT IN ('{WRONG_HEADER}', '{MALFORMED}')",
         "validas": "motivo IS NULL",
     }
-    totals = {name: f"sum(if({condition}, lineas, 0))" for name, condition in conditions.items()}
-    return outcomes.unionByName(every_file).groupBy("archivo").agg(*named(**totals))
+    counts = {name: f"count_if(es_dato AND {condition})" for name, condition in conditions.items()}
+    return data_lines.union(every_file).groupBy("archivo").agg(*named(**counts))
 
 
 def _with_sheet_columns(lines: DataFrame, text: str, dialect: InputDialect) -> DataFrame:

@@ -1,11 +1,11 @@
 """Small building blocks for DataFrames."""
 
-import json
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from breachlake.functions.expressions import named
@@ -14,11 +14,10 @@ COPIES_PER_CHUNK = 100_000
 
 
 def literal_table(spark: SparkSession, schema: str, rows: Iterable[Sequence] = ()) -> DataFrame:
-    """A few rows of metadata as a constant of the plan, which needs no Python worker to read."""
-    names = StructType.fromDDL(schema).names
-    document = json.dumps([dict(zip(names, row, strict=True)) for row in rows], default=str)
-    parsed = F.from_json(F.lit(document), f"array<struct<{schema}>>", {"mode": "FAILFAST"})
-    return spark.range(1, numPartitions=1).select(F.inline(parsed))
+    """Rows of metadata as a table; handed over through Arrow, it needs no Python worker to read."""
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

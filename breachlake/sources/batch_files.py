@@ -1,10 +1,13 @@
-"""Raw batch files as numbered lines: ``archivo``, ``num_linea`` and ``linea``.
+"""Raw batch files as numbered lines.
 
 A batch file is either a plain text file or, so that many tasks can write it, a folder
 ``archivo=<name>/desde=<number of the first line>/`` of chunks. Large files are read in splits.
 """
 
 import re
+from collections.abc import Sequence
+from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,18 +16,36 @@ from pyspark.sql.streaming import DataStreamReader
 
 from breachlake.functions.expressions import named
 from breachlake.functions.text import BYTE_ORDER_MARK
-from breachlake.operators.frames import literal_table, shuffle_partitions, union_all
-from breachlake.operators.joins import as_lookup
+from breachlake.operators.frames import first_per_key, literal_table, shuffle_partitions
+from breachlake.operators.joins import broadcast_if_small, keep_matching
 from breachlake.sources.filesystem import Location
 from breachlake.sources.scratch import Scratch
 
+LINES_SCHEMA = "archivo string, num_linea bigint, linea string"
+
 MIN_CHUNK_LINES = 5_000
 MAX_CHUNK_LINES = 1_000_000
 
-_CHUNK_PATH = "^archivo=([^/]+)/desde=(-?[0-9]+)/[^/]+$"
+_CHUNK_PATH = re.compile(r"archivo=([^/]+)/desde=(-?\d+)/[^/]+")
+
 
-# The split of a stand-in line that every file gets and only an empty file keeps.
-_PLACEHOLDER = -1
+@dataclass(frozen=True)
+class BatchFiles:
+    """All ``lines`` of some batch files, and the ``first_lines``, one per file.
+
+    Both have the columns of ``LINES_SCHEMA``; the first line of an empty file is null. Lines read
+    from a folder also have ``id_fila``, their place when ordered by file name and number.
+    """
+
+    lines: DataFrame
+    first_lines: DataFrame
+
+    @classmethod
+    def from_lines(cls, lines: DataFrame) -> "BatchFiles":
+        """Files archived as a table of lines; finding the first ones reads hardly any text."""
+        starts = lines.groupBy("archivo").agg(*named(num_linea="min(num_linea)"))
+        candidates = keep_matching(lines, starts.select("num_linea").distinct(), "num_linea")
+        return cls(lines, first_per_key(candidates, ["archivo"], "num_linea"))
 
 
 def write_batch_files(lines: DataFrame, folder: str, chunk_lines: int | None = None) -> None:
@@ -56,13 +77,10 @@ def write_batch_files(lines: DataFrame, folder: str, chunk_lines: int | None = N
     )
 
 
-def read_batch_files(spark: SparkSession, folder: str, scratch: Scratch) -> DataFrame:
-    """The lines of all batch files under ``folder``; an empty file gives one null line."""
+def read_batch_files(spark: SparkSession, folder: str, scratch: Scratch) -> BatchFiles:
+    """All batch files under ``folder``, each named by its path within it."""
     text = _text_with_origin(spark.read, folder)
-    placeholders = literal_table(
-        spark, "ruta string, bloque bigint", [(path, _PLACEHOLDER) for path in text.inputFiles()]
-    )
-    return number_lines(union_all([text, placeholders]), folder, scratch)
+    return number_lines(text, folder, scratch, listed=text.inputFiles())
 
 
 def stream_batch_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,37 +88,39 @@ def stream_batch_files(spark: SparkSession, folder: str) -> DataFrame:
     return _text_with_origin(spark.readStream, folder)
 
 
-def number_lines(text: DataFrame, folder: str, scratch: Scratch) -> DataFrame:
-    """Give each line read from ``folder`` its file name and number, without shuffling the lines.
+def number_lines(
+    text: DataFrame, folder: str, scratch: Scratch, listed: Sequence[str] = ()
+) -> BatchFiles:
+    """Give each line read from ``folder`` its file and number, without shuffling the lines.
 
-    Every split counts its own lines, and only those counts are accumulated per file.
+    Every split counts its own lines, and one count per split is gathered to shift those numbers.
+    ``listed`` paths that gave no line are the empty files.
     """
+    spark = scratch.spark
+    root = Location(spark, folder).absolute()
     raw = scratch.materialize(text.selectExpr("*", "monotonically_increasing_id() AS lugar"))
-    depth = len(re.split("/+", Location(scratch.spark, folder).absolute()))
-    relative = _unescaped(f"regexp_replace(ruta, '^(?:[^/]+/+){{{depth}}}', '')")
-    is_chunk = f"relativa RLIKE '{_CHUNK_PATH}'"
-    chunk_file = _unescaped(f"regexp_extract(relativa, '{_CHUNK_PATH}', 1)")
-    chunk_start = f"CAST(regexp_extract(relativa, '{_CHUNK_PATH}', 2) AS bigint)"
-    splits = (
-        raw.groupBy("ruta", "bloque")
-        .agg(*named(lineas=f"count_if(bloque <> {_PLACEHOLDER})", primero="min(lugar)"))
-        .selectExpr("*", f"{relative} AS relativa")
-        .selectExpr(
-            "*",
-            "sum(lineas) OVER (PARTITION BY relativa ORDER BY bloque) - lineas AS anteriores",
-            "sum(lineas) OVER (PARTITION BY relativa) AS todas",
-        )
-        .where("lineas > 0 OR todas = 0")
-        .selectExpr(
-            "ruta",
-            "bloque",
-            f"if({is_chunk}, {chunk_file}, relativa) AS archivo",
-            f"if({is_chunk}, {chunk_start}, 1) + anteriores - primero AS ajuste",
-        )
+    counted = raw.groupBy("ruta", "bloque").agg(*named(inicio="min(lugar)", lineas="count(*)"))
+    splits = sorted((*_place_in_batch_file(row.ruta, root), *row) for row in counted.collect())
+
+    shifts, openings, next_number, lines_before = [], {}, {}, 0
+    for name, first_number, path, block, start, size in splits:
+        number = next_number.get(path, first_number)
+        shifts.append((path, block, name, number - start, lines_before + 1 - start))
+        openings.setdefault(name, (name, number, start))
+        next_number[path] = number + size
+        lines_before += size
+
+    shifts = literal_table(
+        spark, "ruta string, bloque bigint, archivo string, a_linea bigint, a_fila bigint", shifts
     )
-    return raw.join(as_lookup(splits, scratch), ["ruta", "bloque"]).selectExpr(
-        "archivo", "lugar + ajuste AS num_linea", "linea"
+    lines = raw.join(broadcast_if_small(shifts), ["ruta", "bloque"]).selectExpr(
+        "lugar + a_fila AS id_fila", "archivo", "lugar + a_linea AS num_linea", "linea"
     )
+    starts = literal_table(spark, "archivo string, num_linea bigint, lugar bigint", openings.values())
+    first_lines = keep_matching(raw, starts, "lugar").join(broadcast_if_small(starts), "lugar")
+    empty = {_place_in_batch_file(path, root)[0] for path in listed} - openings.keys()
+    null_lines = literal_table(spark, LINES_SCHEMA, [(name, 1, None) for name in empty])
+    return BatchFiles(lines, first_lines.select(*null_lines.columns).union(null_lines))
 
 
 def _text_with_origin(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
@@ -110,5 +130,9 @@ def _text_with_origin(reader: DataFrameReader | DataStreamReader, folder: str) -
     )
 
 
-def _unescaped(path: str) -> str:
-    return f"url_decode(replace({path}, '+', '%2B'))"
+def _place_in_batch_file(uri: str, root: str) -> tuple[str, int]:
+    """The batch file that a file under ``root`` is or belongs to, and its first line's number."""
+    depth = len(re.split("/+", root))
+    relative = unquote("/".join(re.split("/+", uri)[depth:]))
+    chunk = _CHUNK_PATH.fullmatch(relative)
+    return (unquote(chunk[1]), int(chunk[2])) if chunk else (relative, 1)

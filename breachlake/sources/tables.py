@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from breachlake import sheet
 from breachlake.session import apply_defaults
+from breachlake.sources.batch_files import LINES_SCHEMA
 
 SHEET_TABLE = "sabana"
 LINES_TABLE = "lote_csv"
-LINES_SCHEMA = "archivo string, num_linea bigint, linea string"
 
 
 def table_path(folder: str, name: str) -> str:

@@ -30,13 +30,13 @@ def ingest_batch_files(spark: SparkSession, landing: str, folder: str) -> DataSt
 
     def publish(store: TableStore, text: DataFrame, label: str) -> None:
         with Scratch(spark) as scratch:
-            lines = number_lines(text, landing, scratch)
-            checked = scratch.materialize(staging.check_lines(lines, scratch))
+            files = number_lines(text, landing, scratch)
+            checked = scratch.materialize(staging.check_lines(files, scratch))
             valid = checked.where("motivo IS NULL").select("archivo", "num_linea", *sheet.COLUMNS)
             tables = {
                 STAGED_ROWS: sheet.converted(valid),
                 QUARANTINE: checked.where("motivo IS NOT NULL"),
-                REFUSED_FILES: staging.refused_files(staging.header_gate(lines, scratch)),
+                REFUSED_FILES: staging.refused_files(files),
             }
             store.append(tables, label)
 

@@ -11,7 +11,8 @@ import pyarrow.parquet as pq
 from breachlake import sheet
 from breachlake.functions.text import BYTE_ORDER_MARK
 from breachlake.schema import TABLES
-from breachlake.sources.tables import LINES_SCHEMA, LINES_TABLE, SHEET_TABLE
+from breachlake.sources.batch_files import LINES_SCHEMA
+from breachlake.sources.tables import LINES_TABLE, SHEET_TABLE
 
 SCHEMAS = {table.name: table.ddl for table in TABLES} | {
     SHEET_TABLE: sheet.SCHEMA,

@@ -14,10 +14,9 @@ from breachlake.functions.delimited import COMMA, SEMICOLON
 from breachlake.functions.text import BYTE_ORDER_MARK
 from breachlake.operators.frames import literal_table
 from breachlake.session import apply_defaults, overridden
-from breachlake.sources.batch_files import read_batch_files, write_batch_files
+from breachlake.sources.batch_files import LINES_SCHEMA, read_batch_files, write_batch_files
 from breachlake.sources.exports import export_csv, open_export
 from breachlake.sources.scratch import Scratch, shared_folder
-from breachlake.sources.tables import LINES_SCHEMA
 from tests.samples import AWKWARD_NAMES
 from tests.support import MANY_TASKS, bag, rows_of
 
@@ -36,11 +35,12 @@ def test_lines_keep_their_numbers_across_splits(spark, scratch, tmp_path):
     (tmp_path / "enero" / "vacio.csv").write_bytes(b"a\rb\n\nc\n")
 
     with overridden(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
-        lines = read_batch_files(spark, str(tmp_path), scratch).collect()
+        files = read_batch_files(spark, str(tmp_path), scratch)
 
-    expected = [("grande 1+1.csv", number, line) for number, line in enumerate(long_file, 1)]
-    expected += [("enero/vacio.csv", n, line) for n, line in enumerate(["a\rb", "", "c"], 1)]
-    assert bag(lines) == bag([*expected, ("vacio.csv", 1, None)])
+    lines = [("enero/vacio.csv", n, line) for n, line in enumerate(["a\rb", "", "c"], 1)]
+    lines += [("grande 1+1.csv", n, line) for n, line in enumerate(long_file, 1)]
+    assert sorted(rows_of(files.lines)) == [(n, *line) for n, line in enumerate(lines, 1)]
+    assert sorted(rows_of(files.first_lines)) == [lines[0], lines[3], ("vacio.csv", 1, None)]
 
 
 def test_a_large_batch_file_is_written_in_chunks_and_read_back_unchanged(spark, scratch, tmp_path):
@@ -51,7 +51,8 @@ def test_a_large_batch_file_is_written_in_chunks_and_read_back_unchanged(spark,
     write_batch_files(literal_table(spark, LINES_SCHEMA, lines), str(folder), chunk_lines=10)
 
     assert len(list(folder.glob("*/*/part-*"))) == 5
-    assert bag(read_batch_files(spark, str(folder), scratch).collect()) == bag(lines)
+    files = read_batch_files(spark, str(folder), scratch)
+    assert [row[1:] for row in sorted(rows_of(files.lines))] == lines
 
 
 @pytest.mark.parametrize(
@@ -62,7 +63,12 @@ def test_a_large_batch_file_is_written_in_chunks_and_read_back_unchanged(spark,
     ],
 )
 def test_export_bytes(spark, tmp_path, dialect, text):
-    rows = [("a,b", "2026-01-02", "-0.5"), ("a;b", None, None), ("", None, 7), ('"', None, None)]
+    rows = [
+        ("a,b", date(2026, 1, 2), Decimal("-0.5")),
+        ("a;b", None, None),
+        ("", None, Decimal(7)),
+        ('"', None, None),
+    ]
     export = export_csv(literal_table(spark, EXPORT_SCHEMA, rows), str(tmp_path), dialect)
     assert [file.read_bytes() for file in files_of(export)] == [text.encode("utf-8-sig")]
 

@@ -1,6 +1,6 @@
 """Security-breach exposure analytics on Apache Spark.
 
-Wide CSV deliveries are checked and normalised into a ten-table model, which is then audited,
+Wide CSV deliveries are checked and normalized into a ten-table model, which is then audited,
 reported on and kept current. Each package offers DataFrame functions and, in its ``jobs`` module,
 ready-made jobs that take a session and a data folder.
 """

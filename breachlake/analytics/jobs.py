@@ -9,12 +9,12 @@ from breachlake.analytics import linkage, outliers, predictions, rollups, sketch
 from breachlake.analytics.segments import risk_segments
 from breachlake.model import Model
 from breachlake.schema import EXPOSURE
-from breachlake.sources.scratch import output_folder
+from breachlake.scratch import output_folder
 from breachlake.sources.store import TableStore
 
 
 def user_exposure_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise for every user how often they were exposed, how badly, and when they were told."""
+    """Summarize for every user how often they were exposed, how badly, and when they were told."""
     return rollups.user_summaries(Model.from_folder(spark, data_dir))
 
 
@@ -81,7 +81,7 @@ def approx_heavy_keys(spark: SparkSession, data_dir: str, share: float = 0.01) -
 
 
 def linked_user_identities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group users linked by a shared hash or pseudonym, so that an access request covers them all."""
+    """Group users linked by a shared hash or pseudonym, so that an access request covers all."""
     return linkage.identity_groups(Model.from_folder(spark, data_dir))
 
 

@@ -10,7 +10,7 @@ from breachlake.model import Model
 from breachlake.operators.components import connected_components, star_edges
 from breachlake.operators.joins import as_lookup
 from breachlake.operators.similarity import similar_sets
-from breachlake.sources.scratch import Scratch
+from breachlake.scratch import Scratch
 
 # What sources put where they have no address to hash; it identifies nobody.
 PLACEHOLDER_HASH = "0" * 32
@@ -23,7 +23,8 @@ def identity_groups(model: Model) -> DataFrame:
     scratch = Scratch(model.spark)
     usable_hash = f"nullif({HASH.typed('email_hash_usuario')}, '{PLACEHOLDER_HASH}')"
     traits = model.users.selectExpr(
-        "id_usuario", f"stack(2, false, pseudonimo_usuario, true, {usable_hash}) AS (es_hash, valor)"
+        "id_usuario",
+        f"stack(2, false, pseudonimo_usuario, true, {usable_hash}) AS (es_hash, valor)",
     ).where("valor <> ''")
     edges = star_edges(traits, "id_usuario", ["es_hash", "valor"], scratch)
     summary = {"principal": "min(codigo_usuario)", "miembros": "count(*)"}
@@ -53,7 +54,7 @@ def victim_clusters(model: Model) -> DataFrame:
 
 
 def overlapping_breaches(model: Model, threshold: float) -> DataFrame:
-    """Every pair of breaches whose sets of users have a Jaccard similarity of ``threshold`` or more."""
+    """Every pair of breaches whose users have a Jaccard similarity of at least ``threshold``."""
     members = _victims_of_known_breaches(model).toDF("conjunto", "elemento")
     ratio = Fraction(threshold).limit_denominator(1000)
     codes = model.breaches.select(_BREACH, "codigo_brecha")

@@ -11,7 +11,7 @@ from breachlake.functions.expressions import DAYS_TO_DETECTION, computed, named
 from breachlake.model import Model
 from breachlake.operators.frames import literal_table
 from breachlake.operators.joins import as_lookup
-from breachlake.sources.scratch import materialize
+from breachlake.scratch import materialize
 
 MEASURES = ["costo", "registros", "usuarios_afectados", "dias_hasta_deteccion", "dias_hasta_aviso"]
 
@@ -26,7 +26,7 @@ def outlying_breaches(model: Model, significance: float) -> DataFrame:
 
     Each measure's logarithm is reduced by what sector and vector explain. ``rareza`` is the
     Mahalanobis distance of the remainders, so a high cost with few records stands out even if
-    neither does alone. ``medida`` is the one that fits the others worst and ``sentido`` says whether
+    neither does alone. ``medida`` is the one that fits the others worst and ``sentido`` says if
     it is too high or too low. A breach is judged on the measures that it has.
     """
     rows = materialize(_with_residuals(materialize(_measured(model))))
@@ -90,12 +90,12 @@ def _measured(model: Model) -> DataFrame:
 def _with_residuals(breaches: DataFrame) -> DataFrame:
     """Add ``r_<measure>``: its logarithm less the overall mean and each peer group's effect."""
     means = breaches.agg(*named(**{m: f"avg({log_scale(m)})" for m in MEASURES})).first()
-    rows = centred = breaches.withColumns(
+    rows = centerd = breaches.withColumns(
         computed(**{f"r_{m}": f"{log_scale(m)} - {means[m] or 0:.9f}D" for m in MEASURES})
     )
     damped = {f"e_{m}": f"sum(r_{m}) / (count(r_{m}) + {_PRIOR_BREACHES})" for m in MEASURES}
     for peer in _PEER_COLUMNS:
-        effects = as_lookup(centred.groupBy(peer).agg(*named(**damped)))
+        effects = as_lookup(centerd.groupBy(peer).agg(*named(**damped)))
         rows = (
             rows.join(effects, peer, "left")
             .withColumns(computed(**{f"r_{m}": f"r_{m} - coalesce(e_{m}, 0)" for m in MEASURES}))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from breachlake.analytics.regression import fit_formula, log_scale
 from breachlake.functions.expressions import DAYS_TO_DETECTION, IS_CRITICAL_DATA, named
 from breachlake.model import Model
-from breachlake.sources.scratch import materialize
+from breachlake.scratch import materialize
 
 _COST = "costo_estimado_total_brecha"
 _LEVEL = "nivel_severidad_incidente"
@@ -78,7 +78,7 @@ def _level_by_share(scored: DataFrame) -> str:
     by_level = histogram.groupby(_LEVEL)["count"].sum().cumsum()
     by_score = histogram.groupby("puntaje")["count"].sum().cumsum()
     limits = by_score.index[by_score.searchsorted(by_level)]
-    cases = (f"WHEN puntaje <= {limit}D THEN {level}" for level, limit in zip(by_level.index, limits))
+    cases = (f"WHEN puntaje <= {top}D THEN {level}" for level, top in zip(by_level.index, limits))
     return f"CASE {' '.join(cases)} ELSE {by_level.index[-1]} END"
 
 

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from breachlake.analytics.rollups import victims_by_organization
 from breachlake.functions.expressions import DAYS_TO_DETECTION, named
 from breachlake.model import Model
+from breachlake.scratch import checkpointed
 from breachlake.session import concurrently
-from breachlake.sources.scratch import checkpointed
 
 _MEASURES = ["brechas", "usuarios_afectados", "dias_medios"]
 
@@ -22,7 +22,7 @@ _SEEDS = (1, 2, 3)
 def risk_segments(model: Model, segments: int) -> DataFrame:
     """Each breached organization with its ``segmento``; a higher number means more exposure.
 
-    The measures are clustered on a standardised logarithmic scale, so that none of them and no one
+    The measures are clustered on a standardized logarithmic scale, so that none of them and no one
     huge organization dominates.
     """
     # Seeded sampling repeats only if every run sees the same rows in the same order.
@@ -35,13 +35,13 @@ def risk_segments(model: Model, segments: int) -> DataFrame:
     if not moments.filas:
         return profiles.selectExpr(*shown, "0 AS segmento")
 
-    scaled = ", ".join(_standardised(f"log1p({m})", *moments[m]) for m in _MEASURES)
+    scaled = ", ".join(_standardized(f"log1p({m})", *moments[m]) for m in _MEASURES)
     points = profiles.withColumn("features", array_to_vector(F.expr(f"array({scaled})")))
     # Only the row solver copes with fewer distinct points than segments.
     fits = [partial(KMeans(k=segments, seed=s, tol=0.01, solver="row").fit, points) for s in _SEEDS]
     best = min(concurrently(model.spark, fits), key=lambda fit: round(fit.summary.trainingCost, 6))
 
-    heights = [tuple([centre.sum(), *centre]) for centre in best.clusterCenters()]
+    heights = [tuple([center.sum(), *center]) for center in best.clusterCenters()]
     ranks = ", ".join(str(sorted(heights).index(height)) for height in heights)
     return best.transform(points).selectExpr(*shown, f"array({ranks})[prediction] AS segmento")
 
@@ -57,5 +57,5 @@ def _profiles(model: Model) -> DataFrame:
     )
 
 
-def _standardised(value: str, mean: float, deviation: float) -> str:
+def _standardized(value: str, mean: float, deviation: float) -> str:
     return f"({value} - {mean:.9f}D) / {deviation:.9f}D" if deviation > 1e-9 else "0D"

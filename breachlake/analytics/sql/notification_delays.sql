@@ -1,6 +1,6 @@
 WITH cases AS (
     SELECT nombre_organizacion,
-           min(date_diff('day', fecha_deteccion_brecha, fecha_notificacion_usuario))::INTEGER AS dias
+           min(fecha_notificacion_usuario - fecha_deteccion_brecha)::INTEGER AS dias
     FROM brecha_seguridad
     NATURAL JOIN organizacion
     JOIN brecha_usuario_tipo_dato USING (id_brecha_seguridad)

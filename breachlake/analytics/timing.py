@@ -14,7 +14,7 @@ _NOTIFIED = "fecha_notificacion_usuario"
 
 
 def delays_by_organization(model: Model) -> DataFrame:
-    """Per organization, exact quantiles of the days from detection to an exposure's first notice."""
+    """Per organization, exact quantiles of the days from detection to each first notice."""
     cases = model.exposures.groupBy(*EXPOSURE.primary_key).agg(*named(fecha=f"min({_NOTIFIED})"))
     delays = (
         cases.groupBy(_BREACH, "fecha")
@@ -49,7 +49,7 @@ def delays_by_vector(model: Model) -> DataFrame:
 
 
 def earlier_exposure(model: Model) -> DataFrame:
-    """Per breach: its users, those hit on an earlier day, and those with a data type never leaked."""
+    """Per breach: its users, those hit on an earlier day, and those losing a new data type."""
     rows = model.exposures.join(model.breaches, _BREACH).selectExpr(
         _BREACH, "id_usuario", "id_tipo_dato_expuesto AS tipo", "fecha_deteccion_brecha AS dia"
     )

@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame
 from breachlake.analytics import jobs as analytics
 from breachlake.errors import LoadRefused
 from breachlake.loading import jobs as loading
+from breachlake.loading.workflow import load_and_report, load_folder
 from breachlake.plans import jobs as plans
+from breachlake.plans.layouts import compact_model
 from breachlake.quality import jobs as quality
 from breachlake.reports import jobs as reports
-from breachlake.reports.workflow import load_and_report
 from breachlake.session import build_session
 from breachlake.streaming import jobs as streaming
 
@@ -30,6 +31,8 @@ JOBS: dict[str, Job] = {
     if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
 }
 
+STORE_COMMANDS = {job.__name__: job for job in (load_folder, load_and_report, compact_model)}
+
 _OPTION_TYPES = {str: str, int: int, float: float, date: date.fromisoformat}
 
 
@@ -54,9 +57,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="breachlake", description="Breach exposure analytics.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in {load_and_report.__name__: load_and_report, **JOBS}.items():
+    for name, job in (STORE_COMMANDS | JOBS).items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        summary = description.partition("\n")[0]
+        command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_parameter(command, parameter)
@@ -80,4 +84,4 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
         def value(text: str) -> object:
             return None if text == "none" and NoneType in others else _OPTION_TYPES[kind](text)
 
-        command.add_argument(flag, type=value, default=parameter.default, help="default: %(default)s")
+        command.add_argument(flag, type=value, default=parameter.default, help="(%(default)s)")

@@ -1 +1 @@
-"""Builders of Spark SQL expressions: they take and return SQL text, so all work stays in the JVM."""
+"""Builders of Spark SQL expressions. They take and return SQL text; all work stays in the JVM."""

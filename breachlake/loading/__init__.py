@@ -1 +1 @@
-"""From raw batch files to the normalised model: staging, validation, merging and reloading."""
+"""From raw batch files to the normalized model: staging, validation, merging and reloading."""

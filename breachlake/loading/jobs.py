@@ -3,20 +3,25 @@
 ``output`` is where a job keeps what it writes; by default that is a new folder in the shared one.
 """
 
-from contextlib import suppress
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from breachlake import schema, sheet
+from breachlake import defaults, schema, sheet
 from breachlake.functions.delimited import CHECKED, UNCHECKED, InputDialect
 from breachlake.functions.expressions import named
 from breachlake.functions.forms import level_of
-from breachlake.loading import loads, merge, rebuild, staging, strict
-from breachlake.loading.entities import build_catalogs, build_table
+from breachlake.loading import loads, staging, strict, workflow
 from breachlake.model import Model
-from breachlake.quality.rules import count_rows
+from breachlake.normalization import rebuild
+from breachlake.normalization.claims import claims_of, new_exposures, rejected_rows
+from breachlake.normalization.entities import build_catalogs, build_table
+from breachlake.normalization.spellings import unify_spellings
+from breachlake.operators.frames import literal_table
+from breachlake.scratch import Scratch, output_folder
 from breachlake.sources.batch_files import BatchFiles, write_batch_files
-from breachlake.sources.scratch import Scratch, output_folder
 from breachlake.sources.store import TableStore
 from breachlake.sources.tables import read_lines, read_sheet
 
@@ -39,7 +44,7 @@ def csv_stage_rows(spark: SparkSession, data_dir: str, output: str | None = None
 
 
 def csv_stage_unchecked(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Stage files in the lenient dialect: header unseen, backslash escapes, empty text for blanks."""
+    """Stage files in the other dialect: header unseen, backslash escapes, blanks as empty text."""
     return _stage(read_lines(spark, data_dir), UNCHECKED, output)
 
 
@@ -76,8 +81,8 @@ def sheet_rejects(spark: SparkSession, data_dir: str, output: str | None = None)
     store = TableStore(spark, output_folder(spark, output, "rejects"))
     with Scratch(spark) as scratch:
         checked = scratch.materialize(sheet.with_fault(read_sheet(spark, data_dir)))
-        claims = merge.claims_of(sheet.converted(checked.where("motivo IS NULL")), None, scratch)
-        store.replace({loads.QUARANTINE: merge.rejected_rows(checked, claims, scratch)})
+        claims = claims_of(sheet.converted(checked.where("motivo IS NULL")), None, scratch)
+        store.replace({loads.QUARANTINE: rejected_rows(checked, claims, scratch)})
     quarantine = store.read(loads.QUARANTINE, loads.QUARANTINE_SCHEMA)
     return quarantine.select("id_fila", "lote", "motivo", "columna")
 
@@ -114,7 +119,7 @@ def build_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_exposures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the sheet into one exposure per breach, user and data type of the same organization."""
-    return merge.new_exposures(merge.claims_of(_valid_rows(spark, data_dir), None, Scratch(spark)))
+    return new_exposures(claims_of(_valid_rows(spark, data_dir), None, Scratch(spark)))
 
 
 def merge_new_users(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -127,7 +132,7 @@ def merge_new_users(spark: SparkSession, data_dir: str, output: str | None = Non
 def merge_new_exposures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview the exposures that the sheet would add to the stored model."""
     stored = Model.from_folder(spark, data_dir)
-    claims = merge.claims_of(_valid_rows(spark, data_dir), stored, Scratch(spark))
+    claims = claims_of(_valid_rows(spark, data_dir), stored, Scratch(spark))
     return claims.where("motivo IS NULL").select(
         *sheet.EXPOSURE_KEY,
         "nombre_organizacion",
@@ -142,22 +147,35 @@ def merge_sheet_into_model(
 ) -> DataFrame:
     """Merge the sheet into a copy of the stored model, and count each table before and after."""
     store = _copy_of_model(spark, data_dir, output_folder(spark, output, "merged-model"))
-    before = count_rows(Model.from_store(store)).withColumnRenamed("registros", "antes")
-    loads.merge_sheet(store, read_sheet(spark, data_dir))
-    after = count_rows(Model.from_store(store))
-    return before.join(after, "tabla").selectExpr(
-        "tabla", "antes", "registros - antes AS agregadas", "registros AS despues"
-    )
+    return _merge_and_count(store, read_sheet(spark, data_dir))
+
+
+def merge_sheet_any_case(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Merge the sheet likewise, taking names that differ only in case or accents for the same."""
+    store = _copy_of_model(spark, data_dir, output_folder(spark, output, "merged-model"))
+    with Scratch(spark) as scratch:
+        rows = unify_spellings(read_sheet(spark, data_dir), Model.from_store(store), scratch)
+        return _merge_and_count(store, rows)
 
 
 def load_csv_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Unpack the archived batch files, load that folder into a model and count its ten tables."""
-    store = TableStore(spark, output_folder(spark, output, "loaded-model"))
-    with Scratch(spark) as scratch:
-        landing = scratch.new_path()
-        write_batch_files(read_lines(spark, data_dir), landing)
-        loads.load_files(store, landing)
-    return count_rows(Model.from_store(store))
+    with _unpacked(spark, data_dir) as landing:
+        return workflow.load_folder(spark, landing, output_folder(spark, output, "loaded-model"))
+
+
+def files_to_critical_report(
+    spark: SparkSession,
+    data_dir: str,
+    reference_date: date | None = defaults.REPORT_DATE,
+    output: str | None = None,
+) -> DataFrame:
+    """Unpack the archived batch files and take them all the way to the critical breaches report."""
+    target = output_folder(spark, output, "files-to-report")
+    with _unpacked(spark, data_dir) as landing:
+        return workflow.load_and_report(spark, landing, target, reference_date)
 
 
 def load_batches_atomic(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -180,7 +198,7 @@ def reload_model_strict(
 def resume_interrupted_load(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Run a recovery drill: stop a batch-by-batch merge inside its second batch, then restart it."""
+    """Run a recovery drill: stop a batch-by-batch merge in its second batch, then restart it."""
     target = output_folder(spark, output, "resumed-model")
     rows = read_sheet(spark, data_dir)
     stop_in = [loads.batch_label(batch) for batch in loads.batch_numbers(rows)[:2]][-1:]
@@ -200,14 +218,32 @@ def rebuild_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sheet_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Normalise the sheet, rebuild it and count per batch the rows lost or changed on the way."""
-    return rebuild.normalisation_losses(read_sheet(spark, data_dir))
+    """Normalize the sheet, rebuild it and count per batch the rows lost or changed on the way."""
+    return rebuild.normalization_losses(read_sheet(spark, data_dir))
 
 
 def _valid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return sheet.valid_rows(read_sheet(spark, data_dir))
 
 
+@contextmanager
+def _unpacked(spark: SparkSession, data_dir: str) -> Iterator[str]:
+    """A temporary folder with the archived batch files."""
+    with Scratch(spark) as scratch:
+        landing = scratch.new_path()
+        write_batch_files(read_lines(spark, data_dir), landing)
+        yield landing
+
+
+def _merge_and_count(store: TableStore, rows: DataFrame) -> DataFrame:
+    sizes = [(table.name, store.snapshot.rows(table.name)) for table in schema.TABLES]
+    before = literal_table(store.spark, "tabla string, antes bigint", sizes)
+    loads.merge_sheet(store, rows)
+    return before.join(Model.from_store(store).row_counts(), "tabla").selectExpr(
+        "tabla", "antes", "registros - antes AS agregadas", "registros AS despues"
+    )
+
+
 def _copy_of_model(spark: SparkSession, data_dir: str, target: str) -> TableStore:
     store = TableStore(spark, target)
     loads.adopt_model(store, data_dir)

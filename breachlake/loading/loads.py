@@ -10,17 +10,15 @@ from breachlake import sheet
 from breachlake.errors import LoadRefused
 from breachlake.functions.expressions import named
 from breachlake.loading import staging
-from breachlake.loading.entities import Entities
-from breachlake.loading.merge import judge_claims, new_exposures, rejected_rows
 from breachlake.model import Model
+from breachlake.normalization.claims import judge_claims, new_exposures, rejected_rows
+from breachlake.normalization.entities import Entities
 from breachlake.operators.frames import literal_table
 from breachlake.quality.delivery import describe_unknown_labels
-from breachlake.quality.rules import count_rows
 from breachlake.schema import BREACH, EXPOSURE, KEYED_TABLES, ORGANIZATION, TABLES, USER
+from breachlake.scratch import Scratch
 from breachlake.session import concurrently
 from breachlake.sources.batch_files import read_batch_files
-from breachlake.sources.filesystem import Location
-from breachlake.sources.scratch import Scratch
 from breachlake.sources.store import Part, TableStore
 from breachlake.sources.tables import table_path
 
@@ -53,15 +51,18 @@ Progress = Callable[[str | None], None]
 
 
 def adopt_model(store: TableStore, folder: str) -> None:
-    """Start an empty store as a copy of the model in a data folder.
+    """Start an empty store as a copy of the model in a data folder or another store.
 
     Loads never change stored files, so the copy lists them instead of duplicating them.
     """
     if store.snapshot.version:
         return
-    folder = Location(store.spark, folder).absolute()
-    counts = dict(count_rows(Model.from_folder(store.spark, folder)).collect())
-    store.publish([Part(name, table_path(folder, name), rows) for name, rows in counts.items()])
+    source = TableStore(store.spark, folder)
+    if source.snapshot.version:
+        store.publish([part for table in TABLES for part in source.snapshot.parts_of(table.name)])
+    else:
+        counts = Model.from_folder(store.spark, folder).row_counts().collect()
+        store.publish([Part(name, table_path(source.root, name), rows) for name, rows in counts])
 
 
 def model_size(store: TableStore) -> list[int]:

@@ -15,7 +15,8 @@ SELECT id_fila, lote,
            regexp_extract(COLUMNS('^fecha_.*'), '^[ \r]*(\d{4}-\d\d-\d\d)[ \r]*$', 1),
            '^0000.*', '') AS DATE) AS "\0",
        MAP {'Baja': 'Baja', 'Media': 'Media', 'Alta': 'Alta',
-            'Critica': 'Critica', 'Crítica': 'Critica'}[COLUMNS('^(severidad|categoria)_.*')] AS "\0",
+            'Critica': 'Critica', 'Crítica': 'Critica'}[COLUMNS('^(severidad|categoria)_.*')]
+           AS "\0",
        if(regexp_full_match(email_hash_usuario, '[0-9a-fA-F]{32}'), lower(email_hash_usuario), NULL)
            AS email_hash_usuario
 FROM delivery

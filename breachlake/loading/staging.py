@@ -8,8 +8,8 @@ from breachlake.functions.delimited import CHECKED, InputDialect
 from breachlake.functions.expressions import computed, named
 from breachlake.functions.text import without_byte_order_mark, without_carriage_return
 from breachlake.operators.joins import as_lookup
+from breachlake.scratch import Scratch
 from breachlake.sources.batch_files import BatchFiles
-from breachlake.sources.scratch import Scratch
 
 WRONG_HEADER = "encabezado"
 MALFORMED = "mal_formada"

@@ -6,17 +6,17 @@ from pyspark.sql import DataFrame
 
 from breachlake import sheet
 from breachlake.functions.expressions import named
-from breachlake.loading.entities import Entities
 from breachlake.loading.loads import SIZE_SCHEMA, batch_label, model_size
-from breachlake.loading.merge import judge_claims, new_exposures
-from breachlake.loading.variants import Subject, subjects_of, variants
 from breachlake.model import Model
+from breachlake.normalization.claims import judge_claims, new_exposures
+from breachlake.normalization.entities import Entities
+from breachlake.normalization.variants import Subject, subjects_of, variants
 from breachlake.operators.frames import literal_table, union_all
 from breachlake.plans.catalog import register_store
 from breachlake.plans.statistics import refresh_statistics
 from breachlake.quality.rules import rule_summary
 from breachlake.schema import ENTITIES, EXPOSURE, KEYED_TABLES
-from breachlake.sources.scratch import Scratch
+from breachlake.scratch import Scratch
 from breachlake.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -61,7 +61,7 @@ def strict_verdicts(checked: DataFrame) -> DataFrame:
 
 
 def replace_model(store: TableStore, valid: DataFrame, scratch: Scratch) -> None:
-    """Replace all ten tables together by the normalised ``valid`` rows; ids restart at 1."""
+    """Replace all ten tables together by the normalized ``valid`` rows; ids restart at 1."""
     entities = Entities(valid, None, scratch)
     tables = {table.name: entities.new_rows(table) for table in KEYED_TABLES}
     tables[EXPOSURE.name] = new_exposures(judge_claims(valid, entities, None))

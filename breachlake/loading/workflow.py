@@ -1,4 +1,4 @@
-"""The whole way from a folder of batch files to the exported critical breaches report."""
+"""Entry points that start from a folder of batch files."""
 
 import logging
 from datetime import date
@@ -19,6 +19,18 @@ log = logging.getLogger(__name__)
 RULE_CHECKS = "validaciones"
 
 
+def load_folder(
+    spark: SparkSession, input_folder: str, model_folder: str, all_or_nothing: bool = False
+) -> DataFrame:
+    """Add a folder of batch files to the model kept in ``model_folder``, and count its tables.
+
+    Faulty files and rows are quarantined; with ``all_or_nothing`` they refuse the whole load.
+    """
+    store = TableStore(spark, model_folder)
+    load_files(store, input_folder, all_or_nothing)
+    return Model.from_store(store).row_counts()
+
+
 def load_and_report(
     spark: SparkSession, input_folder: str, output_folder: str, reference_date: date | None = None
 ) -> DataFrame:

@@ -6,17 +6,21 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 from breachlake import schema
-from breachlake.operators.joins import broadcast_if_small
+from breachlake.functions.expressions import named
+from breachlake.operators.frames import literal_table, union_all
+from breachlake.operators.joins import estimated_bytes
 from breachlake.schema import Table
 from breachlake.sources.store import Snapshot, TableStore
 from breachlake.sources.tables import read_table
 
+CATALOG_BROADCAST_BYTES = 1024 * 1024
+
 
 class Model:
     """Opens each table when it is first used.
 
-    ``model[table]`` is the plain table. The six catalog properties are meant for joins: they carry
-    a broadcast hint when their files are small.
+    ``model[table]`` is the plain table. The six catalog properties are meant for joins; see
+    ``for_join``.
     """
 
     def __init__(self, spark: SparkSession, open_table: Callable[[Table], DataFrame]):
@@ -25,7 +29,10 @@ class Model:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "Model":
-        """The model kept as ``<folder>/<table>.parquet``."""
+        """The model kept as ``<folder>/<table>.parquet``, or in a store at ``folder``."""
+        store = TableStore(spark, folder)
+        if store.snapshot.version:
+            return cls.from_store(store)
         return cls(spark, lambda table: read_table(spark, folder, table.name, table.ddl))
 
     @classmethod
@@ -46,29 +53,38 @@ class Model:
     def __getitem__(self, table: Table) -> DataFrame:
         return self._open_table(table)
 
+    def for_join(self, table: Table) -> DataFrame:
+        """The table, with a broadcast hint if it is a catalog and as tiny as catalogs should be.
+
+        A shuffle on a catalog's handful of ids would leave nearly every task idle.
+        """
+        rows = self[table]
+        is_tiny = table in schema.CATALOGS and estimated_bytes(rows) <= CATALOG_BROADCAST_BYTES
+        return rows.hint("broadcast") if is_tiny else rows
+
     @property
     def sectors(self) -> DataFrame:
-        return broadcast_if_small(self[schema.SECTOR])
+        return self.for_join(schema.SECTOR)
 
     @property
     def countries(self) -> DataFrame:
-        return broadcast_if_small(self[schema.COUNTRY])
+        return self.for_join(schema.COUNTRY)
 
     @property
     def vectors(self) -> DataFrame:
-        return broadcast_if_small(self[schema.VECTOR])
+        return self.for_join(schema.VECTOR)
 
     @property
     def severities(self) -> DataFrame:
-        return broadcast_if_small(self[schema.SEVERITY])
+        return self.for_join(schema.SEVERITY)
 
     @property
     def categories(self) -> DataFrame:
-        return broadcast_if_small(self[schema.CATEGORY])
+        return self.for_join(schema.CATEGORY)
 
     @property
     def data_types(self) -> DataFrame:
-        return broadcast_if_small(self[schema.DATA_TYPE])
+        return self.for_join(schema.DATA_TYPE)
 
     @property
     def organizations(self) -> DataFrame:
@@ -91,6 +107,12 @@ class Model:
         """The distinct pairs of breach id and user id among the exposures."""
         return self.exposures.select("id_brecha_seguridad", "id_usuario").distinct()
 
+    def row_counts(self) -> DataFrame:
+        """The ``registros`` of each ``tabla``, counted in one stage that reads no column."""
+        rows = [self[t].selectExpr(f"'{t.name}' AS tabla", "1 AS fila") for t in schema.TABLES]
+        names = literal_table(self.spark, "tabla string", [(t.name,) for t in schema.TABLES])
+        return union_all([*rows, names]).groupBy("tabla").agg(*named(registros="count(fila)"))
+
     def with_sensitivity(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join data type and category to ``rows``; ``"left"`` keeps rows with unknown ones."""
         typed = rows.join(self.data_types, "id_tipo_dato_expuesto", how)

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 
 from breachlake.functions.expressions import computed, named
-from breachlake.loading.entities import Entities
 from breachlake.model import Model
+from breachlake.normalization.entities import Entities
 from breachlake.operators.joins import as_lookup
 from breachlake.schema import BREACH, DATA_TYPE, ENTITIES, EXPOSURE, ORGANIZATION, USER
+from breachlake.scratch import Scratch
 from breachlake.sheet import EXPOSURE_KEY
-from breachlake.sources.scratch import Scratch
 
 OTHER_ORGANIZATION = "otra_organizacion"
 ALREADY_STORED = "ya_guardada"
@@ -103,7 +103,7 @@ def _owns(owner: str, is_new: str) -> str:
 
 
 def _stored_exposures(stored: Model, entities: Entities) -> DataFrame:
-    """The stored exposure keys, cut down at the scan to the delivery's users and breaches if few."""
+    """The stored exposure keys, cut at the scan to the delivery's users and breaches if few."""
     keys = stored.exposures.select(*_ID_KEY)
     for table in (USER, BREACH):
         if entities.fits_broadcast(table):

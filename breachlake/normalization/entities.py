@@ -7,17 +7,17 @@ from pyspark.sql import functions as F
 
 from breachlake.functions.expressions import named
 from breachlake.functions.forms import level_of
-from breachlake.loading.variants import first_descriptions
 from breachlake.model import Model
+from breachlake.normalization.variants import first_descriptions
 from breachlake.operators.frames import union_all
-from breachlake.operators.joins import is_small
+from breachlake.operators.joins import broadcast_limit, is_small
 from breachlake.operators.numbering import assign_positions
 from breachlake.schema import KEYED_TABLES, LEVEL_CATALOGS, Table
+from breachlake.scratch import Scratch
 from breachlake.session import concurrently
-from breachlake.sources.scratch import Scratch
 
-# Keys and names of valid rows have at most 100 characters, so a row count bounds a lookup's size.
-BROADCAST_ROWS = 200_000
+# Names in valid rows have at most 100 characters, so a lookup's size follows from its row count.
+_BYTES_PER_LOOKUP_ROW = 128
 
 
 class Entities:
@@ -35,6 +35,7 @@ class Entities:
         scratch: Scratch,
         tables: Sequence[Table] = KEYED_TABLES,
     ):
+        self._broadcast_limit = broadcast_limit(scratch.spark)
         matched = _with_stored_ids(first_descriptions(valid, tables), valid, stored, tables)
         label_tables = ", ".join(f"'{table.name}'" for table in LEVEL_CATALOGS)
         order = [F.expr(f"if(tabla IN ({label_tables}), {level_of('llave')}, 0)"), "llave"]
@@ -50,7 +51,8 @@ class Entities:
         return self._positions.sizes[table.name, True]
 
     def fits_broadcast(self, table: Table) -> bool:
-        return self.count_new(table) + self._positions.sizes[table.name, False] <= BROADCAST_ROWS
+        keys = self.count_new(table) + self._positions.sizes[table.name, False]
+        return keys * _BYTES_PER_LOOKUP_ROW <= self._broadcast_limit
 
     def lookup(self, table: Table, key: str, **values: str) -> DataFrame:
         """A table's keys under the name ``key``, ready to be joined.

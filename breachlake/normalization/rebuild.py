@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame
 
 from breachlake import sheet
 from breachlake.functions.expressions import named
-from breachlake.loading.entities import Entities
-from breachlake.loading.merge import judge_claims, new_exposures
 from breachlake.model import Model
-from breachlake.operators.joins import broadcast_if_small
+from breachlake.normalization.claims import judge_claims, new_exposures
+from breachlake.normalization.entities import Entities
 from breachlake.schema import BREACH, DATA_TYPE, EXPOSURE, ORGANIZATION, USER, Table
-from breachlake.sources.scratch import Scratch
+from breachlake.scratch import Scratch
 
 
 def in_sheet_terms(model: Model, table: Table) -> DataFrame:
@@ -27,7 +26,7 @@ def typed_sheet(model: Model) -> DataFrame:
     entities = (ORGANIZATION, BREACH, USER, DATA_TYPE)
     rows = model.exposures
     for table in entities:
-        rows = rows.join(broadcast_if_small(_renamed(model, table, [ORGANIZATION])), table.id)
+        rows = rows.join(_renamed(model, table, [ORGANIZATION]), table.id)
     for table in entities:
         rows = _name_parents(rows, model, table, [ORGANIZATION], "inner")
     return rows.select(*sheet.COLUMNS)
@@ -38,7 +37,7 @@ def text_sheet(model: Model) -> DataFrame:
     return typed_sheet(model).selectExpr(*(f"CAST({c} AS string) AS {c}" for c in sheet.COLUMNS))
 
 
-def normalisation_losses(rows: DataFrame) -> DataFrame:
+def normalization_losses(rows: DataFrame) -> DataFrame:
     """Per batch, the rows that are invalid, lost, equal or changed once loaded and rebuilt."""
     scratch = Scratch(rows.sparkSession)
     checked = scratch.materialize(sheet.with_fault(rows))
@@ -67,7 +66,7 @@ def _renamed(model: Model, table: Table, skipped: Container[Table]) -> DataFrame
         parent = table.parent_of(field)
         if parent not in skipped:
             values[f"id_de_{field.source}" if parent else field.source] = field.name
-    return model[table].select(table.id, *named(**values))
+    return model.for_join(table).select(table.id, *named(**values))
 
 
 def _name_parents(
@@ -76,6 +75,6 @@ def _name_parents(
     for field in table.attributes:
         parent, key = table.parent_of(field), f"id_de_{field.source}"
         if parent and parent not in skipped:
-            names = model[parent].select(parent.id, parent.natural_key).toDF(key, field.source)
-            rows = rows.join(broadcast_if_small(names), key, how).drop(key)
+            names = model.for_join(parent).select(parent.id, parent.natural_key)
+            rows = rows.join(names.toDF(key, field.source), key, how).drop(key)
     return rows

@@ -7,12 +7,17 @@ from pyspark.sql import DataFrame
 
 from breachlake.functions.expressions import named
 from breachlake.operators.frames import first_per_key
-from breachlake.schema import Table
+from breachlake.schema import KEYED_TABLES, Table
+
+# SQL for the model table whose natural keys the sheet column named in ``columna`` holds.
+TABLE_OF_COLUMN = "CASE columna {} END".format(
+    " ".join(f"WHEN '{c}' THEN '{table.name}'" for table in KEYED_TABLES for c in table.named_in)
+)
 
 
 @dataclass(frozen=True)
 class Subject:
-    """Something a sheet row describes: the column that names it and the columns that depend on it."""
+    """Something a sheet row describes: the column that names it and those that depend on it."""
 
     name: str
     key: str
@@ -62,6 +67,29 @@ def first_descriptions(valid: DataFrame, tables: Iterable[Table]) -> DataFrame:
     return first_per_key(described, ["tabla", "llave"], "id_fila").drop("id_fila")
 
 
+def value_counts(rows: DataFrame, columns: list[str], scope: Sequence[str] = ()) -> DataFrame:
+    """Per ``columna`` and raw ``valor``, null included: its ``filas`` and first ``id_fila``.
+
+    The sheet repeats its values heavily, so costly tests are better run on this than on its rows.
+    """
+    return (
+        rows.unpivot(["id_fila", *scope], columns, "columna", "valor")
+        .groupBy(*scope, "columna", "valor")
+        .agg(*named(filas="count(*)", id_fila="min(id_fila)"))
+    )
+
+
+def spellings(rows: DataFrame, tables: Iterable[Table]) -> DataFrame:
+    """Per ``tabla`` and non-empty name (``valor``): its ``filas`` and its first ``lugar``."""
+    # Within a row the organization's country comes before the user's, as its column's name does.
+    return (
+        value_counts(rows, [column for table in tables for column in table.named_in])
+        .where("valor <> ''")
+        .groupBy(*named(tabla=TABLE_OF_COLUMN), "valor")
+        .agg(*named(filas="sum(filas)", lugar="min(struct(id_fila, columna))"))
+    )
+
+
 def _grouping_id(columns: Sequence[str], members: Sequence[str]) -> int:
     """Spark's ``grouping_id()`` of a set: one bit for each column left out, the last one lowest."""
     return sum(1 << bit for bit, column in enumerate(reversed(columns)) if column not in members)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from breachlake.functions.expressions import named
 from breachlake.operators.joins import as_lookup
-from breachlake.sources.scratch import Scratch
+from breachlake.scratch import Scratch
 
 # An odd multiplier that scatters consecutive 64-bit integers (2**64 over the golden ratio).
 _SCATTER = 0x9E3779B97F4A7C15
@@ -29,7 +29,7 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """Label each ``nodo`` of the edges ``a``, ``b`` with one node of its ``componente``.
 
     In each pass every task merges the edges it holds, which Spark keeps to a bounded size, into
-    stars. A node seen by several tasks ties their stars' centres together, and those ties are the
+    stars. A node seen by several tasks ties their stars' centers together, and those ties are the
     next, much smaller graph. Centres are picked in a scattered order that changes per pass, so even
     one long chain takes a logarithmic number of passes. Every pass is written to shared storage.
     """

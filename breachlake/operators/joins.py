@@ -1,36 +1,37 @@
-"""Join helpers. Nothing is broadcast unless its size has been checked."""
+"""Join helpers. Whatever grows with the data is broadcast only within the session's size limit."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from breachlake.sources.scratch import Scratch, materialize
+from breachlake.scratch import Scratch, materialize
 
-BROADCAST_BYTES = 8 * 1024 * 1024
 PUSHED_KEYS = 1000
-SALTS = 64
+SALTS = 32
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate, which starts from file sizes, allows a broadcast."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= BROADCAST_BYTES
+def broadcast_limit(spark: SparkSession) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate, which starts from file sizes and assumes that filters keep every row."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Hint a broadcast for a small table; a larger one is left to a shuffle join."""
-    return rows.hint("broadcast") if is_small(rows) else rows
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark will plan to broadcast ``rows`` in a join."""
+    return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
 
 
 def as_lookup(rows: DataFrame, scratch: Scratch | None = None) -> DataFrame:
-    """Prepare an aggregate for being joined back to the rows it came from.
+    """Prepare filtered or aggregated rows for being joined to a much larger table.
 
-    Unless it is known to be small it is written out first. Then its real size decides on a
+    Unless they are known to be small they are written out first. Then their real size decides on a
     broadcast before the large side is shuffled, and otherwise Spark can split the join's hot keys,
     which it cannot do directly above an aggregation.
     """
-    if is_small(rows):
-        return rows.hint("broadcast")
-    return broadcast_if_small(materialize(rows, scratch))
+    return rows if is_small(rows) else materialize(rows, scratch)
 
 
 def keep_matching(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
@@ -41,7 +42,7 @@ def keep_matching(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
     wanted = keys.select(column)
     found = wanted.take(PUSHED_KEYS + 1)
     if len(found) > PUSHED_KEYS:
-        return rows.join(as_lookup(wanted.distinct()), column, "left_semi")
+        return rows.join(as_lookup(wanted.distinct()), column, "semi")
     return rows.where(F.col(column).isin(list({row[0] for row in found})))
 
 
@@ -54,4 +55,4 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) ->
         return rows.join(lookup.hint("broadcast"), key)
     salted = rows.selectExpr("*", f"pmod(hash({spread_by}), {SALTS}) AS sal")
     repeated = lookup.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS sal")
-    return salted.join(repeated.hint("merge"), [key, "sal"]).drop("sal")
+    return salted.join(repeated, [key, "sal"]).drop("sal")

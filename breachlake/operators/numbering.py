@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from breachlake.functions.expressions import named
 from breachlake.operators.frames import literal_table
 from breachlake.operators.skew import split_hot
-from breachlake.sources.scratch import Scratch
+from breachlake.scratch import Scratch
 
 # monotonically_increasing_id() keeps the row in its low bits and the partition above them.
 _ROW_BITS = 33

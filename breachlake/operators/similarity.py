@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from breachlake.functions.expressions import named
 from breachlake.operators.joins import as_lookup
-from breachlake.sources.scratch import Scratch
+from breachlake.scratch import Scratch
 
 _RANKS_PER_RARITY = 256
 

@@ -1,4 +1,4 @@
-"""Auditing and enforcing the constraints declared in ``schema``, which files do not enforce.
+"""Auditing the constraints declared in ``schema``, which files do not enforce.
 
 Every audit lists all its constraints, those that hold too, and reads each table once.
 """
@@ -9,11 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from breachlake.functions.expressions import named
 from breachlake.model import Model
-from breachlake.operators.frames import literal_table, repeat_rows, union_all
-from breachlake.schema import EXPOSURE, TABLES, Table
-from breachlake.sources.scratch import Scratch
+from breachlake.operators.frames import literal_table, union_all
+from breachlake.schema import TABLES, Table
 
-_DATE = "fecha_notificacion_usuario"
 _KEY_SLOTS = ["texto", "numero_1", "numero_2", "numero_3"]
 _FOREIGN_KEYS = [(table, key) for table in TABLES for key in table.foreign_keys]
 _UNIQUE_KEYS = [(table, key) for table in TABLES for key in (table.primary_key, *table.unique)]
@@ -88,38 +86,6 @@ def audit_columns(model: Model) -> DataFrame:
     )
 
 
-def enforce_exposures(model: Model, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
-    """Split the exposures into those the constraints allow and the others, with an ``estado``.
-
-    Of the allowed rows with one key, one with the earliest date is accepted. Equal rows travel as a
-    count, so the window sees one row per date of a key however many copies there are.
-    """
-    key = ", ".join(EXPOSURE.primary_key)
-    breaches = model.breaches.selectExpr("id_brecha_seguridad", "id_organizacion", "1 AS brecha")
-    users = model.users.selectExpr("id_usuario", "id_organizacion", "1 AS usuario")
-    fault = (
-        "CASE WHEN fecha_notificacion_usuario IS NULL THEN 'sin_fecha'"
-        " WHEN brecha IS NULL THEN 'brecha_ajena'"
-        " WHEN usuario IS NULL THEN 'usuario_ajeno'"
-        " WHEN id_categoria_sensibilidad IS NULL THEN 'tipo_desconocido' END"
-    )
-    earliest = f"row_number() OVER (PARTITION BY {key}, id_organizacion, falta ORDER BY {_DATE})"
-    judged = scratch.materialize(
-        model.exposures.join(model.data_types, "id_tipo_dato_expuesto", "left")
-        .join(breaches, ["id_brecha_seguridad", "id_organizacion"], "left")
-        .join(users, ["id_usuario", "id_organizacion"], "left")
-        .groupBy(*EXPOSURE.columns, *named(falta=fault))
-        .agg(*named(copias="count(*)"))
-        .selectExpr("*", f"falta IS NULL AND {earliest} = 1 AS aceptada")
-    )
-    refused = judged.selectExpr(
-        *EXPOSURE.columns,
-        "coalesce(falta, 'repetida') AS estado",
-        "copias - if(aceptada, 1, 0) AS sobrantes",
-    )
-    return judged.where("aceptada").select(*EXPOSURE.columns), repeat_rows(refused, "sobrantes")
-
-
 def _count_key_values(
     model: Model, uses: Sequence[tuple[Table, int, Sequence[str], bool]]
 ) -> DataFrame:

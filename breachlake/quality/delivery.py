@@ -6,29 +6,12 @@ from breachlake import sheet
 from breachlake.functions.expressions import named
 from breachlake.functions.forms import LABEL
 from breachlake.functions.text import folded
-from breachlake.loading.variants import subjects_of, variants
+from breachlake.normalization.variants import spellings, subjects_of, value_counts, variants
 from breachlake.operators.frames import literal_table, union_all
-from breachlake.schema import DATA_TYPE, ENTITIES, KEYED_TABLES, NAME_CATALOGS, ORGANIZATION
+from breachlake.schema import DATA_TYPE, ENTITIES, NAME_CATALOGS, ORGANIZATION
 
 LABELS_IN_MESSAGE = 20
 
-# SQL for the model table whose natural keys the sheet column named in ``columna`` holds.
-TABLE_OF_COLUMN = "CASE columna {} END".format(
-    " ".join(f"WHEN '{c}' THEN '{table.name}'" for table in KEYED_TABLES for c in table.named_in)
-)
-
-
-def value_counts(rows: DataFrame, columns: list[str], scope: tuple[str, ...] = ()) -> DataFrame:
-    """Per ``columna`` and raw ``valor``, null included: its ``filas`` and first ``id_fila``.
-
-    The sheet repeats its values heavily, so the profiles examine each distinct value only once.
-    """
-    return (
-        rows.unpivot(["id_fila", *scope], columns, "columna", "valor")
-        .groupBy(*scope, "columna", "valor")
-        .agg(*named(filas="count(*)", id_fila="min(id_fila)"))
-    )
-
 
 def with_every_column(counts: DataFrame, columns: list[str]) -> DataFrame:
     """Add a count of zero for each column, so that a summary lists those without values too."""
@@ -39,7 +22,7 @@ def with_every_column(counts: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
-    """Per batch and column: missing and untypable values, distinct values and the greatest width."""
+    """Per batch and column: missing, untypable and distinct values, and the greatest width."""
     tests = " ".join(f"WHEN '{c}' THEN {form.accepts('valor')}" for c, form in sheet.FORMS.items())
     return (
         value_counts(rows, sheet.COLUMNS, scope=("lote",))
@@ -76,7 +59,7 @@ def describe_unknown_labels(rows: DataFrame) -> str | None:
 
 
 def conflicts(valid: DataFrame) -> DataFrame:
-    """The data types, organizations, breaches and users that typed rows describe in several ways."""
+    """The data types, organizations, breaches and users that valid rows describe differently."""
     return (
         variants(valid, subjects_of(ENTITIES))
         .groupBy(*named(entidad="tabla"), "llave")
@@ -111,7 +94,7 @@ def users_in_several_organizations(rows: DataFrame) -> DataFrame:
 
 
 def repeated_exposures(valid: DataFrame) -> DataFrame:
-    """The exposures that typed rows send more than once, and how many batches and dates they span."""
+    """The exposures that valid rows send more than once, and the batches and dates they span."""
     key = sheet.EXPOSURE_KEY
     sendings = valid.groupBy(*key, "lote", *named(fecha="fecha_notificacion_usuario")).agg(
         *named(filas="count(*)", id_fila="min(id_fila)")
@@ -133,16 +116,9 @@ def repeated_exposures(valid: DataFrame) -> DataFrame:
 
 def folded_names(rows: DataFrame) -> DataFrame:
     """The sheet's names when case and accents do not count, each with its first spelling."""
-    columns = [c for table in (ORGANIZATION, *NAME_CATALOGS, DATA_TYPE) for c in table.named_in]
-    # Within a row the organization's country comes first, as its column's name does.
-    spellings = (
-        value_counts(rows, columns)
-        .where("valor <> ''")
-        .groupBy(*named(catalogo=TABLE_OF_COLUMN), "valor")
-        .agg(*named(filas="sum(filas)", lugar="min(struct(id_fila, columna))"))
-    )
     return (
-        spellings.selectExpr("*", f"{folded('valor')} AS clave")
+        spellings(rows, (ORGANIZATION, *NAME_CATALOGS, DATA_TYPE))
+        .selectExpr("*", "tabla AS catalogo", f"{folded('valor')} AS clave")
         .groupBy("catalogo", "clave")
         .agg(*named(nombre="min_by(valor, lugar)", grafias="count(*)", apariciones="sum(filas)"))
     )

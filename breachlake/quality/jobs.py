@@ -1,4 +1,7 @@
-"""Data quality jobs over a data folder."""
+"""Data quality jobs over a data folder.
+
+``output`` is where a job keeps what it writes; by default that is a new folder in the shared one.
+"""
 
 from collections.abc import Mapping
 
@@ -6,15 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from breachlake import defaults
 from breachlake.model import Model
-from breachlake.quality import constraints, delivery, reconcile, rules
-from breachlake.schema import EXPOSURE
+from breachlake.operators.frames import union_all
+from breachlake.quality import constraints, delivery, enforcement, reconcile, rules
+from breachlake.schema import EXPOSURE, TABLES, Table
+from breachlake.scratch import Scratch, output_folder
 from breachlake.sheet import valid_rows
-from breachlake.sources.scratch import Scratch, output_folder
 from breachlake.sources.store import TableStore
 from breachlake.sources.tables import read_sheet
 
-QUARANTINED_EXPOSURES = "exposiciones_en_cuarentena"
-
 
 def sheet_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every column of every batch: missing, untypable and distinct values, and widths."""
@@ -126,6 +128,35 @@ def enforce_exposure_constraints(
     """Write the exposures that meet their constraints as a clean table, and list the quarantine."""
     store = TableStore(spark, output_folder(spark, output, "clean-exposures"))
     with Scratch(spark) as scratch:
-        clean, refused = constraints.enforce_exposures(Model.from_folder(spark, data_dir), scratch)
-        store.replace({EXPOSURE.name: clean, QUARANTINED_EXPOSURES: refused})
-    return store.read(QUARANTINED_EXPOSURES, f"{EXPOSURE.ddl}, estado string")
+        clean, refused = enforcement.enforce_exposures(Model.from_folder(spark, data_dir), scratch)
+        store.replace({EXPOSURE.name: clean, _quarantine_name(EXPOSURE): refused})
+    return _read_quarantine(store, EXPOSURE)
+
+
+def enforce_model_constraints(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Write the model that meets every constraint, and count each table's rows by their fate."""
+    store = TableStore(spark, output_folder(spark, output, "clean-model"))
+    with Scratch(spark) as scratch:
+        verdicts = enforcement.enforce_model(Model.from_folder(spark, data_dir), scratch)
+        store.replace(
+            {table.name: clean for table, (clean, _) in verdicts.items()}
+            | {_quarantine_name(table): refused for table, (_, refused) in verdicts.items()}
+        )
+    accepted = Model.from_store(store).row_counts()
+    refused = union_all(
+        _read_quarantine(store, table).selectExpr(f"'{table.name}' AS tabla", "estado")
+        for table in TABLES
+    )
+    return accepted.selectExpr("tabla", "'aceptada' AS estado", "registros AS filas").union(
+        refused.groupBy("tabla", "estado").count()
+    )
+
+
+def _quarantine_name(table: Table) -> str:
+    return f"{table.name}_en_cuarentena"
+
+
+def _read_quarantine(store: TableStore, table: Table) -> DataFrame:
+    return store.read(_quarantine_name(table), f"{table.ddl}, estado string")

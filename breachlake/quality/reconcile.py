@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 
 from breachlake.functions.expressions import named
-from breachlake.loading.entities import stored_keys
-from breachlake.loading.rebuild import in_sheet_terms
-from breachlake.loading.variants import first_descriptions
 from breachlake.model import Model
+from breachlake.normalization.entities import stored_keys
+from breachlake.normalization.rebuild import in_sheet_terms
+from breachlake.normalization.variants import TABLE_OF_COLUMN, first_descriptions, value_counts
 from breachlake.operators.frames import union_all
-from breachlake.quality.delivery import TABLE_OF_COLUMN, value_counts, with_every_column
+from breachlake.quality.delivery import with_every_column
 from breachlake.schema import BREACH, KEYED_TABLES, ORGANIZATION, USER
 
 

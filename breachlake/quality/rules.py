@@ -7,26 +7,18 @@ from pyspark.sql import functions as F
 
 from breachlake.functions.expressions import named
 from breachlake.model import Model
-from breachlake.operators.frames import literal_table, union_all
-from breachlake.schema import TABLES
+from breachlake.operators.frames import union_all
 
 _IS_EARLY = "fecha_notificacion_usuario < fecha_deteccion_brecha"
 _ORGANIZATIONS_DIFFER = "id_organizacion_brecha <> id_organizacion_usuario"
 
 
-def count_rows(model: Model) -> DataFrame:
-    """The ``registros`` of each ``tabla``, counted in one stage that reads no column."""
-    zeros = literal_table(model.spark, "tabla string, fila int", [(t.name, 0) for t in TABLES])
-    rows = [model[t].selectExpr(f"'{t.name}' AS tabla", "1 AS fila") for t in TABLES]
-    return union_all([zeros, *rows]).groupBy("tabla").agg(*named(registros="sum(fila)"))
-
-
 def counts_against(model: Model, expected: Mapping[str, int]) -> DataFrame:
-    """``count_rows`` beside the expected counts, null where none is given."""
+    """Each table's rows beside the expected counts, null where none is given."""
     announced = F.lit(None).cast("bigint")
     for table, rows in expected.items():
         announced = F.when(F.col("tabla") == table, rows).otherwise(announced)
-    return count_rows(model).withColumn("esperado", announced)
+    return model.row_counts().withColumn("esperado", announced)
 
 
 def rule_summary(model: Model) -> DataFrame:

@@ -1,5 +1,6 @@
 SELECT 'severidad_incidente' AS tabla, 'ck_severidad_incidente_nivel' AS restriccion,
-       count(*) AS revisadas, count(*) FILTER (nivel_severidad_incidente NOT IN (1, 2, 3, 4)) AS filas
+       count(*) AS revisadas,
+       count(*) FILTER (nivel_severidad_incidente NOT IN (1, 2, 3, 4)) AS filas
 FROM severidad_incidente
 UNION ALL
 SELECT 'categoria_sensibilidad', 'ck_categoria_sensibilidad_nivel', count(*),

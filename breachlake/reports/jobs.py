@@ -15,12 +15,10 @@ from breachlake.functions.delimited import COMMA, SEMICOLON, ExportDialect
 from breachlake.model import Model
 from breachlake.operators.frames import literal_table
 from breachlake.reports import critical, history, indicators, sql_api, views
-from breachlake.reports.workflow import load_and_report
+from breachlake.scratch import output_folder
 from breachlake.session import concurrently
-from breachlake.sources.batch_files import write_batch_files
 from breachlake.sources.exports import export_csv, exported
-from breachlake.sources.scratch import Scratch, output_folder
-from breachlake.sources.tables import read_lines, read_sheet
+from breachlake.sources.tables import read_sheet
 
 log = logging.getLogger(__name__)
 
@@ -53,27 +51,13 @@ def user_history_report(
     return exported(rows, output_folder(spark, output, "user-history"))
 
 
-def files_to_critical_report(
-    spark: SparkSession,
-    data_dir: str,
-    reference_date: date | None = defaults.REPORT_DATE,
-    output: str | None = None,
-) -> DataFrame:
-    """Unpack the archived batch files and take them all the way to the critical breaches report."""
-    target = output_folder(spark, output, "files-to-report")
-    with Scratch(spark) as scratch:
-        landing = scratch.new_path()
-        write_batch_files(read_lines(spark, data_dir), landing)
-        return load_and_report(spark, landing, target, reference_date)
-
-
 def critical_breaches_backfill(
     spark: SparkSession,
     data_dir: str,
     first_month: date = defaults.BACKFILL_FIRST_MONTH,
     last_month: date = defaults.BACKFILL_LAST_MONTH,
 ) -> DataFrame:
-    """Summarise the critical breaches report as of every month end in a period."""
+    """Summarize the critical breaches report as of every month end in a period."""
     return critical.month_end_summaries(Model.from_folder(spark, data_dir), first_month, last_month)
 
 

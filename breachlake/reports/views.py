@@ -77,7 +77,7 @@ def longest_undetected(model: Model, count: int) -> DataFrame:
 
 
 def first_sheet_rows(model: Model, count: int) -> DataFrame:
-    """The main columns of the first rows of the sheet, by breach and user, rebuilt from the model."""
+    """The main columns of the sheet's first rows by breach and user, rebuilt from the model."""
     return (
         exposure_detail(model)
         .select(

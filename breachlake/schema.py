@@ -219,6 +219,7 @@ EXPOSURE = Table(
 
 NAME_CATALOGS = (SECTOR, COUNTRY, VECTOR)
 LEVEL_CATALOGS = (SEVERITY, CATEGORY)
+CATALOGS = (*NAME_CATALOGS, *LEVEL_CATALOGS, DATA_TYPE)
 ENTITIES = (DATA_TYPE, ORGANIZATION, BREACH, USER)
 
 # Parents come before their children.

@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
+from breachlake.filesystem import Location
 from breachlake.functions.expressions import named
 from breachlake.functions.text import BYTE_ORDER_MARK
 from breachlake.operators.frames import first_per_key, literal_table, shuffle_partitions
-from breachlake.operators.joins import broadcast_if_small, keep_matching
-from breachlake.sources.filesystem import Location
-from breachlake.sources.scratch import Scratch
+from breachlake.operators.joins import keep_matching
+from breachlake.scratch import Scratch
 
 LINES_SCHEMA = "archivo string, num_linea bigint, linea string"
 
@@ -113,11 +113,13 @@ def number_lines(
     shifts = literal_table(
         spark, "ruta string, bloque bigint, archivo string, a_linea bigint, a_fila bigint", shifts
     )
-    lines = raw.join(broadcast_if_small(shifts), ["ruta", "bloque"]).selectExpr(
+    lines = raw.join(shifts, ["ruta", "bloque"]).selectExpr(
         "lugar + a_fila AS id_fila", "archivo", "lugar + a_linea AS num_linea", "linea"
     )
-    starts = literal_table(spark, "archivo string, num_linea bigint, lugar bigint", openings.values())
-    first_lines = keep_matching(raw, starts, "lugar").join(broadcast_if_small(starts), "lugar")
+    starts = literal_table(
+        spark, "archivo string, num_linea bigint, lugar bigint", openings.values()
+    )
+    first_lines = keep_matching(raw, starts, "lugar").join(starts, "lugar")
     empty = {_place_in_batch_file(path, root)[0] for path in listed} - openings.keys()
     null_lines = literal_table(spark, LINES_SCHEMA, [(name, 1, None) for name in empty])
     return BatchFiles(lines, first_lines.select(*null_lines.columns).union(null_lines))

@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from breachlake.filesystem import Location
 from breachlake.functions.delimited import COMMA, ExportDialect
 from breachlake.functions.expressions import named
 from breachlake.functions.text import BYTE_ORDER_MARK
 from breachlake.operators.numbering import row_in_partition
-from breachlake.sources.filesystem import Location
-from breachlake.sources.scratch import checkpointed
+from breachlake.scratch import checkpointed
 
 _EDITION = "edition-"
 

@@ -14,10 +14,10 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
+from breachlake.filesystem import Location
 from breachlake.functions.expressions import named
 from breachlake.operators.frames import literal_table
 from breachlake.session import apply_defaults, concurrently
-from breachlake.sources.filesystem import Location
 
 
 @dataclass(frozen=True)
@@ -34,7 +34,7 @@ class Part:
 
 @dataclass(frozen=True)
 class Snapshot:
-    """What readers see: the parts of all tables, and the version that finished each labelled job."""
+    """What readers see: the parts of all tables, and the version that finished each labeled job."""
 
     version: int = 0
     parts: list[Part] = field(default_factory=list)

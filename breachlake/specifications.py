@@ -1,7 +1,7 @@
 """What each job returns, stated independently in plain DuckDB SQL.
 
 The statements lie in the ``sql`` folder beside each package's jobs, named after the job, and read
-the data folder's tables by name. They favour clarity over speed and are what the tests compare the
+the data folder's tables by name. They favor clarity over speed and are what the tests compare the
 jobs with. A line such as ``-- uses: stored_sheet AS delivery, valid_rows`` makes other statements
 available as relations.
 """

@@ -9,7 +9,7 @@ from breachlake.functions.forms import level_of
 from breachlake.model import Model
 from breachlake.operators.joins import as_lookup
 from breachlake.schema import CRITICAL_LEVEL
-from breachlake.sources.scratch import Scratch
+from breachlake.scratch import Scratch
 from breachlake.sources.store import TableStore
 from breachlake.streaming.sinks import first_arrivals, store_sink
 
@@ -27,7 +27,8 @@ def raise_repeat_victim_alerts(rows: DataFrame, model: Model, folder: str) -> Da
 
     def publish(store: TableStore, pairs: DataFrame, label: str) -> None:
         with Scratch(store.spark) as scratch:
-            store.append({ALERTS: other_breaches(scratch.materialize(pairs), model, scratch)}, label)
+            raised = other_breaches(scratch.materialize(pairs), model, scratch)
+            store.append({ALERTS: raised}, label)
 
     new_pairs = first_arrivals(rows.where(f"{is_critical} AND {sheet.IS_VALID}"), _PAIR)
     return store_sink(new_pairs, folder, "update", publish)
@@ -37,7 +38,7 @@ def other_breaches(pairs: DataFrame, model: Model, scratch: Scratch) -> DataFram
     """For pairs of user and breach code, the user's other stored breaches and the last detection.
 
     Joining each pair to all its user's breaches would be quadratic for a much-hit user. So each
-    user's history is summarised once, and the pair's own breach is then taken out of the summary.
+    user's history is summarized once, and the pair's own breach is then taken out of the summary.
     """
     codes = pairs.select("codigo_usuario").distinct()
     users = model.users.select("id_usuario", "codigo_usuario").join(codes, "codigo_usuario", "semi")

@@ -9,8 +9,8 @@ from breachlake.loading import staging
 from breachlake.loading.loads import QUARANTINE, REFUSED_FILES, merge_sheet
 from breachlake.model import Model
 from breachlake.operators.frames import union_all
+from breachlake.scratch import Scratch
 from breachlake.sources.batch_files import number_lines, stream_batch_files
-from breachlake.sources.scratch import Scratch
 from breachlake.sources.store import TableStore
 from breachlake.streaming.sinks import first_arrivals, store_sink
 
@@ -49,7 +49,7 @@ def merge_into_model(rows: DataFrame, folder: str) -> DataStreamWriter:
 
 
 def emit_distinct_exposures(rows: DataFrame, folder: str) -> DataStreamWriter:
-    """Append each breach, user and data type of the valid rows once, however late it comes again."""
+    """Append each breach, user and data type of the valid rows once, however late it recurs."""
 
     def publish(store: TableStore, new: DataFrame, label: str) -> None:
         store.append({DISTINCT_EXPOSURES: new}, label)
@@ -59,7 +59,7 @@ def emit_distinct_exposures(rows: DataFrame, folder: str) -> DataStreamWriter:
 
 
 def additions_by_organization(merged: Model, added: Model) -> DataFrame:
-    """Per organization of ``merged``: whether it is among the ``added`` rows, and its other ones."""
+    """Per organization of ``merged``: whether ``added`` brought it, and the rows added to it."""
     tables = {"brechas": added.breaches, "usuarios": added.users, "exposiciones": added.exposures}
     rows = union_all(
         table.selectExpr("id_organizacion", f"1 AS {name}")

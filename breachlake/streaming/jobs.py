@@ -13,7 +13,7 @@ from breachlake import defaults, sheet
 from breachlake.loading.loads import adopt_model
 from breachlake.model import Model
 from breachlake.reports import critical
-from breachlake.sources.scratch import Scratch, output_folder
+from breachlake.scratch import Scratch, output_folder
 from breachlake.sources.store import TableStore
 from breachlake.sources.tables import read_lines, read_sheet
 from breachlake.streaming import alerts, ingest, monitors

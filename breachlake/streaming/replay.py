@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from breachlake.filesystem import Location
+from breachlake.scratch import Scratch
 from breachlake.sources.batch_files import write_batch_files
-from breachlake.sources.filesystem import Location
-from breachlake.sources.scratch import Scratch
 
 
 def stream_table(spark: SparkSession, landing: str, schema: StructType | str) -> DataFrame:
@@ -32,8 +32,8 @@ class Replay:
             shares = [step / self._deliveries for step in range(1, self._deliveries)]
             cuts = rows.approxQuantile(order, shares, 0.01) if shares else []
             delivery = " + ".join(["0", *(f"int({order} > {int(cut)})" for cut in cuts)])
-        labelled = rows.selectExpr("*", f"lpad({delivery}, 6, '0') AS entrega")
-        labelled.write.partitionBy("entrega").parquet(str(self._held))
+        labeled = rows.selectExpr("*", f"lpad({delivery}, 6, '0') AS entrega")
+        labeled.write.partitionBy("entrega").parquet(str(self._held))
         return stream_table(self._spark, str(self._landing), rows.schema)
 
     def of_batch_files(self, lines: DataFrame) -> str:

@@ -4,7 +4,8 @@ WITH days AS (
 ), gaps AS (
     SELECT *, dia - lag(dia) OVER (PARTITION BY id_brecha_seguridad ORDER BY dia) AS salto FROM days
 ), waves AS (
-    SELECT *, count(*) FILTER (salto > 7) OVER (PARTITION BY id_brecha_seguridad ORDER BY dia) AS ola
+    SELECT *,
+           count(*) FILTER (salto > 7) OVER (PARTITION BY id_brecha_seguridad ORDER BY dia) AS ola
     FROM gaps
 )
 SELECT id_brecha_seguridad, min(dia) AS inicio, max(dia) AS fin, sum(filas)::BIGINT AS filas

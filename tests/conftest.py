@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from breachlake import Model, TableStore, build_session
-from breachlake.sources.scratch import Scratch
+from breachlake.scratch import Scratch
 from tests import samples
 
 
@@ -18,7 +18,9 @@ def spark(tmp_path_factory):
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "3g",
             # Tests are all planning and no data, so quick compilation beats thorough compilation.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m",
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -Xmn400m"
+            ),
             "spark.buffer.pageSize": "1m",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
         },

@@ -65,10 +65,19 @@ AWKWARD_NAMES = [
 
 # Texts that probe the edges of each form, good and bad ones alike.
 AWKWARD_VALUES = {
-    "int": [" 12 ", "+12", "007", "-3", "0", "12.0", "1e3", "2147483647", "2147483648", "\t5", "\N{FULLWIDTH DIGIT FIVE}"],
-    "decimal(15,2)": ["12.345", "-0.004", "-1", "1.", ".5", "1,5", "9999999999999.995", " 7\r", "NaN"],
+    "int": [
+        *(" 12 ", "+12", "007", "-3", "0", "2147483647"),
+        *("12.0", "1e3", "2147483648", "\t5", "\N{FULLWIDTH DIGIT FIVE}"),
+    ],
+    "decimal(15,2)": [
+        *("12.345", "-0.004", "-1", " 7\r"),
+        *("1.", ".5", "1,5", "9999999999999.995", "NaN"),
+    ],
     "date": ["2026-3-7", "2026-02-30", "0000-01-01", "0001-01-01", " 2026-01-05\r", "2026-01-05\n"],
-    "string": ["Crítica", "critica", "Cri\N{COMBINING ACUTE ACCENT}tica", "Alta ", "A" * 32, "a" * 32 + "\n", "é" * 6000],
+    "string": [
+        *("Crítica", "critica", "Cri\N{COMBINING ACUTE ACCENT}tica", "Alta "),
+        *("A" * 32, "a" * 32 + "\n", "é" * 6000),
+    ],
 }
 
 
@@ -235,14 +244,17 @@ def _awkward_deliveries(chance: random.Random) -> dict[str, list[tuple]]:
         for column, form in sheet.FORMS.items()
         for value in [None, "", " ", *AWKWARD_VALUES[form.sql_type]]
     ] + [sheet.COLUMNS]
-    resent = [sheet_values(61, person, fecha_notificacion_usuario="2026-01-02") for person in (60, 62)]
+    resent = [sheet_values(61, n, fecha_notificacion_usuario="2026-01-02") for n in (60, 62)]
 
     good = csv_line(clean[0])
     files = {
         "a limpio.csv": [sheet.HEADER, *map(csv_line, clean + conflicting)],
-        "b+50%=x.csv": [BYTE_ORDER_MARK + sheet.HEADER + "\r", *(csv_line(r) + "\r" for r in corrupted)],
+        "b+50%=x.csv": [
+            f"{line}\r" for line in (BYTE_ORDER_MARK + sheet.HEADER, *map(csv_line, corrupted))
+        ],
         "C.csv": [sheet.HEADER, *(csv_line(row, quote_all=True) for row in conflicting[::-3])],
-        "roto.csv": [sheet.HEADER, "", None, good + ",", good[5:], '"' + good, 'a"b' + good[4:], good],
+        "roto.csv": [sheet.HEADER, "", None, good + ",", good[5:], good],
+        "comillas.csv": [sheet.HEADER, '"' + good, 'a"b' + good[4:], good],
         "barras.csv": [sheet.HEADER, '"a\\"b"' + good[4:], '"a\\\\"' + good[4:], good + "\r\r"],
         "mayusculas.csv": [sheet.HEADER.upper(), good],
         "dos marcas.csv": [2 * BYTE_ORDER_MARK + sheet.HEADER, csv_line(sheet_values(70, 70))],

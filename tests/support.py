@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 
 from tests.samples import SCHEMAS
 
+BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
+
 # Makes adaptive execution keep tiny partitions apart, so that small inputs cross many tasks.
 MANY_TASKS = {
     "spark.sql.shuffle.partitions": "7",

@@ -43,7 +43,9 @@ def test_user_estimates_are_close_and_row_counts_exact(spark, data_root):
 
 def test_estimates_ignore_repeats_and_row_order(spark, model_of):
     model = model_of(brecha_seguridad=[breach(1)])
-    rows = spark.range(60_000, numPartitions=1).selectExpr("1L AS id_brecha_seguridad", "id AS id_usuario")
+    rows = spark.range(60_000, numPartitions=1).selectExpr(
+        "1L AS id_brecha_seguridad", "id AS id_usuario"
+    )
     once, twice = (
         rows_of(sketches.estimated_victims(model.replacing({EXPOSURE: exposures})))
         for exposures in (rows, rows.union(rows).repartition(5))
@@ -70,7 +72,7 @@ def test_the_trailing_year_counts_each_user_once(spark, medium_dir):
 
 
 def test_an_id_at_exactly_the_share_is_heavy(spark):
-    rows = spark.range(50_000).selectExpr("CASE WHEN id < 500 THEN -1 WHEN id < 999 THEN -2 ELSE id END AS k")
+    rows = spark.range(50_000).selectExpr("if(id < 500, -1, if(id < 999, -2, id)) AS k")
     assert rows_of(sketches.heavy_ids(rows, ["k"], 0.01)) == [("k", -1, 500)]
 
 
@@ -108,11 +110,11 @@ def test_every_recent_breach_gets_a_prediction_that_ignores_recent_labels(
 ):
     model = Model.from_folder(spark, awkward_dir)
     is_recent = f"fecha_deteccion_brecha >= '{CUTOFF}'"
-    relabelled = model.breaches.withColumns(computed(**{label: f"if({is_recent}, 2, {label})"}))
+    relabeled = model.breaches.withColumns(computed(**{label: f"if({is_recent}, 2, {label})"}))
 
     first, second = (
         {row[0]: row[2] for row in predict(variant, CUTOFF).collect()}
-        for variant in (model, model.replacing({BREACH: relabelled.repartition(3)}))
+        for variant in (model, model.replacing({BREACH: relabeled.repartition(3)}))
     )
 
     assert first == second
@@ -153,7 +155,8 @@ def test_segments_are_tight_ordered_and_repeatable(spark, medium_dir):
 
 def test_equal_organizations_share_a_segment(spark, folder_of):
     folder = folder_of(brecha_seguridad=[breach(1), breach(2, organization=2)])
-    assert [row.segmento for row in jobs.organization_risk_segments(spark, folder).collect()] == [0, 0]
+    segments = jobs.organization_risk_segments(spark, folder)
+    assert [row.segmento for row in segments.collect()] == [0, 0]
 
 
 def test_a_cost_that_is_odd_only_for_its_records_is_flagged(model_of):

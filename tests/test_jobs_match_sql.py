@@ -6,23 +6,30 @@ import pytest
 
 from breachlake import specifications
 from breachlake.cli import JOBS
-from tests.support import bag, run_sql
+from breachlake.session import overridden
+from tests.support import BROADCAST_LIMIT, MANY_TASKS, bag, run_sql
 
 SPECIFIED = [name for name in JOBS if specifications.exists(name)]
 
+# A data folder and session settings. The ordinary tables take the routes that huge ones would.
+SITUATIONS = {
+    "ordinary": ("small_dir", {**MANY_TASKS, BROADCAST_LIMIT: "-1"}),
+    "hostile": ("awkward_dir", {"spark.sql.session.timeZone": "Pacific/Auckland"}),
+    "empty": ("empty_dir", {}),
+}
 
-@pytest.fixture(scope="module", params=["small_dir", "awkward_dir", "empty_dir"])
-def folder(request) -> str:
-    return request.getfixturevalue(request.param)
 
-
-@pytest.fixture(scope="module")
-def results(request, spark, folder):
+@pytest.fixture(scope="module", params=SITUATIONS)
+def outcomes(request, spark):
     """Starts all selected jobs side by side, since on tiny tables each one mostly waits."""
+    fixture, settings = SITUATIONS[request.param]
+    folder = request.getfixturevalue(fixture)
 
     def run(name):
-        result = JOBS[name](spark.newSession(), folder)
-        return result.columns, result.collect()
+        session = spark.newSession()
+        with overridden(session, settings):
+            result = JOBS[name](session, folder)
+            return (result.columns, result.collect()), run_sql(folder, specifications.sql_for(name))
 
     cases = [item for item in request.session.items if item.module is request.module]
     selected = dict.fromkeys(item.callspec.params["name"] for item in cases)
@@ -32,8 +39,7 @@ def results(request, spark, folder):
 
 
 @pytest.mark.parametrize("name", SPECIFIED)
-def test_job_matches_its_sql(results, folder, name):
-    columns, rows = results[name].result()
-    expected_columns, expected_rows = run_sql(folder, specifications.sql_for(name))
+def test_job_matches_its_sql(outcomes, name):
+    (columns, rows), (expected_columns, expected_rows) = outcomes[name].result()
     assert columns == expected_columns
     assert bag(rows) == bag(expected_rows)

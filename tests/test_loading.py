@@ -6,11 +6,13 @@ import pytest
 
 from breachlake import Model, TableStore, sheet, specifications
 from breachlake.errors import LoadRefused
-from breachlake.loading import jobs, loads, rebuild, strict
+from breachlake.loading import jobs, loads, strict
+from breachlake.normalization import rebuild
+from breachlake.normalization.spellings import unify_spellings
 from breachlake.operators.frames import literal_table
 from breachlake.quality import constraints
 from breachlake.schema import TABLES
-from breachlake.sources.scratch import shared_folder
+from breachlake.scratch import shared_folder
 from tests.samples import breach, csv_line, exposure, sheet_rows, sheet_values, user
 from tests.support import bag, rows_of, run_sql
 
@@ -52,7 +54,8 @@ def test_a_load_writes_the_specified_tables_and_quarantines_the_rest(spark, stor
         assert tables[table] == bag(run_sql(awkward_dir, specifications.sql_for(job))[1])
     rejects = specifications.sql_for("sheet_rejects")
     _, expected = run_sql(awkward_dir, f"FROM sabana JOIN ({rejects}) USING (id_fila, lote)")
-    assert bag(quarantine(store).select(*rows.columns, "motivo", "columna").collect()) == bag(expected)
+    quarantined = quarantine(store).select(*rows.columns, "motivo", "columna")
+    assert bag(quarantined.collect()) == bag(expected)
     assert constraints.audit_foreign_keys(Model.from_store(store)).where("filas > 0").isEmpty()
 
 
@@ -66,7 +69,8 @@ def test_a_merge_keeps_stored_rows_continues_ids_and_adds_nothing_twice(store, d
     stored = folder_of(
         brecha_seguridad=[breach(1)], usuario=[user(7)], brecha_usuario_tipo_dato=[exposure(1, 7)]
     )
-    rows = delivery([sheet_values(1, 9), sheet_values(1, 7, pseudonimo_usuario="x"), sheet_values(1, 3)])
+    renamed = sheet_values(1, 7, pseudonimo_usuario="x")
+    rows = delivery([sheet_values(1, 9), renamed, sheet_values(1, 3)])
     loads.adopt_model(store, stored)
     before = contents(store)
 
@@ -165,7 +169,8 @@ def test_files_load_around_their_faults_and_leave_no_staging_data(spark, store,
     loads.load_files(store, folder)
 
     assert loads.model_size(store) == [1, 1, 1, 1]
-    assert sorted(rows_of(quarantine(store).select("archivo", "num_linea", "motivo", "columna"))) == [
+    quarantined = quarantine(store).select("archivo", "num_linea", "motivo", "columna")
+    assert sorted(rows_of(quarantined)) == [
         ("a.csv", 3, "repetida", None),
         ("a.csv", 4, "mal_formada", None),
         ("a.csv", 5, "sin_forma", "fecha_deteccion"),
@@ -199,3 +204,38 @@ def test_every_data_line_is_staged_or_quarantined(spark, store, awkward_dir, job
     accounted = staged.union(quarantine(store).select("archivo", "num_linea"))
     _, lines = run_sql(awkward_dir, specifications.sql_for("data_lines"))
     assert bag(accounted.collect()) == bag(line[:2] for line in lines)
+
+
+def test_spellings_unify_to_the_stored_one_or_else_the_first_valid_one(delivery, model_of, scratch):
+    rows = delivery(
+        [
+            sheet_values(nombre_organizacion="ANIL", fecha_deteccion="ayer"),
+            sheet_values(nombre_organizacion="Añil", codigo_usuario="us-000001"),
+            sheet_values(nombre_organizacion="anil", severidad_incidente="ALTA"),
+            sheet_values(nombre_organizacion="Añil ", pais_residencia_usuario="NORLÁNDIA"),
+            sheet_values(nombre_organizacion="ACMÉ", categoria_sensibilidad_dato="crítica"),
+        ]
+    )
+    unified = unify_spellings(rows, model_of(usuario=[user(1)]), scratch)
+    assert [list(row[2:]) for row in sorted(rows_of(unified))] == [
+        sheet_values(nombre_organizacion="ANIL", fecha_deteccion="ayer"),
+        *(sheet_values(nombre_organizacion=name) for name in ("Añil", "Añil", "Añil ", "Acme")),
+    ]
+
+
+def test_a_merge_in_any_case_finds_the_stored_exposure(spark, folder_of):
+    folder = folder_of(
+        brecha_seguridad=[breach(1)],
+        usuario=[user(1)],
+        brecha_usuario_tipo_dato=[exposure(1, 1)],
+        sabana=sheet_rows(
+            [
+                [value.upper() for value in sheet_values(1, 1)],
+                [value.lower() for value in sheet_values(1, 2)],
+                sheet_values(1, 2),
+                [None] * 19,
+            ]
+        ),
+    )
+    growth = jobs.merge_sheet_any_case(spark, folder).where("agregadas > 0")
+    assert sorted(rows_of(growth)) == [("brecha_usuario_tipo_dato", 1, 1, 2), ("usuario", 1, 1, 2)]

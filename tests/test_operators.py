@@ -15,7 +15,7 @@ from breachlake.operators.numbering import assign_positions, number_within
 from breachlake.operators.quantiles import discrete_quantiles
 from breachlake.operators.similarity import similar_sets
 from breachlake.session import overridden
-from tests.support import MANY_TASKS, bag, final_plan, rows_of
+from tests.support import BROADCAST_LIMIT, MANY_TASKS, bag, final_plan, rows_of
 
 
 @pytest.fixture(autouse=True)
@@ -25,7 +25,7 @@ def many_tasks(spark):
 
 
 def partition_sizes(frame) -> list[int]:
-    return [row[1] for row in frame.selectExpr("spark_partition_id() p").groupBy("p").count().collect()]
+    return list(Counter(rows_of(frame.selectExpr("spark_partition_id()"))).values())
 
 
 def test_positions_follow_code_point_order_without_gaps(spark, scratch):
@@ -43,7 +43,8 @@ def test_positions_follow_code_point_order_without_gaps(spark, scratch):
 
 @pytest.mark.parametrize("hot", [[], [1], [1, 2, 99]])
 def test_numbering_is_the_same_whichever_keys_count_as_hot(spark, hot):
-    rows = [(1, 5)] * 400 + [(1, value) for value in range(100)] + [(2, 1), (2, 0), (3, 7), (None, 1)]
+    rows = [(1, 5)] * 400 + [(1, value) for value in range(100)]
+    rows += [(2, 1), (2, 0), (3, 7), (None, 1)]
     numbered = number_within(literal_table(spark, "k bigint, v int", rows), "k", ["v"], "n", hot)
     expected = [
         (key, value, number)
@@ -139,18 +140,18 @@ def test_keep_matching_loses_no_key_however_many(spark, count):
     assert sorted(rows_of(kept)) == [(number,) for number in range(count)]
 
 
-def test_only_small_tables_are_broadcast(spark):
-    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        facts = spark.range(10)
-        small = facts.join(joins.broadcast_if_small(spark.range(10)), "id")
-        large = facts.join(joins.broadcast_if_small(spark.range(1_100_000)), "id")
-        assert "Broadcast" in final_plan(small)
-        assert "Broadcast" not in final_plan(large)
+def test_a_lookup_is_broadcast_by_its_real_size(spark, scratch):
+    source = spark.range(200_000).selectExpr("xxhash64(id) AS id")
+    with overridden(spark, {BROADCAST_LIMIT: "100k", "spark.sql.adaptive.enabled": "false"}):
+        few = source.join(joins.as_lookup(source.where("id % 1000 = 0"), scratch), "id")
+        many = source.join(joins.as_lookup(source.where("id > 0"), scratch), "id")
+        assert "Broadcast" in final_plan(few)
+        assert "Broadcast" not in final_plan(many)
 
 
-def test_salted_join_spreads_a_hot_key_and_keeps_every_row(spark, monkeypatch):
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+def test_salted_join_spreads_a_hot_key_and_keeps_every_row(spark):
     rows = spark.range(3000).selectExpr("id AS fila", "if(id < 2990, 1, id) AS k")
-    joined = joins.salted_join(rows, spark.range(2995).toDF("k"), "k", spread_by="fila")
-    assert sorted(row.fila for row in joined.collect()) == list(range(2995))
-    assert max(partition_sizes(joined)) < 1000
+    with overridden(spark, {BROADCAST_LIMIT: "-1"}):
+        joined = joins.salted_join(rows, spark.range(2995).toDF("k"), "k", spread_by="fila")
+        assert sorted(row.fila for row in joined.collect()) == list(range(2995))
+        assert max(partition_sizes(joined)) < 1000

@@ -4,7 +4,7 @@ from functools import partial
 
 import pytest
 
-from breachlake import Model
+from breachlake import Model, TableStore
 from breachlake.plans import catalog, jobs, layouts
 from breachlake.reports.history import user_history
 from breachlake.schema import COUNTRY, EXPOSURE, TABLES
@@ -20,7 +20,8 @@ def test_tables_can_be_created_again_but_not_beside_others(spark, awkward_dir, t
 
     declared = dict(spark.sql("SHOW TBLPROPERTIES dos_veces.usuario").collect())
     assert declared["width.codigo_usuario"] == "10"
-    assert not spark.table("dos_veces.usuario").where(declared["check.ck_usuario_email_hash"]).isEmpty()
+    hash_rule = declared["check.ck_usuario_email_hash"]
+    assert not spark.table("dos_veces.usuario").where(hash_rule).isEmpty()
 
     spark.range(1).write.saveAsTable("dos_veces.ajena")
     with pytest.raises(ValueError, match="exactly the ten"):
@@ -74,3 +75,18 @@ def test_evidence_shows_that_the_user_layout_skips_data(spark, data_root):
     for run in runs.values():
         assert run.filas_estimadas is not None and run.segundos > 0 and run.bytes_en_archivos > 0
         assert f"exposiciones_{run.diseno}" in run.plan
+
+
+def test_compaction_keeps_every_row_in_one_part_per_table(spark, store, small_dir):
+    source = Model.from_folder(spark, small_dir)
+    for _ in range(2):
+        store.append({COUNTRY.name: source[COUNTRY], EXPOSURE.name: source.exposures})
+    before = bag(Model.from_store(store).exposures.collect())
+
+    layouts.compact_model(spark, store.root)
+
+    compacted = TableStore(spark, store.root)
+    assert len(compacted.snapshot.parts) == 2
+    exposures = Model.from_store(compacted).exposures.collect()
+    assert bag(exposures) == before
+    assert exposures == sorted(exposures, key=lambda row: row.id_usuario)

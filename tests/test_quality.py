@@ -3,8 +3,8 @@
 from datetime import date
 
 from breachlake import Model
-from breachlake.quality import constraints, rules
-from breachlake.schema import EXPOSURE
+from breachlake.quality import constraints, enforcement, jobs, rules
+from breachlake.schema import EXPOSURE, USER
 from tests.samples import breach, exposure, user
 from tests.support import bag, rows_of
 
@@ -39,14 +39,33 @@ def test_the_earliest_of_a_repeated_key_is_accepted(model_of, scratch):
         usuario=[user(1)],
         brecha_usuario_tipo_dato=[late, early, early],
     )
-    accepted, refused = constraints.enforce_exposures(model, scratch)
+    accepted, refused = enforcement.enforce_exposures(model, scratch)
     assert rows_of(accepted) == [early]
     assert sorted(rows_of(refused)) == [(*early, "repetida"), (*late, "repetida")]
 
 
 def test_enforcement_loses_no_row_and_accepts_its_own_output(spark, awkward_dir, scratch):
     model = Model.from_folder(spark, awkward_dir)
-    accepted, refused = constraints.enforce_exposures(model, scratch)
+    accepted, refused = enforcement.enforce_exposures(model, scratch)
     assert bag(accepted.union(refused.drop("estado")).collect()) == bag(model.exposures.collect())
     assert not accepted.isEmpty()
-    assert constraints.enforce_exposures(model.replacing({EXPOSURE: accepted}), scratch)[1].isEmpty()
+    _, refused_again = enforcement.enforce_exposures(model.replacing({EXPOSURE: accepted}), scratch)
+    assert refused_again.isEmpty()
+
+
+def test_the_enforced_model_passes_every_audit(spark, awkward_dir, tmp_path):
+    fates = jobs.enforce_model_constraints(spark, awkward_dir, str(tmp_path))
+    stored = Model.from_folder(spark, awkward_dir).row_counts()
+    assert bag(fates.groupBy("tabla").sum("filas").collect()) == bag(stored.collect())
+
+    clean = Model.from_folder(spark, str(tmp_path))
+    for audit in (constraints.audit_unique_keys, constraints.audit_foreign_keys):
+        assert audit(clean).where("filas > 0").isEmpty()
+    assert constraints.audit_checks(clean).where("filas > 0").isEmpty()
+    assert constraints.audit_columns(clean).where("nulos + largos > 0").isEmpty()
+
+
+def test_one_of_several_equal_entities_is_kept(model_of, scratch):
+    accepted, refused = enforcement.enforce_table(model_of(usuario=[user(1)] * 3), USER, scratch)
+    assert rows_of(accepted) == [user(1)]
+    assert rows_of(refused) == [(*user(1), "repetida:codigo_usuario")] * 2

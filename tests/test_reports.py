@@ -8,8 +8,8 @@ import pytest
 
 from breachlake import Model, sheet, specifications
 from breachlake.cli import JOBS
+from breachlake.loading.workflow import load_and_report
 from breachlake.reports import critical, history, indicators, jobs, sql_api, views
-from breachlake.reports.workflow import load_and_report
 from tests.samples import ALIAS, MEDIUM, UNKNOWN, breach, csv_line, exposure, sheet_values
 from tests.support import bag, rows_of, run_sql
 
@@ -66,7 +66,8 @@ def test_one_critical_exposure_makes_all_users_of_a_severe_breach_count(model_of
     model = model_of(
         brecha_seguridad=[breach(1), breach(2), breach(3, severity=MEDIUM)],
         brecha_usuario_tipo_dato=[
-            *(exposure(1, 1), exposure(1, 1, ALIAS), exposure(1, 2, ALIAS), exposure(1, 3, UNKNOWN)),
+            *(exposure(1, 1), exposure(1, 1, ALIAS)),
+            *(exposure(1, 2, ALIAS), exposure(1, 3, UNKNOWN)),
             *(exposure(2, 1, ALIAS), exposure(3, 1)),
         ],
     )

@@ -13,10 +13,10 @@ from breachlake import TableStore
 from breachlake.functions.delimited import COMMA, SEMICOLON
 from breachlake.functions.text import BYTE_ORDER_MARK
 from breachlake.operators.frames import literal_table
+from breachlake.scratch import Scratch, shared_folder
 from breachlake.session import apply_defaults, overridden
 from breachlake.sources.batch_files import LINES_SCHEMA, read_batch_files, write_batch_files
 from breachlake.sources.exports import export_csv, open_export
-from breachlake.sources.scratch import Scratch, shared_folder
 from tests.samples import AWKWARD_NAMES
 from tests.support import MANY_TASKS, bag, rows_of
 
@@ -69,7 +69,8 @@ def test_export_bytes(spark, tmp_path, dialect, text):
         ("", None, Decimal(7)),
         ('"', None, None),
     ]
-    export = export_csv(literal_table(spark, EXPORT_SCHEMA, rows), str(tmp_path), dialect)
+    one_partition = literal_table(spark, EXPORT_SCHEMA, rows).coalesce(1)
+    export = export_csv(one_partition, str(tmp_path), dialect)
     assert [file.read_bytes() for file in files_of(export)] == [text.encode("utf-8-sig")]
 
 
@@ -83,7 +84,8 @@ def test_exports_read_back_unchanged(spark, tmp_path, dialect, breaks):
     export = export_csv(table, str(tmp_path), dialect)
 
     assert bag(export.rows().collect()) == bag(rows)
-    assert bag(open_export(spark, str(tmp_path), table.schema, dialect).rows().collect()) == bag(rows)
+    reopened = open_export(spark, str(tmp_path), table.schema, dialect)
+    assert bag(reopened.rows().collect()) == bag(rows)
     records = export.records(keys=["nombre"]).collect()
     assert bag(record[:1] for record in records) == bag(row[:1] for row in rows)
     for name, line in records:

@@ -59,7 +59,8 @@ def notice(day, user_id=1):
 
 def test_a_breach_that_turns_critical_counts_its_earlier_users(exposures, model_of):
     model = model_of(brecha_seguridad=[breach(1)])
-    job = monitors.track_critical_breaches(exposures.stream, model, date(2026, 6, 1), exposures.output)
+    day = date(2026, 6, 1)
+    job = monitors.track_critical_breaches(exposures.stream, model, day, exposures.output)
 
     exposures.deliver(job, [exposure(1, 1, ALIAS), exposure(1, 2, ALIAS)])
     assert exposures.table(monitors.REPORT, REPORT_SCHEMA) == []

@@ -30,8 +30,29 @@ def outlying_breaches(model: Model, significance: float) -> DataFrame:
     it is too high or too low. A breach is judged on the measures that it has.
     """
     rows = materialize(_with_residuals(materialize(_measured(model))))
+    # Gross outliers widen the yardstick and hide milder ones, so it is taken again without them.
+    ordinary = _scored(rows, rows, significance).where("distancia <= limite")
+    return (
+        _scored(rows, ordinary, significance)
+        .where("distancia > limite")
+        .selectExpr(
+            "codigo_brecha",
+            "nombre_organizacion",
+            "nivel_severidad_incidente",
+            *MEASURES,
+            "round(sqrt(distancia), 3) AS rareza",
+            "peor.medida",
+            "peor.sentido",
+        )
+        .orderBy(["rareza", "codigo_brecha"], ascending=[False, True])
+    )
+
+
+def _scored(rows: DataFrame, ordinary: DataFrame, significance: float) -> DataFrame:
+    """Add the squared ``distancia`` by the yardstick of ``ordinary``, and the worst measure."""
     size = len(MEASURES)
     residuals = [f"coalesce(r_{measure}, 0)" for measure in MEASURES]
+    # The inverse covariance times the residuals: how hard each measure pulls against the others.
     pulls = [
         " + ".join(f"inversa[{i * size + j}] * {residual}" for j, residual in enumerate(residuals))
         for i in range(size)
@@ -45,20 +66,9 @@ def outlying_breaches(model: Model, significance: float) -> DataFrame:
     present = ", ".join(f"r_{measure} IS NOT NULL" for measure in MEASURES)
     return (
         rows.selectExpr("*", f"array({present}) AS presentes")
-        .join(_yardsticks(rows, significance).hint("broadcast"), "presentes")
+        .join(_yardsticks(ordinary, significance).hint("broadcast"), "presentes")
         .selectExpr("*", f"array({', '.join(pulls)}) AS tiros")
         .selectExpr("*", f"{distance} AS distancia", f"greatest({misfits}) AS peor")
-        .where("distancia > limite")
-        .selectExpr(
-            "codigo_brecha",
-            "nombre_organizacion",
-            "nivel_severidad_incidente",
-            *MEASURES,
-            "round(sqrt(distancia), 3) AS rareza",
-            "peor.medida",
-            "peor.sentido",
-        )
-        .orderBy(["rareza", "codigo_brecha"], ascending=[False, True])
     )
 
 

@@ -10,6 +10,7 @@ from breachlake.model import Model
 from breachlake.operators.components import connected_components, star_edges
 from breachlake.operators.joins import as_lookup
 from breachlake.operators.similarity import similar_sets
+from breachlake.operators.skew import hot_keys
 from breachlake.scratch import Scratch
 
 # What sources put where they have no address to hash; it identifies nobody.
@@ -22,11 +23,9 @@ def identity_groups(model: Model) -> DataFrame:
     """Per user, the lowest code and the size of the group linked by pseudonyms and email hashes."""
     scratch = Scratch(model.spark)
     usable_hash = f"nullif({HASH.typed('email_hash_usuario')}, '{PLACEHOLDER_HASH}')"
-    traits = model.users.selectExpr(
-        "id_usuario",
-        f"stack(2, false, pseudonimo_usuario, true, {usable_hash}) AS (es_hash, valor)",
-    ).where("valor <> ''")
-    edges = star_edges(traits, "id_usuario", ["es_hash", "valor"], scratch)
+    marked = f"concat('p', nullif(pseudonimo_usuario, '')), concat('h', {usable_hash})"
+    traits = model.users.selectExpr("id_usuario", f"explode(array({marked})) AS rasgo").dropna()
+    edges = star_edges(traits, "id_usuario", "rasgo", hot_keys(traits, "rasgo"))
     summary = {"principal": "min(codigo_usuario)", "miembros": "count(*)"}
     return _with_group_summary(model.users, "id_usuario", edges, summary, scratch).selectExpr(
         "codigo_usuario",
@@ -38,8 +37,7 @@ def identity_groups(model: Model) -> DataFrame:
 def victim_clusters(model: Model) -> DataFrame:
     """Per breach, the lowest code, size and organizations of the cluster linked by shared users."""
     scratch = Scratch(model.spark)
-    victims = scratch.materialize(_victims_of_known_breaches(model))
-    edges = star_edges(victims, _BREACH, ["id_usuario"], scratch)
+    edges = star_edges(_victims_of_known_breaches(model), _BREACH, "id_usuario", model.hot_users)
     summary = {
         "principal": "min(codigo_brecha)",
         "miembros": "count(*)",
@@ -59,7 +57,7 @@ def overlapping_breaches(model: Model, threshold: float) -> DataFrame:
     ratio = Fraction(threshold).limit_denominator(1000)
     codes = model.breaches.select(_BREACH, "codigo_brecha")
     return (
-        similar_sets(members, ratio, Scratch(model.spark))
+        similar_sets(members, ratio, model.hot_users, Scratch(model.spark))
         .join(codes.toDF("a", "de_a"), "a")
         .join(codes.toDF("b", "de_b"), "b")
         .selectExpr(
@@ -72,8 +70,7 @@ def overlapping_breaches(model: Model, threshold: float) -> DataFrame:
 
 
 def _victims_of_known_breaches(model: Model) -> DataFrame:
-    known = model.exposures.join(model.breaches, _BREACH, "semi")
-    return known.select(_BREACH, "id_usuario").distinct()
+    return model.exposures.join(model.breaches, _BREACH, "semi").select(_BREACH, "id_usuario")
 
 
 def _with_group_summary(

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from breachlake.functions.expressions import month_number, named
 from breachlake.model import Model
 from breachlake.operators.frames import literal_table
+from breachlake.operators.joins import as_lookup
 
 # HyperLogLog sketches of 2**14 registers: a standard error below 1%, and exact while small.
 _USER_SKETCH = "hll_sketch_agg(id_usuario, 14)"
@@ -36,7 +37,7 @@ def monthly_sketches(model: Model) -> DataFrame:
         .select("id_brecha_seguridad", "id_sector_economico", "mes")
     )
     return (
-        model.exposures.join(breaches, "id_brecha_seguridad")
+        model.exposures.join(as_lookup(breaches), "id_brecha_seguridad")
         .groupBy("mes", "id_sector_economico")
         .agg(*named(resumen=_USER_SKETCH))
         .join(model.sectors, "id_sector_economico")

@@ -6,7 +6,7 @@ from breachlake.functions.expressions import named
 from breachlake.model import Model
 from breachlake.operators.joins import as_lookup
 from breachlake.operators.quantiles import discrete_quantiles
-from breachlake.operators.skew import hot_keys, split_hot
+from breachlake.operators.skew import split_hot
 from breachlake.schema import EXPOSURE
 
 _BREACH = "id_brecha_seguridad"
@@ -54,7 +54,7 @@ def earlier_exposure(model: Model) -> DataFrame:
         _BREACH, "id_usuario", "id_tipo_dato_expuesto AS tipo", "fecha_deteccion_brecha AS dia"
     )
     return (
-        _with_first_days(rows, hot_keys(model.exposures, "id_usuario"))
+        _with_first_days(rows, model.hot_users)
         .groupBy(_BREACH, "id_usuario")
         .agg(*named(repite="bool_or(dia > primer_dia)", nuevo="bool_or(dia = primer_dia_del_tipo)"))
         .groupBy(_BREACH)

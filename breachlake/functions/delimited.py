@@ -70,9 +70,10 @@ class ExportDialect:
     def _render(self, field: StructField) -> str:
         value = f"`{field.name}`"
         if isinstance(field.dataType, StringType):
-            needs_quotes = rf"""{value} = '' OR {value} RLIKE r'[{self.separator}"\r\n]'"""
+            special = (f"'{self.separator}'", "'\"'", "char(13)", "char(10)")
+            tests = [f"{value} = ''", *(f"contains({value}, {mark})" for mark in special)]
             quoted = f"""concat('"', replace({value}, '"', '""'), '"')"""
-            return f"if({needs_quotes}, {quoted}, {value})"
+            return f"if({' OR '.join(tests)}, {quoted}, {value})"
         if isinstance(field.dataType, DateType) and self.quotes_dates:
             return f"""concat('"', CAST({value} AS string), '"')"""
         return f"CAST({value} AS string)"

@@ -1,7 +1,7 @@
 """The ten tables of one model as DataFrames."""
 
 from collections.abc import Callable, Mapping
-from functools import cache
+from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +9,7 @@ from breachlake import schema
 from breachlake.functions.expressions import named
 from breachlake.operators.frames import literal_table, union_all
 from breachlake.operators.joins import estimated_bytes
+from breachlake.operators.skew import hot_keys
 from breachlake.schema import Table
 from breachlake.sources.store import Snapshot, TableStore
 from breachlake.sources.tables import read_table
@@ -107,6 +108,11 @@ class Model:
         """The distinct pairs of breach id and user id among the exposures."""
         return self.exposures.select("id_brecha_seguridad", "id_usuario").distinct()
 
+    @cached_property
+    def hot_users(self) -> list[int]:
+        """The few users, normally none, with too many exposures for one task."""
+        return hot_keys(self.exposures, "id_usuario")
+
     def row_counts(self) -> DataFrame:
         """The ``registros`` of each ``tabla``, counted in one stage that reads no column."""
         rows = [self[t].selectExpr(f"'{t.name}' AS tabla", "1 AS fila") for t in schema.TABLES]

@@ -1,28 +1,26 @@
 """Connected components by repeated contraction."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from breachlake.functions.expressions import named
-from breachlake.operators.joins import as_lookup
+from breachlake.operators.skew import with_group_totals
 from breachlake.scratch import Scratch
 
 # An odd multiplier that scatters consecutive 64-bit integers (2**64 over the golden ratio).
 _SCATTER = 0x9E3779B97F4A7C15
 
 
-def star_edges(members: DataFrame, node: str, link: Sequence[str], scratch: Scratch) -> DataFrame:
+def star_edges(members: DataFrame, node: str, link: str, hot_links: list) -> DataFrame:
     """Edges ``a``, ``b`` that connect the nodes sharing a ``link`` value.
 
     Each node is tied to the lowest one of its link, so a link of n nodes gives n - 1 edges.
     """
-    hubs = members.groupBy(*link).agg(*named(b=f"min({node})", ultimo=f"max({node})"))
-    shared = as_lookup(hubs.where("b < ultimo").drop("ultimo"), scratch)
-    return members.join(shared, list(link)).selectExpr(f"{node} AS a", "b").where("a <> b")
+    with_hub = with_group_totals(members.select(node, link), link, hot_links, b=f"min({node})")
+    return with_hub.selectExpr(f"{node} AS a", "b").where("a <> b")
 
 
 def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:

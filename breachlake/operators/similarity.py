@@ -6,22 +6,25 @@ from pyspark.sql import DataFrame
 
 from breachlake.functions.expressions import named
 from breachlake.operators.joins import as_lookup
+from breachlake.operators.skew import colocated, with_group_totals
 from breachlake.scratch import Scratch
 
 _RANKS_PER_RARITY = 256
 
 
-def similar_sets(members: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFrame:
+def similar_sets(
+    members: DataFrame, threshold: Fraction, hot_elements: list, scratch: Scratch
+) -> DataFrame:
     """All pairs ``a``, ``b`` of sets whose Jaccard ``similitud`` reaches ``threshold``.
 
-    ``members`` holds distinct rows of ``conjunto`` and ``elemento``. With every set ordered rarest
+    ``members`` holds the rows of ``conjunto`` and ``elemento``. With every set ordered rarest
     element first, two similar sets must meet within their first few elements, so only those are
     joined: an element that very many sets hold comes last and pairs none of them up. The pairs that
     can still reach the threshold are then counted in full (``comunes``).
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    ranked = _rank_by_rarity(scratch.materialize(members), scratch)
+    ranked = scratch.materialize(_rank_by_rarity(members, hot_elements))
     sets = as_lookup(_prefixes(ranked, threshold), scratch)
     shared = scratch.materialize(ranked.where("compartido").join(sets, "conjunto"))
 
@@ -57,14 +60,14 @@ def similar_sets(members: DataFrame, threshold: Fraction, scratch: Scratch) -> D
     )
 
 
-def _rank_by_rarity(members: DataFrame, scratch: Scratch) -> DataFrame:
-    """Add each element's ``rango``, lower for rarer ones, and whether several sets hold it."""
-    common = members.groupBy("elemento").agg(*named(veces="count(*)")).where("veces > 1")
-    rarity = "floor(4 * log2(coalesce(veces, 1)))"
-    return members.join(as_lookup(common, scratch), "elemento", "left").selectExpr(
+def _rank_by_rarity(members: DataFrame, hot_elements: list) -> DataFrame:
+    """The distinct members with a ``rango``, lower for rarer elements, and whether it is shared."""
+    distinct = colocated(members, "elemento", hot_elements).distinct()
+    rarity = "floor(4 * log2(veces))"
+    return with_group_totals(distinct, "elemento", hot_elements, veces="count(*)").selectExpr(
         "conjunto",
         "elemento",
-        "veces IS NOT NULL AS compartido",
+        "veces > 1 AS compartido",
         f"{rarity} * {_RANKS_PER_RARITY} + pmod(hash(elemento), {_RANKS_PER_RARITY}) AS rango",
     )
 

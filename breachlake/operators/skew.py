@@ -1,8 +1,9 @@
-"""Finding the keys that are too large for one task."""
+"""Finding the keys that are too large for one task, and routing around them."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from breachlake.functions.expressions import named
 from breachlake.operators.frames import shuffle_partitions
 
 HOT_ROWS = 100_000
@@ -12,7 +13,7 @@ _SAMPLE_HITS = 100
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:
-    """The values of ``key`` that should not go through a window, judged from a sample.
+    """The values of ``key`` that one task should not get whole, judged from a sample.
 
     There are at most as many as shuffle partitions; a key left out for that reason holds no more
     than an average partition. The answer only chooses a route, so it never changes a result.
@@ -27,3 +28,26 @@ def split_hot(rows: DataFrame, key: str, hot: list) -> tuple[DataFrame, DataFram
     """The rows of ordinary keys and those of the ``hot`` ones."""
     is_hot = F.col(key).isin(hot)
     return rows.where(~is_hot | F.col(key).isNull()), rows.where(is_hot)
+
+
+def colocated(rows: DataFrame, key: str, hot: list) -> DataFrame:
+    """Shuffle once by ``key``, so that a chain of aggregations and joins on it needs no other.
+
+    If any key is ``hot`` the rows stay put, and each step then aggregates before its own shuffle.
+    """
+    return rows if hot else rows.repartition(key)
+
+
+def with_group_totals(rows: DataFrame, key: str, hot: list, **aggregates: str) -> DataFrame:
+    """Add aggregates over all rows with the same ``key``.
+
+    Ordinary keys take a window. The rows of the few ``hot`` ones are not shuffled at all: their
+    aggregates, one row per key, are broadcast back to them.
+    """
+    ordinary, heavy = split_hot(rows, key, hot)
+    windowed = {name: f"{sql} OVER (PARTITION BY {key})" for name, sql in aggregates.items()}
+    result = ordinary.select("*", *named(**windowed))
+    if not hot:
+        return result
+    totals = heavy.groupBy(key).agg(*named(**aggregates))
+    return result.unionByName(heavy.join(totals.hint("broadcast"), key))

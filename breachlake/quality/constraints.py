@@ -1,6 +1,7 @@
 """Auditing the constraints declared in ``schema``, which files do not enforce.
 
-Every audit lists all its constraints, those that hold too, and reads each table once.
+Every audit lists all its constraints, those that hold too. Keys are counted before they are
+compared, so a hot value is a single row by the time it is shuffled.
 """
 
 from collections.abc import Sequence
@@ -10,54 +11,40 @@ from pyspark.sql import DataFrame, SparkSession
 from breachlake.functions.expressions import named
 from breachlake.model import Model
 from breachlake.operators.frames import literal_table, union_all
-from breachlake.schema import TABLES, Table
+from breachlake.schema import TABLES, Field, Table
 
-_KEY_SLOTS = ["texto", "numero_1", "numero_2", "numero_3"]
-_FOREIGN_KEYS = [(table, key) for table in TABLES for key in table.foreign_keys]
 _UNIQUE_KEYS = [(table, key) for table in TABLES for key in (table.primary_key, *table.unique)]
+_FOREIGN_KEYS = [(table, key) for table in TABLES for key in table.foreign_keys]
 
 
 def declared_foreign_keys(spark: SparkSession) -> DataFrame:
-    """The numbered (``regla``) foreign keys: referring table, its columns, table referred to."""
-    return literal_table(
-        spark,
-        "regla int, tabla string, columnas string, referida string",
-        [
-            (rule, table.name, ",".join(key.columns), key.parent.name)
-            for rule, (table, key) in enumerate(_FOREIGN_KEYS)
-        ],
-    )
+    """Each foreign key's referring table, its columns in order, and the table referred to."""
+    keys = [(table.name, ",".join(key.columns), key.parent.name) for table, key in _FOREIGN_KEYS]
+    return literal_table(spark, "tabla string, columnas string, referida string", keys)
 
 
 def audit_unique_keys(model: Model) -> DataFrame:
     """Per primary or unique key, the values that several rows hold, and those rows."""
-    declared = literal_table(
-        model.spark,
-        "regla int, tabla string, columnas string",
-        [(rule, table.name, ",".join(key)) for rule, (table, key) in enumerate(_UNIQUE_KEYS)],
-    )
-    uses = [(table, rule, key, False) for rule, (table, key) in enumerate(_UNIQUE_KEYS)]
-    repeated = _count_key_values(model, uses).where("filas > 1")
-    return _totals(declared, repeated).selectExpr(
-        "tabla", "columnas", "llaves AS llaves_repetidas", "filas"
-    )
+    keys = [(table.name, ",".join(key)) for table, key in _UNIQUE_KEYS]
+    declared = literal_table(model.spark, "tabla string, columnas string", keys)
+    repeated = [_key_values(model, table, key).where("filas > 1") for table, key in _UNIQUE_KEYS]
+    return _totals(declared, repeated).withColumnRenamed("llaves", "llaves_repetidas")
 
 
 def audit_foreign_keys(model: Model) -> DataFrame:
     """Per foreign key, the rows and the distinct values that match no parent."""
-    uses = []
-    for rule, (table, key) in enumerate(_FOREIGN_KEYS):
-        uses += [(table, rule, key.columns, False), (key.parent, rule, key.parent_columns, True)]
-    orphans = _count_key_values(model, uses).where("NOT con_padre")
-    return _totals(declared_foreign_keys(model.spark), orphans).select(
-        "tabla", "columnas", "referida", "filas", "llaves"
-    )
+    orphans = []
+    for table, key in _FOREIGN_KEYS:
+        parents = model.for_join(key.parent).select(*key.parent_columns).toDF(*key.columns)
+        orphans.append(_key_values(model, table, key.columns).join(parents, [*key.columns], "anti"))
+    declared = declared_foreign_keys(model.spark)
+    return _totals(declared, orphans).select(*declared.columns, "filas", "llaves")
 
 
 def audit_checks(model: Model) -> DataFrame:
     """Per value rule, the rows examined and those that break it; a null breaks none."""
     return union_all(
-        _stacked(
+        _measured(
             model,
             table,
             "restriccion, revisadas, filas",
@@ -71,65 +58,35 @@ def audit_checks(model: Model) -> DataFrame:
 def audit_columns(model: Model) -> DataFrame:
     """Per column, its nulls and the texts that are longer than its declared width."""
 
-    def measures(name: str, width: int | None) -> str:
+    def measures(field: Field) -> str:
+        name, width = field.name, field.width
         too_long = f"{width}, count_if(length({name}) > {width})" if width else "int(NULL), 0L"
         return f"'{name}', count_if({name} IS NULL), {too_long}"
 
     return union_all(
-        _stacked(
-            model,
-            table,
-            "columna, nulos, ancho, largos",
-            [measures(field.name, field.width) for field in table.fields],
-        )
+        _measured(model, table, "columna, nulos, ancho, largos", [*map(measures, table.fields)])
         for table in TABLES
     )
 
 
-def _count_key_values(
-    model: Model, uses: Sequence[tuple[Table, int, Sequence[str], bool]]
-) -> DataFrame:
-    """Per ``regla`` and key value, its referring ``filas`` and whether a parent holds it.
-
-    ``uses`` are (table, rule number, key columns, whether the table is the parent). Keys of every
-    shape share the same typed slots, so one aggregation serves all rules and needs no join, and a
-    hot value shrinks before the shuffle. Rows with a null in the key are left out.
-    """
-    values = []
-    for table in dict.fromkeys(use[0] for use in uses):
-        cells = [
-            f"{rule}, {is_parent}, {_key_slots(table, columns)}"
-            for owner, rule, columns, is_parent in uses
-            if owner is table
-        ]
-        names = ", ".join(["regla", "es_padre", "completa", *_KEY_SLOTS])
-        values.append(model[table].selectExpr(_stack(cells, names)).where("completa"))
+def _key_values(model: Model, table: Table, key: Sequence[str]) -> DataFrame:
+    """Each value of a key with its ``filas``; rows with a null in the key are left out."""
     return (
-        union_all(values)
-        .groupBy("regla", *_KEY_SLOTS)
-        .agg(*named(filas="count_if(NOT es_padre)", con_padre="bool_or(es_padre)"))
+        model[table]
+        .dropna(subset=list(key))
+        .groupBy(*key)
+        .agg(*named(filas="count(*)", tabla=f"'{table.name}'", columnas=f"'{','.join(key)}'"))
     )
 
 
-def _key_slots(table: Table, columns: Sequence[str]) -> str:
-    """SQL for whether a key is free of nulls, followed by its values laid out as ``_KEY_SLOTS``."""
-    texts = [f.name for f in table.fields if f.name in columns and f.type == "string"]
-    numbers = [f"bigint({column})" for column in columns if column not in texts]
-    padding = ["0L"] * (len(_KEY_SLOTS) - 1 - len(numbers))
-    complete = " AND ".join(f"{column} IS NOT NULL" for column in columns)
-    return ", ".join([complete, *(texts or ["''"]), *numbers, *padding])
-
-
-def _totals(declared: DataFrame, offending: DataFrame) -> DataFrame:
-    totals = offending.groupBy("regla").agg(*named(filas="sum(filas)", llaves="count(*)"))
-    return declared.join(totals, "regla", "left").fillna(0)
-
-
-def _stacked(model: Model, table: Table, names: str, aggregates: Sequence[str]) -> DataFrame:
-    """Aggregate a table once and lay the results out as one row per entry of ``aggregates``."""
-    measured = model[table].selectExpr(_stack(aggregates, names))
-    return measured.selectExpr(f"'{table.name}' AS tabla", "*")
+def _totals(declared: DataFrame, offending: Sequence[DataFrame]) -> DataFrame:
+    name = ["tabla", "columnas"]
+    values = union_all(frame.select(*name, "filas") for frame in offending)
+    totals = values.groupBy(*name).agg(*named(llaves="count(*)", filas="sum(filas)"))
+    return declared.join(totals, name, "left").fillna(0)
 
 
-def _stack(rows: Sequence[str], names: str) -> str:
-    return f"stack({len(rows)}, {', '.join(rows)}) AS ({names})"
+def _measured(model: Model, table: Table, names: str, aggregates: Sequence[str]) -> DataFrame:
+    """Aggregate a table in one pass, and lay the results out as one row per entry."""
+    stacked = f"stack({len(aggregates)}, {', '.join(aggregates)}) AS ({names})"
+    return model[table].selectExpr(stacked).selectExpr(f"'{table.name}' AS tabla", "*")

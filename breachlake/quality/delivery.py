@@ -95,19 +95,15 @@ def users_in_several_organizations(rows: DataFrame) -> DataFrame:
 
 def repeated_exposures(valid: DataFrame) -> DataFrame:
     """The exposures that valid rows send more than once, and the batches and dates they span."""
-    key = sheet.EXPOSURE_KEY
-    sendings = valid.groupBy(*key, "lote", *named(fecha="fecha_notificacion_usuario")).agg(
-        *named(filas="count(*)", id_fila="min(id_fila)")
-    )
     return (
-        sendings.groupBy(*key)
+        valid.groupBy(*sheet.EXPOSURE_KEY)
         .agg(
             *named(
-                filas="sum(filas)",
+                filas="count(*)",
                 lotes="bigint(size(collect_set(lote)))",
-                fechas="bigint(size(collect_set(fecha)))",
+                fechas="bigint(size(collect_set(fecha_notificacion_usuario)))",
                 primera_fila="min(id_fila)",
-                fecha_primera_fila="min_by(fecha, id_fila)",
+                fecha_primera_fila="min_by(fecha_notificacion_usuario, id_fila)",
             )
         )
         .where("filas > 1")

@@ -8,6 +8,7 @@ from breachlake.functions.expressions import named
 from breachlake.model import Model
 from breachlake.operators.frames import repeat_rows
 from breachlake.operators.joins import as_lookup
+from breachlake.operators.skew import colocated
 from breachlake.schema import EXPOSURE, KEYED_TABLES, Table
 from breachlake.scratch import Scratch
 from breachlake.session import concurrently
@@ -60,24 +61,25 @@ def enforce_exposures(model: Model, scratch: Scratch) -> Verdict:
     Of the otherwise sound rows with one key, one with the earliest date is allowed. Equal rows
     travel as a count, so the window sees one row per date of a key however many copies there are.
     """
-    breaches = model.breaches.selectExpr("id_brecha_seguridad", "id_organizacion", "1 AS brecha")
-    users = model.users.selectExpr("id_usuario", "id_organizacion", "1 AS usuario")
+    breaches = model.breaches.selectExpr("id_brecha_seguridad", "id_organizacion AS de_brecha")
+    users = model.users.selectExpr("id_usuario", "id_organizacion AS de_usuario")
     types = model.data_types.selectExpr("id_tipo_dato_expuesto", "1 AS tipo")
     fault = (
         "CASE WHEN fecha_notificacion_usuario IS NULL THEN 'sin_fecha'"
-        " WHEN brecha IS NULL THEN 'brecha_ajena'"
-        " WHEN usuario IS NULL THEN 'usuario_ajeno'"
+        " WHEN NOT de_brecha <=> id_organizacion THEN 'brecha_ajena'"
+        " WHEN NOT de_usuario <=> id_organizacion THEN 'usuario_ajeno'"
         " WHEN tipo IS NULL THEN 'tipo_desconocido' END"
     )
     place = (
-        f"row_number() OVER (PARTITION BY {', '.join(EXPOSURE.primary_key)}, id_organizacion, falta"
-        " ORDER BY fecha_notificacion_usuario)"
+        "row_number() OVER (PARTITION BY id_usuario, id_brecha_seguridad, id_tipo_dato_expuesto"
+        " ORDER BY falta NULLS FIRST, fecha_notificacion_usuario)"
     )
+    with_breach = model.exposures.join(breaches, "id_brecha_seguridad", "left")
     judged = scratch.materialize(
-        model.exposures.groupBy(*EXPOSURE.columns)
+        colocated(with_breach, "id_usuario", model.hot_users)
+        .groupBy(*with_breach.columns)
         .agg(*named(copias="count(*)"))
-        .join(breaches, ["id_brecha_seguridad", "id_organizacion"], "left")
-        .join(users, ["id_usuario", "id_organizacion"], "left")
+        .join(users, "id_usuario", "left")
         .join(types, "id_tipo_dato_expuesto", "left")
         .selectExpr(*EXPOSURE.columns, "copias", f"{fault} AS falta")
         .selectExpr("*", f"falta IS NULL AND {place} = 1 AS aceptada")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from breachlake.functions.expressions import named
 from breachlake.model import Model
 from breachlake.operators.frames import union_all
+from breachlake.operators.skew import colocated
 
 _IS_EARLY = "fecha_notificacion_usuario < fecha_deteccion_brecha"
 _ORGANIZATIONS_DIFFER = "id_organizacion_brecha <> id_organizacion_usuario"
@@ -118,7 +119,8 @@ def notified_on_several_dates(model: Model) -> DataFrame:
     They are the reason why the date belongs to the exposure and not to the pair.
     """
     return (
-        model.exposures.groupBy("id_brecha_seguridad", "id_usuario")
+        colocated(model.exposures, "id_usuario", model.hot_users)
+        .groupBy("id_brecha_seguridad", "id_usuario")
         .agg(
             *named(
                 fechas="count(DISTINCT fecha_notificacion_usuario)",

@@ -69,14 +69,19 @@ def install_history(model: Model) -> None:
         (HISTORY_FUNCTION, "codigo_usuario = codigo"),
         (ANY_CASE_HISTORY_FUNCTION, f"{folded('codigo_usuario')} = {folded('codigo')}"),
     ):
-        _define(
-            model.spark,
-            f"{name}(codigo string) RETURNS TABLE",
-            f"SELECT {', '.join(HISTORY_COLUMNS)} FROM v_historial"
-            f" SEMI JOIN (SELECT id_usuario FROM {USER.name} WHERE {matches}) USING (id_usuario)"
-            " ORDER BY fecha_notificacion_usuario NULLS LAST, codigo_brecha,"
-            " nombre_tipo_dato_expuesto, nombre_organizacion",
-        )
+        # The optimizer cannot know that few users match. Their 16-bit hashes are few for certain,
+        # so those are broadcast to drop nearly all other exposures before anything is shuffled.
+        users = f"FROM {USER.name} WHERE {matches}"
+        body = f"""
+            SELECT /*+ BROADCAST(huellas) */ {", ".join(HISTORY_COLUMNS)}
+            FROM v_historial
+            SEMI JOIN (SELECT DISTINCT hash(id_usuario) >> 16 AS huella {users}) AS huellas
+                   ON hash(id_usuario) >> 16 = huella
+            SEMI JOIN (SELECT id_usuario {users}) USING (id_usuario)
+            ORDER BY fecha_notificacion_usuario NULLS LAST, codigo_brecha,
+                     nombre_tipo_dato_expuesto, nombre_organizacion
+        """
+        _define(model.spark, f"{name}(codigo string) RETURNS TABLE", body)
 
 
 def installed_routines(spark: SparkSession) -> list[str]:

@@ -34,8 +34,8 @@ def exposure_detail(model: Model) -> DataFrame:
     )
 
 
-def breach_detail(model: Model) -> DataFrame:
-    """Every breach with its organization, sector, country, vector, severity and days undetected."""
+def describe_breaches(model: Model) -> DataFrame:
+    """Join organization, sector, country, vector and severity to the breaches."""
     countries = model.countries.toDF("id_pais_organizacion", "pais_organizacion")
     return (
         model.breaches.join(model.organizations, "id_organizacion")
@@ -43,21 +43,25 @@ def breach_detail(model: Model) -> DataFrame:
         .join(countries, "id_pais_organizacion")
         .join(model.vectors, "id_vector_ataque")
         .join(model.severities, "id_severidad_incidente")
-        .selectExpr(
-            "id_brecha_seguridad",
-            "codigo_brecha",
-            "nombre_organizacion",
-            "nombre_sector_economico",
-            "pais_organizacion",
-            "nombre_vector_ataque",
-            "nombre_severidad_incidente",
-            "nivel_severidad_incidente",
-            "fecha_ocurrencia_brecha",
-            "fecha_deteccion_brecha",
-            f"{DAYS_TO_DETECTION} AS dias_hasta_deteccion",
-            "registros_afectados_total_brecha",
-            "costo_estimado_total_brecha",
-        )
+    )
+
+
+def breach_detail(model: Model) -> DataFrame:
+    """Every breach with its organization, sector, country, vector, severity and days undetected."""
+    return describe_breaches(model).selectExpr(
+        "id_brecha_seguridad",
+        "codigo_brecha",
+        "nombre_organizacion",
+        "nombre_sector_economico",
+        "pais_organizacion",
+        "nombre_vector_ataque",
+        "nombre_severidad_incidente",
+        "nivel_severidad_incidente",
+        "fecha_ocurrencia_brecha",
+        "fecha_deteccion_brecha",
+        f"{DAYS_TO_DETECTION} AS dias_hasta_deteccion",
+        "registros_afectados_total_brecha",
+        "costo_estimado_total_brecha",
     )
 
 

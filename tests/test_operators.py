@@ -108,23 +108,26 @@ def test_components_of_long_chains_hubs_and_random_edges(spark, scratch):
     assert all(set(nodes) == groups[label] for label, nodes in found.items())
 
 
-def test_a_shared_link_gives_a_star_and_not_all_pairs(spark, scratch):
+@pytest.mark.parametrize("hot", [[], [100]])
+def test_a_shared_link_gives_a_star_and_not_all_pairs(spark, hot):
     members = spark.range(300).selectExpr("id", "least(id, 100) AS enlace")
-    assert sorted(rows_of(star_edges(members, "id", ["enlace"], scratch))) == [
+    assert sorted(rows_of(star_edges(members, "id", "enlace", hot))) == [
         (node, 100) for node in range(101, 300)
     ]
 
 
-@pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(3, 10), Fraction(1)])
-def test_similar_sets_are_exactly_those_of_all_pairs(spark, scratch, threshold):
+@pytest.mark.parametrize(
+    ("threshold", "hot"), [(Fraction(1, 2), []), (Fraction(3, 10), [0]), (Fraction(1), [])]
+)
+def test_similar_sets_are_exactly_those_of_all_pairs(spark, scratch, threshold, hot):
     chance = random.Random(5)
     sets = [set(chance.sample(range(14), chance.randint(1, 9))) for _ in range(60)]
     sets += [{0, 1000 + number} for number in range(40)] + [{0}, {0}]
     sets += [set(range(2000 + shift, 2900 + shift)) for shift in (0, 0, 300, 301)]
     members = [(number, element) for number, elements in enumerate(sets) for element in elements]
-    table = literal_table(spark, "conjunto bigint, elemento bigint", members)
+    table = literal_table(spark, "conjunto bigint, elemento bigint", members + members[:50])
 
-    found = similar_sets(table, threshold, scratch).collect()
+    found = similar_sets(table, threshold, hot, scratch).collect()
 
     expected = [
         (a, b, len(x & y), len(x & y) / len(x | y))

@@ -5,9 +5,9 @@ from datetime import date
 import pytest
 
 from breachlake import Model, specifications
+from breachlake.analytics import rollups
 from breachlake.cli import JOBS
 from breachlake.operators import skew
-from breachlake.quality import constraints
 from breachlake.reports import critical, history, sql_api
 from breachlake.schema import EXPOSURE
 from breachlake.session import overridden
@@ -54,8 +54,16 @@ def test_a_history_reads_every_large_table_through_a_key_filter(spark, model):
         assert "EqualTo(id_usuario" in scans(rows, EXPOSURE.name)[0]
 
 
-def test_all_foreign_keys_of_the_exposures_are_audited_in_one_scan(model):
-    assert len(scans(constraints.audit_foreign_keys(model), EXPOSURE.name)) == 1
+def test_the_sql_history_filters_the_exposures_before_their_first_shuffle(spark, model):
+    sql_api.install_history(model)
+    lines = final_plan(spark.sql(f"FROM {sql_api.HISTORY_FUNCTION}('US-002823')")).splitlines()
+    scan = next(n for n, line in enumerate(lines) if f"/{EXPOSURE.name}.parquet" in line)
+    nearest = next(line for line in lines[scan::-1] if "Join" in line or "Exchange" in line)
+    assert "BroadcastHashJoin" in nearest
+
+
+def test_user_summaries_shuffle_each_table_once(model):
+    assert final_plan(rollups.user_summaries(model)).count("Exchange hashpartitioning") == 2
 
 
 def test_a_hot_breach_is_split_although_an_aggregate_follows_the_join(spark, model):

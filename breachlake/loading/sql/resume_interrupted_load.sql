@@ -1,5 +1,4 @@
--- Holds for a sheet whose batches follow each other in arrival order.
--- uses: stored_sheet AS delivery, stored_counts, added_rows
+-- uses: sheet_by_batch AS delivery, stored_counts, added_rows
 SELECT lote, tabla, count(added_rows.lote) AS agregadas,
        (registros + sum(count(added_rows.lote)) OVER (PARTITION BY tabla ORDER BY lote))::BIGINT
            AS despues

@@ -16,6 +16,10 @@ SKEW_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "96m",
 }
 
+# These take effect only at start-up. A load generates more classes than Spark keeps by default,
+# so without a larger cache every batch would compile them all again.
+STARTUP_DEFAULTS = {"spark.ui.enabled": "false", "spark.sql.codegen.cache.maxEntries": "1000"}
+
 MAX_CONCURRENT_JOBS = 12
 
 
@@ -23,7 +27,7 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session; without ``master`` the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("breachlake").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("breachlake").config(map=STARTUP_DEFAULTS)
     if master is not None:
         builder = builder.master(master)
     spark = builder.config(map=dict(settings or {})).getOrCreate()

@@ -160,9 +160,9 @@ def csv_line(values: list, quote_all: bool = False) -> str:
     return ",".join(map(field, values)).replace("\n", " ")
 
 
-def awkward_tables() -> dict[str, list[tuple]]:
+def awkward_tables(seed: int = 11) -> dict[str, list[tuple]]:
     """A data folder dense with ties, nulls, repeats, dangling ids and hostile text."""
-    chance = random.Random(11)
+    chance = random.Random(seed)
     return {**CATALOGS, **_awkward_model(chance), **_awkward_deliveries(chance)}
 
 
@@ -252,7 +252,7 @@ def _awkward_deliveries(chance: random.Random) -> dict[str, list[tuple]]:
         "b+50%=x.csv": [
             f"{line}\r" for line in (BYTE_ORDER_MARK + sheet.HEADER, *map(csv_line, corrupted))
         ],
-        "C.csv": [sheet.HEADER, *(csv_line(row, quote_all=True) for row in conflicting[::-3])],
+        "Cañón.csv": [sheet.HEADER, *(csv_line(row, quote_all=True) for row in conflicting[::-3])],
         "roto.csv": [sheet.HEADER, "", None, good + ",", good[5:], good],
         "comillas.csv": [sheet.HEADER, '"' + good, 'a"b' + good[4:], good],
         "barras.csv": [sheet.HEADER, '"a\\"b"' + good[4:], '"a\\\\"' + good[4:], good + "\r\r"],

@@ -24,13 +24,13 @@ def identity_groups(model: Model) -> DataFrame:
     scratch = Scratch(model.spark)
     usable_hash = f"nullif({HASH.typed('email_hash_usuario')}, '{PLACEHOLDER_HASH}')"
     marked = f"concat('p', nullif(pseudonimo_usuario, '')), concat('h', {usable_hash})"
-    traits = model.users.selectExpr("id_usuario", f"explode(array({marked})) AS rasgo").dropna()
-    edges = star_edges(traits, "id_usuario", "rasgo", hot_keys(traits, "rasgo"))
-    summary = {"principal": "min(codigo_usuario)", "miembros": "count(*)"}
+    traits = model.users.selectExpr("id_usuario", f"explode(array({marked})) AS trait").dropna()
+    edges = star_edges(traits, "id_usuario", "trait", hot_keys(traits, "trait"))
+    summary = {"lowest_code": "min(codigo_usuario)", "group_size": "count(*)"}
     return _with_group_summary(model.users, "id_usuario", edges, summary, scratch).selectExpr(
         "codigo_usuario",
-        "coalesce(principal, codigo_usuario) AS codigo_principal",
-        "coalesce(miembros, 1) AS tamano_grupo",
+        "coalesce(lowest_code, codigo_usuario) AS codigo_principal",
+        "coalesce(group_size, 1) AS tamano_grupo",
     )
 
 
@@ -39,32 +39,32 @@ def victim_clusters(model: Model) -> DataFrame:
     scratch = Scratch(model.spark)
     edges = star_edges(_victims_of_known_breaches(model), _BREACH, "id_usuario", model.hot_users)
     summary = {
-        "principal": "min(codigo_brecha)",
-        "miembros": "count(*)",
-        "distintas": "count(DISTINCT id_organizacion)",
+        "lowest_code": "min(codigo_brecha)",
+        "group_size": "count(*)",
+        "owners": "count(DISTINCT id_organizacion)",
     }
     return _with_group_summary(model.breaches, _BREACH, edges, summary, scratch).selectExpr(
         "codigo_brecha",
-        "coalesce(principal, codigo_brecha) AS grupo",
-        "coalesce(miembros, 1) AS brechas",
-        "coalesce(distintas, 1) AS organizaciones",
+        "coalesce(lowest_code, codigo_brecha) AS grupo",
+        "coalesce(group_size, 1) AS brechas",
+        "coalesce(owners, 1) AS organizaciones",
     )
 
 
 def overlapping_breaches(model: Model, threshold: float) -> DataFrame:
     """Every pair of breaches whose users have a Jaccard similarity of at least ``threshold``."""
-    members = _victims_of_known_breaches(model).toDF("conjunto", "elemento")
+    members = _victims_of_known_breaches(model).toDF("set_id", "member")
     ratio = Fraction(threshold).limit_denominator(1000)
     codes = model.breaches.select(_BREACH, "codigo_brecha")
     return (
         similar_sets(members, ratio, model.hot_users, Scratch(model.spark))
-        .join(codes.toDF("a", "de_a"), "a")
-        .join(codes.toDF("b", "de_b"), "b")
+        .join(codes.toDF("a", "code_a"), "a")
+        .join(codes.toDF("b", "code_b"), "b")
         .selectExpr(
-            "least(de_a, de_b) AS codigo_a",
-            "greatest(de_a, de_b) AS codigo_b",
-            "comunes",
-            "similitud",
+            "least(code_a, code_b) AS codigo_a",
+            "greatest(code_a, code_b) AS codigo_b",
+            "overlap AS comunes",
+            "similarity AS similitud",
         )
     )
 
@@ -77,6 +77,6 @@ def _with_group_summary(
     rows: DataFrame, node: str, edges: DataFrame, summary: dict[str, str], scratch: Scratch
 ) -> DataFrame:
     """Add aggregates over each row's connected component; they are null for a row without edges."""
-    labels = connected_components(edges, scratch).withColumnRenamed("nodo", node)
-    groups = rows.join(labels, node).groupBy("componente").agg(*named(**summary))
-    return rows.join(labels.join(as_lookup(groups, scratch), "componente"), node, "left")
+    labels = connected_components(edges, scratch).withColumnRenamed("node", node)
+    groups = rows.join(labels, node).groupBy("component").agg(*named(**summary))
+    return rows.join(labels.join(as_lookup(groups, scratch), "component"), node, "left")

@@ -31,44 +31,44 @@ def outlying_breaches(model: Model, significance: float) -> DataFrame:
     """
     rows = materialize(_with_residuals(materialize(_measured(model))))
     # Gross outliers widen the yardstick and hide milder ones, so it is taken again without them.
-    ordinary = _scored(rows, rows, significance).where("distancia <= limite")
+    ordinary = _scored(rows, rows, significance).where("distance <= too_far")
     return (
         _scored(rows, ordinary, significance)
-        .where("distancia > limite")
+        .where("distance > too_far")
         .selectExpr(
             "codigo_brecha",
             "nombre_organizacion",
             "nivel_severidad_incidente",
             *MEASURES,
-            "round(sqrt(distancia), 3) AS rareza",
-            "peor.medida",
-            "peor.sentido",
+            "round(sqrt(distance), 3) AS rareza",
+            "worst.medida",
+            "worst.sentido",
         )
         .orderBy(["rareza", "codigo_brecha"], ascending=[False, True])
     )
 
 
 def _scored(rows: DataFrame, ordinary: DataFrame, significance: float) -> DataFrame:
-    """Add the squared ``distancia`` by the yardstick of ``ordinary``, and the worst measure."""
+    """Add the squared ``distance`` by the yardstick of ``ordinary``, and the worst measure."""
     size = len(MEASURES)
     residuals = [f"coalesce(r_{measure}, 0)" for measure in MEASURES]
     # The inverse covariance times the residuals: how hard each measure pulls against the others.
     pulls = [
-        " + ".join(f"inversa[{i * size + j}] * {residual}" for j, residual in enumerate(residuals))
+        " + ".join(f"inverse[{i * size + j}] * {residual}" for j, residual in enumerate(residuals))
         for i in range(size)
     ]
     misfits = ", ".join(
-        f"struct(try_divide(abs(tiros[{i}]), sqrt(inversa[{i * size + i}])) AS desvio,"
-        f" '{measure}' AS medida, if(tiros[{i}] > 0, 'alto', 'bajo') AS sentido)"
+        f"struct(try_divide(abs(pulls[{i}]), sqrt(inverse[{i * size + i}])) AS misfit,"
+        f" '{measure}' AS medida, if(pulls[{i}] > 0, 'alto', 'bajo') AS sentido)"
         for i, measure in enumerate(MEASURES)
     )
-    distance = " + ".join(f"tiros[{i}] * {residual}" for i, residual in enumerate(residuals))
+    distance = " + ".join(f"pulls[{i}] * {residual}" for i, residual in enumerate(residuals))
     present = ", ".join(f"r_{measure} IS NOT NULL" for measure in MEASURES)
     return (
-        rows.selectExpr("*", f"array({present}) AS presentes")
-        .join(_yardsticks(ordinary, significance).hint("broadcast"), "presentes")
-        .selectExpr("*", f"array({', '.join(pulls)}) AS tiros")
-        .selectExpr("*", f"{distance} AS distancia", f"greatest({misfits}) AS peor")
+        rows.selectExpr("*", f"array({present}) AS present")
+        .join(_yardsticks(ordinary, significance).hint("broadcast"), "present")
+        .selectExpr("*", f"array({', '.join(pulls)}) AS pulls")
+        .selectExpr("*", f"{distance} AS distance", f"greatest({misfits}) AS worst")
     )
 
 
@@ -76,7 +76,7 @@ def _measured(model: Model) -> DataFrame:
     reach = model.exposures.groupBy("id_brecha_seguridad").agg(
         *named(
             usuarios_afectados="count(DISTINCT id_usuario)",
-            primer_aviso="min(fecha_notificacion_usuario)",
+            first_notice="min(fecha_notificacion_usuario)",
         )
     )
     return (
@@ -92,7 +92,7 @@ def _measured(model: Model) -> DataFrame:
             "registros_afectados_total_brecha AS registros",
             "usuarios_afectados",
             f"{DAYS_TO_DETECTION} AS dias_hasta_deteccion",
-            "datediff(primer_aviso, fecha_deteccion_brecha) AS dias_hasta_aviso",
+            "datediff(first_notice, fecha_deteccion_brecha) AS dias_hasta_aviso",
         )
     )
 
@@ -125,7 +125,7 @@ def _yardsticks(rows: DataFrame, significance: float) -> DataFrame:
             inverse[block] = np.linalg.inv(covariance[block])
             limit = _chi_squared_limit(sum(present), significance)
             yardsticks.append((present, inverse.round(6).ravel().tolist(), limit))
-    schema = "presentes array<boolean>, inversa array<double>, limite double"
+    schema = "present array<boolean>, inverse array<double>, too_far double"
     return literal_table(rows.sparkSession, schema, yardsticks)
 
 

@@ -49,20 +49,20 @@ def severity_proposals(model: Model, cutoff: date) -> DataFrame:
         .groupBy("id_brecha_seguridad")
         .agg(
             *named(
-                sensibilidad="max(nivel_categoria_sensibilidad)",
-                con_dato_critico=f"max(int({IS_CRITICAL_DATA}))",
+                top_sensitivity="max(nivel_categoria_sensibilidad)",
+                has_critical_data=f"max(int({IS_CRITICAL_DATA}))",
             )
         )
     )
     breaches = materialize(_described_breaches(model).join(exposed, "id_brecha_seguridad", "left"))
     earlier, recent = _split(breaches, cutoff)
     training = earlier.where(f"{_LEVEL} IS NOT NULL")
-    numbers = [*_BREACH_NUMBERS, "sensibilidad", "con_dato_critico"]
+    numbers = [*_BREACH_NUMBERS, "top_sensitivity", "has_critical_data"]
     formula = fit_formula(training, _LEVEL, numbers, ["id_vector_ataque"])
     if formula is None:
         return recent.selectExpr("codigo_brecha", _LEVEL, "int(NULL) AS nivel_predicho")
 
-    score = f"round({formula}, 2) AS puntaje"
+    score = f"round({formula}, 2) AS score"
     level = _level_by_share(training.selectExpr(_LEVEL, score))
     return recent.selectExpr("*", score).selectExpr(
         "codigo_brecha", _LEVEL, f"{level} AS nivel_predicho"
@@ -70,15 +70,15 @@ def severity_proposals(model: Model, cutoff: date) -> DataFrame:
 
 
 def _level_by_share(scored: DataFrame) -> str:
-    """SQL that maps ``puntaje`` to levels so that each gets about as many rows as it has.
+    """SQL that maps ``score`` to levels so that each gets about as many rows as it has.
 
     Scores have two decimals and lie near the levels, so their histogram is a few thousand rows.
     """
-    histogram = scored.groupBy(_LEVEL, "puntaje").count().toPandas()
+    histogram = scored.groupBy(_LEVEL, "score").count().toPandas()
     by_level = histogram.groupby(_LEVEL)["count"].sum().cumsum()
-    by_score = histogram.groupby("puntaje")["count"].sum().cumsum()
+    by_score = histogram.groupby("score")["count"].sum().cumsum()
     limits = by_score.index[by_score.searchsorted(by_level)]
-    cases = (f"WHEN puntaje <= {top}D THEN {level}" for level, top in zip(by_level.index, limits))
+    cases = (f"WHEN score <= {top}D THEN {level}" for level, top in zip(by_level.index, limits))
     return f"CASE {' '.join(cases)} ELSE {by_level.index[-1]} END"
 
 

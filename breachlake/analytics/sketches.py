@@ -51,11 +51,11 @@ def trailing_year_users(sketches: DataFrame) -> DataFrame:
         "hll_union_agg(resumen) OVER (PARTITION BY nombre_sector_economico"
         f" ORDER BY {month_number('mes')} RANGE BETWEEN 11 PRECEDING AND CURRENT ROW)"
     )
-    return sketches.selectExpr("*", f"{trailing} AS anual").selectExpr(
+    return sketches.selectExpr("*", f"{trailing} AS trailing_year").selectExpr(
         "nombre_sector_economico",
         "mes",
         f"{_estimate('resumen')} AS usuarios_mes",
-        f"{_estimate('anual')} AS usuarios_12_meses",
+        f"{_estimate('trailing_year')} AS usuarios_12_meses",
     )
 
 

@@ -15,16 +15,16 @@ _NOTIFIED = "fecha_notificacion_usuario"
 
 def delays_by_organization(model: Model) -> DataFrame:
     """Per organization, exact quantiles of the days from detection to each first notice."""
-    cases = model.exposures.groupBy(*EXPOSURE.primary_key).agg(*named(fecha=f"min({_NOTIFIED})"))
+    cases = model.exposures.groupBy(*EXPOSURE.primary_key).agg(*named(notified=f"min({_NOTIFIED})"))
     delays = (
-        cases.groupBy(_BREACH, "fecha")
+        cases.groupBy(_BREACH, "notified")
         .agg(*named(casos="count(*)"))
         .join(model.breaches, _BREACH)
-        .selectExpr("*", "datediff(fecha, fecha_deteccion_brecha) AS dias")
+        .selectExpr("*", "datediff(notified, fecha_deteccion_brecha) AS delay")
     )
     percents = {"dias_p50": 50, "dias_p90": 90, "dias_maximo": 100}
     return (
-        discrete_quantiles(delays, "id_organizacion", "dias", "casos", percents)
+        discrete_quantiles(delays, "id_organizacion", "delay", "casos", percents)
         .join(model.organizations, "id_organizacion")
         .selectExpr("nombre_organizacion", "filas AS casos", "nulos AS sin_notificar", *percents)
     )
@@ -38,31 +38,39 @@ def delays_by_vector(model: Model) -> DataFrame:
     delays = (
         model.exposures.where(f"{_NOTIFIED} IS NOT NULL")
         .groupBy(_BREACH, _NOTIFIED)
-        .agg(*named(avisos="count(*)"))
+        .agg(*named(notices="count(*)"))
         .join(model.breaches, _BREACH)
         .join(model.vectors, "id_vector_ataque")
-        .selectExpr("*", f"datediff({_NOTIFIED}, fecha_ocurrencia_brecha) AS dias")
+        .selectExpr("*", f"datediff({_NOTIFIED}, fecha_ocurrencia_brecha) AS delay")
     )
     percents = {"dias_p50": 50, "dias_p90": 90, "dias_p99": 99}
-    quantiles = discrete_quantiles(delays, "nombre_vector_ataque", "dias", "avisos", percents)
+    quantiles = discrete_quantiles(delays, "nombre_vector_ataque", "delay", "notices", percents)
     return quantiles.drop("nulos")
 
 
 def earlier_exposure(model: Model) -> DataFrame:
     """Per breach: its users, those hit on an earlier day, and those losing a new data type."""
     rows = model.exposures.join(model.breaches, _BREACH).selectExpr(
-        _BREACH, "id_usuario", "id_tipo_dato_expuesto AS tipo", "fecha_deteccion_brecha AS dia"
+        _BREACH,
+        "id_usuario",
+        "id_tipo_dato_expuesto AS type_id",
+        "fecha_deteccion_brecha AS detected",
     )
     return (
         _with_first_days(rows, model.hot_users)
         .groupBy(_BREACH, "id_usuario")
-        .agg(*named(repite="bool_or(dia > primer_dia)", nuevo="bool_or(dia = primer_dia_del_tipo)"))
+        .agg(
+            *named(
+                hit_before="bool_or(detected > first_day)",
+                has_new_type="bool_or(detected = first_day_of_type)",
+            )
+        )
         .groupBy(_BREACH)
         .agg(
             *named(
                 usuarios_afectados="count(*)",
-                reincidentes="count_if(repite)",
-                con_dato_nuevo="count_if(nuevo)",
+                reincidentes="count_if(hit_before)",
+                con_dato_nuevo="count_if(has_new_type)",
             )
         )
         .join(model.breaches, _BREACH)
@@ -76,17 +84,17 @@ def _with_first_days(rows: DataFrame, hot_users: list) -> DataFrame:
     Windows need one shuffle; users too large for a task are aggregated and joined back instead.
     """
     ordinary, hot = split_hot(rows, "id_usuario", hot_users)
-    of_user = "OVER (PARTITION BY id_usuario) AS primer_dia"
+    of_user = "OVER (PARTITION BY id_usuario) AS first_day"
     result = ordinary.repartition("id_usuario").selectExpr(
         "*",
-        "min(dia) OVER (PARTITION BY id_usuario, tipo) AS primer_dia_del_tipo",
-        f"min(dia) {of_user}",
+        "min(detected) OVER (PARTITION BY id_usuario, type_id) AS first_day_of_type",
+        f"min(detected) {of_user}",
     )
     if not hot_users:
         return result
     firsts = (
-        hot.groupBy("id_usuario", "tipo")
-        .agg(*named(primer_dia_del_tipo="min(dia)"))
-        .selectExpr("*", f"min(primer_dia_del_tipo) {of_user}")
+        hot.groupBy("id_usuario", "type_id")
+        .agg(*named(first_day_of_type="min(detected)"))
+        .selectExpr("*", f"min(first_day_of_type) {of_user}")
     )
-    return result.unionByName(hot.join(as_lookup(firsts), ["id_usuario", "tipo"]))
+    return result.unionByName(hot.join(as_lookup(firsts), ["id_usuario", "type_id"]))

@@ -201,15 +201,16 @@ def resume_interrupted_load(
     """Run a recovery drill: stop a batch-by-batch merge in its second batch, then restart it."""
     target = output_folder(spark, output, "resumed-model")
     rows = read_sheet(spark, data_dir)
-    stop_in = [loads.batch_label(batch) for batch in loads.batch_numbers(rows)[:2]][-1:]
+    batches = loads.batch_numbers(rows)
+    second_or_only = max(batches[:2], default=0)
 
     def interrupt(label: str | None) -> None:
-        if label in stop_in:
+        if label == loads.batch_label(data_dir, second_or_only):
             raise LoadInterrupted(label)
 
     with suppress(LoadInterrupted):
-        loads.merge_batches(_copy_of_model(spark, data_dir, target), rows, on_progress=interrupt)
-    return loads.merge_batches(TableStore(spark, target), rows)
+        loads.merge_batches(_copy_of_model(spark, data_dir, target), rows, data_dir, interrupt)
+    return loads.merge_batches(TableStore(spark, target), rows, data_dir)
 
 
 def rebuild_sheet(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,7 +76,10 @@ def write_additions(
     scratch: Scratch,
     after_parents: Callable[[], None] | None = None,
 ) -> list[Part]:
-    """Write, but do not publish, what stored rows of ``sheet.with_fault`` add and leave out."""
+    """Write, but do not publish, a sheet's new rows for the ten tables and its quarantine.
+
+    ``checked`` is the result of ``sheet.with_fault``, already written out as it is read repeatedly.
+    """
     stored = Model.from_store(store) if any(store.snapshot.rows(t.name) for t in TABLES) else None
     valid = sheet.converted(checked.where("motivo IS NULL"))
     entities = Entities(valid, stored, scratch)
@@ -137,8 +140,8 @@ def load_files(store: TableStore, folder: str, all_or_nothing: bool = False) ->
         store.publish(additions + refusals)
 
 
-def batch_label(batch: int) -> str:
-    return f"lote {batch}"
+def batch_label(delivery: str, batch: int) -> str:
+    return f"{delivery}, batch {batch}"
 
 
 def batch_numbers(rows: DataFrame) -> list[int]:
@@ -147,19 +150,18 @@ def batch_numbers(rows: DataFrame) -> list[int]:
 
 
 def merge_batches(
-    store: TableStore, rows: DataFrame, on_progress: Progress | None = None
+    store: TableStore, rows: DataFrame, delivery: str, on_progress: Progress | None = None
 ) -> DataFrame:
     """Merge a sheet one batch at a time, skipping the batches that an earlier start finished.
 
-    Returns, per batch and table, the rows that it added and the table's rows after it.
+    ``delivery`` names the sheet, since every delivery numbers its batches anew. Returns, per batch
+    and table, the rows that it added and the table's rows after it.
     """
-    batches = batch_numbers(rows)
-    for batch in batches:
-        merge_sheet(store, rows.where(f"lote = {batch}"), batch_label(batch), on_progress)
-
     growth = []
-    for batch in batches:
-        before, after = store.snapshots_around(batch_label(batch))
+    for batch in batch_numbers(rows):
+        label = batch_label(delivery, batch)
+        merge_sheet(store, rows.where(f"lote = {batch}"), label, on_progress)
+        before, after = store.snapshots_around(label)
         growth += [
             (batch, t.name, after.rows(t.name) - before.rows(t.name), after.rows(t.name))
             for t in TABLES
@@ -185,13 +187,12 @@ def load_whole_batches(store: TableStore, rows: DataFrame) -> DataFrame:
             )
         )
         for verdict in sorted(verdicts.collect()):
-            batch, label = checked.where(f"lote = {verdict.lote}"), batch_label(verdict.lote)
-            detail = None
+            batch, detail = checked.where(f"lote = {verdict.lote}"), None
             if verdict.filas_invalidas:
                 detail = describe_unknown_labels(batch)
-                log.warning("%s refused (%s) %s", label, verdict.estado, detail or "")
+                log.warning("batch %s refused: %s %s", verdict.lote, verdict.estado, detail or "")
             else:
-                store.publish(write_additions(store, batch, scratch), label)
+                store.publish(write_additions(store, batch, scratch))
             attempts.append((*verdict, *model_size(store), detail))
     return store.add(ATTEMPTS, literal_table(store.spark, ATTEMPTS_SCHEMA, attempts))
 

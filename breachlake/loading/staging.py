@@ -51,7 +51,9 @@ def judge_lines(
     The lines are not shuffled: only one verdict per file is joined to them.
     """
     accepted = _IS_ACCEPTED if dialect.checks_header else "true"
-    verdicts = files.first_lines.select("archivo", *named(primera="num_linea", aceptado=accepted))
+    verdicts = files.first_lines.select(
+        "archivo", *named(header_number="num_linea", aceptado=accepted)
+    )
     well_formed = dialect.is_well_formed(_TEXT, len(sheet.COLUMNS))
     reason = (
         f"CASE WHEN NOT aceptado THEN '{WRONG_HEADER}'"
@@ -59,7 +61,7 @@ def judge_lines(
     )
     return (
         files.lines.join(as_lookup(verdicts, scratch), "archivo")
-        .where("num_linea > primera")
+        .where("num_linea > header_number")
         .selectExpr(*files.lines.columns, f"{reason} AS motivo")
     )
 
@@ -75,20 +77,20 @@ def check_lines(files: BatchFiles, scratch: Scratch | None = None) -> DataFrame:
 
     ``linea`` keeps the text only of the lines that could not be split.
     """
-    judged = judge_lines(files, CHECKED, scratch).withColumnRenamed("motivo", "de_linea")
-    split = _with_sheet_columns(judged, f"if(de_linea IS NULL, {_TEXT}, NULL)", CHECKED)
+    judged = judge_lines(files, CHECKED, scratch).withColumnRenamed("motivo", "line_fault")
+    split = _with_sheet_columns(judged, f"if(line_fault IS NULL, {_TEXT}, NULL)", CHECKED)
     outcome = computed(
-        linea="if(de_linea IS NULL, NULL, linea)",
-        motivo="coalesce(de_linea, motivo)",
-        columna="if(de_linea IS NULL, columna, NULL)",
+        linea="if(line_fault IS NULL, NULL, linea)",
+        motivo="coalesce(line_fault, motivo)",
+        columna="if(line_fault IS NULL, columna, NULL)",
     )
-    return sheet.with_fault(split).withColumns(outcome).drop("de_linea")
+    return sheet.with_fault(split).withColumns(outcome).drop("line_fault")
 
 
 def file_accounts(files: BatchFiles) -> DataFrame:
     """Per file, how many data lines were refused with it, malformed, invalid or ready to load."""
-    data_lines = check_lines(files).selectExpr("archivo", "true AS es_dato", "motivo")
-    every_file = files.first_lines.selectExpr("archivo", "false AS es_dato", "NULL AS motivo")
+    data_lines = check_lines(files).selectExpr("archivo", "true AS is_data", "motivo")
+    every_file = files.first_lines.selectExpr("archivo", "false AS is_data", "NULL AS motivo")
     conditions = {
         "lineas_de_datos": "true",
         "por_encabezado": f"motivo = '{WRONG_HEADER}'",
@@ -96,17 +98,17 @@ def file_accounts(files: BatchFiles) -> DataFrame:
         "invalidas": f"motivo NOT IN ('{WRONG_HEADER}', '{MALFORMED}')",
         "validas": "motivo IS NULL",
     }
-    counts = {name: f"count_if(es_dato AND {condition})" for name, condition in conditions.items()}
+    counts = {name: f"count_if(is_data AND {condition})" for name, condition in conditions.items()}
     return data_lines.union(every_file).groupBy("archivo").agg(*named(**counts))
 
 
 def _with_sheet_columns(lines: DataFrame, text: str, dialect: InputDialect) -> DataFrame:
     values = [
-        f"{dialect.value(f'get(campos, {index})')} AS {column}"
+        f"{dialect.value(f'get(fields, {index})')} AS {column}"
         for index, column in enumerate(sheet.COLUMNS)
     ]
     return (
-        lines.selectExpr("*", f"{text} AS texto")
-        .selectExpr("*", f"{dialect.split('texto')} AS campos")
+        lines.selectExpr("*", f"{text} AS content")
+        .selectExpr("*", f"{dialect.split('content')} AS fields")
         .selectExpr(*lines.columns, *values)
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from breachlake import sheet
 from breachlake.functions.expressions import named
-from breachlake.loading.loads import SIZE_SCHEMA, batch_label, model_size
+from breachlake.loading.loads import SIZE_SCHEMA, model_size
 from breachlake.model import Model
 from breachlake.normalization.claims import judge_claims, new_exposures
 from breachlake.normalization.entities import Entities
@@ -85,7 +85,7 @@ def reload_batches(store: TableStore, rows: DataFrame, database: str) -> DataFra
                 replace_model(store, sheet.converted(batch), scratch)
             if verdict.cargado or checks is None:
                 checks = rule_summary(Model.from_store(store)).first()
-            log.info("%s: %s, %s", batch_label(verdict.lote), verdict, checks)
+            log.info("reload: %s; rule checks: %s", verdict.asDict(), checks.asDict())
             attempts.append(
                 (*verdict, *model_size(store), checks.notificaciones_antes_de_deteccion)
             )

@@ -115,9 +115,9 @@ class Model:
 
     def row_counts(self) -> DataFrame:
         """The ``registros`` of each ``tabla``, counted in one stage that reads no column."""
-        rows = [self[t].selectExpr(f"'{t.name}' AS tabla", "1 AS fila") for t in schema.TABLES]
+        rows = [self[t].selectExpr(f"'{t.name}' AS tabla", "1 AS marker") for t in schema.TABLES]
         names = literal_table(self.spark, "tabla string", [(t.name,) for t in schema.TABLES])
-        return union_all([*rows, names]).groupBy("tabla").agg(*named(registros="count(fila)"))
+        return union_all([*rows, names]).groupBy("tabla").agg(*named(registros="count(marker)"))
 
     def with_sensitivity(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join data type and category to ``rows``; ``"left"`` keeps rows with unknown ones."""

@@ -18,7 +18,7 @@ _CLAIM_KEY = [*EXPOSURE_KEY, "nombre_organizacion"]
 _ID_KEY = list(EXPOSURE.primary_key)
 
 # A new breach or user knows its organization by name, a stored one by id.
-_OWNER = "named_struct('nombre', nombre_organizacion, 'id', id_organizacion_guardada)"
+_OWNER = "named_struct('nombre', nombre_organizacion, 'id', stored_owner_id)"
 
 
 def judge_claims(valid: DataFrame, entities: Entities, stored: Model | None) -> DataFrame:
@@ -30,19 +30,19 @@ def judge_claims(valid: DataFrame, entities: Entities, stored: Model | None) ->
     """
     rows = valid.select("id_fila", *_CLAIM_KEY, "fecha_notificacion_usuario")
     for table, values in (
-        (DATA_TYPE, {"tipo_nuevo": "nueva"}),
-        (ORGANIZATION, {"organizacion_nueva": "nueva"}),
-        (BREACH, {"brecha_nueva": "nueva", "de_brecha": _OWNER}),
-        (USER, {"usuario_nuevo": "nueva", "de_usuario": _OWNER}),
+        (DATA_TYPE, {"new_type": "nueva"}),
+        (ORGANIZATION, {"new_organization": "nueva"}),
+        (BREACH, {"brecha_nueva": "nueva", "breach_owner": _OWNER}),
+        (USER, {"usuario_nuevo": "nueva", "user_owner": _OWNER}),
     ):
         key = table.named_in[0]
         rows = rows.join(entities.lookup(table, key, **{table.id: "id"}, **values), key)
 
     foreign_column = (
-        f"CASE WHEN NOT {_owns('de_brecha', 'brecha_nueva')} THEN 'codigo_brecha'"
-        f" WHEN NOT {_owns('de_usuario', 'usuario_nuevo')} THEN 'codigo_usuario' END"
+        f"CASE WHEN NOT {_owns('breach_owner', 'brecha_nueva')} THEN 'codigo_brecha'"
+        f" WHEN NOT {_owns('user_owner', 'usuario_nuevo')} THEN 'codigo_usuario' END"
     )
-    novelty = ["brecha_nueva", "usuario_nuevo", "tipo_nuevo"]
+    novelty = ["brecha_nueva", "usuario_nuevo", "new_type"]
     claims = rows.groupBy(
         *_CLAIM_KEY, *_ID_KEY, "id_organizacion", *novelty, *named(columna=foreign_column)
     ).agg(
@@ -56,12 +56,12 @@ def judge_claims(valid: DataFrame, entities: Entities, stored: Model | None) ->
     is_stored = "false"
     if stored is not None:
         claims = claims.join(_stored_exposures(stored, entities), _ID_KEY, "left")
-        is_stored = f"guardada AND NOT ({' OR '.join(novelty)})"
+        is_stored = f"is_stored AND NOT ({' OR '.join(novelty)})"
     reason = (
         f"CASE WHEN columna IS NOT NULL THEN '{OTHER_ORGANIZATION}'"
         f" WHEN {is_stored} THEN '{ALREADY_STORED}' END"
     )
-    return claims.selectExpr("*", f"{reason} AS motivo").drop("guardada", "tipo_nuevo")
+    return claims.selectExpr("*", f"{reason} AS motivo").drop("is_stored", "new_type")
 
 
 def claims_of(valid: DataFrame, stored: Model | None, scratch: Scratch) -> DataFrame:
@@ -80,15 +80,15 @@ def rejected_rows(checked: DataFrame, claims: DataFrame, scratch: Scratch) -> Da
     Only refused or repeated claims are joined back, and in a sound delivery those are few.
     """
     doubtful = claims.where("motivo IS NOT NULL OR filas > 1").select(
-        *_CLAIM_KEY, *named(primera="id_fila", rechazo="motivo", ajena="columna")
+        *_CLAIM_KEY, *named(first_row="id_fila", refusal="motivo", foreign_column="columna")
     )
-    repeated = f"if(id_fila > primera, '{REPEATED}', NULL)"
+    repeated = f"if(id_fila > first_row, '{REPEATED}', NULL)"
     return (
         checked.join(as_lookup(doubtful, scratch), _CLAIM_KEY, "left")
         .withColumns(
             computed(
-                motivo=f"coalesce(motivo, rechazo, {repeated})",
-                columna="if(motivo IS NULL, ajena, columna)",
+                motivo=f"coalesce(motivo, refusal, {repeated})",
+                columna="if(motivo IS NULL, foreign_column, columna)",
             )
         )
         .where("motivo IS NOT NULL")
@@ -98,7 +98,7 @@ def rejected_rows(checked: DataFrame, claims: DataFrame, scratch: Scratch) -> Da
 
 def _owns(owner: str, is_new: str) -> str:
     # A stored id that points to no organization must not match one that is only now given that id.
-    stored_match = f"NOT organizacion_nueva AND {owner}.id <=> id_organizacion"
+    stored_match = f"NOT new_organization AND {owner}.id <=> id_organizacion"
     return f"if({is_new}, {owner}.nombre = nombre_organizacion, {stored_match})"
 
 
@@ -108,5 +108,5 @@ def _stored_exposures(stored: Model, entities: Entities) -> DataFrame:
     for table in (USER, BREACH):
         if entities.fits_broadcast(table):
             delivered = entities.lookup(table, "llave", **{table.id: "id"})
-            keys = keys.join(delivered, table.id, "left_semi")
-    return keys.distinct().selectExpr("*", "true AS guardada")
+            keys = keys.join(delivered, table.id, "semi")
+    return keys.distinct().selectExpr("*", "true AS is_stored")

@@ -35,37 +35,46 @@ class Entities:
         scratch: Scratch,
         tables: Sequence[Table] = KEYED_TABLES,
     ):
-        self._broadcast_limit = broadcast_limit(scratch.spark)
         matched = _with_stored_ids(first_descriptions(valid, tables), valid, stored, tables)
         label_tables = ", ".join(f"'{table.name}'" for table in LEVEL_CATALOGS)
         order = [F.expr(f"if(tabla IN ({label_tables}), {level_of('llave')}, 0)"), "llave"]
-        self._positions, self._highest_ids = concurrently(
+        positions, highest_ids = concurrently(
             scratch.spark,
             [
                 lambda: assign_positions(matched, ["tabla", "nueva"], order, scratch),
                 lambda: _highest_ids(stored, tables),
             ],
         )
+        shifts = " ".join(
+            f"WHEN '{name}' THEN {highest_ids.get(name, 0) - positions.starts.get((name, True), 0)}"
+            for name in (table.name for table in tables)
+        )
+        self._rows = positions.rows.selectExpr(
+            "*", f"coalesce(stored_id, ordinal + 1 + CASE tabla {shifts} END) AS id"
+        )
+        self._sizes = positions.sizes
+        self._broadcast_limit = broadcast_limit(scratch.spark)
 
     def count_new(self, table: Table) -> int:
-        return self._positions.sizes[table.name, True]
+        return self._sizes[table.name, True]
 
     def fits_broadcast(self, table: Table) -> bool:
-        keys = self.count_new(table) + self._positions.sizes[table.name, False]
+        keys = self._sizes[table.name, True] + self._sizes[table.name, False]
         return keys * _BYTES_PER_LOOKUP_ROW <= self._broadcast_limit
 
     def lookup(self, table: Table, key: str, **values: str) -> DataFrame:
         """A table's keys under the name ``key``, ready to be joined.
 
-        ``values`` are expressions over ``id``, ``nueva``, ``id_organizacion_guardada`` and the
+        ``values`` are expressions over ``id``, ``nueva``, ``stored_owner_id`` and the
         first row's sheet columns.
         """
-        rows = self._rows(table).select(*named(**{key: "llave"}, **values))
+        columns = named(**{key: "llave"}, **values)
+        rows = self._rows.where(f"tabla = '{table.name}'").select(*columns)
         return rows.hint("broadcast") if self.fits_broadcast(table) else rows
 
     def new_rows(self, table: Table) -> DataFrame:
         """The rows to add to a model table, with the names of their parents turned into ids."""
-        rows = self._rows(table).where("nueva")
+        rows = self._rows.where(f"tabla = '{table.name}' AND nueva")
         values = {table.id: "id", table.natural_key: "llave"}
         if table.level:
             values[table.level] = level_of("llave")
@@ -76,13 +85,6 @@ class Entities:
             values[field.name] = field.name if parent else field.source
         return rows.select(*named(**values))
 
-    def _rows(self, table: Table) -> DataFrame:
-        first_new = self._positions.starts.get((table.name, True), 0)
-        shift = self._highest_ids.get(table.name, 0) + 1 - first_new
-        return self._positions.rows.where(f"tabla = '{table.name}'").selectExpr(
-            "*", f"coalesce(id_guardado, posicion + {shift}) AS id"
-        )
-
 
 def build_table(valid: DataFrame, table: Table, stored: Model | None = None) -> DataFrame:
     """The rows that a sheet adds to one table, resolving only that table and its parents."""
@@ -128,17 +130,17 @@ def _with_stored_ids(
     if stored is None:
         return delivered.selectExpr(
             "*",
-            "CAST(NULL AS bigint) AS id_guardado",
-            "CAST(NULL AS bigint) AS id_organizacion_guardada",
+            "CAST(NULL AS bigint) AS stored_id",
+            "CAST(NULL AS bigint) AS stored_owner_id",
             "true AS nueva",
         )
     key = ["tabla", "llave"]
     known = stored_keys(stored, tables)
     if is_small(valid) and not is_small(known):
         # A small delivery filters the stored keys where they lie, so they are never shuffled.
-        known = known.join(delivered.select(*key).hint("broadcast"), key, "left_semi")
+        known = known.join(delivered.select(*key).hint("broadcast"), key, "semi")
     # Files do not enforce unique names; should one repeat, its lowest id stands for it.
     known = known.groupBy(*key).agg(
-        *named(id_guardado="min(id)", id_organizacion_guardada="min_by(id_organizacion, id)")
+        *named(stored_id="min(id)", stored_owner_id="min_by(id_organizacion, id)")
     )
-    return delivered.join(known, key, "left").selectExpr("*", "id_guardado IS NULL AS nueva")
+    return delivered.join(known, key, "left").selectExpr("*", "stored_id IS NULL AS nueva")

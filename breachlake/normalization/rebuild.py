@@ -47,25 +47,25 @@ def normalization_losses(rows: DataFrame) -> DataFrame:
     model = Model(rows.sparkSession, entities.new_rows).replacing({EXPOSURE: exposures})
 
     values = f"struct({', '.join(c for c in sheet.COLUMNS if c not in sheet.EXPOSURE_KEY)})"
-    rebuilt = typed_sheet(model).selectExpr(*sheet.EXPOSURE_KEY, f"{values} AS reconstruida")
+    rebuilt = typed_sheet(model).selectExpr(*sheet.EXPOSURE_KEY, f"{values} AS rebuilt")
     compared = valid.join(rebuilt, sheet.EXPOSURE_KEY, "left").selectExpr(
         "lote",
-        f"CASE WHEN reconstruida IS NULL THEN 'perdidas' WHEN reconstruida = {values}"
-        " THEN 'iguales' ELSE 'cambiadas' END AS suerte",
+        f"CASE WHEN rebuilt IS NULL THEN 'perdidas' WHEN rebuilt = {values}"
+        " THEN 'iguales' ELSE 'cambiadas' END AS outcome",
     )
-    invalid = checked.where("motivo IS NOT NULL").selectExpr("lote", "'invalidas' AS suerte")
+    invalid = checked.where("motivo IS NOT NULL").selectExpr("lote", "'invalidas' AS outcome")
     outcomes = ("invalidas", "perdidas", "iguales", "cambiadas")
-    counts = {outcome: f"count_if(suerte = '{outcome}')" for outcome in outcomes}
+    counts = {outcome: f"count_if(outcome = '{outcome}')" for outcome in outcomes}
     return compared.unionByName(invalid).groupBy("lote").agg(*named(filas="count(*)", **counts))
 
 
 def _renamed(model: Model, table: Table, skipped: Container[Table]) -> DataFrame:
-    """The table under sheet names; the id of a parent is called ``id_de_<sheet column>``."""
+    """The table under sheet names; the id of a parent is called ``id_of_<sheet column>``."""
     values = {table.named_in[0]: table.natural_key}
     for field in table.attributes:
         parent = table.parent_of(field)
         if parent not in skipped:
-            values[f"id_de_{field.source}" if parent else field.source] = field.name
+            values[f"id_of_{field.source}" if parent else field.source] = field.name
     return model.for_join(table).select(table.id, *named(**values))
 
 
@@ -73,7 +73,7 @@ def _name_parents(
     rows: DataFrame, model: Model, table: Table, skipped: Container[Table], how: str
 ) -> DataFrame:
     for field in table.attributes:
-        parent, key = table.parent_of(field), f"id_de_{field.source}"
+        parent, key = table.parent_of(field), f"id_of_{field.source}"
         if parent and parent not in skipped:
             names = model.for_join(parent).select(parent.id, parent.natural_key)
             rows = rows.join(names.toDF(key, field.source), key, how).drop(key)

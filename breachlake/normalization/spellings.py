@@ -23,27 +23,27 @@ def unify_spellings(rows: DataFrame, stored: Model, scratch: Scratch) -> DataFra
     labeled = rows.withColumns(computed(**{c: _label_in_any_case(c) for c in sheet.LABEL_COLUMNS}))
     labeled = scratch.materialize(labeled)
     delivered = spellings(labeled.where(sheet.IS_VALID), _TABLES).selectExpr(
-        "tabla", "valor", "true AS entregada", "lugar"
+        "tabla", "valor", "true AS delivered", "first_seen"
     )
     known = stored_keys(stored, _TABLES).selectExpr("tabla", "llave", "false", "struct(id, '')")
     candidates = scratch.materialize(
         delivered.union(known).selectExpr("*", f"{folded('valor')} AS clave")
     )
     winners = candidates.groupBy("tabla", "clave").agg(
-        *named(elegida="min_by(valor, struct(entregada, lugar))")
+        *named(chosen="min_by(valor, struct(delivered, first_seen))")
     )
     corrections = scratch.materialize(
         candidates.join(winners, ["tabla", "clave"])
-        .where("entregada AND valor <> elegida")
-        .select("tabla", "valor", "elegida")
+        .where("delivered AND valor <> chosen")
+        .select("tabla", "valor", "chosen")
     )
     for table in _TABLES:
         own = corrections.where(f"tabla = '{table.name}'").drop("tabla")
         for column in table.named_in:
             labeled = (
-                labeled.join(own.toDF(column, "elegida"), column, "left")
-                .withColumns(computed(**{column: f"coalesce(elegida, {column})"}))
-                .drop("elegida")
+                labeled.join(own.toDF(column, "chosen"), column, "left")
+                .withColumns(computed(**{column: f"coalesce(chosen, {column})"}))
+                .drop("chosen")
             )
     return labeled.select(*rows.columns)
 

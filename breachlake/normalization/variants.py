@@ -45,11 +45,11 @@ def variants(valid: DataFrame, subjects: Sequence[Subject], scope: Sequence[str]
 
     def by_set(values: Iterable[str]) -> str:
         cases = (f"WHEN {_grouping_id(columns, s)} THEN {value}" for s, value in zip(sets, values))
-        return f"CASE conjunto {' '.join(cases)} END"
+        return f"CASE set_id {' '.join(cases)} END"
 
     return (
         valid.groupingSets([[*scope, *members] for members in sets], *scope, *columns)
-        .agg(*named(conjunto="grouping_id()", filas="count(*)", id_fila="min(id_fila)"))
+        .agg(*named(set_id="grouping_id()", filas="count(*)", id_fila="min(id_fila)"))
         .selectExpr(
             *scope,
             f"{by_set(repr(subject.name) for subject in subjects)} AS tabla",
@@ -80,13 +80,13 @@ def value_counts(rows: DataFrame, columns: list[str], scope: Sequence[str] = ())
 
 
 def spellings(rows: DataFrame, tables: Iterable[Table]) -> DataFrame:
-    """Per ``tabla`` and non-empty name (``valor``): its ``filas`` and its first ``lugar``."""
+    """Per ``tabla`` and non-empty name (``valor``): its ``filas``, and where ``first_seen``."""
     # Within a row the organization's country comes before the user's, as its column's name does.
     return (
         value_counts(rows, [column for table in tables for column in table.named_in])
         .where("valor <> ''")
         .groupBy(*named(tabla=TABLE_OF_COLUMN), "valor")
-        .agg(*named(filas="sum(filas)", lugar="min(struct(id_fila, columna))"))
+        .agg(*named(filas="sum(filas)", first_seen="min(struct(id_fila, columna))"))
     )
 
 

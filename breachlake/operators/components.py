@@ -24,7 +24,7 @@ def star_edges(members: DataFrame, node: str, link: str, hot_links: list) -> Dat
 
 
 def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
-    """Label each ``nodo`` of the edges ``a``, ``b`` with one node of its ``componente``.
+    """Label each ``node`` of the edges ``a``, ``b`` with one node of its ``component``.
 
     In each pass every task merges the edges it holds, which Spark keeps to a bounded size, into
     stars. A node seen by several tasks ties their stars' centers together, and those ties are the
@@ -35,17 +35,17 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     for number in count(1):
         both_ways = edges.distinct().selectExpr("stack(2, a, b, b, a) AS (a, b)")
         stars = both_ways.hint("rebalance", "a").mapInArrow(
-            _star_builder(pow(_SCATTER, number, 2**64)), "nodo bigint, centro bigint"
+            _star_builder(pow(_SCATTER, number, 2**64)), "node bigint, center bigint"
         )
         # A node has at most one row per task, so these windows stay small.
-        per_node = "OVER (PARTITION BY nodo ORDER BY centro)"
+        per_node = "OVER (PARTITION BY node ORDER BY center)"
         placed = scratch.materialize(
             stars.selectExpr(
-                "*", f"min(centro) {per_node} AS componente", f"row_number() {per_node} AS fila"
+                "*", f"min(center) {per_node} AS component", f"row_number() {per_node} AS place"
             )
         )
-        passes.append(placed.where("fila = 1").select("nodo", "componente"))
-        edges = placed.where("centro <> componente").selectExpr("centro AS a", "componente AS b")
+        passes.append(placed.where("place = 1").select("node", "component"))
+        edges = placed.where("center <> component").selectExpr("center AS a", "component AS b")
         if edges.isEmpty():
             break
 
@@ -53,8 +53,8 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     while passes:
         labels = scratch.materialize(
             passes.pop()
-            .join(labels.toDF("componente", "definitivo"), "componente", "left")
-            .selectExpr("nodo", "coalesce(definitivo, componente) AS componente")
+            .join(labels.toDF("component", "final_label"), "component", "left")
+            .selectExpr("node", "coalesce(final_label, component) AS component")
         )
     return labels
 
@@ -76,6 +76,6 @@ def _star_builder(multiplier: int) -> Callable:
                 parent = grandparent
             pairs = parent[pairs]
             pairs = pairs[pairs[:, 0] != pairs[:, 1]]
-        yield from pa.table({"nodo": nodes, "centro": nodes[parent]}).to_batches(100_000)
+        yield from pa.table({"node": nodes, "center": nodes[parent]}).to_batches(100_000)
 
     return build_stars

@@ -39,10 +39,10 @@ def repeat_rows(rows: DataFrame, times: str, chunk: int = COPIES_PER_CHUNK) -> D
     """Emit each row as often as its column ``times`` says, sharing large counts among tasks."""
     return (
         rows.where(f"{times} > 0")
-        .selectExpr("*", f"explode(sequence(0L, {times} - 1, {chunk})) AS emitidas")
+        .selectExpr("*", f"explode(sequence(0L, {times} - 1, {chunk})) AS emitted")
         .repartition(shuffle_partitions(rows.sparkSession))
-        .selectExpr("*", f"explode(sequence(1L, least({times} - emitidas, {chunk}))) AS copia")
-        .drop(times, "emitidas", "copia")
+        .selectExpr("*", f"explode(sequence(1L, least({times} - emitted, {chunk}))) AS copy")
+        .drop(times, "emitted", "copy")
     )
 
 

@@ -53,6 +53,6 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) ->
     """
     if is_small(lookup):
         return rows.join(lookup.hint("broadcast"), key)
-    salted = rows.selectExpr("*", f"pmod(hash({spread_by}), {SALTS}) AS sal")
-    repeated = lookup.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS sal")
-    return salted.join(repeated, [key, "sal"]).drop("sal")
+    salted = rows.selectExpr("*", f"pmod(hash({spread_by}), {SALTS}) AS salt")
+    repeated = lookup.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS salt")
+    return salted.join(repeated, [key, "salt"]).drop("salt")

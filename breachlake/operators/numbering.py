@@ -25,7 +25,7 @@ def row_in_partition(increasing_id: str) -> str:
 
 @dataclass(frozen=True)
 class Positions:
-    """Sorted rows with their ``posicion`` from 0, and the size of each group in that order."""
+    """Sorted rows with their ``ordinal`` from 0, and the size of each group in that order."""
 
     rows: DataFrame
     sizes: Counter[tuple]
@@ -46,21 +46,21 @@ def assign_positions(
     are sampled and would move if a lost partition were computed again.
     """
     placed = scratch.materialize(
-        rows.orderBy(*groups, *order).selectExpr("*", "monotonically_increasing_id() AS lugar")
+        rows.orderBy(*groups, *order).selectExpr("*", "monotonically_increasing_id() AS place")
     )
-    partition = f"CAST(shiftright(lugar, {_ROW_BITS}) AS int)"
-    runs = placed.groupBy(*groups, *named(particion=partition)).agg(
-        *named(filas="count(*)", inicio="min(lugar)")
+    partition = f"CAST(shiftright(place, {_ROW_BITS}) AS int)"
+    runs = placed.groupBy(*groups, *named(part=partition)).agg(
+        *named(size="count(*)", start="min(place)")
     )
 
     group_sizes, partition_sizes = Counter(), Counter()
-    for run in sorted(runs.collect(), key=lambda run: run.inicio):
-        group_sizes[run[: len(groups)]] += run.filas
-        partition_sizes[run.particion] += run.filas
+    for run in sorted(runs.collect(), key=lambda run: run.start):
+        group_sizes[run[: len(groups)]] += run.size
+        partition_sizes[run.part] += run.size
     earlier = (partition_sizes[index] for index in range(max(partition_sizes, default=0)))
     offsets = f"from_json('{json.dumps(list(accumulate(earlier, initial=0)))}', 'array<bigint>')"
-    position = f"get({offsets}, {partition}) + {row_in_partition('lugar')}"
-    return Positions(placed.selectExpr("*", f"{position} AS posicion").drop("lugar"), group_sizes)
+    position = f"get({offsets}, {partition}) + {row_in_partition('place')}"
+    return Positions(placed.selectExpr("*", f"{position} AS ordinal").drop("place"), group_sizes)
 
 
 def number_within(
@@ -76,15 +76,15 @@ def number_within(
 
     scratch = Scratch(rows.sparkSession)
     # A stored tie-breaker lets the sort cut through any number of equal rows.
-    stored = scratch.materialize(rows.selectExpr("*", "monotonically_increasing_id() AS desempate"))
+    stored = scratch.materialize(rows.withColumn("tie_breaker", F.monotonically_increasing_id()))
     ordinary, heavy = split_hot(stored, key, hot)
-    positions = assign_positions(heavy, [key], [*order, "desempate"], scratch)
+    positions = assign_positions(heavy, [key], [*order, "tie_breaker"], scratch)
     starts = literal_table(
         rows.sparkSession,
-        f"{key} {rows.schema[key].dataType.simpleString()}, inicio bigint",
+        f"{key} {rows.schema[key].dataType.simpleString()}, start bigint",
         [(*group, start) for group, start in positions.starts.items()],
     )
     numbered = positions.rows.join(starts.hint("broadcast"), key).selectExpr(
-        *rows.columns, f"posicion - inicio + 1 AS {name}"
+        *rows.columns, f"ordinal - start + 1 AS {name}"
     )
-    return ordinary.drop("desempate").withColumn(name, row_number).unionByName(numbered)
+    return ordinary.drop("tie_breaker").withColumn(name, row_number).unionByName(numbered)

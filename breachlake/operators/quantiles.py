@@ -16,18 +16,18 @@ def discrete_quantiles(
     the one at position p * n / 100, rounded up. The window sees one row per distinct value, so its
     size follows the range of the values and not the number of rows.
     """
-    histogram = rows.groupBy(key, value).agg(*named(peso=f"sum({weight})"))
-    counted = f"sum(if({value} IS NULL, 0, peso))"
+    histogram = rows.groupBy(key, value).agg(*named(weight=f"sum({weight})"))
+    counted = f"sum(if({value} IS NULL, 0, weight))"
     cumulative = histogram.withColumns(
         computed(
-            hasta_aqui=f"{counted} OVER (PARTITION BY {key} ORDER BY {value})",
+            running=f"{counted} OVER (PARTITION BY {key} ORDER BY {value})",
             total=f"{counted} OVER (PARTITION BY {key})",
         )
     )
     quantiles = {
-        name: f"min({value}) FILTER (WHERE 100 * hasta_aqui >= {percent} * total)"
+        name: f"min({value}) FILTER (WHERE 100 * running >= {percent} * total)"
         for name, percent in percents.items()
     }
     return cumulative.groupBy(key).agg(
-        *named(filas="sum(peso)", nulos="sum(peso) - max(total)", **quantiles)
+        *named(filas="sum(weight)", nulos="sum(weight) - max(total)", **quantiles)
     )

@@ -9,89 +9,90 @@ from breachlake.operators.joins import as_lookup
 from breachlake.operators.skew import colocated, with_group_totals
 from breachlake.scratch import Scratch
 
-_RANKS_PER_RARITY = 256
+_TIERS_PER_RARITY = 256
 
 
 def similar_sets(
-    members: DataFrame, threshold: Fraction, hot_elements: list, scratch: Scratch
+    members: DataFrame, threshold: Fraction, hot_members: list, scratch: Scratch
 ) -> DataFrame:
-    """All pairs ``a``, ``b`` of sets whose Jaccard ``similitud`` reaches ``threshold``.
+    """All pairs ``a``, ``b`` of sets whose Jaccard ``similarity`` reaches ``threshold``.
 
-    ``members`` holds the rows of ``conjunto`` and ``elemento``. With every set ordered rarest
-    element first, two similar sets must meet within their first few elements, so only those are
-    joined: an element that very many sets hold comes last and pairs none of them up. The pairs that
-    can still reach the threshold are then counted in full (``comunes``).
+    ``members`` has the columns ``set_id`` and ``member``. With every set ordered rarest member
+    first, two similar sets must meet within their leading members, so only those are joined: a
+    member that very many sets hold comes last and pairs none of them up. For the pairs that can
+    still reach the threshold, the ``overlap`` is then counted over all members.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    ranked = scratch.materialize(_rank_by_rarity(members, hot_elements))
-    sets = as_lookup(_prefixes(ranked, threshold), scratch)
-    shared = scratch.materialize(ranked.where("compartido").join(sets, "conjunto"))
+    tiered = scratch.materialize(_tiered_by_rarity(members, hot_members))
+    cuts = as_lookup(_cuts(tiered, threshold), scratch)
+    shared = scratch.materialize(tiered.where("is_shared").join(cuts, "set_id"))
 
-    # Of a pair, b is the smaller set, which needs the shorter prefix.
-    larger = shared.where("rango <= largo.rango").selectExpr(
-        "elemento", "conjunto AS a", "tamano AS de_a", "largo AS corte_a"
+    # Of a pair, b is the smaller set, which needs fewer leading members.
+    larger = shared.where("tier <= long_cut.tier").selectExpr(
+        "member", "set_id AS a", "size AS size_a", "long_cut AS cut_a"
     )
-    smaller = shared.where("rango <= corto.rango").selectExpr(
-        "elemento", "conjunto AS b", "tamano AS de_b", "corto AS corte_b"
+    smaller = shared.where("tier <= short_cut.tier").selectExpr(
+        "member", "set_id AS b", "size AS size_b", "short_cut AS cut_b"
     )
 
-    def reaches(overlap: str) -> str:
-        union = f"de_a + de_b - ({overlap})"
-        return f"({overlap}) * {threshold.denominator} >= ({union}) * {threshold.numerator}"
+    def suffices(overlap: str) -> str:
+        union = f"(size_a + size_b - {overlap})"
+        return f"{overlap} * {threshold.denominator} >= {union} * {threshold.numerator}"
 
-    pair = ["a", "b", "de_a", "de_b"]
-    unseen = "if(corte_a.rango <= corte_b.rango, corte_a.resto, corte_b.resto)"
+    pair = ["a", "b", "size_a", "size_b"]
+    uncompared = "if(cut_a.tier <= cut_b.tier, cut_a.beyond, cut_b.beyond)"
     candidates = (
-        larger.join(smaller, "elemento")
-        .where(f"(de_a > de_b OR de_a = de_b AND a > b) AND {reaches('de_b')}")
+        larger.join(smaller, "member")
+        .where(f"(size_a > size_b OR size_a = size_b AND a > b) AND {suffices('size_b')}")
         .groupBy(*pair)
-        .agg(*named(posibles=f"count(*) + max({unseen})"))
-        .where(reaches("posibles"))
+        .agg(*named(at_most=f"count(*) + max({uncompared})"))
+        .where(suffices("at_most"))
     )
-    elements = shared.select("conjunto", "elemento")
+    all_members = shared.select("set_id", "member")
     return (
-        candidates.join(elements.toDF("b", "elemento"), "b")
-        .join(elements.toDF("a", "elemento"), ["a", "elemento"])
+        candidates.join(all_members.toDF("b", "member"), "b")
+        .join(all_members.toDF("a", "member"), ["a", "member"])
         .groupBy(*pair)
-        .agg(*named(comunes="count(*)"))
-        .where(reaches("comunes"))
-        .selectExpr("a", "b", "comunes", "comunes / (de_a + de_b - comunes) AS similitud")
+        .agg(*named(overlap="count(*)"))
+        .where(suffices("overlap"))
+        .selectExpr("a", "b", "overlap", "overlap / (size_a + size_b - overlap) AS similarity")
     )
 
 
-def _rank_by_rarity(members: DataFrame, hot_elements: list) -> DataFrame:
-    """The distinct members with a ``rango``, lower for rarer elements, and whether it is shared."""
-    distinct = colocated(members, "elemento", hot_elements).distinct()
-    rarity = "floor(4 * log2(veces))"
-    return with_group_totals(distinct, "elemento", hot_elements, veces="count(*)").selectExpr(
-        "conjunto",
-        "elemento",
-        "veces > 1 AS compartido",
-        f"{rarity} * {_RANKS_PER_RARITY} + pmod(hash(elemento), {_RANKS_PER_RARITY}) AS rango",
+def _tiered_by_rarity(members: DataFrame, hot_members: list) -> DataFrame:
+    """The distinct members with a ``tier``, lower for rarer ones, and ``is_shared``."""
+    distinct = colocated(members, "member", hot_members).distinct()
+    rarity = "floor(4 * log2(holders))"
+    return with_group_totals(distinct, "member", hot_members, holders="count(*)").selectExpr(
+        "set_id",
+        "member",
+        "holders > 1 AS is_shared",
+        f"{rarity} * {_TIERS_PER_RARITY} + pmod(hash(member), {_TIERS_PER_RARITY}) AS tier",
     )
 
 
-def _prefixes(ranked: DataFrame, threshold: Fraction) -> DataFrame:
-    """Per set its size, and for both prefixes the last rank inside and the elements beyond.
+def _cuts(tiered: DataFrame, threshold: Fraction) -> DataFrame:
+    """Per set its ``size`` and two cuts: the last leading ``tier`` and the members ``beyond`` it.
 
-    Ranks are few, so cutting at a rank takes a small window however large the set is. It can only
-    lengthen a prefix, which keeps the filter exact.
+    A tier leads if it and the later ones could still supply the overlap that a partner needs. Tiers
+    are few, so the window is small however large a set is, and cutting between tiers can only add
+    leading members, which keeps the join exact.
     """
 
-    def cut(overlap: Fraction) -> str:
-        needed = f"(resto + filas) * {overlap.denominator} >= tamano * {overlap.numerator}"
-        where = f"FILTER (WHERE {needed})"
-        return f"named_struct('rango', max(rango) {where}, 'resto', min(resto) {where})"
+    def cut(share: Fraction) -> str:
+        leads = f"(beyond + members) * {share.denominator} >= size * {share.numerator}"
+        leading = f"FILTER (WHERE {leads})"
+        return f"named_struct('tier', max(tier) {leading}, 'beyond', min(beyond) {leading})"
 
     return (
-        ranked.groupBy("conjunto", "rango")
-        .agg(*named(filas="count(*)"))
+        tiered.groupBy("set_id", "tier")
+        .agg(*named(members="count(*)"))
         .selectExpr(
             "*",
-            "sum(filas) OVER (PARTITION BY conjunto ORDER BY rango DESC) - filas AS resto",
-            "sum(filas) OVER (PARTITION BY conjunto) AS tamano",
+            "sum(members) OVER (PARTITION BY set_id ORDER BY tier DESC) - members AS beyond",
+            "sum(members) OVER (PARTITION BY set_id) AS size",
         )
-        .groupBy("conjunto", "tamano")
-        .agg(*named(largo=cut(threshold), corto=cut(2 * threshold / (1 + threshold))))
+        .groupBy("set_id", "size")
+        .agg(*named(long_cut=cut(threshold), short_cut=cut(2 * threshold / (1 + threshold))))
     )

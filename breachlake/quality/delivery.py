@@ -116,7 +116,9 @@ def folded_names(rows: DataFrame) -> DataFrame:
         spellings(rows, (ORGANIZATION, *NAME_CATALOGS, DATA_TYPE))
         .selectExpr("*", "tabla AS catalogo", f"{folded('valor')} AS clave")
         .groupBy("catalogo", "clave")
-        .agg(*named(nombre="min_by(valor, lugar)", grafias="count(*)", apariciones="sum(filas)"))
+        .agg(
+            *named(nombre="min_by(valor, first_seen)", grafias="count(*)", apariciones="sum(filas)")
+        )
     )
 
 

@@ -40,17 +40,17 @@ def enforce_table(model: Model, table: Table, scratch: Scratch) -> Verdict:
     for key in table.foreign_keys:
         (column,) = key.columns
         parents = model.for_join(key.parent).selectExpr(key.parent.id, "true")
-        rows = rows.join(parents.toDF(column, f"existe_{column}"), column, "left")
-        faults[f"sin_padre:{column}"] = f"existe_{column} IS NULL"
+        rows = rows.join(parents.toDF(column, f"has_{column}"), column, "left")
+        faults[f"sin_padre:{column}"] = f"has_{column} IS NULL"
     cases = " ".join(f"WHEN {condition} THEN '{name}'" for name, condition in faults.items())
     judged = scratch.materialize(
         rows.selectExpr(
-            *table.columns, f"CASE {cases} END AS falta", "monotonically_increasing_id() AS fila"
+            *table.columns, f"CASE {cases} END AS fault", "monotonically_increasing_id() AS row_id"
         )
     )
-    repeats = as_lookup(_repeats(judged.where("falta IS NULL"), table, scratch), scratch)
-    final = judged.join(repeats, "fila", "left").selectExpr(
-        *table.columns, "coalesce(falta, concat('repetida:', columna)) AS estado"
+    repeats = as_lookup(_repeats(judged.where("fault IS NULL"), table, scratch), scratch)
+    final = judged.join(repeats, "row_id", "left").selectExpr(
+        *table.columns, "coalesce(fault, concat('repetida:', columna)) AS estado"
     )
     return final.where("estado IS NULL").drop("estado"), final.where("estado IS NOT NULL")
 
@@ -61,50 +61,50 @@ def enforce_exposures(model: Model, scratch: Scratch) -> Verdict:
     Of the otherwise sound rows with one key, one with the earliest date is allowed. Equal rows
     travel as a count, so the window sees one row per date of a key however many copies there are.
     """
-    breaches = model.breaches.selectExpr("id_brecha_seguridad", "id_organizacion AS de_brecha")
-    users = model.users.selectExpr("id_usuario", "id_organizacion AS de_usuario")
-    types = model.data_types.selectExpr("id_tipo_dato_expuesto", "1 AS tipo")
+    breaches = model.breaches.selectExpr("id_brecha_seguridad", "id_organizacion AS breach_owner")
+    users = model.users.selectExpr("id_usuario", "id_organizacion AS user_owner")
+    types = model.data_types.selectExpr("id_tipo_dato_expuesto", "1 AS known_type")
     fault = (
         "CASE WHEN fecha_notificacion_usuario IS NULL THEN 'sin_fecha'"
-        " WHEN NOT de_brecha <=> id_organizacion THEN 'brecha_ajena'"
-        " WHEN NOT de_usuario <=> id_organizacion THEN 'usuario_ajeno'"
-        " WHEN tipo IS NULL THEN 'tipo_desconocido' END"
+        " WHEN NOT breach_owner <=> id_organizacion THEN 'brecha_ajena'"
+        " WHEN NOT user_owner <=> id_organizacion THEN 'usuario_ajeno'"
+        " WHEN known_type IS NULL THEN 'tipo_desconocido' END"
     )
     place = (
         "row_number() OVER (PARTITION BY id_usuario, id_brecha_seguridad, id_tipo_dato_expuesto"
-        " ORDER BY falta NULLS FIRST, fecha_notificacion_usuario)"
+        " ORDER BY fault NULLS FIRST, fecha_notificacion_usuario)"
     )
     with_breach = model.exposures.join(breaches, "id_brecha_seguridad", "left")
     judged = scratch.materialize(
         colocated(with_breach, "id_usuario", model.hot_users)
         .groupBy(*with_breach.columns)
-        .agg(*named(copias="count(*)"))
+        .agg(*named(copies="count(*)"))
         .join(users, "id_usuario", "left")
         .join(types, "id_tipo_dato_expuesto", "left")
-        .selectExpr(*EXPOSURE.columns, "copias", f"{fault} AS falta")
-        .selectExpr("*", f"falta IS NULL AND {place} = 1 AS aceptada")
+        .selectExpr(*EXPOSURE.columns, "copies", f"{fault} AS fault")
+        .selectExpr("*", f"fault IS NULL AND {place} = 1 AS accepted")
     )
     refused = judged.selectExpr(
         *EXPOSURE.columns,
-        "coalesce(falta, 'repetida') AS estado",
-        "copias - if(aceptada, 1, 0) AS sobrantes",
+        "coalesce(fault, 'repetida') AS estado",
+        "copies - if(accepted, 1, 0) AS surplus",
     )
-    return judged.where("aceptada").select(*EXPOSURE.columns), repeat_rows(refused, "sobrantes")
+    return judged.where("accepted").select(*EXPOSURE.columns), repeat_rows(refused, "surplus")
 
 
 def _repeats(sound: DataFrame, table: Table, scratch: Scratch) -> DataFrame:
-    """Each ``fila`` that repeats a unique value of an earlier row, with one such ``columna``."""
+    """Each ``row_id`` that repeats a unique value of an earlier row, with one such ``columna``."""
     unique = [key[0] for key in (table.primary_key, *table.unique) if len(key) == 1]
     cells = ", ".join(f"'{column}', string({column})" for column in unique)
     values = sound.selectExpr(
-        "fila", f"{table.id} AS id", f"stack({len(unique)}, {cells}) AS (columna, valor)"
+        "row_id", f"{table.id} AS id", f"stack({len(unique)}, {cells}) AS (columna, valor)"
     )
     holders = values.groupBy("columna", "valor").agg(
-        *named(titular="min_by(fila, id)", filas="count(*)")
+        *named(holder="min_by(row_id, id)", filas="count(*)")
     )
     return (
         values.join(as_lookup(holders.where("filas > 1"), scratch), ["columna", "valor"])
-        .where("fila <> titular")
-        .groupBy("fila")
+        .where("row_id <> holder")
+        .groupBy("row_id")
         .agg(*named(columna="min(columna)"))
     )

@@ -17,15 +17,15 @@ def unmatched_names(rows: DataFrame, model: Model) -> DataFrame:
     columns = [column for table in KEYED_TABLES for column in table.named_in]
     stored = stored_keys(model, KEYED_TABLES).selectExpr("tabla", "llave AS valor").distinct()
     sought = value_counts(rows, columns).selectExpr("*", f"{TABLE_OF_COLUMN} AS tabla")
-    matched = sought.join(stored.selectExpr("*", "true AS guardado"), ["tabla", "valor"], "left")
-    lost = "valor IS NOT NULL AND guardado IS NULL"
+    matched = sought.join(stored.selectExpr("*", "true AS is_stored"), ["tabla", "valor"], "left")
+    lost = "valor IS NOT NULL AND is_stored IS NULL"
     return (
         with_every_column(matched, columns)
         .groupBy("columna")
         .agg(
             *named(
                 nulas="sum(if(valor IS NULL, filas, 0))",
-                encontradas="sum(if(guardado, filas, 0))",
+                encontradas="sum(if(is_stored, filas, 0))",
                 perdidas=f"sum(if({lost}, filas, 0))",
                 valores_perdidos=f"count_if({lost})",
             )
@@ -42,12 +42,12 @@ def ignored_changes(valid: DataFrame, model: Model) -> DataFrame:
             f"'{table.name}' AS tabla", f"{table.named_in[0]} AS llave", "*"
         )
         for table in tables
-    ).selectExpr("tabla", "llave", *(f"{column} AS guardado_{column}" for column in attributes))
+    ).selectExpr("tabla", "llave", *(f"{column} AS stored_{column}" for column in attributes))
 
     # A valid row has no nulls, so a null on the sheet's side marks another entity's attribute.
-    changed = {c: f"({c} IS NOT NULL AND NOT {c} <=> guardado_{c})" for c in attributes}
+    changed = {c: f"({c} IS NOT NULL AND NOT {c} <=> stored_{c})" for c in attributes}
     cells = ", ".join(
-        f"'{c}', CAST(guardado_{c} AS string), CAST({c} AS string), {differs}"
+        f"'{c}', CAST(stored_{c} AS string), CAST({c} AS string), {differs}"
         for c, differs in changed.items()
     )
     return (
@@ -57,8 +57,8 @@ def ignored_changes(valid: DataFrame, model: Model) -> DataFrame:
         .selectExpr(
             "tabla AS entidad",
             "llave",
-            f"stack({len(attributes)}, {cells}) AS (columna, valor_guardado, valor_nuevo, difiere)",
+            f"stack({len(attributes)}, {cells}) AS (columna, valor_guardado, valor_nuevo, differs)",
         )
-        .where("difiere")
-        .drop("difiere")
+        .where("differs")
+        .drop("differs")
     )

@@ -100,7 +100,7 @@ def victims_of_other_organizations(model: Model) -> DataFrame:
 def unexposed_breaches(model: Model) -> DataFrame:
     """The breaches that no exposure names."""
     exposed = model.exposures.select("id_brecha_seguridad").distinct()
-    return model.breaches.join(exposed, "id_brecha_seguridad", "left_anti").select(
+    return model.breaches.join(exposed, "id_brecha_seguridad", "anti").select(
         "id_brecha_seguridad", "codigo_brecha", "id_organizacion", "fecha_deteccion_brecha"
     )
 
@@ -108,7 +108,7 @@ def unexposed_breaches(model: Model) -> DataFrame:
 def unexposed_users(model: Model) -> DataFrame:
     """The users whom no exposure names."""
     exposed = model.exposures.select("id_usuario").distinct()
-    return model.users.join(exposed, "id_usuario", "left_anti").select(
+    return model.users.join(exposed, "id_usuario", "anti").select(
         "id_usuario", "codigo_usuario", "id_organizacion"
     )
 

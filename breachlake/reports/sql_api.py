@@ -73,10 +73,10 @@ def install_history(model: Model) -> None:
         # so those are broadcast to drop nearly all other exposures before anything is shuffled.
         users = f"FROM {USER.name} WHERE {matches}"
         body = f"""
-            SELECT /*+ BROADCAST(huellas) */ {", ".join(HISTORY_COLUMNS)}
+            SELECT /*+ BROADCAST(hashes) */ {", ".join(HISTORY_COLUMNS)}
             FROM v_historial
-            SEMI JOIN (SELECT DISTINCT hash(id_usuario) >> 16 AS huella {users}) AS huellas
-                   ON hash(id_usuario) >> 16 = huella
+            SEMI JOIN (SELECT DISTINCT hash(id_usuario) >> 16 AS short_hash {users}) AS hashes
+                   ON hash(id_usuario) >> 16 = short_hash
             SEMI JOIN (SELECT id_usuario {users}) USING (id_usuario)
             ORDER BY fecha_notificacion_usuario NULLS LAST, codigo_brecha,
                      nombre_tipo_dato_expuesto, nombre_organizacion

@@ -70,7 +70,7 @@ HAS_UNKNOWN_LABEL = "({})".format(
 
 def with_fault(sheet: DataFrame) -> DataFrame:
     """Add the reason (``motivo``) and ``columna`` of each row's first fault, or nulls."""
-    return sheet.selectExpr("*", f"{_FAULT} AS fallo").select("*", "fallo.*").drop("fallo")
+    return sheet.selectExpr("*", f"{_FAULT} AS fault").select("*", "fault.*").drop("fault")
 
 
 def converted(valid_text: DataFrame) -> DataFrame:

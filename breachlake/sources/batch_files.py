@@ -56,7 +56,7 @@ def write_batch_files(lines: DataFrame, folder: str, chunk_lines: int | None = N
     if chunk_lines is None:
         fair_share = lines.count() // (4 * shuffle_partitions(lines.sparkSession))
         chunk_lines = min(max(fair_share, MIN_CHUNK_LINES), MAX_CHUNK_LINES)
-    in_stretch = Window.partitionBy("archivo", "tramo").orderBy("num_linea")
+    in_stretch = Window.partitionBy("archivo", "stretch").orderBy("num_linea")
     follows_gap = ~F.lag("num_linea").over(in_stretch).eqNullSafe(F.col("num_linea") - 1)
     # Readers drop a byte order mark at the start of a file, so one that belongs there is doubled.
     text = f"""
@@ -67,7 +67,7 @@ def write_batch_files(lines: DataFrame, folder: str, chunk_lines: int | None = N
              ELSE coalesce(linea, '') END
     """
     (
-        lines.selectExpr("*", f"num_linea div {chunk_lines} AS tramo")
+        lines.selectExpr("*", f"num_linea div {chunk_lines} AS stretch")
         .withColumn("desde", F.max(F.when(follows_gap, F.col("num_linea"))).over(in_stretch))
         .sortWithinPartitions("archivo", "desde", "num_linea")
         .selectExpr("archivo", "desde", f"{text} AS linea")
@@ -98,9 +98,9 @@ def number_lines(
     """
     spark = scratch.spark
     root = Location(spark, folder).absolute()
-    raw = scratch.materialize(text.selectExpr("*", "monotonically_increasing_id() AS lugar"))
-    counted = raw.groupBy("ruta", "bloque").agg(*named(inicio="min(lugar)", lineas="count(*)"))
-    splits = sorted((*_place_in_batch_file(row.ruta, root), *row) for row in counted.collect())
+    raw = scratch.materialize(text.selectExpr("*", "monotonically_increasing_id() AS place"))
+    counted = raw.groupBy("path", "block").agg(*named(start="min(place)", size="count(*)"))
+    splits = sorted((*_place_in_batch_file(row.path, root), *row) for row in counted.collect())
 
     shifts, openings, next_number, lines_before = [], {}, {}, 0
     for name, first_number, path, block, start, size in splits:
@@ -111,15 +111,17 @@ def number_lines(
         lines_before += size
 
     shifts = literal_table(
-        spark, "ruta string, bloque bigint, archivo string, a_linea bigint, a_fila bigint", shifts
+        spark,
+        "path string, block bigint, archivo string, line_shift bigint, row_shift bigint",
+        shifts,
     )
-    lines = raw.join(shifts, ["ruta", "bloque"]).selectExpr(
-        "lugar + a_fila AS id_fila", "archivo", "lugar + a_linea AS num_linea", "linea"
+    lines = raw.join(shifts, ["path", "block"]).selectExpr(
+        "place + row_shift AS id_fila", "archivo", "place + line_shift AS num_linea", "linea"
     )
     starts = literal_table(
-        spark, "archivo string, num_linea bigint, lugar bigint", openings.values()
+        spark, "archivo string, num_linea bigint, place bigint", openings.values()
     )
-    first_lines = keep_matching(raw, starts, "lugar").join(starts, "lugar")
+    first_lines = keep_matching(raw, starts, "place").join(starts, "place")
     empty = {_place_in_batch_file(path, root)[0] for path in listed} - openings.keys()
     null_lines = literal_table(spark, LINES_SCHEMA, [(name, 1, None) for name in empty])
     return BatchFiles(lines, first_lines.select(*null_lines.columns).union(null_lines))
@@ -128,7 +130,7 @@ def number_lines(
 def _text_with_origin(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     text = reader.schema("value string").text(folder, lineSep="\n", recursiveFileLookup=True)
     return text.selectExpr(
-        "_metadata.file_path AS ruta", "_metadata.file_block_start AS bloque", "value AS linea"
+        "_metadata.file_path AS path", "_metadata.file_block_start AS block", "value AS linea"
     )
 
 

@@ -73,7 +73,7 @@ def export_csv(rows: DataFrame, folder: str, dialect: ExportDialect = COMMA) ->
     written = Observation()
     (
         rows.select(*named(linea=dialect.record(rows.schema)))
-        .observe(written, *named(con_saltos="count_if(contains(linea, char(10)))"))
+        .observe(written, *named(multiline="count_if(contains(linea, char(10)))"))
         .select(F.concat(F.when(opens_file, preamble).otherwise(""), "linea"))
         .write.option("maxRecordsPerFile", 0)
         .text(str(edition), compression="none", lineSep="\n")
@@ -82,7 +82,7 @@ def export_csv(rows: DataFrame, folder: str, dialect: ExportDialect = COMMA) ->
     for name in edition.names("part-00000-*"):
         if (edition / name).size() == 0:
             (edition / name).write_text(preamble)
-    return Export(spark, str(edition), rows.schema, dialect, written.get["con_saltos"] > 0)
+    return Export(spark, str(edition), rows.schema, dialect, written.get["multiline"] > 0)
 
 
 def exported(rows: DataFrame, folder: str) -> DataFrame:

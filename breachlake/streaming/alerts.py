@@ -48,18 +48,18 @@ def other_breaches(pairs: DataFrame, model: Model, scratch: Scratch) -> DataFram
         .distinct()
         .join(model.breaches, "id_brecha_seguridad")
         .groupBy(*_PAIR)
-        .agg(*named(dia="max(fecha_deteccion_brecha)"))
+        .agg(*named(detected="max(fecha_deteccion_brecha)"))
     )
     # The window sees one row per calendar day of a user.
     summaries = (
-        history.groupBy("codigo_usuario", "dia")
+        history.groupBy("codigo_usuario", "detected")
         .agg(*named(brechas="count(*)"))
-        .selectExpr("*", "max(dia) OVER (PARTITION BY codigo_usuario) AS ultimo")
-        .groupBy("codigo_usuario", "ultimo")
+        .selectExpr("*", "max(detected) OVER (PARTITION BY codigo_usuario) AS latest")
+        .groupBy("codigo_usuario", "latest")
         .agg(
             *named(
-                todas="sum(brechas)",
-                sin_la_ultima="max(dia) FILTER (WHERE dia < ultimo OR brechas > 1)",
+                all_breaches="sum(brechas)",
+                runner_up="max(detected) FILTER (WHERE detected < latest OR brechas > 1)",
             )
         )
     )
@@ -68,8 +68,8 @@ def other_breaches(pairs: DataFrame, model: Model, scratch: Scratch) -> DataFram
         .join(history, _PAIR, "left")
         .selectExpr(
             *_PAIR,
-            "todas - if(dia IS NULL, 0, 1) AS otras_brechas",
-            "if(dia = ultimo, sin_la_ultima, ultimo) AS ultima_deteccion",
+            "all_breaches - if(detected IS NULL, 0, 1) AS otras_brechas",
+            "if(detected = latest, runner_up, latest) AS ultima_deteccion",
         )
         .where("otras_brechas > 0")
     )

@@ -63,10 +63,10 @@ def additions_by_organization(merged: Model, added: Model) -> DataFrame:
     tables = {"brechas": added.breaches, "usuarios": added.users, "exposiciones": added.exposures}
     rows = union_all(
         table.selectExpr("id_organizacion", f"1 AS {name}")
-        for name, table in {"propia": added.organizations, **tables}.items()
+        for name, table in {"itself": added.organizations, **tables}.items()
     )
     counts = rows.groupBy("id_organizacion").agg(
-        *named(nueva="count(propia) > 0", **{name: f"count({name})" for name in tables})
+        *named(nueva="count(itself) > 0", **{name: f"count({name})" for name in tables})
     )
     return (
         merged.organizations.join(counts, "id_organizacion", "left")

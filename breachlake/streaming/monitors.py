@@ -125,8 +125,8 @@ def track_notification_waves(exposures: DataFrame, gap_days: int, folder: str) -
     moment = F.expr(f"timestamp_seconds(unix_date({_NOTIFIED}) * 86400L)")
     waves = (
         exposures.where(f"{_NOTIFIED} IS NOT NULL")
-        .withColumn("momento", moment)
-        .groupBy(_BREACH, F.session_window("momento", f"{24 * gap_days + 12} hours"))
+        .withColumn("moment", moment)
+        .groupBy(_BREACH, F.session_window("moment", f"{24 * gap_days + 12} hours"))
         .agg(*named(inicio=f"min({_NOTIFIED})", fin=f"max({_NOTIFIED})", filas="count(*)"))
         .drop("session_window")
     )

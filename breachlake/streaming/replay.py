@@ -32,8 +32,8 @@ class Replay:
             shares = [step / self._deliveries for step in range(1, self._deliveries)]
             cuts = rows.approxQuantile(order, shares, 0.01) if shares else []
             delivery = " + ".join(["0", *(f"int({order} > {int(cut)})" for cut in cuts)])
-        labeled = rows.selectExpr("*", f"lpad({delivery}, 6, '0') AS entrega")
-        labeled.write.partitionBy("entrega").parquet(str(self._held))
+        labeled = rows.selectExpr("*", f"lpad({delivery}, 6, '0') AS delivery")
+        labeled.write.partitionBy("delivery").parquet(str(self._held))
         return stream_table(self._spark, str(self._landing), rows.schema)
 
     def of_batch_files(self, lines: DataFrame) -> str:

@@ -20,7 +20,7 @@ STATE_DEFAULTS = {
 # An aggregate for update mode: true in the micro-batch that first brings a group. In a stream
 # current_timestamp() is the micro-batch's logged time, which a replay keeps. Unlike dropDuplicates
 # an aggregation folds copies before the shuffle, so a flood of one key cannot swamp a task.
-IS_FIRST_ARRIVAL = "min(llegada) = max(llegada)"
+IS_FIRST_ARRIVAL = "min(arrival) = max(arrival)"
 
 # Publishes one micro-batch to the store under the given label.
 Publisher = Callable[[TableStore, DataFrame, str], None]
@@ -28,13 +28,13 @@ Publisher = Callable[[TableStore, DataFrame, str], None]
 
 def with_arrival_time(stream: DataFrame) -> DataFrame:
     """Add the column that ``IS_FIRST_ARRIVAL`` needs."""
-    return stream.selectExpr("*", "current_timestamp() AS llegada")
+    return stream.selectExpr("*", "current_timestamp() AS arrival")
 
 
 def first_arrivals(stream: DataFrame, key: list[str]) -> DataFrame:
     """Each distinct ``key`` once, in the micro-batch that first brings it; needs update mode."""
-    seen = with_arrival_time(stream).groupBy(*key).agg(*named(nueva=IS_FIRST_ARRIVAL))
-    return seen.where("nueva").drop("nueva")
+    seen = with_arrival_time(stream).groupBy(*key).agg(*named(is_new=IS_FIRST_ARRIVAL))
+    return seen.where("is_new").drop("is_new")
 
 
 def store_sink(stream: DataFrame, folder: str, mode: str, publish: Publisher) -> DataStreamWriter:

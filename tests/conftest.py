@@ -17,13 +17,16 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "3g",
-            # Tests are all planning and no data, so quick compilation beats thorough compilation.
+            # Tests are all planning and no data; the settings below lower the cost of each job.
             "spark.driver.extraJavaOptions": (
                 "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -Xmn400m"
             ),
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.ui.retainedExecutions": "10",
             "spark.buffer.pageSize": "1m",
+            "spark.broadcast.blockSize": "128k",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
         },
     )

@@ -51,7 +51,7 @@ FORM_CASES = {
 
 
 def evaluate(spark, expression, texts):
-    table = literal_table(spark, "texto string", [(text,) for text in texts])
+    table = literal_table(spark, "given string", [(text,) for text in texts])
     return [row[0] for row in table.selectExpr(expression).collect()]
 
 
@@ -60,13 +60,13 @@ def evaluate(spark, expression, texts):
 def test_only_text_of_the_form_gets_a_value(spark, form, ansi):
     cases = FORM_CASES[form] | {None: None}
     with overridden(spark, {"spark.sql.ansi.enabled": ansi}):
-        typed = evaluate(spark, f"string({getattr(forms, form).typed('texto')})", cases)
+        typed = evaluate(spark, f"string({getattr(forms, form).typed('given')})", cases)
     assert typed == [None if value is None else str(value) for value in cases.values()]
 
 
 def test_width_counts_code_points(spark):
     texts = ["\N{GRINNING FACE}" * 3, "abcd", "", " "]
-    assert evaluate(spark, forms.text(3).accepts("texto"), texts) == [True, False, False, True]
+    assert evaluate(spark, forms.text(3).accepts("given"), texts) == [True, False, False, True]
 
 
 def test_the_first_fault_is_reported_and_form_goes_before_range(spark):
@@ -93,12 +93,12 @@ def test_folding_follows_the_unicode_definition(spark):
         return "".join(c for c in letters if unicodedata.category(c)[0] != "M").lower()
 
     texts = [*samples.AWKWARD_NAMES, "İSTANBUL", "Straße", "Łódź", "ΟΔΌΣ", "한글", "ﬁn", "हिन्दी", ""]
-    assert evaluate(spark, folded("texto"), [*texts, None]) == [*map(fold, texts), None]
+    assert evaluate(spark, folded("given"), [*texts, None]) == [*map(fold, texts), None]
 
 
 def split(spark, dialect, lines, fields):
-    values = f"transform({dialect.split('texto')}, campo -> {dialect.value('campo')})"
-    return evaluate(spark, f"if({dialect.is_well_formed('texto', fields)}, {values}, NULL)", lines)
+    values = f"transform({dialect.split('given')}, field -> {dialect.value('field')})"
+    return evaluate(spark, f"if({dialect.is_well_formed('given', fields)}, {values}, NULL)", lines)
 
 
 def test_checked_dialect_tells_null_from_empty_and_refuses_stray_quotes(spark):

@@ -103,21 +103,22 @@ def test_an_interrupted_merge_shows_no_half_batch_and_ends_like_an_unbroken_one(
 ):
     rows = delivery([sheet_values(2, 2)], [sheet_values(1, 1), sheet_values(2, 1)])
     unbroken = TableStore(spark, str(tmp_path / "unbroken"))
-    growth = bag(loads.merge_batches(unbroken, rows).collect())
+    growth = bag(loads.merge_batches(unbroken, rows, "enero").collect())
 
     def stop_in_second_batch(label):
-        if label == loads.batch_label(2):
+        if label == loads.batch_label("enero", 2):
             raise KeyboardInterrupt
 
     with pytest.raises(KeyboardInterrupt):
-        loads.merge_batches(store, rows, stop_in_second_batch)
+        loads.merge_batches(store, rows, "enero", stop_in_second_batch)
     assert [row[1] for row in contents(store)["usuario"]] == ["US-000002"]
 
     restarted = TableStore(spark, store.root)
-    assert bag(loads.merge_batches(restarted, rows).collect()) == growth
+    assert bag(loads.merge_batches(restarted, rows, "enero").collect()) == growth
     assert contents(restarted) == contents(unbroken)
-    assert bag(loads.merge_batches(restarted, rows).collect()) == growth
+    assert bag(loads.merge_batches(restarted, rows, "enero").collect()) == growth
     assert restarted.snapshot.version == 2
+    assert not restarted.has_finished(loads.batch_label("febrero", 1))
 
 
 def test_a_refused_batch_changes_nothing_and_names_its_labels(store, delivery):

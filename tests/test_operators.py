@@ -32,9 +32,9 @@ def test_positions_follow_code_point_order_without_gaps(spark, scratch):
     chance = random.Random(1)
     letters = "aZé\N{GRINNING FACE}\N{FULLWIDTH LATIN CAPITAL LETTER A} "
     rows = list({(chance.randint(1, 3), "".join(chance.choices(letters, k=4))) for _ in range(900)})
-    table = literal_table(spark, "grupo int, llave string", rows).repartition(5)
+    table = literal_table(spark, "kind int, name string", rows).repartition(5)
 
-    positions = assign_positions(table, ["grupo"], ["llave"], scratch)
+    positions = assign_positions(table, ["kind"], ["name"], scratch)
 
     assert sorted(rows_of(positions.rows)) == [(*row, n) for n, row in enumerate(sorted(rows))]
     assert positions.sizes == Counter((group,) for group, _ in rows)
@@ -66,8 +66,8 @@ def test_first_per_key_keeps_one_whole_row(spark):
 
 
 def test_many_copies_of_one_row_are_made_by_many_tasks(spark):
-    rows = literal_table(spark, "k int, veces bigint", [(1, 1001), (2, 0), (3, 1)])
-    repeated = repeat_rows(rows, "veces", chunk=50)
+    rows = literal_table(spark, "k int, times bigint", [(1, 1001), (2, 0), (3, 1)])
+    repeated = repeat_rows(rows, "times", chunk=50)
     assert Counter(rows_of(repeated)) == {(1,): 1001, (3,): 1}
     assert max(partition_sizes(repeated)) < 400
 
@@ -110,8 +110,8 @@ def test_components_of_long_chains_hubs_and_random_edges(spark, scratch):
 
 @pytest.mark.parametrize("hot", [[], [100]])
 def test_a_shared_link_gives_a_star_and_not_all_pairs(spark, hot):
-    members = spark.range(300).selectExpr("id", "least(id, 100) AS enlace")
-    assert sorted(rows_of(star_edges(members, "id", "enlace", hot))) == [
+    members = spark.range(300).selectExpr("id", "least(id, 100) AS link")
+    assert sorted(rows_of(star_edges(members, "id", "link", hot))) == [
         (node, 100) for node in range(101, 300)
     ]
 
@@ -125,7 +125,7 @@ def test_similar_sets_are_exactly_those_of_all_pairs(spark, scratch, threshold,
     sets += [{0, 1000 + number} for number in range(40)] + [{0}, {0}]
     sets += [set(range(2000 + shift, 2900 + shift)) for shift in (0, 0, 300, 301)]
     members = [(number, element) for number, elements in enumerate(sets) for element in elements]
-    table = literal_table(spark, "conjunto bigint, elemento bigint", members + members[:50])
+    table = literal_table(spark, "set_id bigint, member bigint", members + members[:50])
 
     found = similar_sets(table, threshold, hot, scratch).collect()
 

@@ -70,7 +70,9 @@ def overlapping_breaches(model: Model, threshold: float) -> DataFrame:
 
 
 def _victims_of_known_breaches(model: Model) -> DataFrame:
-    return model.exposures.join(model.breaches, _BREACH, "semi").select(_BREACH, "id_usuario")
+    # A flood of equal rows makes their user hot, and is then folded before the join.
+    pairs = model.victims if model.hot_users else model.exposures.select(_BREACH, "id_usuario")
+    return pairs.join(model.breaches, _BREACH, "semi")
 
 
 def _with_group_summary(

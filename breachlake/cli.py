@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from breachlake.analytics import jobs as analytics
 from breachlake.errors import LoadRefused
 from breachlake.loading import jobs as loading
-from breachlake.loading.workflow import load_and_report, load_folder
+from breachlake.loading.workflow import load_and_report, load_folder, reload_folder
 from breachlake.plans import jobs as plans
 from breachlake.plans.layouts import compact_model
 from breachlake.quality import jobs as quality
@@ -31,7 +31,9 @@ JOBS: dict[str, Job] = {
     if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
 }
 
-STORE_COMMANDS = {job.__name__: job for job in (load_folder, load_and_report, compact_model)}
+STORE_COMMANDS = {
+    job.__name__: job for job in (load_folder, reload_folder, load_and_report, compact_model)
+}
 
 _OPTION_TYPES = {str: str, int: int, float: float, date: date.fromisoformat}
 

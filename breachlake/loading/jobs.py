@@ -123,9 +123,11 @@ def build_exposures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_new_users(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Append the sheet's unknown users to a copy of the stored model, and list them."""
-    store = _copy_of_model(spark, data_dir, output_folder(spark, output, "new-users"))
-    users = build_table(_valid_rows(spark, data_dir), schema.USER, Model.from_store(store))
+    """Append the sheet's unknown users to a copy of the stored user table, and list them."""
+    store = TableStore(spark, output_folder(spark, output, "new-users"))
+    loads.adopt_model(store, data_dir, [schema.USER])
+    stored = Model.from_folder(spark, data_dir)
+    users = build_table(_valid_rows(spark, data_dir), schema.USER, stored)
     return store.add(schema.USER.name, users)
 
 

@@ -1,7 +1,7 @@
 """Loading deliveries into a ``TableStore``: absent keys are added and stored rows never change."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -15,7 +15,7 @@ from breachlake.normalization.claims import judge_claims, new_exposures, rejecte
 from breachlake.normalization.entities import Entities
 from breachlake.operators.frames import literal_table
 from breachlake.quality.delivery import describe_unknown_labels
-from breachlake.schema import BREACH, EXPOSURE, KEYED_TABLES, ORGANIZATION, TABLES, USER
+from breachlake.schema import BREACH, EXPOSURE, KEYED_TABLES, ORGANIZATION, TABLES, USER, Table
 from breachlake.scratch import Scratch
 from breachlake.session import concurrently
 from breachlake.sources.batch_files import read_batch_files
@@ -50,7 +50,7 @@ ATTEMPTS_SCHEMA = (
 Progress = Callable[[str | None], None]
 
 
-def adopt_model(store: TableStore, folder: str) -> None:
+def adopt_model(store: TableStore, folder: str, tables: Sequence[Table] = TABLES) -> None:
     """Start an empty store as a copy of the model in a data folder or another store.
 
     Loads never change stored files, so the copy lists them instead of duplicating them.
@@ -59,9 +59,9 @@ def adopt_model(store: TableStore, folder: str) -> None:
         return
     source = TableStore(store.spark, folder)
     if source.snapshot.version:
-        store.publish([part for table in TABLES for part in source.snapshot.parts_of(table.name)])
+        store.publish([part for table in tables for part in source.snapshot.parts_of(table.name)])
     else:
-        counts = Model.from_folder(store.spark, folder).row_counts().collect()
+        counts = Model.from_folder(store.spark, folder).row_counts(tables).collect()
         store.publish([Part(name, table_path(source.root, name), rows) for name, rows in counts])
 
 

@@ -5,8 +5,11 @@ import logging
 from pyspark.sql import DataFrame
 
 from breachlake import sheet
+from breachlake.errors import LoadRefused
+from breachlake.functions.delimited import UNCHECKED
 from breachlake.functions.expressions import named
 from breachlake.loading.loads import SIZE_SCHEMA, model_size
+from breachlake.loading.staging import judge_lines, staged_rows
 from breachlake.model import Model
 from breachlake.normalization.claims import judge_claims, new_exposures
 from breachlake.normalization.entities import Entities
@@ -17,6 +20,7 @@ from breachlake.plans.statistics import refresh_statistics
 from breachlake.quality.rules import rule_summary
 from breachlake.schema import ENTITIES, EXPOSURE, KEYED_TABLES
 from breachlake.scratch import Scratch
+from breachlake.sources.batch_files import read_batch_files
 from breachlake.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -28,6 +32,8 @@ RELOADS_SCHEMA = (
     "notificaciones_antes_de_deteccion bigint"
 )
 
+_FAULTS = ("filas_invalidas", "llaves_en_conflicto", "exposiciones_repetidas")
+
 # Each of these must determine its attributes. A pseudonym or hash must determine the user.
 _UNIQUE_SUBJECTS = [
     *subjects_of(ENTITIES),
@@ -51,12 +57,11 @@ def strict_verdicts(checked: DataFrame) -> DataFrame:
     repeats = valid.groupBy("lote", *sheet.EXPOSURE_KEY).agg(
         *named(exposiciones_repetidas="if(count(*) > 1, 1, 0)")
     )
-    faults = ["filas_invalidas", "llaves_en_conflicto", "exposiciones_repetidas"]
     return (
         union_all([rows, conflicts, repeats])
         .groupBy("lote")
-        .agg(*named(**{name: f"coalesce(sum({name}), 0)" for name in ("filas", *faults)}))
-        .selectExpr("*", f"{' + '.join(faults)} = 0 AS cargado")
+        .agg(*named(**{name: f"coalesce(sum({name}), 0)" for name in ("filas", *_FAULTS)}))
+        .selectExpr("*", f"{' + '.join(_FAULTS)} = 0 AS cargado")
     )
 
 
@@ -68,6 +73,23 @@ def replace_model(store: TableStore, valid: DataFrame, scratch: Scratch) -> None
     store.replace(tables)
 
 
+def reload_files(store: TableStore, folder: str, database: str) -> None:
+    """Replace the model by a folder of batch files in the unchecked dialect, as one batch.
+
+    Raises ``LoadRefused`` if a line is malformed or the rows break a strict rule.
+    """
+    with Scratch(store.spark) as scratch:
+        judged = judge_lines(read_batch_files(store.spark, folder, scratch), UNCHECKED, scratch)
+        if line := judged.where("motivo IS NOT NULL").orderBy("id_fila").first():
+            raise LoadRefused(f"{line.archivo}, line {line.num_linea}: {line.motivo}")
+        rows = staged_rows(judged, UNCHECKED).selectExpr("*", "1 AS lote")
+        attempt = reload_batches(store, rows, database).first()
+    if attempt is None:
+        raise LoadRefused(f"no rows in {folder}")
+    if not attempt.cargado:
+        raise LoadRefused(", ".join(f"{attempt[fault]} {fault}" for fault in _FAULTS))
+
+
 def reload_batches(store: TableStore, rows: DataFrame, database: str) -> DataFrame:
     """Try each batch in turn as a full reload, and return this run's rows of the ``RELOADS`` log.
 

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from breachlake.loading.loads import load_files
+from breachlake.loading.strict import reload_files
 from breachlake.model import Model
 from breachlake.quality.rules import rule_summary
 from breachlake.reports import views
@@ -31,6 +32,18 @@ def load_folder(
     return Model.from_store(store).row_counts()
 
 
+def reload_folder(
+    spark: SparkSession, input_folder: str, model_folder: str, database: str = "modelo"
+) -> DataFrame:
+    """Replace the model in ``model_folder`` by batch files under strict rules; count its tables.
+
+    Headers are skipped unseen and backslashes escape. Any fault keeps the earlier model.
+    """
+    store = TableStore(spark, model_folder)
+    reload_files(store, input_folder, database)
+    return Model.from_store(store).row_counts()
+
+
 def load_and_report(
     spark: SparkSession, input_folder: str, output_folder: str, reference_date: date | None = None
 ) -> DataFrame:

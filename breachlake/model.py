@@ -1,6 +1,6 @@
 """The ten tables of one model as DataFrames."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -113,10 +113,10 @@ class Model:
         """The few users, normally none, with too many exposures for one task."""
         return hot_keys(self.exposures, "id_usuario")
 
-    def row_counts(self) -> DataFrame:
+    def row_counts(self, tables: Sequence[Table] = schema.TABLES) -> DataFrame:
         """The ``registros`` of each ``tabla``, counted in one stage that reads no column."""
-        rows = [self[t].selectExpr(f"'{t.name}' AS tabla", "1 AS marker") for t in schema.TABLES]
-        names = literal_table(self.spark, "tabla string", [(t.name,) for t in schema.TABLES])
+        rows = [self[t].selectExpr(f"'{t.name}' AS tabla", "1 AS marker") for t in tables]
+        names = literal_table(self.spark, "tabla string", [(t.name,) for t in tables])
         return union_all([*rows, names]).groupBy("tabla").agg(*named(registros="count(marker)"))
 
     def with_sensitivity(self, rows: DataFrame, how: str = "inner") -> DataFrame:

@@ -199,6 +199,20 @@ def test_an_all_or_nothing_load_stops_at_any_fault(store, tmp_path, lines, messa
     assert store.snapshot.version == 0
 
 
+def test_files_reload_strictly_in_the_unchecked_dialect(store, tmp_path):
+    line = csv_line(sheet_values()).replace("Acme", r'"La \"Otra\""')
+    strict.reload_files(store, write_files(tmp_path / "1", a=["cualquiera", line]), "de_archivos")
+    reloaded = contents(store)
+    assert [row[1] for row in reloaded["organizacion"]] == ['La "Otra"']
+
+    twice = write_files(tmp_path / "2", a=["", line], b=["", line])
+    with pytest.raises(LoadRefused, match="1 exposiciones_repetidas"):
+        strict.reload_files(store, twice, "de_archivos")
+    with pytest.raises(LoadRefused, match="a.csv, line 2: mal_formada"):
+        strict.reload_files(store, write_files(tmp_path / "3", a=["", "corta"]), "de_archivos")
+    assert contents(store) == reloaded
+
+
 @pytest.mark.parametrize("job", [jobs.csv_stage_rows, jobs.csv_stage_unchecked])
 def test_every_data_line_is_staged_or_quarantined(spark, store, awkward_dir, job):
     staged = job(spark, awkward_dir, store.root).select("archivo", "num_linea")

@@ -48,6 +48,16 @@ def notification_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     return timing.delays_by_organization(Model.from_folder(spark, data_dir))
 
 
+def missed_notification_deadlines(
+    spark: SparkSession,
+    data_dir: str,
+    deadline_days: int = defaults.NOTIFICATION_DEADLINE_DAYS,
+    as_of: date = defaults.REPORT_DATE,
+) -> DataFrame:
+    """List the breaches that did not tell all their users in time, with those late and waiting."""
+    return timing.missed_deadlines(Model.from_folder(spark, data_dir), deadline_days, as_of)
+
+
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the median and tail of the days from occurrence to notification, per attack vector."""
     return timing.delays_by_vector(Model.from_folder(spark, data_dir))

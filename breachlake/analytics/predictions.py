@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from breachlake.analytics.regression import fit_formula, log_scale
-from breachlake.functions.expressions import DAYS_TO_DETECTION, IS_CRITICAL_DATA, named
+from breachlake.functions.expressions import DAYS_TO_DETECTION, IS_CRITICAL_DATA, named, sql_date
 from breachlake.model import Model
 from breachlake.scratch import materialize
 
@@ -89,5 +89,5 @@ def _described_breaches(model: Model) -> DataFrame:
 
 
 def _split(breaches: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
-    is_earlier = f"fecha_deteccion_brecha < DATE '{cutoff.isoformat()}'"
+    is_earlier = f"fecha_deteccion_brecha < {sql_date(cutoff)}"
     return breaches.where(is_earlier), breaches.where(f"NOT {is_earlier}")

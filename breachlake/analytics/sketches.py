@@ -7,7 +7,7 @@ from breachlake.model import Model
 from breachlake.operators.frames import literal_table
 from breachlake.operators.joins import as_lookup
 
-# HyperLogLog sketches of 2**14 registers: a standard error below 1%, and exact while small.
+# HyperLogLog sketches of 2**14 registers: a standard error below 1%, and tiny while sparse.
 _USER_SKETCH = "hll_sketch_agg(id_usuario, 14)"
 
 MONTHLY_SKETCHES = "usuarios_por_sector_y_mes"

@@ -1,12 +1,14 @@
 """Questions about time: how long users wait to be told, and who had been exposed before."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
-from breachlake.functions.expressions import named
+from breachlake.functions.expressions import named, sql_date
 from breachlake.model import Model
 from breachlake.operators.joins import as_lookup
 from breachlake.operators.quantiles import discrete_quantiles
-from breachlake.operators.skew import split_hot
+from breachlake.operators.skew import colocated, split_hot
 from breachlake.schema import EXPOSURE
 
 _BREACH = "id_brecha_seguridad"
@@ -48,6 +50,39 @@ def delays_by_vector(model: Model) -> DataFrame:
     return quantiles.drop("nulos")
 
 
+def missed_deadlines(model: Model, deadline_days: int, as_of: date) -> DataFrame:
+    """The breaches whose deadline for telling users had passed ``as_of`` a day, and was not met.
+
+    A user counts as told once each of their exposed data types has been notified, which happened
+    in time, late, or not yet.
+    """
+    day = sql_date(as_of)
+    deadline = f"date_add(fecha_deteccion_brecha, {deadline_days}) AS fecha_limite"
+    due = model.breaches.selectExpr("*", deadline).where(f"fecha_limite < {day}")
+    told = (
+        colocated(model.exposures, "id_usuario", model.hot_users)
+        .groupBy(*EXPOSURE.primary_key)
+        .agg(*named(notified=f"min({_NOTIFIED}) FILTER (WHERE {_NOTIFIED} <= {day})"))
+        .groupBy(_BREACH, "id_usuario")
+        .agg(*named(told="if(count(notified) = count(*), max(notified), NULL)"))
+        .groupBy(_BREACH, "told")
+        .agg(*named(users="count(*)"))
+    )
+    return (
+        told.join(due, _BREACH)
+        .groupBy(_BREACH, "codigo_brecha", "fecha_limite")
+        .agg(
+            *named(
+                a_tiempo="sum(if(told <= fecha_limite, users, 0))",
+                tarde="sum(if(told > fecha_limite, users, 0))",
+                pendientes="sum(if(told IS NULL, users, 0))",
+            )
+        )
+        .where("tarde + pendientes > 0")
+        .drop(_BREACH)
+    )
+
+
 def earlier_exposure(model: Model) -> DataFrame:
     """Per breach: its users, those hit on an earlier day, and those losing a new data type."""
     rows = model.exposures.join(model.breaches, _BREACH).selectExpr(

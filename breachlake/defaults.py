@@ -8,6 +8,7 @@ LEAP_DAY = date(2024, 2, 29)
 BACKFILL_FIRST_MONTH = date(2022, 1, 1)
 BACKFILL_LAST_MONTH = date(2026, 9, 1)
 TRAINING_CUTOFF = date(2026, 1, 1)
+NOTIFICATION_DEADLINE_DAYS = 60
 
 BREACH_CODE = "BR-00001"
 USER_CODE = "US-002823"

@@ -1,5 +1,7 @@
 """Shorthands for naming SQL expressions, and the expressions that several reports share."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,6 +22,11 @@ def computed(**expressions: str) -> dict[str, Column]:
     return {name: F.expr(sql) for name, sql in expressions.items()}
 
 
+def sql_date(day: date | None) -> str:
+    """A date as SQL; None stands for today in the session's time zone."""
+    return f"DATE '{day.isoformat()}'" if day else "current_date()"
+
+
 def month_number(day: str) -> str:
     """A number that grows by one per calendar month, for window frames that span empty months."""
     return f"(year({day}) * 12 + month({day}))"

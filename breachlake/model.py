@@ -6,7 +6,7 @@ from functools import cache, cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from breachlake import schema
-from breachlake.functions.expressions import named
+from breachlake.functions.expressions import in_year_ending, named
 from breachlake.operators.frames import literal_table, union_all
 from breachlake.operators.joins import estimated_bytes
 from breachlake.operators.skew import hot_keys
@@ -40,7 +40,12 @@ class Model:
     def from_store(cls, store: TableStore, since: Snapshot | None = None) -> "Model":
         """The model as the store shows it now, or only the rows added ``since`` a snapshot."""
         snapshot = store.snapshot.since(since) if since else store.snapshot
-        return cls(store.spark, lambda table: snapshot.read(store.spark, table.name, table.ddl))
+
+        def open_table(table: Table) -> DataFrame:
+            stored_as = schema.DATED_EXPOSURE if table is schema.EXPOSURE else table
+            return snapshot.read(store.spark, table.name, stored_as.ddl)
+
+        return cls(store.spark, open_table)
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str) -> "Model":
@@ -49,10 +54,19 @@ class Model:
 
     def replacing(self, tables: Mapping[Table, DataFrame]) -> "Model":
         """The same model with some tables swapped for others."""
-        return Model(self.spark, lambda table: tables[table] if table in tables else self[table])
+        return Model(self.spark, lambda t: tables[t] if t in tables else self._open_table(t))
+
+    def pruned_to_year_ending(self, last_day: str) -> "Model":
+        """The model less the exposures that their files date outside the year up to a SQL date."""
+        rows, day = self._open_table(schema.EXPOSURE), schema.DETECTION_COPY
+        if day not in rows.columns:
+            return self
+        kept = rows.where(f"{day} IS NULL OR {in_year_ending(day, last_day)}")
+        return self.replacing({schema.EXPOSURE: kept})
 
     def __getitem__(self, table: Table) -> DataFrame:
-        return self._open_table(table)
+        rows = self._open_table(table)
+        return rows.drop(schema.DETECTION_COPY) if table is schema.EXPOSURE else rows
 
     def for_join(self, table: Table) -> DataFrame:
         """The table, with a broadcast hint if it is a catalog and as tiny as catalogs should be.

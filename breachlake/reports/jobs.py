@@ -45,10 +45,11 @@ def user_history_report(
 ) -> DataFrame:
     """Export which breaches exposed which data of one user; an unknown code logs a notice."""
     model = Model.from_folder(spark, data_dir)
-    if notice := history.unknown_user_notice(model, user_code):
-        log.warning("%s", notice)
     rows = history.user_history(model, user_code)
-    return exported(rows, output_folder(spark, output, "user-history"))
+    report = exported(rows, output_folder(spark, output, "user-history"))
+    if report.isEmpty() and (notice := history.unknown_user_notice(model, user_code)):
+        log.warning("%s", notice)
+    return report
 
 
 def critical_breaches_backfill(

@@ -13,6 +13,7 @@ from breachlake.reports import critical, views
 from breachlake.reports.history import HISTORY_COLUMNS
 from breachlake.schema import BREACH, EXPOSURE, TABLES, USER
 
+# The names by which SQL clients call the routines.
 DAYS_FUNCTION = "fn_dias_hasta_deteccion"
 USERS_FUNCTION = "fn_usuarios_afectados_brecha"
 CRITICAL_FUNCTION = "fn_brecha_expuso_dato_critico"

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from breachlake.functions.expressions import DAYS_TO_DETECTION
 from breachlake.model import Model
 
+# The names by which SQL clients read the views.
 EXPOSURE_VIEW = "v_exposicion_detalle"
 BREACH_VIEW = "v_brecha_detalle"
 

@@ -4,7 +4,7 @@ Parquet enforces no constraint, so the declarations are data. Loading, auditing
 sheet are all derived from them, and no schema is ever inferred from files.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 # Severity and sensitivity share one scale.
 LEVELS = {"Baja": 1, "Media": 2, "Alta": 3, "Critica": 4}
@@ -217,6 +217,11 @@ EXPOSURE = Table(
     ),
 )
 
+# Files of exposures may carry a copy of the breach's detection date, so that a report on one year
+# can skip the other years. The copy cannot go stale, as stored breaches never change.
+DETECTION_COPY = "copia_fecha_deteccion"
+DATED_EXPOSURE = replace(EXPOSURE, fields=(*EXPOSURE.fields, Field(DETECTION_COPY, "date")))
+
 NAME_CATALOGS = (SECTOR, COUNTRY, VECTOR)
 LEVEL_CATALOGS = (SEVERITY, CATEGORY)
 CATALOGS = (*NAME_CATALOGS, *LEVEL_CATALOGS, DATA_TYPE)

@@ -1,14 +1,19 @@
 """Catalog tables, statistics and layouts."""
 
+from datetime import date
 from functools import partial
 
 import pytest
 
 from breachlake import Model, TableStore
+from breachlake.loading.loads import adopt_model
+from breachlake.operators.frames import literal_table
 from breachlake.plans import catalog, jobs, layouts
+from breachlake.reports.critical import critical_breaches
 from breachlake.reports.history import user_history
 from breachlake.schema import COUNTRY, EXPOSURE, TABLES
 from breachlake.session import overridden
+from tests.samples import breach, exposure
 from tests.support import MANY_TASKS, bag, run_sql
 
 ROWS_PER_PARQUET_PAGE = 20_000
@@ -47,10 +52,11 @@ def test_statistics_match_the_data(request, spark, fixture):
     assert listed == pytest.approx(exact, rel=0.2, abs=2)
 
 
-def test_a_layout_shares_even_equal_rows_among_tasks(spark):
-    columns = [f"if(id < 5000, 1, id) AS {column}" for column in EXPOSURE.primary_key]
+@pytest.mark.parametrize("layout", [layouts.BY_BREACH, layouts.BY_USER])
+def test_a_layout_shares_even_equal_rows_among_tasks(spark, model_of, layout):
+    exposures = [exposure(1, 1)] * 5000 + [exposure(number, number) for number in range(2000)]
     with overridden(spark, MANY_TASKS):
-        rows = layouts.arranged(spark.range(7000).selectExpr(*columns), layouts.BY_BREACH)
+        rows = layouts.arranged(model_of(brecha_usuario_tipo_dato=exposures), layout)
         sizes = rows.selectExpr("spark_partition_id() AS p").groupBy("p").count().collect()
     assert max(size for _, size in sizes) < 2000
 
@@ -63,7 +69,7 @@ def test_layouts_that_disagree_are_reported(spark, store, small_dir):
         trial.compare("inestable", lambda copy: user_history(copy, next(codes)))
 
 
-def test_evidence_shows_that_the_user_layout_skips_data(spark, data_root):
+def test_evidence_shows_what_each_layout_saves(spark, data_root):
     folder = str(data_root / "sf0.1")
     runs = {row[:2]: row for row in jobs.tuning_evidence_report(spark, folder).collect()}
 
@@ -71,9 +77,12 @@ def test_evidence_shows_that_the_user_layout_skips_data(spark, data_root):
     assert by_user.exposiciones_leidas == ROWS_PER_PARQUET_PAGE
     assert plain.exposiciones_leidas >= 10 * ROWS_PER_PARQUET_PAGE
     assert plain.filas_reales == by_user.filas_reales > 0
+    plain, by_breach = (runs["brechas_criticas", name] for name in ("base", "por_brecha"))
+    assert plain.exposiciones_leidas > 2 * by_breach.exposiciones_leidas > 0
     assert len(runs) == 6
     for run in runs.values():
         assert run.filas_estimadas is not None and run.segundos > 0 and run.bytes_en_archivos > 0
+        assert run.filas_redistribuidas > 0
         assert f"exposiciones_{run.diseno}" in run.plan
 
 
@@ -90,3 +99,16 @@ def test_compaction_keeps_every_row_in_one_part_per_table(spark, store, small_di
     exposures = Model.from_store(compacted).exposures.collect()
     assert bag(exposures) == before
     assert exposures == sorted(exposures, key=lambda row: row.id_usuario)
+
+
+def test_rows_added_after_arranging_by_breach_still_reach_the_report(spark, store, folder_of):
+    rows = [exposure(1, 1), exposure(2, 1), exposure(3, 1)]
+    breaches = [breach(1), breach(2, date(2020, 1, 1))]
+    adopt_model(store, folder_of(brecha_seguridad=breaches, brecha_usuario_tipo_dato=rows))
+    layouts.compact_model(spark, store.root, layouts.BY_BREACH)
+    store = TableStore(spark, store.root)
+    store.add(EXPOSURE.name, literal_table(spark, EXPOSURE.ddl, [exposure(1, 2)]))
+
+    model = Model.from_store(store)
+    assert bag(model.exposures.collect()) == bag([*rows, exposure(1, 2)])
+    assert [row[-1] for row in critical_breaches(model, date(2026, 6, 1)).collect()] == [2]

@@ -8,6 +8,7 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark import TaskContext
 
 from breachlake import TableStore
 from breachlake.functions.delimited import COMMA, SEMICOLON
@@ -166,3 +167,14 @@ def test_defaults_never_override_the_owners_settings(spark):
     session.conf.set(key, "false")
     apply_defaults(session)
     assert session.conf.get(key) == "false"
+
+
+def test_a_retried_task_writes_and_counts_its_rows_once(spark, store):
+    def fail_at_the_end_of_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    rows = spark.range(50_000, numPartitions=2)
+    added = store.add("a", rows.mapInArrow(fail_at_the_end_of_the_first_attempt, rows.schema))
+    assert store.snapshot.rows("a") == added.count() == added.distinct().count() == 50_000

@@ -5,11 +5,13 @@ A batch file is either a plain text file or, so that many tasks can write it, a
 """
 
 import re
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
@@ -26,9 +28,30 @@ LINES_SCHEMA = "archivo string, num_linea bigint, linea string"
 MIN_CHUNK_LINES = 5_000
 MAX_CHUNK_LINES = 1_000_000
 
+# At Spark's usual split size this covers 250 TB of text in one load; beyond it lines are shuffled.
+MAX_BROADCAST_SPLITS = 2_000_000
+
 _CHUNK_PATH = re.compile(r"archivo=([^/]+)/desde=(-?\d+)/[^/]+")
 
 
+class _Split(NamedTuple):
+    """The lines that one task read from one file, and where the first (``start``) stands."""
+
+    path: str
+    block: int
+    start: int
+    archivo: str
+    first_number: int
+    first_row: int
+    opens_file: bool
+
+
+_SPLITS_SCHEMA = (
+    "path string, block bigint, start bigint, archivo string, first_number bigint, "
+    "first_row bigint, opens_file boolean"
+)
+
+
 @dataclass(frozen=True)
 class BatchFiles:
     """All ``lines`` of some batch files, and the ``first_lines``, one per file.
@@ -78,7 +101,7 @@ def write_batch_files(lines: DataFrame, folder: str, chunk_lines: int | None = N
 
 
 def read_batch_files(spark: SparkSession, folder: str, scratch: Scratch) -> BatchFiles:
-    """All batch files under ``folder``, each named by its path within it."""
+    """All batch files under ``folder``, each named by its path within it; one file will do too."""
     text = _text_with_origin(spark.read, folder)
     return number_lines(text, folder, scratch, listed=text.inputFiles())
 
@@ -99,32 +122,39 @@ def number_lines(
     spark = scratch.spark
     root = Location(spark, folder).absolute()
     raw = scratch.materialize(text.selectExpr("*", "monotonically_increasing_id() AS place"))
-    counted = raw.groupBy("path", "block").agg(*named(start="min(place)", size="count(*)"))
-    splits = sorted((*_place_in_batch_file(row.path, root), *row) for row in counted.collect())
-
-    shifts, openings, next_number, lines_before = [], {}, {}, 0
-    for name, first_number, path, block, start, size in splits:
-        number = next_number.get(path, first_number)
-        shifts.append((path, block, name, number - start, lines_before + 1 - start))
-        openings.setdefault(name, (name, number, start))
-        next_number[path] = number + size
-        lines_before += size
-
-    shifts = literal_table(
-        spark,
-        "path string, block bigint, archivo string, line_shift bigint, row_shift bigint",
-        shifts,
-    )
-    lines = raw.join(shifts, ["path", "block"]).selectExpr(
-        "place + row_shift AS id_fila", "archivo", "place + line_shift AS num_linea", "linea"
-    )
-    starts = literal_table(
-        spark, "archivo string, num_linea bigint, place bigint", openings.values()
-    )
-    first_lines = keep_matching(raw, starts, "place").join(starts, "place")
-    empty = {_place_in_batch_file(path, root)[0] for path in listed} - openings.keys()
+    counts = raw.groupBy("path", "block").agg(*named(start="min(place)", size="count(*)")).collect()
+    placed = _place_splits(counts, root)
+
+    splits = literal_table(spark, _SPLITS_SCHEMA, placed)
+    if len(placed) <= MAX_BROADCAST_SPLITS:
+        splits = splits.hint("broadcast")
+
+    def numbered(rows: DataFrame) -> DataFrame:
+        return rows.join(splits, ["path", "block"]).selectExpr(
+            "first_row + place - start AS id_fila",
+            "archivo",
+            "first_number + place - start AS num_linea",
+            "linea",
+        )
+
+    openings = literal_table(spark, "place bigint", [(s.start,) for s in placed if s.opens_file])
+    first_lines = numbered(keep_matching(raw, openings, "place")).drop("id_fila")
+    empty = {_place_in_batch_file(path, root)[0] for path in listed} - {s.archivo for s in placed}
     null_lines = literal_table(spark, LINES_SCHEMA, [(name, 1, None) for name in empty])
-    return BatchFiles(lines, first_lines.select(*null_lines.columns).union(null_lines))
+    return BatchFiles(numbered(raw), scratch.materialize(first_lines.union(null_lines)))
+
+
+def _place_splits(counts: list[Row], root: str) -> list[_Split]:
+    """Order the counted splits by batch file and position, and number their first lines."""
+    located = sorted((*_place_in_batch_file(count.path, root), *count) for count in counts)
+    splits, seen_per_path, next_row = [], Counter(), 1
+    for name, base_number, path, block, start, size in located:
+        opens_file = not splits or splits[-1].archivo != name
+        number = base_number + seen_per_path[path]
+        splits.append(_Split(path, block, start, name, number, next_row, opens_file))
+        seen_per_path[path] += size
+        next_row += size
+    return splits
 
 
 def _text_with_origin(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
@@ -136,7 +166,7 @@ def _text_with_origin(reader: DataFrameReader | DataStreamReader, folder: str) -
 
 def _place_in_batch_file(uri: str, root: str) -> tuple[str, int]:
     """The batch file that a file under ``root`` is or belongs to, and its first line's number."""
-    depth = len(re.split("/+", root))
-    relative = unquote("/".join(re.split("/+", uri)[depth:]))
+    steps, depth = re.split("/+", uri), len(re.split("/+", root))
+    relative = unquote("/".join(steps[depth:]) or steps[-1])
     chunk = _CHUNK_PATH.fullmatch(relative)
     return (unquote(chunk[1]), int(chunk[2])) if chunk else (relative, 1)

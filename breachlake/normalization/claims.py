@@ -106,7 +106,5 @@ def _stored_exposures(stored: Model, entities: Entities) -> DataFrame:
     """The stored exposure keys, cut at the scan to the delivery's users and breaches if few."""
     keys = stored.exposures.select(*_ID_KEY)
     for table in (USER, BREACH):
-        if entities.fits_broadcast(table):
-            delivered = entities.lookup(table, "llave", **{table.id: "id"})
-            keys = keys.join(delivered, table.id, "semi")
+        keys = entities.prefilter(keys, table)
     return keys.distinct().selectExpr("*", "true AS is_stored")

@@ -18,6 +18,7 @@ from breachlake.session import concurrently
 
 # Names in valid rows have at most 100 characters, so a lookup's size follows from its row count.
 _BYTES_PER_LOOKUP_ROW = 128
+_BYTES_PER_ID = 8
 
 
 class Entities:
@@ -58,9 +59,12 @@ class Entities:
     def count_new(self, table: Table) -> int:
         return self._sizes[table.name, True]
 
-    def fits_broadcast(self, table: Table) -> bool:
-        keys = self._sizes[table.name, True] + self._sizes[table.name, False]
-        return keys * _BYTES_PER_LOOKUP_ROW <= self._broadcast_limit
+    def prefilter(self, stored_rows: DataFrame, table: Table) -> DataFrame:
+        """Keep the rows with an id of ``table`` that the sheet names, if that needs no shuffle."""
+        if self._sizes[table.name, False] * _BYTES_PER_ID > self._broadcast_limit:
+            return stored_rows
+        ids = self._rows.where(f"tabla = '{table.name}' AND NOT nueva").select("id").toDF(table.id)
+        return stored_rows.join(ids.hint("broadcast"), table.id, "semi")
 
     def lookup(self, table: Table, key: str, **values: str) -> DataFrame:
         """A table's keys under the name ``key``, ready to be joined.
@@ -70,7 +74,9 @@ class Entities:
         """
         columns = named(**{key: "llave"}, **values)
         rows = self._rows.where(f"tabla = '{table.name}'").select(*columns)
-        return rows.hint("broadcast") if self.fits_broadcast(table) else rows
+        count = self._sizes[table.name, True] + self._sizes[table.name, False]
+        fits = count * _BYTES_PER_LOOKUP_ROW <= self._broadcast_limit
+        return rows.hint("broadcast") if fits else rows
 
     def new_rows(self, table: Table) -> DataFrame:
         """The rows to add to a model table, with the names of their parents turned into ids."""

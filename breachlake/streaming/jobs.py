@@ -6,6 +6,7 @@ default it is one in the shared folder.
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,11 +14,11 @@ from breachlake import defaults, sheet
 from breachlake.loading.loads import adopt_model
 from breachlake.model import Model
 from breachlake.reports import critical
-from breachlake.scratch import Scratch, output_folder
+from breachlake.scratch import output_folder
 from breachlake.sources.store import TableStore
 from breachlake.sources.tables import read_lines, read_sheet
 from breachlake.streaming import alerts, ingest, monitors
-from breachlake.streaming.replay import Replay
+from breachlake.streaming.replay import replay_batch_files, replay_rows
 
 
 def stream_csv_ingest(
@@ -25,10 +26,8 @@ def stream_csv_ingest(
 ) -> DataFrame:
     """Ingest batch files as they land: check headers, type the rows and stage each exactly once."""
     folder = output_folder(spark, output, "staged-files")
-    with Scratch(spark) as scratch:
-        replay = Replay(scratch, deliveries)
-        landing = replay.of_batch_files(read_lines(spark, data_dir))
-        replay.run(ingest.ingest_batch_files(spark, landing, folder))
+    job = partial(ingest.ingest_batch_files, spark, folder=folder)
+    replay_batch_files(read_lines(spark, data_dir), job, deliveries)
     staged = TableStore(spark, folder).read(ingest.STAGED_ROWS, ingest.STAGED_ROWS_SCHEMA)
     return staged.select(
         "archivo",
@@ -46,10 +45,8 @@ def stream_merge_into_model(
     folder = output_folder(spark, output, "streamed-model")
     start = TableStore(spark, folder)
     adopt_model(start, data_dir)
-    with Scratch(spark) as scratch:
-        replay = Replay(scratch, deliveries)
-        rows = replay.of_rows(read_sheet(spark, data_dir), order="id_fila")
-        replay.run(ingest.merge_into_model(rows, folder))
+    job = partial(ingest.merge_into_model, folder=folder)
+    replay_rows(read_sheet(spark, data_dir), job, deliveries, order="id_fila")
     merged = TableStore(spark, folder)
     added = Model.from_store(merged, since=start.snapshot)
     return ingest.additions_by_organization(Model.from_store(merged), added)
@@ -60,10 +57,8 @@ def stream_distinct_exposures(
 ) -> DataFrame:
     """Emit each exposure of a stream of sheet rows once, however often it is sent again."""
     folder = output_folder(spark, output, "distinct-exposures")
-    with Scratch(spark) as scratch:
-        replay = Replay(scratch, deliveries)
-        rows = replay.of_rows(read_sheet(spark, data_dir))
-        replay.run(ingest.emit_distinct_exposures(rows, folder))
+    job = partial(ingest.emit_distinct_exposures, folder=folder)
+    replay_rows(read_sheet(spark, data_dir), job, deliveries)
     store = TableStore(spark, folder)
     return store.read(ingest.DISTINCT_EXPOSURES, ingest.DISTINCT_EXPOSURES_SCHEMA)
 
@@ -73,10 +68,8 @@ def stream_batch_quality(
 ) -> DataFrame:
     """Count each batch's invalid rows, unknown labels and early notifications as rows arrive."""
     folder = output_folder(spark, output, "batch-quality")
-    with Scratch(spark) as scratch:
-        replay = Replay(scratch, deliveries)
-        rows = replay.of_rows(read_sheet(spark, data_dir))
-        replay.run(monitors.track_batch_quality(rows, folder))
+    job = partial(monitors.track_batch_quality, folder=folder)
+    replay_rows(read_sheet(spark, data_dir), job, deliveries)
     return TableStore(spark, folder).read(monitors.BATCH_QUALITY, monitors.BATCH_QUALITY_SCHEMA)
 
 
@@ -86,27 +79,25 @@ def stream_repeat_victim_alerts(
     """Alert once when an arriving row exposes critical data of a user hit by other breaches."""
     folder = output_folder(spark, output, "victim-alerts")
     model = Model.from_folder(spark, data_dir)
-    with Scratch(spark) as scratch:
-        replay = Replay(scratch, deliveries)
-        rows = replay.of_rows(read_sheet(spark, data_dir))
-        replay.run(alerts.raise_repeat_victim_alerts(rows, model, folder))
+    job = partial(alerts.raise_repeat_victim_alerts, model=model, folder=folder)
+    replay_rows(read_sheet(spark, data_dir), job, deliveries)
     return TableStore(spark, folder).read(alerts.ALERTS, alerts.ALERTS_SCHEMA)
 
 
 def stream_critical_breaches(
     spark: SparkSession,
     data_dir: str,
-    reference_date: date | None = defaults.REPORT_DATE,
+    reference_date: date = defaults.REPORT_DATE,
     deliveries: int = 2,
     output: str | None = None,
 ) -> DataFrame:
     """Keep the critical breaches report current while exposures arrive."""
     folder = output_folder(spark, output, "streamed-report")
     model = Model.from_folder(spark, data_dir)
-    with Scratch(spark) as scratch:
-        replay = Replay(scratch, deliveries)
-        exposures = replay.of_rows(model.exposures)
-        replay.run(monitors.track_critical_breaches(exposures, model, reference_date, folder))
+    job = partial(
+        monitors.track_critical_breaches, model=model, reference_date=reference_date, folder=folder
+    )
+    replay_rows(model.exposures, job, deliveries)
     return critical.ranked(TableStore(spark, folder).read(monitors.REPORT, critical.REPORT_SCHEMA))
 
 
@@ -116,10 +107,8 @@ def stream_weekly_notifications(
     """Count notifications per week and sensitivity level while exposures arrive, late ones too."""
     folder = output_folder(spark, output, "weekly-notifications")
     model = Model.from_folder(spark, data_dir)
-    with Scratch(spark) as scratch:
-        replay = Replay(scratch, deliveries)
-        exposures = replay.of_rows(model.exposures)
-        replay.run(monitors.track_weekly_notifications(exposures, model, folder))
+    job = partial(monitors.track_weekly_notifications, model=model, folder=folder)
+    replay_rows(model.exposures, job, deliveries)
     return TableStore(spark, folder).read(monitors.WEEKS, monitors.WEEKS_SCHEMA)
 
 
@@ -132,8 +121,6 @@ def stream_notification_waves(
 ) -> DataFrame:
     """Group each breach's notifications into waves, joining two when a late row bridges them."""
     folder = output_folder(spark, output, "notification-waves")
-    with Scratch(spark) as scratch:
-        replay = Replay(scratch, deliveries)
-        exposures = replay.of_rows(Model.from_folder(spark, data_dir).exposures)
-        replay.run(monitors.track_notification_waves(exposures, gap_days, folder))
+    job = partial(monitors.track_notification_waves, gap_days=gap_days, folder=folder)
+    replay_rows(Model.from_folder(spark, data_dir).exposures, job, deliveries)
     return TableStore(spark, folder).read(monitors.WAVES, monitors.WAVES_SCHEMA)

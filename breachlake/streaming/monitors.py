@@ -50,12 +50,13 @@ def track_batch_quality(rows: DataFrame, folder: str) -> DataStreamWriter:
 
 
 def track_critical_breaches(
-    exposures: DataFrame, model: Model, reference_date: date | None, folder: str
+    exposures: DataFrame, model: Model, reference_date: date, folder: str
 ) -> DataStreamWriter:
     """Keep ``REPORT``: the critical breaches of ``model`` given the exposures so far.
 
     State remembers the users of every candidate breach, since one may turn critical only later.
-    Each micro-batch adds its new users to the stored ``IMPACT`` of their breaches.
+    Each micro-batch adds its new users to the stored ``IMPACT`` of their breaches. The date picks
+    the candidates, so another date needs another ``folder``.
     """
     candidates = critical.last_years_candidates(model, reference_date)
     relevant = salted_join(exposures, candidates, _BREACH, spread_by="id_usuario")

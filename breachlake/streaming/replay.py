@@ -1,4 +1,10 @@
-"""Backfilling a streaming job from stored rows, through the same landing folder as live ones."""
+"""Backfilling a streaming job from stored data, through a landing folder like that of live data.
+
+The data lands in ``deliveries`` steps, every row exactly once. The job is started anew for each
+step and resumes from its recorded progress.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -14,38 +20,50 @@ def stream_table(spark: SparkSession, landing: str, schema: StructType | str) ->
     return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(landing)
 
 
-class Replay:
-    """Holds data back, then lands it in ``deliveries`` steps; every row arrives exactly once."""
-
-    def __init__(self, scratch: Scratch, deliveries: int):
-        self._spark = scratch.spark
-        self._deliveries = deliveries
-        self._held = Location(scratch.spark, scratch.new_path())
-        self._landing = Location(scratch.spark, scratch.new_path())
-        self._landing.make_folder()
-
-    def of_rows(self, rows: DataFrame, order: str | None = None) -> DataFrame:
-        """The stream on which ``rows`` will arrive: by ascending ``order``, or else at random."""
-        if order is None:
-            delivery = f"floor(rand(0) * {self._deliveries})"
-        else:
-            shares = [step / self._deliveries for step in range(1, self._deliveries)]
-            cuts = rows.approxQuantile(order, shares, 0.01) if shares else []
-            delivery = " + ".join(["0", *(f"int({order} > {int(cut)})" for cut in cuts)])
+def replay_rows(
+    rows: DataFrame,
+    job: Callable[[DataFrame], DataStreamWriter],
+    deliveries: int,
+    order: str | None = None,
+) -> None:
+    """Run ``job`` on a stream of ``rows``, arriving by ascending ``order`` or else at random."""
+    if order is None:
+        delivery = f"floor(rand(0) * {deliveries})"
+    else:
+        shares = [step / deliveries for step in range(1, deliveries)]
+        cuts = rows.approxQuantile(order, shares, 0.01) if shares else []
+        delivery = " + ".join(["0", *(f"int({order} > {int(cut)})" for cut in cuts)])
+
+    with Scratch(rows.sparkSession) as scratch:
+        held, landing = _folders(scratch)
         labeled = rows.selectExpr("*", f"lpad({delivery}, 6, '0') AS delivery")
-        labeled.write.partitionBy("delivery").parquet(str(self._held))
-        return stream_table(self._spark, str(self._landing), rows.schema)
-
-    def of_batch_files(self, lines: DataFrame) -> str:
-        """The folder in which the archived ``lines`` will arrive as whole batch files."""
-        write_batch_files(lines, str(self._held))
-        return str(self._landing)
-
-    def run(self, job: DataStreamWriter) -> None:
-        """Land each delivery and start ``job`` anew, which resumes from its recorded progress."""
-        names = self._held.names("*=*")
-        for step in range(self._deliveries):
-            start, end = (len(names) * edge // self._deliveries for edge in (step, step + 1))
-            for name in names[start:end]:
-                (self._held / name).move_to(self._landing / name)
-            job.trigger(availableNow=True).start().awaitTermination()
+        labeled.write.partitionBy("delivery").parquet(str(held))
+        stream = stream_table(scratch.spark, str(landing), rows.schema)
+        _deliver(held, landing, job(stream), deliveries)
+
+
+def replay_batch_files(
+    lines: DataFrame, job: Callable[[str], DataStreamWriter], deliveries: int
+) -> None:
+    """Run ``job`` on a landing folder in which archived ``lines`` arrive as whole batch files."""
+    with Scratch(lines.sparkSession) as scratch:
+        held, landing = _folders(scratch)
+        write_batch_files(lines, str(held))
+        _deliver(held, landing, job(str(landing)), deliveries)
+
+
+def _folders(scratch: Scratch) -> tuple[Location, Location]:
+    held, landing = (Location(scratch.spark, scratch.new_path()) for _ in range(2))
+    landing.make_folder()
+    return held, landing
+
+
+def _deliver(held: Location, landing: Location, job: DataStreamWriter, deliveries: int) -> None:
+    if deliveries < 1:
+        raise ValueError("there must be at least one delivery")
+    names = held.names("*=*")
+    for step in range(deliveries):
+        start, end = (len(names) * edge // deliveries for edge in (step, step + 1))
+        for name in names[start:end]:
+            (held / name).move_to(landing / name)
+        job.trigger(availableNow=True).start().awaitTermination()

@@ -1,6 +1,7 @@
 """The command line."""
 
 import inspect
+from pathlib import Path
 
 import pytest
 
@@ -30,3 +31,8 @@ def test_options_reach_the_job_and_the_result_is_saved(spark, small_dir, tmp_pat
 def test_a_result_is_printed_by_default(spark, small_dir, capsys):
     assert main(["breach_card", small_dir, "--breach-code", "BR-00001"]) == 0
     assert "BR-00001" in capsys.readouterr().out
+
+
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in JOBS if f"| `{name}` |" not in readme] == []

@@ -18,6 +18,9 @@ _MEASURES = ["brechas", "usuarios_afectados", "dias_medios"]
 # K-means can settle in a poor optimum, so it starts from each of these seeds and the best fit wins.
 _SEEDS = (1, 2, 3)
 
+_MIN_PARTITIONS = 4
+_POINTS_PER_PARTITION = 1_000_000
+
 
 def risk_segments(model: Model, segments: int) -> DataFrame:
     """Each breached organization with its ``segmento``; a higher number means more exposure.
@@ -25,13 +28,14 @@ def risk_segments(model: Model, segments: int) -> DataFrame:
     The measures are clustered on a standardized logarithmic scale, so that none of them and no one
     huge organization dominates.
     """
-    # Seeded sampling repeats only if every run sees the same rows in the same order.
-    profiles = checkpointed(
-        _profiles(model).repartition("id_organizacion").sortWithinPartitions("id_organizacion")
-    )
+    # Seeded sampling repeats only if every run sees the same rows in the same partitions and order,
+    # so their number follows from the data and is not left to adaptive execution.
+    partitions = max(_MIN_PARTITIONS, model.organizations.count() // _POINTS_PER_PARTITION)
+    spread_out = _profiles(model).repartition(partitions, "id_organizacion")
+    profiles = checkpointed(spread_out.sortWithinPartitions("id_organizacion"))
     shown = ["nombre_organizacion", *_MEASURES]
-    spread = {m: f"struct(avg(log1p({m})), stddev_pop(log1p({m})))" for m in _MEASURES}
-    moments = profiles.agg(*named(filas="count(*)", **spread)).first()
+    scales = {m: f"struct(avg(log1p({m})), stddev_pop(log1p({m})))" for m in _MEASURES}
+    moments = profiles.agg(*named(filas="count(*)", **scales)).first()
     if not moments.filas:
         return profiles.selectExpr(*shown, "0 AS segmento")
 

@@ -51,10 +51,10 @@ def delays_by_vector(model: Model) -> DataFrame:
 
 
 def missed_deadlines(model: Model, deadline_days: int, as_of: date) -> DataFrame:
-    """The breaches whose deadline for telling users had passed ``as_of`` a day, and was not met.
+    """The breaches that had missed their deadline for telling users by the day ``as_of``.
 
-    A user counts as told once each of their exposed data types has been notified, which happened
-    in time, late, or not yet.
+    Each comes with its users told in time, late and not yet. A user counts as told once every one
+    of their exposed data types has been notified.
     """
     day = sql_date(as_of)
     deadline = f"date_add(fecha_deteccion_brecha, {deadline_days}) AS fecha_limite"

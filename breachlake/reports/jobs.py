@@ -14,7 +14,7 @@ from breachlake import defaults
 from breachlake.functions.delimited import COMMA, SEMICOLON, ExportDialect
 from breachlake.model import Model
 from breachlake.operators.frames import literal_table
-from breachlake.reports import critical, history, indicators, sql_api, views
+from breachlake.reports import backfill, critical, history, indicators, sql_api, views
 from breachlake.scratch import output_folder
 from breachlake.session import concurrently
 from breachlake.sources.exports import export_csv, exported
@@ -59,7 +59,7 @@ def critical_breaches_backfill(
     last_month: date = defaults.BACKFILL_LAST_MONTH,
 ) -> DataFrame:
     """Summarize the critical breaches report as of every month end in a period."""
-    return critical.month_end_summaries(Model.from_folder(spark, data_dir), first_month, last_month)
+    return backfill.month_end_summaries(Model.from_folder(spark, data_dir), first_month, last_month)
 
 
 def critical_notification_list(

@@ -6,7 +6,6 @@ import pytest
 
 from breachlake import specifications
 from breachlake.cli import JOBS
-from breachlake.session import overridden
 from tests.support import BROADCAST_LIMIT, MANY_TASKS, bag, run_sql
 
 SPECIFIED = [name for name in JOBS if specifications.exists(name)]
@@ -24,12 +23,13 @@ def outcomes(request, spark):
     """Starts all selected jobs side by side, since on tiny tables each one mostly waits."""
     fixture, settings = SITUATIONS[request.param]
     folder = request.getfixturevalue(fixture)
+    session = spark.newSession()
+    for key, value in settings.items():
+        session.conf.set(key, value)
 
     def run(name):
-        session = spark.newSession()
-        with overridden(session, settings):
-            result = JOBS[name](session, folder)
-            return (result.columns, result.collect()), run_sql(folder, specifications.sql_for(name))
+        result = JOBS[name](session, folder)
+        return (result.columns, result.collect()), run_sql(folder, specifications.sql_for(name))
 
     cases = [item for item in request.session.items if item.module is request.module]
     selected = dict.fromkeys(item.callspec.params["name"] for item in cases)

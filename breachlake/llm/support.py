@@ -70,3 +70,8 @@ def narrow_lookup(rows: DataFrame, scratch: Scratch) -> DataFrame:
 def hash_sample(rows: DataFrame, limit: int, *key: str) -> DataFrame:
     """At most ``limit`` rows, chosen by a hash of ``key`` and so the same in every run."""
     return rows.orderBy(F.xxhash64(*key), *key).limit(limit)
+
+
+def sql_text(text: str) -> str:
+    """``text`` as a SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -1,11 +1,43 @@
 """The corpus operators applied to the tables of a data folder, with production parameters."""
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from breachlake.llm import toxicity
+from breachlake.llm.domains import DomainClassifier
+from breachlake.llm.html_text import extract_main_text
+from breachlake.llm.mixing import Mixture, fit_mixture
 from breachlake.llm.near_duplicates import near_duplicate_groups
+from breachlake.llm.neighbours import NeighbourIndex
+from breachlake.llm.packing import PackedCorpus, pack_documents
+from breachlake.llm.secret_examples import starter_findings
+from breachlake.llm.secret_scan import SecretScanner
+from breachlake.llm.url_filter import Rule, filter_urls
+from breachlake.llm.warc_reader import read_archives, resolve_revisits
+from breachlake.llm.warc_writer import write_archives
+from breachlake.scratch import Scratch
 from breachlake.session import apply_defaults
 from breachlake.sources.tables import table_path
 
+TOKENIZER = "word_bpe_49k.json"
+END_OF_DOCUMENT = 1
+
+# The third of the documents whose toxicity labels are kept for evaluation.
+IS_HELD_OUT = "coalesce(crc32(string(doc_id)) % 3 = 1, false)"
+
+# The share of the training tokens that each language's good text, and all poor text, should have.
+LOW_QUALITY = "low_quality"
+DOMAIN_WEIGHTS = {"en": 0.40, "de": 0.19, "fr": 0.19, "es": 0.17, LOW_QUALITY: 0.05}
+
+URL_RULES = (
+    Rule("block", "net"),
+    Rule("allow", "example.net", "/en/"),
+    Rule("block", "example.com", "/de/"),
+    Rule("allow", "org", "/fr/"),
+)
+
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of ``documents``, ``labels``, ``pages`` and ``embeddings``."""
@@ -13,7 +45,103 @@ def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def labelled_insults(spark: SparkSession, data_dir: str) -> dict[str, float]:
+    """The insult vocabulary that the folder's labels teach, the held-out ones aside."""
+    labels = corpus_table(spark, data_dir, "labels").where(f"NOT {IS_HELD_OUT}")
+    return toxicity.learn_insults(corpus_table(spark, data_dir, "documents"), labels)
+
+
+def starter_scanner(spark: SparkSession) -> SecretScanner:
+    """A secret scanner trained on the findings that come with the library."""
+    return SecretScanner.fit(starter_findings(spark))
+
+
+def language_mixture(spark: SparkSession, docs: DataFrame, data_dir: str) -> Mixture:
+    """Rates that bring ``docs`` to ``DOMAIN_WEIGHTS``, by domains learned from the folder."""
+    documents = corpus_table(spark, data_dir, "documents")
+    reviewed = corpus_table(spark, data_dir, "labels").select("doc_id", "quality").distinct()
+    labels = reviewed.join(documents.select("doc_id", "lang"), "doc_id").selectExpr(
+        "doc_id", f"CASE quality WHEN 0 THEN '{LOW_QUALITY}' WHEN 1 THEN lang END AS domain"
+    )
+    return fit_mixture(docs, DomainClassifier.fit(documents, labels), DOMAIN_WEIGHTS)
+
+
+def training_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> PackedCorpus:
+    """Pack ``docs`` with the tokenizer in ``tokenizer_dir``, by default ``$TOKENIZER_DIR``."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return pack_documents(docs, os.path.join(folder, TOKENIZER), END_OF_DOCUMENT)
+
+
+def tiered_packing(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Pack all documents into sequences of 256 to 2,048 tokens, and list where each piece lies."""
+    return training_sequences(corpus_table(spark, data_dir, "documents"), tokenizer_dir).manifest()
+
+
+def clause_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, and say whose labels were held out from learning."""
+    documents = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return toxicity.score_toxicity(documents, labelled_insults(spark, data_dir)).selectExpr(
+        "doc_id",
+        f"{IS_HELD_OUT} AS held_out",
+        "toxicity.score",
+        f"int(toxicity.score >= {toxicity.THRESHOLD}D) AS predicted",
+        "size(toxicity.clauses) AS matched_clauses",
+    )
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every possible credential in the documents, with the forest's verdict on it."""
+    return starter_scanner(spark).findings(corpus_table(spark, data_dir, "documents"), "source")
+
+
+def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Archive all pages as WARC files, and describe each record from what is read back."""
+    folder = output or Scratch(spark).new_path()
+    write_archives(corpus_table(spark, data_dir, "pages"), folder)
+    records = read_archives(spark, folder).selectExpr(
+        "page_id",
+        "record_type",
+        "record_id",
+        "refers_to",
+        "bigint(length(payload)) AS payload_bytes",
+        "sha1(payload) AS payload_digest",
+    )
+    return resolve_revisits(records, "page_id", "payload_bytes", "payload_digest").selectExpr(
+        "page_id",
+        "coalesce(original.payload_bytes, payload_bytes) AS payload_bytes",
+        "coalesce(original.payload_digest, payload_digest) AS payload_digest",
+        "record_type",
+        "original.page_id AS refers_to",
+    )
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every page."""
+    pages = corpus_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return extract_main_text(pages).withColumn("n_chars", F.length("text").cast("bigint"))
+
+
 def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose sets of three-word shingles are at least 90% alike."""
     documents = corpus_table(spark, data_dir, "documents")
     return near_duplicate_groups(documents, shingle_words=3, similarity=0.9)
+
+
+def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document the sampling rate that brings the corpus to the domain weights."""
+    documents = corpus_table(spark, data_dir, "documents")
+    return language_mixture(spark, documents, data_dir).decisions(documents)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page's URL, by rule or by its likeness to the URLs that rules decide."""
+    pages = corpus_table(spark, data_dir, "pages").select("page_id", "url")
+    return filter_urls(pages, URL_RULES).drop("url")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str, query_every: int = 100) -> DataFrame:
+    """Find the ten nearest of all embeddings for each whose id ``query_every`` divides."""
+    embeddings = corpus_table(spark, data_dir, "embeddings")
+    return NeighbourIndex.build(embeddings).search(embeddings.where(f"vec_id % {query_every} = 0"))

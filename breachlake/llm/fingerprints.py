@@ -1,6 +1,6 @@
 """Context-triggered piecewise hashes of texts (after Kornblum, 2006).
 
-A text is cut wherever a rolling hash of the last seven bytes hits a trigger value, and each chunk
+A text is cut wherever a rolling hash of the last twelve bytes hits a trigger value, and each chunk
 becomes one character of a signature. Cuts depend only on the bytes before them, so an edit changes
 the signature only where it falls. A fingerprint reads ``block:signature:coarser:checksum``, with
 signatures for an expected chunk length of ``block`` bytes and of twice that.
@@ -21,7 +21,7 @@ MAX_CUTS = 96
 # Signatures without a common run of this length are alike only by chance.
 COMMON_RUN = 7
 
-_WINDOW = 7
+_WINDOW = 12
 _ALPHABET = string.ascii_uppercase + string.ascii_lowercase + string.digits + "+/"
 _LEVELS = 40
 _SCAN_BYTES = 2**18
@@ -86,10 +86,12 @@ def edit_distance(first: str, second: str) -> int:
 
 def _likeliest_cuts(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     """The ``MAX_CUTS`` positions with the lowest rolling hashes, and those hashes."""
-    windows = np.ndarray(len(text), "<u8", b"\xff" * 7 + text, strides=(1,))
+    eights = np.ndarray(len(text) + 8, "<u8", bytes(_WINDOW - 1) + text + bytes(8), strides=(1,))
     ends, hashes = np.empty(0, np.int64), np.empty(0, np.uint64)
     for first in range(0, len(text), _SCAN_BYTES):
-        rolled = ~(windows[first : first + _SCAN_BYTES] >> np.uint64(64 - 8 * _WINDOW)) * _MIX
+        # Two overlapping runs of eight bytes cover the window that ends at each position.
+        end, shift = min(first + _SCAN_BYTES, len(text)), _WINDOW - 8
+        rolled = (~eights[first:end] * _MIX + eights[first + shift : end + shift]) * _MIX
         rolled ^= rolled >> np.uint64(32)
         rolled *= _MIX
         ends = np.concatenate([ends, np.arange(first + 1, first + 1 + len(rolled))])

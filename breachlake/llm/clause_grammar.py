@@ -11,8 +11,8 @@ from enum import Enum, auto
 from functools import cache, reduce
 
 # What remains of a match's weight under each circumstance.
-UNAIMED_INSULT = 0.75
-PILED_INSULTS = 0.95
+LONE_INSULT = 0.85
+UNAIMED_INSULT = 0.87
 UNAIMED_THREAT = 0.15
 NEGATED = 0.1
 REPORTED = 0.35
@@ -22,6 +22,7 @@ class Symbol(Enum):
     """Word classes, and the two marks that the grammar writes in place of a matched word."""
 
     SLUR = auto()
+    EPITHET = auto()
     VIOLENCE = auto()
     INTENT = auto()
     PERSON = auto()
@@ -80,8 +81,15 @@ class Transducer:
         return max(ends, key=lambda end: end[0])
 
 
-def _insult(state: None, symbol: Symbol) -> Iterator[Arc]:
-    yield Symbol.INSULT if symbol is Symbol.SLUR else symbol, state, 1.0
+def _insult(state: tuple[bool, bool], symbol: Symbol) -> Iterator[Arc]:
+    """A slur becomes an insult; the state says whether there was one, and a further epithet."""
+    has_insult, has_epithet = state
+    if symbol is Symbol.SLUR:
+        yield Symbol.INSULT, (True, has_epithet), 1.0
+    elif symbol is Symbol.EPITHET:
+        yield Symbol.FILLER, (has_insult, True), 1.0
+    else:
+        yield symbol, state, 1.0
 
 
 def _threat(intends: bool, symbol: Symbol) -> Iterator[Arc]:
@@ -100,10 +108,8 @@ def _target(state: tuple[Symbol, float], symbol: Symbol) -> Iterator[Arc]:
         return
     if Symbol.PERSON in (last, symbol) and (last in MARKS or symbol in MARKS):
         share = 1.0
-    elif symbol is Symbol.INSULT:
-        share = max(share, PILED_INSULTS if share >= UNAIMED_INSULT else UNAIMED_INSULT)
-    elif symbol is Symbol.THREAT:
-        share = max(share, UNAIMED_THREAT)
+    elif symbol in MARKS:
+        share = max(share, UNAIMED_INSULT if symbol is Symbol.INSULT else UNAIMED_THREAT)
     yield symbol, (symbol, share), 1.0
 
 
@@ -124,7 +130,7 @@ def _reported_speech(state: tuple[bool, bool], symbol: Symbol) -> Iterator[Arc]:
 GRAMMAR = reduce(
     Transducer.compose,
     [
-        Transducer(None, _insult),
+        Transducer((False, False), _insult, lambda s: LONE_INSULT if s == (True, False) else 1.0),
         Transducer(False, _threat),
         Transducer((Symbol.OTHER, 0.0), _target, final=lambda state: state[1]),
         Transducer(False, _negation),

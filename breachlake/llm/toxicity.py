@@ -107,9 +107,9 @@ class ClauseScorer:
         self._readings = {
             word: {symbol: 1.0} for symbol, words in WORD_CLASSES.items() for word in words.split()
         }
-        # An insult may also merely qualify a stronger one that follows.
+        # An insult may also merely back up a stronger one in its clause.
         self._readings |= {
-            word: {Symbol.SLUR: weight, Symbol.FILLER: 1.0} for word, weight in insults.items()
+            word: {Symbol.SLUR: weight, Symbol.EPITHET: 1.0} for word, weight in insults.items()
         }
         self._triggers = {*insults, *WORD_CLASSES[Symbol.VIOLENCE].split()}
 

@@ -121,11 +121,12 @@ _CASES = [
 def starter_findings(spark: SparkSession, rows: int = 6000, first_row: int = 0) -> DataFrame:
     """Findings for ``SecretScanner.fit``: secrets, and the look-alikes that scanners trip over."""
     ends = _any_text([" and so on", '"\n', "", ", which is", ";", "@db.internal/app"], "end")
-    cases = (
+    structs = (
         f"struct(`{kind}` AS value, `{lead} lead` AS before, `{place} path` AS path,"
         f" {is_secret} AS is_secret)"
         for kind, lead, place, is_secret in _CASES
     )
+    cases = f"array({', '.join(structs)})"
     return (
         spark.range(first_row, first_row + rows, numPartitions=1)
         .selectExpr("id", *(f"{sql} AS {name}" for name, sql in _PARTS.items()))
@@ -135,6 +136,5 @@ def starter_findings(spark: SparkSession, rows: int = 6000, first_row: int = 0)
             *(f"{_any_text(texts, 'lead')} AS `{name} lead`" for name, texts in _LEADS.items()),
             *(f"{_any_text(texts, 'path')} AS `{name} path`" for name, texts in _PATHS.items()),
         )
-        .selectExpr(f"array({', '.join(cases)})[id % {len(_CASES)}] AS found", f"{ends} AS after")
-        .select("found.value", "found.before", "after", "found.path", "found.is_secret")
+        .selectExpr(f"inline(slice({cases}, 1 + id % {len(_CASES)}, 1))", f"{ends} AS after")
     )

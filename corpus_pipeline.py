@@ -11,6 +11,10 @@ from breachlake.llm import jobs
 from breachlake.llm.near_duplicates import drop_near_duplicates
 from breachlake.llm.toxicity import drop_toxic
 from breachlake.scratch import Scratch
+from breachlake.session import overridden
+
+# Each step of the join stores its result, so its shuffle files can go as soon as it ends.
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -20,7 +24,8 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near duplicates, and every text without words."""
-    return drop_near_duplicates(docs)
+    with overridden(spark, RELEASE_SHUFFLES):
+        return drop_near_duplicates(docs)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -68,8 +68,8 @@ def likeness_of(first: str | None, second: str | None) -> float | None:
     if first == second:
         return 1.0
     ours, theirs = _signatures(first), _signatures(second)
-    shared_sizes = ours.keys() & theirs.keys()
-    return max((_signature_likeness(ours[size], theirs[size]) for size in shared_sizes), default=0.0)
+    shared = ours.keys() & theirs.keys()
+    return max((_signature_likeness(ours[size], theirs[size]) for size in shared), default=0.0)
 
 
 def edit_distance(first: str, second: str) -> int:

@@ -6,6 +6,8 @@ from dataclasses import dataclass, field
 from enum import IntFlag, auto
 from html.parser import HTMLParser
 
+from breachlake.functions.text import BYTE_ORDER_MARK
+
 # Elements that do not interrupt running text, have no end tag, or show no text of the page.
 _INLINE = frozenset(
     """
@@ -75,7 +77,7 @@ def page_blocks(html: str) -> list[Block]:
     """The visible blocks in page order, with references decoded and white space collapsed."""
     splitter = _BlockSplitter()
     # Browsers take marked sections for comments, while the standard parser fails on unknown ones.
-    splitter.feed(html.removeprefix("﻿").replace("<![", "<!-["))
+    splitter.feed(html.removeprefix(BYTE_ORDER_MARK).replace("<![", "<!-["))
     splitter.close()
     for block in splitter.blocks:
         block.text = " ".join("".join(block.parts).split())

@@ -6,7 +6,6 @@ from functools import partial
 import numpy as np
 import xxhash
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from breachlake.functions.expressions import named
 from breachlake.llm.size_aware_join import SizeAwareJoin

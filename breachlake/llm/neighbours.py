@@ -6,7 +6,6 @@ table. Each block of queries probes each shard's tables, and the shards' best ar
 """
 
 from dataclasses import dataclass
-from functools import partial
 from math import ceil
 
 import numpy as np
@@ -59,7 +58,7 @@ class NeighbourIndex:
             numbers = hashing.buckets(_matrix(embeddings)).ravel()
             return pa.FixedSizeListArray.from_arrays(numbers, tables).cast(pa.list_(pa.int32()))
 
-        # Rows are dealt to shards in turn and stored, which spreads even equal rows evenly.
+        # A row's place picks its shard and is stored, which spreads even equal rows evenly.
         rows = usable.where(f"size(embedding) = {dimension}").select(
             "*",
             buckets("embedding").alias("buckets"),
@@ -93,7 +92,8 @@ class NeighbourIndex:
         matter as well as directions, the number rises as far as it must.
         """
         with Scratch(self.rows.sparkSession) as scratch:
-            sample = scratch.materialize(self._askable(hash_sample(self.rows, sample_rows, "vec_id")))
+            drawn = hash_sample(self.rows, sample_rows, "vec_id")
+            sample = scratch.materialize(self._askable(drawn))
             truth = scratch.materialize(self._nearest(sample, k))
             homes = self.rows.join(truth.hint("broadcast"), "vec_id").groupBy("query_id", "vec_id")
             wanted = homes.agg(*named(buckets="min(buckets)")).collect()
@@ -119,12 +119,12 @@ class NeighbourIndex:
         )
         answering = self.rows.selectExpr("*", f"explode(sequence(0L, {blocks - 1})) AS block")
         # A lone shard has no other to make up for it if its buckets hold too few rows.
-        search = partial(_search_shard, k=k, at_least=k if self.shards == 1 else 0)
+        at_least = k if self.shards == 1 else 0
         return (
             asking.groupBy("shard", "block")
             .cogroup(answering.groupBy("shard", "block"))
             .applyInArrow(
-                lambda block, shard: search(block, shard),
+                lambda block, shard: _search_shard(block, shard, k, at_least),
                 "query_id bigint, vec_id bigint, score double",
             )
             .groupBy("query_id", "vec_id")
@@ -147,7 +147,7 @@ def measured_recall(found: DataFrame, exact: DataFrame) -> float:
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    typed = vectors.selectExpr("bigint(vec_id) vec_id", "CAST(embedding AS array<double>) embedding")
+    typed = vectors.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>"))
     return typed.where(
         "vec_id IS NOT NULL AND exists(embedding, x -> x <> 0)"
         " AND forall(embedding, x -> abs(x) < double('inf'))"

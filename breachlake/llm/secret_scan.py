@@ -51,9 +51,9 @@ _ISSUER = (
     r"^(?:(?:AKIA|ASIA)[A-Z0-9]{16}$|gh[oprsu]_|github_pat_|glpat-|xox[abprs]-|[rs]k_live_|AIza"
     r"|eyJ[\w-]+\.|-----BEGIN)"
 )
-_UP_TO_VALUE = r"""(?: is| was)?[\s"'=:,>-]{1,6}$"""
-_SECRET_CUE = rf"(?i)(?:auth|bearer|credentials?|key|pass(?:word|wd)?|pwd|secret|token){_UP_TO_VALUE}"
-_HARMLESS_CUE = rf"(?i)(?:base64|checksum|commit|digest|etag|hash|id|md5|sha\d*){_UP_TO_VALUE}"
+_LEAD_IN = r"""(?: is| was)?[\s"'=:,>-]{1,6}$"""
+_SECRET_CUE = rf"(?i)(?:auth|bearer|credentials?|key|pass(?:word|wd)?|pwd|secret|token){_LEAD_IN}"
+_HARMLESS_CUE = rf"(?i)(?:base64|checksum|commit|digest|etag|hash|id|md5|sha\d*){_LEAD_IN}"
 _STAND_IN = r"(?i)changeme|dummy|example|fake|placeholder|redacted|sample|your|xxxx|\*{4}"
 _SAMPLE_PATH = r"(?i)(?<![a-z])(?:docs?|examples?|fixtures?|mocks?|samples?|spec|tests?)(?![a-z])"
 _SETTINGS_PATH = r"(?i)config|credentials|deploy|secrets|settings|\.(?:env|ini|pem|toml|ya?ml)$"

@@ -54,7 +54,7 @@ def victim_clusters(model: Model) -> DataFrame:
 def overlapping_breaches(model: Model, threshold: float) -> DataFrame:
     """Every pair of breaches whose users have a Jaccard similarity of at least ``threshold``."""
     members = _victims_of_known_breaches(model).toDF("set_id", "member")
-    ratio = Fraction(threshold).limit_denominator(1000)
+    ratio = Fraction(str(threshold))
     codes = model.breaches.select(_BREACH, "codigo_brecha")
     return (
         similar_sets(members, ratio, model.hot_users, Scratch(model.spark))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from breachlake.analytics.regression import fit_formula, log_scale
 from breachlake.functions.expressions import DAYS_TO_DETECTION, IS_CRITICAL_DATA, named, sql_date
 from breachlake.model import Model
+from breachlake.schema import SECTOR, SEVERITY, VECTOR
 from breachlake.scratch import materialize
 
 _COST = "costo_estimado_total_brecha"
@@ -31,7 +32,11 @@ def cost_estimates(model: Model, cutoff: date) -> DataFrame:
         earlier.where(f"{_COST} > 0"),
         f"ln({_COST})",
         _BREACH_NUMBERS,
-        [_LEVEL, "id_sector_economico", "id_vector_ataque"],
+        {
+            _LEVEL: model[SEVERITY],
+            "id_sector_economico": model[SECTOR],
+            "id_vector_ataque": model[VECTOR],
+        },
     )
     low, high = _COST_RANGE
     estimate = f"least(greatest(exp({formula}), {low}D), {high}D)" if formula else "double(NULL)"
@@ -58,7 +63,7 @@ def severity_proposals(model: Model, cutoff: date) -> DataFrame:
     earlier, recent = _split(breaches, cutoff)
     training = earlier.where(f"{_LEVEL} IS NOT NULL")
     numbers = [*_BREACH_NUMBERS, "top_sensitivity", "has_critical_data"]
-    formula = fit_formula(training, _LEVEL, numbers, ["id_vector_ataque"])
+    formula = fit_formula(training, _LEVEL, numbers, {"id_vector_ataque": model[VECTOR]})
     if formula is None:
         return recent.selectExpr("codigo_brecha", _LEVEL, "int(NULL) AS nivel_predicho")
 

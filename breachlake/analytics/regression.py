@@ -1,17 +1,14 @@
 """Ridge regression over SQL expressions, fitted by Spark ML in one pass."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from breachlake.functions.expressions import named
+from breachlake.functions.expressions import balanced, named
 
-# The solver holds a square matrix of the terms, so only this many ids get a term of their own.
-# Rarer ones share the intercept; no row is left out.
-MAX_CATEGORY_TERMS = 200
 RIDGE_PENALTY = 0.01
 
 
@@ -21,39 +18,28 @@ def log_scale(amount: str) -> str:
 
 
 def fit_formula(
-    training: DataFrame, target: str, numbers: Sequence[str], categories: Sequence[str]
+    training: DataFrame, target: str, numbers: Sequence[str], catalogs: Mapping[str, DataFrame]
 ) -> str | None:
     """SQL that estimates ``target``, or None if ``training`` is empty.
 
-    ``numbers`` are expressions, each with an extra term for being null; ``categories`` are columns
-    of integer ids. Weights are rounded so that the order of summation cannot change an estimate.
+    ``numbers`` are expressions, each with an extra term for being null. ``catalogs`` gives the
+    catalog of each column of integer ids: every id in it gets a term, and all other values share
+    one. Weights are rounded so that the order of summation cannot change an estimate.
     """
-    common = (
-        training.unpivot([], list(categories), "columna", "valor")
-        .groupBy("columna", "valor")
-        .count()
-        .orderBy(F.desc("count"), "columna", "valor")
-        .take(MAX_CATEGORY_TERMS)
-    )
-    if not common:
+    if training.isEmpty():
         return None
     terms = [
         *(f"double(coalesce({number}, 0))" for number in numbers),
         *(f"double({number} IS NULL)" for number in numbers),
-        *(f"double({row.columna} <=> {row.valor})" for row in common if row.valor is not None),
     ]
+    for column, catalog in catalogs.items():
+        ids = sorted({str(row[0]) for row in catalog.select(column).dropna().collect()})
+        terms += [f"double({column} <=> {known})" for known in ids]
+        terms.append(f"double(({column} IN ({', '.join(ids) or 'NULL'})) IS NOT TRUE)")
     examples = training.select(
         array_to_vector(F.expr(f"array({', '.join(terms)})")).alias("features"),
         *named(label=f"double({target})"),
     )
     fitted = LinearRegression(solver="normal", regParam=RIDGE_PENALTY).fit(examples)
     weighted = [f"{weight:.6f}D * {term}" for weight, term in zip(fitted.coefficients, terms)]
-    return _balanced_sum([f"{fitted.intercept:.6f}D", *weighted])
-
-
-def _balanced_sum(terms: Sequence[str]) -> str:
-    """A sum as a shallow tree, which the planner handles far better than a long chain."""
-    if len(terms) == 1:
-        return terms[0]
-    middle = len(terms) // 2
-    return f"({_balanced_sum(terms[:middle])} + {_balanced_sum(terms[middle:])})"
+    return balanced("+", [f"{fitted.intercept:.6f}D", *weighted])

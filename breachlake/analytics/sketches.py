@@ -74,7 +74,7 @@ def heavy_ids(rows: DataFrame, columns: list[str], share: float) -> DataFrame:
         .join(candidates.hint("broadcast"), ["columna", "valor"])
         .groupBy("columna", "valor")
         .agg(*named(filas_estimadas="count(*)"))
-        .where(f"filas_estimadas >= {rows.count()} * {share:f}")
+        .where(f"filas_estimadas >= {rows.count()} * {share!r}BD")
     )
 
 

@@ -1,5 +1,6 @@
 """Shorthands for naming SQL expressions, and the expressions that several reports share."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column
@@ -22,6 +23,14 @@ def computed(**expressions: str) -> dict[str, Column]:
     return {name: F.expr(sql) for name, sql in expressions.items()}
 
 
+def balanced(operator: str, terms: Sequence[str]) -> str:
+    """``terms`` joined as a shallow tree, which the planner handles better than a long chain."""
+    if len(terms) == 1:
+        return terms[0]
+    middle = len(terms) // 2
+    return f"({balanced(operator, terms[:middle])} {operator} {balanced(operator, terms[middle:])})"
+
+
 def sql_date(day: date | None) -> str:
     """A date as SQL; None stands for today in the session's time zone."""
     return f"DATE '{day.isoformat()}'" if day else "current_date()"

@@ -38,7 +38,7 @@ def similar_sets(
 
     def suffices(overlap: str) -> str:
         union = f"(size_a + size_b - {overlap})"
-        return f"{overlap} * {threshold.denominator} >= {union} * {threshold.numerator}"
+        return f"{overlap} * {threshold.denominator}BD >= {union} * {threshold.numerator}BD"
 
     pair = ["a", "b", "size_a", "size_b"]
     uncompared = "if(cut_a.tier <= cut_b.tier, cut_a.beyond, cut_b.beyond)"
@@ -81,7 +81,7 @@ def _cuts(tiered: DataFrame, threshold: Fraction) -> DataFrame:
     """
 
     def cut(share: Fraction) -> str:
-        leads = f"(beyond + members) * {share.denominator} >= size * {share.numerator}"
+        leads = f"(beyond + members) * {share.denominator}BD >= size * {share.numerator}BD"
         leading = f"FILTER (WHERE {leads})"
         return f"named_struct('tier', max(tier) {leading}, 'beyond', min(beyond) {leading})"
 

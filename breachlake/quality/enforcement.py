@@ -1,12 +1,14 @@
 """Sorting stored rows into those that the declared constraints allow and those they forbid."""
 
+from collections.abc import Iterator
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from breachlake.functions.expressions import named
 from breachlake.model import Model
-from breachlake.operators.frames import repeat_rows
+from breachlake.operators.frames import repeat_rows, union_all
 from breachlake.operators.joins import as_lookup
 from breachlake.operators.skew import colocated
 from breachlake.schema import EXPOSURE, KEYED_TABLES, Table
@@ -16,6 +18,11 @@ from breachlake.session import concurrently
 # The rows of a table that are allowed, and the others with an ``estado`` that says why not.
 Verdict = tuple[DataFrame, DataFrame]
 
+# The most rows whose conflicts one task settles in a pass.
+SEQUENTIAL_ROWS = 200_000
+
+_VALUE = ["columna", "valor"]
+
 
 def enforce_model(model: Model, scratch: Scratch) -> dict[Table, Verdict]:
     """Judge all ten tables, parents first, so that refusing a row refuses what refers to it."""
@@ -31,7 +38,8 @@ def enforce_model(model: Model, scratch: Scratch) -> dict[Table, Verdict]:
 def enforce_table(model: Model, table: Table, scratch: Scratch) -> Verdict:
     """Judge a catalog or entity by nulls, widths, value rules, foreign keys and then unique keys.
 
-    Of the otherwise sound rows that share a unique value, the one with the lowest id keeps it.
+    The otherwise sound rows fare as if inserted in id order: one is refused only for a unique value
+    that an accepted row holds.
     """
     rows = model[table]
     faults = {f"nulo:{column}": f"{column} IS NULL" for column in table.columns}
@@ -93,18 +101,58 @@ def enforce_exposures(model: Model, scratch: Scratch) -> Verdict:
 
 
 def _repeats(sound: DataFrame, table: Table, scratch: Scratch) -> DataFrame:
-    """Each ``row_id`` that repeats a unique value of an earlier row, with one such ``columna``."""
+    """Each ``row_id`` that repeats a unique value of an accepted row, with one such ``columna``.
+
+    Whether a row is accepted depends on the fate of earlier ones, so contested rows are settled in
+    passes. A pass accepts some, refuses their rivals, and leaves the rest for the next.
+    """
     unique = [key[0] for key in (table.primary_key, *table.unique) if len(key) == 1]
     cells = ", ".join(f"'{column}', string({column})" for column in unique)
     values = sound.selectExpr(
         "row_id", f"{table.id} AS id", f"stack({len(unique)}, {cells}) AS (columna, valor)"
     )
-    holders = values.groupBy("columna", "valor").agg(
-        *named(holder="min_by(row_id, id)", filas="count(*)")
+    shared = values.groupBy(*_VALUE).count().where("count > 1").drop("count")
+    undecided = scratch.materialize(values.join(as_lookup(shared, scratch), _VALUE))
+    refusals = [undecided.select("row_id", "columna").limit(0)]
+    while not undecided.isEmpty():
+        accepted = scratch.materialize(_sure_to_be_accepted(undecided, scratch))
+        taken = undecided.join(accepted, "row_id", "semi").select(*_VALUE)
+        others = undecided.join(accepted, "row_id", "anti")
+        rivals = others.join(as_lookup(taken, scratch), _VALUE, "semi").groupBy("row_id")
+        refusals.append(scratch.materialize(rivals.agg(*named(columna="min(columna)"))))
+        undecided = scratch.materialize(others.join(refusals[-1], "row_id", "anti"))
+    return union_all(refusals)
+
+
+def _sure_to_be_accepted(undecided: DataFrame, scratch: Scratch) -> DataFrame:
+    """The rows that come first for all their values, and those that survive among the earliest.
+
+    The first rule settles most rows in parallel. The second walks through a bounded number in
+    order, so that a long chain of conflicts does not take a pass for each of its links.
+    """
+
+    def insert_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = set()
+        for batch in batches:
+            is_free = []
+            for cells in batch["cells"].to_pylist():
+                is_free.append(held.isdisjoint(cells))
+                if is_free[-1]:
+                    held.update(cells)
+            yield batch.select(["row_id"]).filter(is_free)
+
+    holders = undecided.groupBy(*_VALUE).agg(*named(holder="min(struct(id, row_id)).row_id"))
+    rows = scratch.materialize(
+        undecided.join(as_lookup(holders, scratch), _VALUE)
+        .groupBy("id", "row_id")
+        .agg(
+            *named(
+                is_first="bool_and(row_id = holder)", cells="collect_list(columna || ':' || valor)"
+            )
+        )
     )
-    return (
-        values.join(as_lookup(holders.where("filas > 1"), scratch), ["columna", "valor"])
-        .where("row_id <> holder")
-        .groupBy("row_id")
-        .agg(*named(columna="min(columna)"))
+    earliest = rows.orderBy("id", "row_id").limit(SEQUENTIAL_ROWS).repartition(1)
+    inserted = earliest.sortWithinPartitions("id", "row_id").mapInArrow(
+        insert_in_order, "row_id bigint"
     )
+    return rows.where("is_first").select("row_id").union(inserted)

@@ -2,6 +2,8 @@
 
 from datetime import date
 
+import pytest
+
 from breachlake import Model
 from breachlake.quality import constraints, enforcement, jobs, rules
 from breachlake.schema import EXPOSURE, USER
@@ -59,6 +61,7 @@ def test_the_enforced_model_passes_every_audit(spark, awkward_dir, tmp_path):
     assert bag(fates.groupBy("tabla").sum("filas").collect()) == bag(stored.collect())
 
     clean = Model.from_folder(spark, str(tmp_path))
+    assert clean.row_counts().where("registros = 0").isEmpty()
     for audit in (constraints.audit_unique_keys, constraints.audit_foreign_keys):
         assert audit(clean).where("filas > 0").isEmpty()
     assert constraints.audit_checks(clean).where("filas > 0").isEmpty()
@@ -69,3 +72,14 @@ def test_one_of_several_equal_entities_is_kept(model_of, scratch):
     accepted, refused = enforcement.enforce_table(model_of(usuario=[user(1)] * 3), USER, scratch)
     assert rows_of(accepted) == [user(1)]
     assert rows_of(refused) == [(*user(1), "repetida:codigo_usuario")] * 2
+
+
+@pytest.mark.parametrize("sequential_rows", [2, 100])
+def test_only_an_accepted_row_blocks_another(model_of, scratch, monkeypatch, sequential_rows):
+    monkeypatch.setattr(enforcement, "SEQUENTIAL_ROWS", sequential_rows)
+    # Each user shares a pseudonym or a hash with the next.
+    chain = [(*user(n)[:2], f"p{n // 2}", f"{(n + 1) // 2:032x}", *user(n)[4:]) for n in range(5)]
+    accepted, refused = enforcement.enforce_table(model_of(usuario=chain[::-1]), USER, scratch)
+    assert sorted(rows_of(accepted)) == chain[::2]
+    reason = "repetida:pseudonimo_usuario"
+    assert sorted(rows_of(refused)) == [(*row, reason) for row in chain[1::2]]

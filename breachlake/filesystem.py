@@ -30,11 +30,23 @@ class Location:
     def size(self) -> int:
         return self._system.getFileStatus(self._path).getLen()
 
+    def set_modified(self, seconds_since_epoch: float) -> None:
+        self._system.setTimes(self._path, int(1000 * seconds_since_epoch), -1)
+
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names of the folder's entries that match a glob pattern."""
         entries = self._system.globStatus((self / pattern)._path) or []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def find(self, pattern: str) -> list[str]:
+        """The relative paths of the entries at any depth whose name matches a glob pattern."""
+        found, parents, root = [], "", self.absolute()
+        while len(self._system.globStatus((self / f"{parents}*")._path) or []):
+            entries = self._system.globStatus((self / f"{parents}{pattern}")._path) or []
+            found += [entry.getPath().toString().removeprefix(f"{root}/") for entry in entries]
+            parents += "*/"
+        return sorted(found)
+
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 
@@ -80,6 +92,12 @@ class TemporaryFolder:
     def __str__(self) -> str:
         return str(self._folder)
 
+    def keep_as(self, target: Location) -> None:
+        """Move the folder to ``target``, where it outlives the application unless removed."""
+        self._folder.move_to(target)
+        self._folder._system.cancelDeleteOnExit(self._folder._path)
+        self._folder = target
+
     def remove(self) -> None:
         self._folder._system.delete(self._folder._path, True)
         self._folder._system.cancelDeleteOnExit(self._folder._path)

@@ -1,103 +1,139 @@
 """CSV exports that a spreadsheet can open: UTF-8, a byte order mark and a header in every file.
 
-An export folder holds numbered editions, and the newest complete one is the export. A new edition
-replaces the earlier one for readers only once it is whole, so a failed run loses nothing.
+An export folder holds numbered editions, and the newest is the export. An edition appears only
+once it is whole, so a failed export loses nothing. It then takes the place of the edition that
+this application wrote there before. Editions of other applications are superseded but never
+deleted, since the library removes only what it made itself in the same run.
 """
 
+import logging
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from breachlake.filesystem import Location
+from breachlake.filesystem import Location, TemporaryFolder
 from breachlake.functions.delimited import COMMA, ExportDialect
 from breachlake.functions.expressions import named
 from breachlake.functions.text import BYTE_ORDER_MARK
 from breachlake.operators.numbering import row_in_partition
 from breachlake.scratch import checkpointed
 
+log = logging.getLogger(__name__)
+
+# Small enough for a spreadsheet to open, and for one task to read whole.
+ROWS_PER_FILE = 100_000
+
 _EDITION = "edition-"
 
+# A record ends at the first line feed outside quotes.
+_RECORD = r'((?:[^"\n]++|"[^"]*+")*+)\n'
+
 # By default Spark reads a quoted empty field as null too; a marker that no text equals stops that.
 _NO_NULL_MARKER = uuid4().hex
 
+# The editions that this application wrote and has not replaced yet, by their paths.
+_own_editions: dict[str, TemporaryFolder] = {}
+
 
 @dataclass(frozen=True)
 class Export:
-    """One written edition. ``multiline`` says whether some value holds a line feed."""
+    """One written edition."""
 
     spark: SparkSession
     path: str
     schema: StructType
     dialect: ExportDialect
-    multiline: bool = True
 
     def rows(self) -> DataFrame:
         """The typed rows that the files hold."""
-        reader = self.spark.read.options(**self._parsing)
-        return reader.csv(self.path, self.schema, header=True, multiLine=self.multiline)
+        return self.records().select(self._fields().alias("fields")).select("fields.*")
 
     def records(self, keys: Sequence[str] = ()) -> DataFrame:
-        """The records that the files hold, as text in ``linea``, after the values of ``keys``."""
-        if self.multiline:
-            return self.rows().select(*keys, *named(linea=self.dialect.record(self.schema)))
-        lines = self.spark.read.text(self.path, lineSep="\n").toDF("linea")
-        # No record equals the header: plain words are never quoted in a record.
-        records = lines.where(F.col("linea") != self.dialect.header(self.schema))
-        parsed = F.from_csv("linea", self.schema.toDDL(), self._parsing)
-        return records.select(*(parsed[key].alias(key) for key in keys), "linea")
-
-    @property
-    def _parsing(self) -> dict[str, str]:
-        return {
-            "sep": self.dialect.separator,
-            "escape": '"',
-            "lineSep": "\n",
-            "nullValue": _NO_NULL_MARKER,
-            "mode": "FAILFAST",
-        }
-
-
-def export_csv(rows: DataFrame, folder: str, dialect: ExportDialect = COMMA) -> Export:
-    """Write ``rows`` as the next edition, one file per partition; name order keeps row order."""
-    spark = rows.sparkSession
-    editions = Location(spark, folder).names(f"{_EDITION}*")
-    number = int(editions[-1].removeprefix(_EDITION)) + 1 if editions else 1
-    edition = Location(spark, f"{folder}/{_EDITION}{number:06}")
+        """The records as the files hold them, in ``linea``, after the values of ``keys``.
 
-    preamble = f"{BYTE_ORDER_MARK}{dialect.header(rows.schema)}\n"
-    opens_file = F.expr(f"{row_in_partition('monotonically_increasing_id()')} = 0")
-    written = Observation()
-    (
-        rows.select(*named(linea=dialect.record(rows.schema)))
-        .observe(written, *named(multiline="count_if(contains(linea, char(10)))"))
-        .select(F.concat(F.when(opens_file, preamble).otherwise(""), "linea"))
-        .write.option("maxRecordsPerFile", 0)
-        .text(str(edition), compression="none", lineSep="\n")
-    )
-    # Spark writes a file for the first partition even if that has no row to carry the header.
-    for name in edition.names("part-00000-*"):
-        if (edition / name).size() == 0:
-            (edition / name).write_text(preamble)
-    return Export(spark, str(edition), rows.schema, dialect, written.get["multiline"] > 0)
+        Values may hold line feeds, so files are shared out among the tasks whole.
+        """
+        found = F.regexp_extract_all("value", F.lit(_RECORD), 1)
+        files = self.spark.read.text(self.path, wholetext=True)
+        records = files.select(F.posexplode(found).alias("place", "linea")).where("place > 0")
+        return records.select(*(self._fields()[key].alias(key) for key in keys), "linea")
+
+    def _fields(self) -> Column:
+        options = {"sep": self.dialect.separator, "escape": '"', "nullValue": _NO_NULL_MARKER}
+        return F.from_csv("linea", self.schema.toDDL(), options | {"mode": "FAILFAST"})
 
 
-def exported(rows: DataFrame, folder: str) -> DataFrame:
+def export_csv(
+    rows: DataFrame, folder: str, dialect: ExportDialect = COMMA, personal: bool = False
+) -> Export:
+    """Write ``rows`` as the folder's next edition; the order of the files' names keeps theirs.
+
+    A ``personal`` export must not lie beside somebody else's, so it is refused with
+    ``FileExistsError`` if the folder holds an edition that it cannot replace.
+    """
+    root = Location(rows.sparkSession, Location(rows.sparkSession, folder).absolute())
+    earlier = [str(root / name) for name in root.names(f"{_EDITION}*")]
+    if foreign := [edition for edition in earlier if edition not in _own_editions]:
+        if personal:
+            raise FileExistsError(f"{foreign[-1]} is an earlier export; choose another folder")
+        log.warning("superseding %s, which stays until its owner removes it", foreign[-1])
+    number = int(earlier[-1].rpartition(_EDITION)[2].partition("-")[0]) + 1 if earlier else 1
+    name = f"{_EDITION}{number:06}-{uuid4().hex[:8]}"
+
+    draft = TemporaryFolder(root, "_draft")
+    try:
+        _write_files(rows, Location(rows.sparkSession, str(draft)), dialect)
+        draft.keep_as(root / name)
+    except BaseException:
+        draft.remove()
+        raise
+    _own_editions[str(draft)] = draft
+    for edition in set(earlier) - set(foreign):
+        _own_editions.pop(edition).remove()
+    return Export(rows.sparkSession, f"{folder}/{name}", rows.schema, dialect)
+
+
+def exported(rows: DataFrame, folder: str, personal: bool = False) -> DataFrame:
     """Export a report with commas and return it, in its order, without computing it twice."""
     report = checkpointed(rows)
-    export_csv(report, folder)
+    export_csv(report, folder, personal=personal)
     return report
 
 
 def open_export(
     spark: SparkSession, folder: str, schema: StructType, dialect: ExportDialect = COMMA
 ) -> Export:
-    """The newest complete edition in an export folder."""
-    root = Location(spark, folder)
-    for name in reversed(root.names(f"{_EDITION}*")):
-        if (root / name / "_SUCCESS").exists():
-            return Export(spark, str(root / name), schema, dialect)
-    raise FileNotFoundError(f"no complete export in {folder}")
+    """The newest edition in an export folder."""
+    editions = Location(spark, folder).names(f"{_EDITION}*")
+    if not editions:
+        raise FileNotFoundError(f"no export in {folder}")
+    return Export(spark, f"{folder}/{editions[-1]}", schema, dialect)
+
+
+def _write_files(rows: DataFrame, folder: Location, dialect: ExportDialect) -> None:
+    """Spark's CSV writer cannot quote by type, so records are written as text and then renamed."""
+    preamble = f"{BYTE_ORDER_MARK}{dialect.header(rows.schema)}\n"
+    place = row_in_partition("monotonically_increasing_id()")
+    opens_file = F.expr(f"{place} % {ROWS_PER_FILE} = 0")
+    (
+        rows.select(*named(linea=dialect.record(rows.schema)))
+        .select(F.concat(F.when(opens_file, preamble).otherwise(""), "linea"))
+        .write.mode("append")
+        .option("maxRecordsPerFile", ROWS_PER_FILE)
+        .text(str(folder), compression="none", lineSep="\n")
+    )
+    names = sorted(folder.names("part-*"), key=_partition_and_file)
+    # Spark writes a file for the first partition even if that has no row to carry the header.
+    if (folder / names[0]).size() == 0:
+        (folder / names[0]).write_text(preamble)
+    for number, name in enumerate(names):
+        (folder / name).move_to(folder / f"part-{number:08}.csv")
+
+
+def _partition_and_file(name: str) -> list[int]:
+    return [int(number) for number in re.fullmatch(r"part-(\d+)-.*c(\d+)\.txt", name).groups()]

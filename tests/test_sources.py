@@ -16,6 +16,7 @@ from breachlake.functions.text import BYTE_ORDER_MARK
 from breachlake.operators.frames import literal_table
 from breachlake.scratch import Scratch, shared_folder
 from breachlake.session import apply_defaults, overridden
+from breachlake.sources import exports
 from breachlake.sources.batch_files import LINES_SCHEMA, read_batch_files, write_batch_files
 from breachlake.sources.exports import export_csv, open_export
 from tests.samples import AWKWARD_NAMES
@@ -118,6 +119,32 @@ def test_only_a_complete_export_replaces_the_earlier_one(spark, tmp_path):
     assert rows_of(open_export(spark, folder, schema).rows()) == [(5,)]
 
 
+def test_a_second_export_leaves_only_its_own_csv_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(exports, "ROWS_PER_FILE", 2)
+    (tmp_path / "ajeno.txt").touch()
+    export_csv(spark.range(100), str(tmp_path))
+    rows = spark.range(5, numPartitions=1).selectExpr("concat(id, char(10), 'x') AS nota")
+
+    export = export_csv(rows, str(tmp_path))
+
+    texts = [file.read_text(encoding="utf-8-sig") for file in sorted(tmp_path.rglob("part-*.csv"))]
+    records = [f'"{number}\nx"' for number in range(5)]
+    assert texts == ["\n".join(['"nota"', *records[at : at + 2], ""]) for at in (0, 2, 4)]
+    assert sorted(row.linea for row in export.records().collect()) == records
+    assert (tmp_path / "ajeno.txt").exists()
+
+
+def test_another_applications_export_is_superseded_but_never_deleted(spark, tmp_path, monkeypatch):
+    folder, rows = str(tmp_path), spark.range(7, 8)
+    earlier = export_csv(spark.range(1), folder)
+    monkeypatch.setattr(exports, "_own_editions", {})
+    with pytest.raises(FileExistsError, match="earlier export"):
+        export_csv(rows, folder, personal=True)
+    export_csv(rows, folder)
+    assert rows_of(open_export(spark, folder, rows.schema).rows()) == [(7,)]
+    assert rows_of(earlier.rows()) == [(0,)]
+
+
 def test_written_parts_stay_invisible_until_published(spark, store):
     parts = store.write({"a": spark.range(2), "b": spark.range(3)})
     assert TableStore(spark, store.root).read("a", "id bigint").isEmpty()

@@ -52,7 +52,7 @@ def missed_notification_deadlines(
     spark: SparkSession,
     data_dir: str,
     deadline_days: int = defaults.NOTIFICATION_DEADLINE_DAYS,
-    as_of: date = defaults.REPORT_DATE,
+    as_of: date | None = None,
 ) -> DataFrame:
     """List the breaches that did not tell all their users in time, with those late and waiting."""
     return timing.missed_deadlines(Model.from_folder(spark, data_dir), deadline_days, as_of)
@@ -107,16 +107,12 @@ def approx_similar_breaches(
     return linkage.overlapping_breaches(Model.from_folder(spark, data_dir), threshold)
 
 
-def predict_breach_cost(
-    spark: SparkSession, data_dir: str, cutoff: date = defaults.TRAINING_CUTOFF
-) -> DataFrame:
+def predict_breach_cost(spark: SparkSession, data_dir: str, cutoff: date) -> DataFrame:
     """Estimate the cost of recent breaches from those detected before the cutoff."""
     return predictions.cost_estimates(Model.from_folder(spark, data_dir), cutoff)
 
 
-def predict_breach_severity(
-    spark: SparkSession, data_dir: str, cutoff: date = defaults.TRAINING_CUTOFF
-) -> DataFrame:
+def predict_breach_severity(spark: SparkSession, data_dir: str, cutoff: date) -> DataFrame:
     """Propose a severity level for recent breaches from those detected before the cutoff."""
     return predictions.severity_proposals(Model.from_folder(spark, data_dir), cutoff)
 

@@ -50,8 +50,8 @@ def delays_by_vector(model: Model) -> DataFrame:
     return quantiles.drop("nulos")
 
 
-def missed_deadlines(model: Model, deadline_days: int, as_of: date) -> DataFrame:
-    """The breaches that had missed their deadline for telling users by the day ``as_of``.
+def missed_deadlines(model: Model, deadline_days: int, as_of: date | None) -> DataFrame:
+    """The breaches that had missed their deadline for telling users by ``as_of``, or today.
 
     Each comes with its users told in time, late and not yet. A user counts as told once every one
     of their exposed data types has been notified.

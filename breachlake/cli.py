@@ -6,34 +6,40 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date
-from types import NoneType, UnionType
+from types import ModuleType, UnionType
+from typing import get_origin
 
 from pyspark.sql import DataFrame
 
 from breachlake.analytics import jobs as analytics
 from breachlake.errors import LoadRefused
 from breachlake.loading import jobs as loading
-from breachlake.loading.workflow import load_and_report, load_folder, reload_folder
+from breachlake.loading.workflow import analyze_model, load_and_report, load_folder, reload_folder
 from breachlake.plans import jobs as plans
-from breachlake.plans.layouts import compact_model
+from breachlake.plans.compaction import compact_store
 from breachlake.quality import jobs as quality
 from breachlake.reports import jobs as reports
 from breachlake.session import build_session
 from breachlake.streaming import jobs as streaming
+from breachlake.streaming.ingest import watch_folder
 
 Job = Callable[..., DataFrame]
 
-# Every public function of a ``jobs`` module takes a session and a data folder.
-JOBS: dict[str, Job] = {
-    name: job
-    for module in (loading, quality, reports, analytics, plans, streaming)
-    for name, job in vars(module).items()
-    if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
-}
 
-STORE_COMMANDS = {
-    job.__name__: job for job in (load_folder, reload_folder, load_and_report, compact_model)
-}
+def jobs_of(*modules: ModuleType) -> dict[str, Job]:
+    """The public functions of ``modules``, each of which takes a session and a data folder."""
+    return {
+        name: job
+        for module in modules
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
+    }
+
+
+JOBS = jobs_of(loading, quality, reports, analytics, plans, streaming)
+
+_LOADS = (load_folder, reload_folder, watch_folder, load_and_report)
+STORE_COMMANDS = {job.__name__: job for job in (*_LOADS, analyze_model, compact_store)}
 
 _OPTION_TYPES = {str: str, int: int, float: float, date: date.fromisoformat}
 
@@ -73,17 +79,18 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    if parameter.default is parameter.empty:
+    """Folders are positional; any other parameter is an option, required if it has no default."""
+    is_required = parameter.default is parameter.empty
+    if is_required and parameter.name.endswith(("_dir", "_folder")):
         command.add_argument(parameter.name)
         return
     annotation = parameter.annotation
-    kind, *others = annotation.__args__ if isinstance(annotation, UnionType) else [annotation]
+    kind = annotation.__args__[0] if isinstance(annotation, UnionType) else annotation
     flag = f"--{parameter.name.replace('_', '-')}"
+    presence = {"required": True} if is_required else {"default": parameter.default}
     if kind is bool:
         command.add_argument(flag, action="store_true")
     elif kind in _OPTION_TYPES:
-
-        def value(text: str) -> object:
-            return None if text == "none" and NoneType in others else _OPTION_TYPES[kind](text)
-
-        command.add_argument(flag, type=value, default=parameter.default, help="(%(default)s)")
+        command.add_argument(flag, type=_OPTION_TYPES[kind], **presence)
+    elif get_origin(kind) is Sequence:
+        command.add_argument(flag, nargs="+", **presence)

@@ -1,19 +1,7 @@
-"""Parameters of the standard run: what a job reports on when it is given no other value."""
+"""What the jobs assume when they are given no other value."""
 
-from datetime import date
-
-REPORT_DATE = date(2026, 10, 2)
-FOLLOW_UP_DATE = date(2026, 10, 7)
-LEAP_DAY = date(2024, 2, 29)
-BACKFILL_FIRST_MONTH = date(2022, 1, 1)
-BACKFILL_LAST_MONTH = date(2026, 9, 1)
-TRAINING_CUTOFF = date(2026, 1, 1)
 NOTIFICATION_DEADLINE_DAYS = 60
 
-BREACH_CODE = "BR-00001"
-USER_CODE = "US-002823"
-DIRECT_REQUEST_CODE = "US-999999"
-
 # Row counts announced for the initial delivery; none were announced for the other tables.
 EXPECTED_ROWS = {
     "severidad_incidente": 4,

@@ -9,17 +9,26 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from breachlake import defaults, schema, sheet
+from breachlake import schema, sheet
 from breachlake.functions.delimited import CHECKED, UNCHECKED, InputDialect
 from breachlake.functions.expressions import named
 from breachlake.functions.forms import level_of
-from breachlake.loading import loads, staging, strict, workflow
+from breachlake.loading import (
+    erasure,
+    loads,
+    recurring,
+    revisions,
+    staging,
+    strict,
+    unique_users,
+    workflow,
+)
 from breachlake.model import Model
 from breachlake.normalization import rebuild
 from breachlake.normalization.claims import claims_of, new_exposures, rejected_rows
 from breachlake.normalization.entities import build_catalogs, build_table
-from breachlake.normalization.spellings import unify_spellings
 from breachlake.operators.frames import literal_table
+from breachlake.plans.layouts import store_arranged
 from breachlake.scratch import Scratch, output_folder
 from breachlake.sources.batch_files import BatchFiles, write_batch_files
 from breachlake.sources.store import TableStore
@@ -125,7 +134,7 @@ def build_exposures(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_new_users(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Append the sheet's unknown users to a copy of the stored user table, and list them."""
     store = TableStore(spark, output_folder(spark, output, "new-users"))
-    loads.adopt_model(store, data_dir, [schema.USER])
+    loads.copy_model(store, data_dir, [schema.USER])
     stored = Model.from_folder(spark, data_dir)
     users = build_table(_valid_rows(spark, data_dir), schema.USER, stored)
     return store.add(schema.USER.name, users)
@@ -157,9 +166,7 @@ def merge_sheet_any_case(
 ) -> DataFrame:
     """Merge the sheet likewise, taking names that differ only in case or accents for the same."""
     store = _copy_of_model(spark, data_dir, output_folder(spark, output, "merged-model"))
-    with Scratch(spark) as scratch:
-        rows = unify_spellings(read_sheet(spark, data_dir), Model.from_store(store), scratch)
-        return _merge_and_count(store, rows)
+    return _merge_and_count(store, read_sheet(spark, data_dir), any_case=True)
 
 
 def load_csv_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -171,7 +178,7 @@ def load_csv_files(spark: SparkSession, data_dir: str, output: str | None = None
 def files_to_critical_report(
     spark: SparkSession,
     data_dir: str,
-    reference_date: date | None = defaults.REPORT_DATE,
+    reference_date: date | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Unpack the archived batch files and take them all the way to the critical breaches report."""
@@ -215,6 +222,53 @@ def resume_interrupted_load(
     return loads.merge_batches(TableStore(spark, target), rows, data_dir)
 
 
+def merge_batches_strict(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Merge batches into a copy of the model, refusing any that repeats a pseudonym or hash."""
+    store = _copy_of_model(spark, data_dir, output_folder(spark, output, "merged-model"))
+    return unique_users.merge_unless_colliding(store, read_sheet(spark, data_dir))
+
+
+def maintain_model_in_place(
+    spark: SparkSession,
+    data_dir: str,
+    reference_date: date | None = None,
+    output: str | None = None,
+    database: str = "modelo_vivo",
+) -> DataFrame:
+    """Merge each batch into an arranged model, refresh its statistics and run both reports.
+
+    The model is copied to ``output`` only the first time.
+    """
+    store = TableStore(spark, output_folder(spark, output, "live-model"))
+    if not store.snapshot.version:
+        store_arranged(Model.from_folder(spark, data_dir), store)
+    rows = read_sheet(spark, data_dir)
+    return recurring.load_and_summarize(store, rows, data_dir, database, reference_date)
+
+
+def revise_breaches_with_history(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Apply the figures that later batches report for stored breaches, and list all versions."""
+    store = TableStore(spark, output_folder(spark, output, "revised-breaches"))
+    model = Model.from_folder(spark, data_dir)
+    return revisions.revise_breaches(store, model, read_sheet(spark, data_dir), data_dir)
+
+
+def erase_users(
+    spark: SparkSession, data_dir: str, requests: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Write the model without the requested users and their exposures, and account for them.
+
+    ``requests`` is a Parquet table with ``codigo_usuario``; by default it is the sheet.
+    """
+    codes = spark.read.parquet(requests) if requests else read_sheet(spark, data_dir)
+    store = TableStore(spark, output_folder(spark, output, "erased-model"))
+    return erasure.erase(Model.from_folder(spark, data_dir), codes, store)
+
+
 def rebuild_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the 19-column text sheet from the stored model."""
     return rebuild.text_sheet(Model.from_folder(spark, data_dir))
@@ -238,10 +292,10 @@ def _unpacked(spark: SparkSession, data_dir: str) -> Iterator[str]:
         yield landing
 
 
-def _merge_and_count(store: TableStore, rows: DataFrame) -> DataFrame:
+def _merge_and_count(store: TableStore, rows: DataFrame, any_case: bool = False) -> DataFrame:
     sizes = [(table.name, store.snapshot.rows(table.name)) for table in schema.TABLES]
     before = literal_table(store.spark, "tabla string, antes bigint", sizes)
-    loads.merge_sheet(store, rows)
+    loads.merge_sheet(store, rows, any_case=any_case)
     return before.join(Model.from_store(store).row_counts(), "tabla").selectExpr(
         "tabla", "antes", "registros - antes AS agregadas", "registros AS despues"
     )
@@ -249,7 +303,7 @@ def _merge_and_count(store: TableStore, rows: DataFrame) -> DataFrame:
 
 def _copy_of_model(spark: SparkSession, data_dir: str, target: str) -> TableStore:
     store = TableStore(spark, target)
-    loads.adopt_model(store, data_dir)
+    loads.copy_model(store, data_dir)
     return store
 
 

@@ -11,16 +11,32 @@ from breachlake.errors import LoadRefused
 from breachlake.functions.expressions import named
 from breachlake.loading import staging
 from breachlake.model import Model
-from breachlake.normalization.claims import judge_claims, new_exposures, rejected_rows
+from breachlake.normalization.claims import (
+    judge_claims,
+    new_exposures,
+    refuse_stored,
+    rejected_rows,
+)
 from breachlake.normalization.entities import Entities
+from breachlake.normalization.spellings import unify_spellings, with_unified_labels
 from breachlake.operators.frames import literal_table
-from breachlake.quality.delivery import describe_unknown_labels
-from breachlake.schema import BREACH, EXPOSURE, KEYED_TABLES, ORGANIZATION, TABLES, USER, Table
+from breachlake.operators.joins import as_lookup
+from breachlake.plans.layouts import write_arranged
+from breachlake.quality.delivery import describe_labels, unknown_labels
+from breachlake.schema import (
+    BREACH,
+    DATA_TYPE,
+    EXPOSURE,
+    KEYED_TABLES,
+    ORGANIZATION,
+    TABLES,
+    USER,
+    Table,
+)
 from breachlake.scratch import Scratch
 from breachlake.session import concurrently
-from breachlake.sources.batch_files import read_batch_files
+from breachlake.sources.batch_files import hidden_files, read_text
 from breachlake.sources.store import Part, TableStore
-from breachlake.sources.tables import table_path
 
 log = logging.getLogger(__name__)
 
@@ -31,6 +47,8 @@ QUARANTINE_SCHEMA = (
 )
 REFUSED_FILES = "archivos_rechazados"
 REFUSED_FILES_SCHEMA = "archivo string, esperado string, encontrado string"
+UNKNOWN_LABELS = "etiquetas_desconocidas"
+UNKNOWN_LABELS_SCHEMA = "lote int, columna string, valor string, filas bigint, id_fila bigint"
 
 # How a load's log states the size of the model.
 SIZE_COLUMNS = {
@@ -50,19 +68,14 @@ ATTEMPTS_SCHEMA = (
 Progress = Callable[[str | None], None]
 
 
-def adopt_model(store: TableStore, folder: str, tables: Sequence[Table] = TABLES) -> None:
-    """Start an empty store as a copy of the model in a data folder or another store.
+def copy_model(store: TableStore, folder: str, tables: Sequence[Table] = TABLES) -> None:
+    """Start an empty store with its own copy of the model in a data folder or another store.
 
-    Loads never change stored files, so the copy lists them instead of duplicating them.
+    To merge without copying anything, merge into the store that holds the model.
     """
-    if store.snapshot.version:
-        return
-    source = TableStore(store.spark, folder)
-    if source.snapshot.version:
-        store.publish([part for table in tables for part in source.snapshot.parts_of(table.name)])
-    else:
-        counts = Model.from_folder(store.spark, folder).row_counts(tables).collect()
-        store.publish([Part(name, table_path(source.root, name), rows) for name, rows in counts])
+    if not store.snapshot.version:
+        source = Model.from_folder(store.spark, folder)
+        store.replace({table.name: source[table] for table in tables})
 
 
 def model_size(store: TableStore) -> list[int]:
@@ -70,34 +83,53 @@ def model_size(store: TableStore) -> list[int]:
     return [store.snapshot.rows(table.name) for table in SIZE_COLUMNS.values()]
 
 
+def stored_model(store: TableStore) -> Model | None:
+    """The store's model, or None if it has no rows yet."""
+    return Model.from_store(store) if any(store.snapshot.rows(t.name) for t in TABLES) else None
+
+
 def write_additions(
     store: TableStore,
+    stored: Model | None,
     checked: DataFrame,
     scratch: Scratch,
     after_parents: Callable[[], None] | None = None,
+    delivered: DataFrame | None = None,
 ) -> list[Part]:
-    """Write, but do not publish, a sheet's new rows for the ten tables and its quarantine.
+    """Write, but do not publish, what a sheet adds to the ``stored`` model and to its quarantine.
 
     ``checked`` is the result of ``sheet.with_fault``, already written out as it is read repeatedly.
+    If its text has been rewritten, ``delivered`` has the text that the quarantine is to keep.
     """
-    stored = Model.from_store(store) if any(store.snapshot.rows(t.name) for t in TABLES) else None
     valid = sheet.converted(checked.where("motivo IS NULL"))
     entities = Entities(valid, stored, scratch)
-    growing = [table for table in KEYED_TABLES if entities.count_new(table)]
-    claims, parents = concurrently(
-        store.spark,
-        [
-            lambda: scratch.materialize(judge_claims(valid, entities, stored)),
-            lambda: store.write({t.name: entities.new_rows(t) for t in growing}),
-        ],
-    )
+    new_rows = {t.name: entities.new_rows(t) for t in KEYED_TABLES if entities.count_new(t)}
+
+    def judge() -> DataFrame:
+        judged = scratch.materialize(judge_claims(valid, entities))
+        may_repeat = all(entities.count_stored(table) for table in (BREACH, USER, DATA_TYPE))
+        return refuse_stored(judged, stored, scratch) if may_repeat else judged
+
+    claims, parents = concurrently(store.spark, [judge, partial(store.write, new_rows)])
     if after_parents:
         after_parents()
-    children = {
-        EXPOSURE.name: new_exposures(claims),
-        QUARANTINE: rejected_rows(checked, claims, scratch),
-    }
-    return parents + store.write(children)
+
+    def write_exposures() -> list[Part]:
+        breaches = None
+        if stored and stored.has_breach_order:
+            named_again = entities.prefilter(stored.breaches, BREACH)
+            breaches = named_again.unionByName(entities.new_rows(BREACH))
+        return [write_arranged(store, new_exposures(claims), breaches)]
+
+    def write_quarantine() -> list[Part]:
+        rejected = rejected_rows(checked, claims, scratch)
+        if delivered is not None:
+            reasons = as_lookup(rejected.select("id_fila", "motivo", "columna"), scratch)
+            rejected = delivered.join(reasons, "id_fila")
+        return store.write({QUARANTINE: rejected})
+
+    exposures, quarantine = concurrently(store.spark, [write_exposures, write_quarantine])
+    return parents + exposures + quarantine
 
 
 def merge_sheet(
@@ -105,39 +137,61 @@ def merge_sheet(
     rows: DataFrame,
     label: str | None = None,
     on_progress: Progress | None = None,
+    any_case: bool = False,
 ) -> None:
     """Add a raw sheet's valid rows to the model and quarantine the others, all in one publication.
 
-    A ``label`` that was published before makes this do nothing, so retries are safe.
+    Stored rows are neither copied nor rewritten. A ``label`` that was published before makes this
+    do nothing, so retries are safe. With ``any_case``, names, codes and labels that differ only in
+    case or accents are the same, and a stored spelling stays.
     """
     if label and store.has_finished(label):
         log.info("%s is already loaded", label)
         return
     with Scratch(store.spark) as scratch:
+        stored, delivered = stored_model(store), None
+        if any_case:
+            stored, delivered = with_unified_labels(Model.from_store(store)), rows
+            rows = unify_spellings(rows, stored, scratch)
         checked = scratch.materialize(sheet.with_fault(rows))
         after_parents = partial(on_progress, label) if on_progress else None
-        store.publish(write_additions(store, checked, scratch, after_parents), label)
+        additions = write_additions(store, stored, checked, scratch, after_parents, delivered)
+        store.publish(additions, label)
 
 
 def load_files(store: TableStore, folder: str, all_or_nothing: bool = False) -> None:
     """Load a folder of batch files, in the order of their names.
 
-    Refused files, malformed lines and rows that do not load are quarantined. With
-    ``all_or_nothing`` a wrong header, malformed line or invalid row raises ``LoadRefused`` instead.
+    Refused files, malformed lines and rows that do not load are quarantined; a file that Spark
+    takes for hidden counts as refused. With ``all_or_nothing`` any of these, except a repeated or
+    conflicting row, raises ``LoadRefused`` instead.
     """
+    hidden = hidden_files(store.spark, folder)
+    if hidden and all_or_nothing:
+        raise LoadRefused(f"{hidden[0]} cannot be read under a name that starts with _ or a dot")
+    text = read_text(store.spark, folder)
     with Scratch(store.spark) as scratch:
-        files = read_batch_files(store.spark, folder, scratch)
-        if all_or_nothing:
-            staging.require_headers(files)
-        checked = scratch.materialize(staging.check_lines(files, scratch))
+        checked, refused = staging.stage_text(text, folder, scratch, text.inputFiles())
         if all_or_nothing:
-            _require_valid(checked)
-        refused = {REFUSED_FILES: staging.refused_files(files)}
-        additions, refusals = concurrently(
-            store.spark,
-            [partial(write_additions, store, checked, scratch), partial(store.write, refused)],
-        )
-        store.publish(additions + refusals)
+            _require_sound(store, checked, refused)
+        if hidden:
+            unread = [(name, sheet.HEADER, None) for name in hidden]
+            refused = refused.union(literal_table(store.spark, REFUSED_FILES_SCHEMA, unread))
+        merge_staged(store, staging.StagedFiles(checked, refused), scratch)
+
+
+def merge_staged(
+    store: TableStore, files: staging.StagedFiles, scratch: Scratch, label: str | None = None
+) -> None:
+    """Publish what staged batch files add to the model, with their quarantine and refusals."""
+    additions, refusals = concurrently(
+        store.spark,
+        [
+            partial(write_additions, store, stored_model(store), files.checked, scratch),
+            partial(store.write, {REFUSED_FILES: files.refused}),
+        ],
+    )
+    store.publish(additions + refusals, label)
 
 
 def batch_label(delivery: str, batch: int) -> str:
@@ -173,7 +227,8 @@ def merge_batches(
 def load_whole_batches(store: TableStore, rows: DataFrame) -> DataFrame:
     """Try each batch as a transaction: one invalid row refuses all of it, and later ones go on.
 
-    Returns this run's rows of the ``ATTEMPTS`` log, whose ``detalle`` names unknown labels.
+    Every unknown label goes to ``UNKNOWN_LABELS``. Returns this run's rows of the ``ATTEMPTS`` log,
+    whose ``detalle`` sums those up.
     """
     attempts = []
     with Scratch(store.spark) as scratch:
@@ -189,17 +244,22 @@ def load_whole_batches(store: TableStore, rows: DataFrame) -> DataFrame:
         for verdict in sorted(verdicts.collect()):
             batch, detail = checked.where(f"lote = {verdict.lote}"), None
             if verdict.filas_invalidas:
-                detail = describe_unknown_labels(batch)
+                detail = describe_labels(store.add(UNKNOWN_LABELS, unknown_labels(batch, ["lote"])))
                 log.warning("batch %s refused: %s %s", verdict.lote, verdict.estado, detail or "")
             else:
-                store.publish(write_additions(store, batch, scratch))
+                store.publish(write_additions(store, stored_model(store), batch, scratch))
             attempts.append((*verdict, *model_size(store), detail))
     return store.add(ATTEMPTS, literal_table(store.spark, ATTEMPTS_SCHEMA, attempts))
 
 
-def _require_valid(checked: DataFrame) -> None:
-    if labels := describe_unknown_labels(checked):
-        raise LoadRefused(f"unknown labels in {labels}")
+def _require_sound(store: TableStore, checked: DataFrame, refused: DataFrame) -> None:
+    if file := refused.orderBy("archivo").first():
+        raise LoadRefused(
+            f"wrong header in {file.archivo}: expected {file.esperado!r}, found {file.encontrado!r}"
+        )
     if fault := checked.where("motivo IS NOT NULL").orderBy("id_fila").first():
+        (labels,) = store.write({UNKNOWN_LABELS: unknown_labels(checked)})
+        if headline := describe_labels(labels.read(store.spark, UNKNOWN_LABELS_SCHEMA)):
+            raise LoadRefused(f"unknown labels in {headline}; all are listed in {labels.path}")
         place = f"{fault.archivo}, line {fault.num_linea}"
         raise LoadRefused(f"{place}: {fault.motivo} {fault.columna or ''}".rstrip())

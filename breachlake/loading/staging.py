@@ -1,46 +1,51 @@
 """From the lines of batch files to the 19 text columns of the sheet."""
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
 from breachlake import sheet
-from breachlake.errors import LoadRefused
 from breachlake.functions.delimited import CHECKED, InputDialect
 from breachlake.functions.expressions import computed, named
-from breachlake.functions.text import without_byte_order_mark, without_carriage_return
+from breachlake.functions.text import (
+    BYTE_ORDER_MARK,
+    without_byte_order_mark,
+    without_carriage_return,
+)
 from breachlake.operators.joins import as_lookup
 from breachlake.scratch import Scratch
-from breachlake.sources.batch_files import BatchFiles
+from breachlake.sources.batch_files import BatchFiles, NumberedText
 
 WRONG_HEADER = "encabezado"
 MALFORMED = "mal_formada"
 
 _TEXT = without_carriage_return("linea")
 _FOUND_HEADER = without_byte_order_mark(_TEXT)
-_IS_ACCEPTED = f"({_FOUND_HEADER} <=> '{sheet.HEADER}')"
+
+
+class StagedFiles(NamedTuple):
+    """The ``checked`` data lines of some batch files, and the files ``refused`` for their header.
+
+    ``motivo`` names the first fault of a line's file, its form or its values, and ``linea`` keeps
+    the text only of the lines that were not split.
+    """
+
+    checked: DataFrame
+    refused: DataFrame
 
 
 def header_gate(files: BatchFiles) -> DataFrame:
     """Per file: the header found, whether it is the expected one, and the lines that follow it."""
     sizes = files.lines.groupBy("archivo").agg(*named(lineas_de_datos="count(*) - 1"))
     return files.first_lines.join(sizes, "archivo").select(
-        "archivo", *named(encontrado=_FOUND_HEADER, aceptado=_IS_ACCEPTED), "lineas_de_datos"
+        "archivo", *named(encontrado=_FOUND_HEADER, aceptado=_is_header()), "lineas_de_datos"
     )
 
 
 def refused_files(files: BatchFiles) -> DataFrame:
     """The expected and the found header of each file where they differ."""
-    return files.first_lines.where(f"NOT {_IS_ACCEPTED}").select(
-        "archivo", *named(esperado=f"'{sheet.HEADER}'", encontrado=_FOUND_HEADER)
-    )
-
-
-def require_headers(files: BatchFiles) -> None:
-    """Raise ``LoadRefused`` for the first file whose header is not the expected one."""
-    if refused := refused_files(files).orderBy("archivo").first():
-        raise LoadRefused(
-            f"wrong header in {refused.archivo}: "
-            f"expected {refused.esperado!r}, found {refused.encontrado!r}"
-        )
+    return _refusals(files.first_lines.where(f"NOT {_is_header()}"))
 
 
 def judge_lines(
@@ -50,7 +55,7 @@ def judge_lines(
 
     The lines are not shuffled: only one verdict per file is joined to them.
     """
-    accepted = _IS_ACCEPTED if dialect.checks_header else "true"
+    accepted = _is_header() if dialect.checks_header else "true"
     verdicts = files.first_lines.select(
         "archivo", *named(header_number="num_linea", aceptado=accepted)
     )
@@ -72,19 +77,41 @@ def staged_rows(judged: DataFrame, dialect: InputDialect = CHECKED) -> DataFrame
     return _with_sheet_columns(sound, _TEXT, dialect).drop("linea", "motivo")
 
 
-def check_lines(files: BatchFiles, scratch: Scratch | None = None) -> DataFrame:
-    """Split and validate lines; ``motivo`` names the first fault of the file, line or values.
+def check_lines(files: BatchFiles) -> DataFrame:
+    """Split and validate lines; ``motivo`` names the first fault of the file, line or values."""
+    judged = judge_lines(files, CHECKED).withColumnRenamed("motivo", "line_fault")
+    return _validated(judged).drop("line_fault")
+
+
+def stage_text(
+    text: DataFrame, folder: str, scratch: Scratch, listed: Sequence[str] = ()
+) -> StagedFiles:
+    """Split and validate the ``text`` read from ``folder`` in one pass, and write it once.
 
-    ``linea`` keeps the text only of the lines that could not be split.
+    A line's text is stored only if its fields cannot restore it, as it is needed again only should
+    its file's header prove wrong.
     """
-    judged = judge_lines(files, CHECKED, scratch).withColumnRenamed("motivo", "line_fault")
-    split = _with_sheet_columns(judged, f"if(line_fault IS NULL, {_TEXT}, NULL)", CHECKED)
+    well_formed = CHECKED.is_well_formed(_TEXT, len(sheet.COLUMNS))
+    parsed = _validated(text.selectExpr("*", f"if({well_formed}, NULL, '{MALFORMED}') line_fault"))
+    is_plain = """motivo IS NULL AND NOT contains(linea, '"')"""
+    compact = computed(
+        linea=f"if({is_plain}, NULL, linea)", ending="if(endswith(linea, char(13)), char(13), '')"
+    )
+    numbered = NumberedText(parsed.withColumns(compact).drop("line_fault"), folder, scratch, listed)
+
+    restored = f"coalesce(linea, concat_ws(',', {', '.join(sheet.COLUMNS)}) || ending)"
+    accepted = _is_header("opening")
     outcome = computed(
-        linea="if(line_fault IS NULL, NULL, linea)",
-        motivo="coalesce(line_fault, motivo)",
-        columna="if(line_fault IS NULL, columna, NULL)",
+        **{column: f"if(accepted, {column}, NULL)" for column in (*sheet.COLUMNS, "columna")},
+        linea=f"if(accepted AND NOT motivo <=> '{MALFORMED}', NULL, {restored})",
+        motivo=f"if(accepted, motivo, '{WRONG_HEADER}')",
+    )
+    lines = numbered.lines().where("NOT opens_file").selectExpr("*", f"{accepted} AS accepted")
+    refused = numbered.first_lines(f"NOT {accepted}").withColumns(computed(linea=restored))
+    return StagedFiles(
+        lines.withColumns(outcome).drop("opens_file", "opening", "ending", "accepted"),
+        _refusals(refused),
     )
-    return sheet.with_fault(split).withColumns(outcome).drop("line_fault")
 
 
 def file_accounts(files: BatchFiles) -> DataFrame:
@@ -102,6 +129,26 @@ def file_accounts(files: BatchFiles) -> DataFrame:
     return data_lines.union(every_file).groupBy("archivo").agg(*named(**counts))
 
 
+def _is_header(line: str = "linea") -> str:
+    marks, endings = ("", BYTE_ORDER_MARK), ("", r"\r")
+    forms = (f"'{mark}{sheet.HEADER}{ending}'" for mark in marks for ending in endings)
+    return f"(({line} IN ({', '.join(forms)})) IS TRUE)"
+
+
+def _refusals(first_lines: DataFrame) -> DataFrame:
+    headers = named(esperado=f"'{sheet.HEADER}'", encontrado=_FOUND_HEADER)
+    return first_lines.select("archivo", *headers)
+
+
+def _validated(lines: DataFrame) -> DataFrame:
+    """Split the lines without a ``line_fault``, and give each its ``motivo`` and ``columna``."""
+    split = _with_sheet_columns(lines, f"if(line_fault IS NULL, {_TEXT}, NULL)", CHECKED)
+    outcome = computed(
+        motivo="coalesce(line_fault, motivo)", columna="if(line_fault IS NULL, columna, NULL)"
+    )
+    return sheet.with_fault(split).withColumns(outcome)
+
+
 def _with_sheet_columns(lines: DataFrame, text: str, dialect: InputDialect) -> DataFrame:
     values = [
         f"{dialect.value(f'get(fields, {index})')} AS {column}"

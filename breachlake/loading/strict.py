@@ -69,7 +69,7 @@ def replace_model(store: TableStore, valid: DataFrame, scratch: Scratch) -> None
     """Replace all ten tables together by the normalized ``valid`` rows; ids restart at 1."""
     entities = Entities(valid, None, scratch)
     tables = {table.name: entities.new_rows(table) for table in KEYED_TABLES}
-    tables[EXPOSURE.name] = new_exposures(judge_claims(valid, entities, None))
+    tables[EXPOSURE.name] = new_exposures(judge_claims(valid, entities))
     store.replace(tables)
 
 

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from breachlake.loading.loads import load_files
 from breachlake.loading.strict import reload_files
 from breachlake.model import Model
+from breachlake.plans.statistics import analyze_store
 from breachlake.quality.rules import rule_summary
 from breachlake.reports import views
 from breachlake.reports.critical import critical_breaches
+from breachlake.reports.database import publish_database
 from breachlake.session import concurrently
 from breachlake.sources.exports import exported
 from breachlake.sources.store import TableStore
@@ -21,14 +23,21 @@ RULE_CHECKS = "validaciones"
 
 
 def load_folder(
-    spark: SparkSession, input_folder: str, model_folder: str, all_or_nothing: bool = False
+    spark: SparkSession,
+    input_folder: str,
+    model_folder: str,
+    all_or_nothing: bool = False,
+    database: str | None = None,
 ) -> DataFrame:
     """Add a folder of batch files to the model kept in ``model_folder``, and count its tables.
 
     Faulty files and rows are quarantined; with ``all_or_nothing`` they refuse the whole load.
+    ``database`` publishes the result, with its views and routines, under that name.
     """
     store = TableStore(spark, model_folder)
     load_files(store, input_folder, all_or_nothing)
+    if database:
+        publish_database(store, database)
     return Model.from_store(store).row_counts()
 
 
@@ -44,6 +53,11 @@ def reload_folder(
     return Model.from_store(store).row_counts()
 
 
+def analyze_model(spark: SparkSession, model_folder: str, database: str = "modelo") -> DataFrame:
+    """Refresh and list the statistics of the model in ``model_folder``, without rewriting it."""
+    return analyze_store(TableStore(spark, model_folder), database)
+
+
 def load_and_report(
     spark: SparkSession, input_folder: str, output_folder: str, reference_date: date | None = None
 ) -> DataFrame:

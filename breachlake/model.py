@@ -24,9 +24,15 @@ class Model:
     ``for_join``.
     """
 
-    def __init__(self, spark: SparkSession, open_table: Callable[[Table], DataFrame]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        open_table: Callable[[Table], DataFrame],
+        snapshot: Snapshot = Snapshot(),
+    ):
         self.spark = spark
         self._open_table = cache(open_table)
+        self._snapshot = snapshot
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "Model":
@@ -40,12 +46,17 @@ class Model:
     def from_store(cls, store: TableStore, since: Snapshot | None = None) -> "Model":
         """The model as the store shows it now, or only the rows added ``since`` a snapshot."""
         snapshot = store.snapshot.since(since) if since else store.snapshot
+        return cls.from_snapshot(store.spark, snapshot)
+
+    @classmethod
+    def from_snapshot(cls, spark: SparkSession, snapshot: Snapshot) -> "Model":
+        """The model that some parts of a store hold, published or not."""
 
         def open_table(table: Table) -> DataFrame:
             stored_as = schema.DATED_EXPOSURE if table is schema.EXPOSURE else table
-            return snapshot.read(store.spark, table.name, stored_as.ddl)
+            return snapshot.read(spark, table.name, stored_as.ddl)
 
-        return cls(store.spark, open_table)
+        return cls(spark, open_table, snapshot)
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str) -> "Model":
@@ -54,16 +65,40 @@ class Model:
 
     def replacing(self, tables: Mapping[Table, DataFrame]) -> "Model":
         """The same model with some tables swapped for others."""
-        return Model(self.spark, lambda t: tables[t] if t in tables else self._open_table(t))
+        swapped = {table.name for table in tables}
+        rest = Snapshot(parts=[part for part in self._snapshot.parts if part.table not in swapped])
+        return Model(self.spark, lambda t: tables[t] if t in tables else self._open_table(t), rest)
 
     def pruned_to_year_ending(self, last_day: str) -> "Model":
         """The model less the exposures that their files date outside the year up to a SQL date."""
-        rows, day = self._open_table(schema.EXPOSURE), schema.DETECTION_COPY
-        if day not in rows.columns:
-            return self
-        kept = rows.where(f"{day} IS NULL OR {in_year_ending(day, last_day)}")
+        day = schema.DETECTION_COPY
+        kept = self.dated_exposures.where(f"{day} IS NULL OR {in_year_ending(day, last_day)}")
         return self.replacing({schema.EXPOSURE: kept})
 
+    @property
+    def has_breach_order(self) -> bool:
+        """Whether the store keeps a second copy of its exposures, arranged by breach."""
+        return any(part.twin for part in self._snapshot.parts_of(schema.EXPOSURE.name))
+
+    @property
+    def dated_exposures(self) -> DataFrame:
+        """The exposures as best read by breach, with any detection date that their files hold."""
+        table, day = schema.DATED_EXPOSURE, schema.DETECTION_COPY
+        if self.has_breach_order:
+            return self._snapshot.read(self.spark, table.name, table.ddl, twins=True)
+        rows = self._open_table(schema.EXPOSURE)
+        return rows if day in rows.columns else rows.selectExpr("*", f"date(NULL) AS {day}")
+
+    def highest_ids(self, tables: Sequence[Table]) -> dict[str, int]:
+        """The highest id of each table with rows; only those unknown to a store are scanned."""
+        known = self._snapshot.highest_ids()
+        ids = [
+            self[table].selectExpr(f"'{table.name}' AS tabla", f"{table.id} AS id")
+            for table in tables
+            if table.name not in known
+        ]
+        return known | dict(union_all(ids).groupBy("tabla").max("id").collect() if ids else [])
+
     def __getitem__(self, table: Table) -> DataFrame:
         rows = self._open_table(table)
         return rows.drop(schema.DETECTION_COPY) if table is schema.EXPOSURE else rows

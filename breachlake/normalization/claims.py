@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from breachlake.functions.expressions import computed, named
 from breachlake.model import Model
 from breachlake.normalization.entities import Entities
-from breachlake.operators.joins import as_lookup
+from breachlake.operators.joins import as_lookup, possibly_matching, within_key_ranges
 from breachlake.schema import BREACH, DATA_TYPE, ENTITIES, EXPOSURE, ORGANIZATION, USER
 from breachlake.scratch import Scratch
 from breachlake.sheet import EXPOSURE_KEY
@@ -15,58 +15,76 @@ ALREADY_STORED = "ya_guardada"
 REPEATED = "repetida"
 
 _CLAIM_KEY = [*EXPOSURE_KEY, "nombre_organizacion"]
+_CLAIM_COLUMNS = ["id_fila", *_CLAIM_KEY, "fecha_notificacion_usuario"]
 _ID_KEY = list(EXPOSURE.primary_key)
+_NOVELTY = ["brecha_nueva", "usuario_nuevo", "new_type"]
 
-# A new breach or user knows its organization by name, a stored one by id.
-_OWNER = "named_struct('nombre', nombre_organizacion, 'id', stored_owner_id)"
 
-
-def judge_claims(valid: DataFrame, entities: Entities, stored: Model | None) -> DataFrame:
+def judge_claims(valid: DataFrame, entities: Entities) -> DataFrame:
     """Decide on every claim: the rows that name one breach, user, data type and organization.
 
-    A claim has its ids, its first row's ``id_fila`` and date, and a ``motivo`` that is null if it
-    becomes an exposure. It does when its organization is that of both the breach and the user and
-    the model lacks the exposure. Only one organization can qualify, so no exposure comes twice.
+    A claim has its ids, its first row's ``id_fila`` and date, and a ``motivo`` that is null if its
+    organization is that of both the breach and the user. Only one organization can qualify, so no
+    exposure comes twice. The organization's id comes with the breach, so no row is shuffled by it.
     """
-    rows = valid.select("id_fila", *_CLAIM_KEY, "fecha_notificacion_usuario")
-    for table, values in (
-        (DATA_TYPE, {"new_type": "nueva"}),
-        (ORGANIZATION, {"new_organization": "nueva"}),
-        (BREACH, {"brecha_nueva": "nueva", "breach_owner": _OWNER}),
-        (USER, {"usuario_nuevo": "nueva", "user_owner": _OWNER}),
-    ):
-        key = table.named_in[0]
-        rows = rows.join(entities.lookup(table, key, **{table.id: "id"}, **values), key)
-
-    foreign_column = (
-        f"CASE WHEN NOT {_owns('breach_owner', 'brecha_nueva')} THEN 'codigo_brecha'"
-        f" WHEN NOT {_owns('user_owner', 'usuario_nuevo')} THEN 'codigo_usuario' END"
+    types = entities.lookup(
+        DATA_TYPE, "tipo_dato_expuesto", id_tipo_dato_expuesto="id", new_type="nueva"
+    )
+    users = entities.lookup(
+        USER,
+        "codigo_usuario",
+        id_usuario="id",
+        usuario_nuevo="nueva",
+        user_owner="nombre_organizacion",
+        user_owner_id="stored_owner_id",
     )
-    novelty = ["brecha_nueva", "usuario_nuevo", "new_type"]
-    claims = rows.groupBy(
-        *_CLAIM_KEY, *_ID_KEY, "id_organizacion", *novelty, *named(columna=foreign_column)
-    ).agg(
-        *named(
-            filas="count(*)",
-            id_fila="min(id_fila)",
-            fecha_notificacion_usuario="min_by(fecha_notificacion_usuario, id_fila)",
+    # A stored id that points to no organization must not match one that is only now given that id.
+    stored_match = "NOT new_organization AND user_owner_id <=> id_organizacion"
+    foreign_column = f"""
+        CASE WHEN NOT breach_owner <=> nombre_organizacion THEN 'codigo_brecha'
+             WHEN NOT if(usuario_nuevo, user_owner = nombre_organizacion, {stored_match})
+             THEN 'codigo_usuario' END"""
+    return (
+        valid.select(*_CLAIM_COLUMNS)
+        .join(types, "tipo_dato_expuesto")
+        .join(_owned_breaches(entities), "codigo_brecha")
+        .join(users, "codigo_usuario")
+        .groupBy(
+            *_CLAIM_KEY, *_ID_KEY, "id_organizacion", *_NOVELTY, *named(columna=foreign_column)
         )
+        .agg(
+            *named(
+                filas="count(*)",
+                id_fila="min(id_fila)",
+                fecha_notificacion_usuario="min_by(fecha_notificacion_usuario, id_fila)",
+            )
+        )
+        .selectExpr("*", f"nvl2(columna, '{OTHER_ORGANIZATION}', NULL) AS motivo")
     )
 
-    is_stored = "false"
-    if stored is not None:
-        claims = claims.join(_stored_exposures(stored, entities), _ID_KEY, "left")
-        is_stored = f"is_stored AND NOT ({' OR '.join(novelty)})"
-    reason = (
-        f"CASE WHEN columna IS NOT NULL THEN '{OTHER_ORGANIZATION}'"
-        f" WHEN {is_stored} THEN '{ALREADY_STORED}' END"
+
+def refuse_stored(claims: DataFrame, stored: Model, scratch: Scratch) -> DataFrame:
+    """Give a ``motivo`` also to those written-out ``claims`` whose exposure the model has already.
+
+    Only a claim on a stored breach, user and data type can be one. The exposure scan skips what
+    lies outside those users' ranges, and of the rest only likely matches are shuffled.
+    """
+    suspects = claims.where(f"motivo IS NULL AND NOT ({' OR '.join(_NOVELTY)})").select(*_ID_KEY)
+    nearby = within_key_ranges(stored.exposures.select(*_ID_KEY), suspects, USER.id)
+    found = possibly_matching(nearby, suspects, _ID_KEY).distinct().join(suspects, _ID_KEY, "semi")
+    marked = scratch.materialize(found.selectExpr("*", f"'{ALREADY_STORED}' AS refusal"))
+    return (
+        claims.join(marked, _ID_KEY, "left")
+        .withColumns(computed(motivo="coalesce(motivo, refusal)"))
+        .drop("refusal")
     )
-    return claims.selectExpr("*", f"{reason} AS motivo").drop("is_stored", "new_type")
 
 
 def claims_of(valid: DataFrame, stored: Model | None, scratch: Scratch) -> DataFrame:
-    """``judge_claims`` for callers that need none of the other tables."""
-    return judge_claims(valid, Entities(valid, stored, scratch, ENTITIES), stored)
+    """The judged claims for callers that need none of the other tables; ``valid`` is read once."""
+    keys = scratch.materialize(valid.select(*_CLAIM_COLUMNS))
+    claims = judge_claims(keys, Entities(keys, stored, scratch, ENTITIES))
+    return refuse_stored(scratch.materialize(claims), stored, scratch) if stored else claims
 
 
 def new_exposures(claims: DataFrame) -> DataFrame:
@@ -96,15 +114,23 @@ def rejected_rows(checked: DataFrame, claims: DataFrame, scratch: Scratch) -> Da
     )
 
 
-def _owns(owner: str, is_new: str) -> str:
-    # A stored id that points to no organization must not match one that is only now given that id.
-    stored_match = f"NOT new_organization AND {owner}.id <=> id_organizacion"
-    return f"if({is_new}, {owner}.nombre = nombre_organizacion, {stored_match})"
+def _owned_breaches(entities: Entities) -> DataFrame:
+    """The delivery's breaches, each with the id and name of its organization if that is delivered.
 
+    A new breach knows its organization by name, a stored one by id.
+    """
+    owners = entities.lookup(
+        ORGANIZATION, "breach_owner", id_organizacion="id", new_organization="nueva"
+    )
 
-def _stored_exposures(stored: Model, entities: Entities) -> DataFrame:
-    """The stored exposure keys, cut at the scan to the delivery's users and breaches if few."""
-    keys = stored.exposures.select(*_ID_KEY)
-    for table in (USER, BREACH):
-        keys = entities.prefilter(keys, table)
-    return keys.distinct().selectExpr("*", "true AS is_stored")
+    def breaches(**owner: str) -> DataFrame:
+        values = {BREACH.id: "id", "brecha_nueva": "nueva", **owner}
+        return entities.lookup(BREACH, "codigo_brecha", **values)
+
+    new = breaches(breach_owner="nombre_organizacion").where("brecha_nueva")
+    owned = new.join(owners, "breach_owner", "left")
+    if entities.count_stored(BREACH):
+        stored = breaches(id_organizacion="stored_owner_id").where("NOT brecha_nueva")
+        stored_owners = owners.where("NOT new_organization")
+        owned = owned.unionByName(stored.join(stored_owners, "id_organizacion", "left"))
+    return entities.sized_like(BREACH, owned)

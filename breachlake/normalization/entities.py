@@ -43,7 +43,7 @@ class Entities:
             scratch.spark,
             [
                 lambda: assign_positions(matched, ["tabla", "nueva"], order, scratch),
-                lambda: _highest_ids(stored, tables),
+                lambda: stored.highest_ids(tables) if stored else {},
             ],
         )
         shifts = " ".join(
@@ -59,9 +59,12 @@ class Entities:
     def count_new(self, table: Table) -> int:
         return self._sizes[table.name, True]
 
+    def count_stored(self, table: Table) -> int:
+        return self._sizes[table.name, False]
+
     def prefilter(self, stored_rows: DataFrame, table: Table) -> DataFrame:
         """Keep the rows with an id of ``table`` that the sheet names, if that needs no shuffle."""
-        if self._sizes[table.name, False] * _BYTES_PER_ID > self._broadcast_limit:
+        if self.count_stored(table) * _BYTES_PER_ID > self._broadcast_limit:
             return stored_rows
         ids = self._rows.where(f"tabla = '{table.name}' AND NOT nueva").select("id").toDF(table.id)
         return stored_rows.join(ids.hint("broadcast"), table.id, "semi")
@@ -73,8 +76,11 @@ class Entities:
         first row's sheet columns.
         """
         columns = named(**{key: "llave"}, **values)
-        rows = self._rows.where(f"tabla = '{table.name}'").select(*columns)
-        count = self._sizes[table.name, True] + self._sizes[table.name, False]
+        return self.sized_like(table, self._rows.where(f"tabla = '{table.name}'").select(*columns))
+
+    def sized_like(self, table: Table, rows: DataFrame) -> DataFrame:
+        """``rows``, one per key of ``table``, with a broadcast hint if those are few enough."""
+        count = self.count_new(table) + self.count_stored(table)
         fits = count * _BYTES_PER_LOOKUP_ROW <= self._broadcast_limit
         return rows.hint("broadcast") if fits else rows
 
@@ -124,12 +130,6 @@ def stored_keys(model: Model, tables: Sequence[Table]) -> DataFrame:
     )
 
 
-def _highest_ids(stored: Model | None, tables: Sequence[Table]) -> dict[str, int]:
-    if stored is None:
-        return {}
-    return dict(stored_keys(stored, tables).groupBy("tabla").max("id").collect())
-
-
 def _with_stored_ids(
     delivered: DataFrame, valid: DataFrame, stored: Model | None, tables: Sequence[Table]
 ) -> DataFrame:

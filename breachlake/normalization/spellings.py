@@ -8,7 +8,8 @@ from breachlake.functions.text import folded
 from breachlake.model import Model
 from breachlake.normalization.entities import stored_keys
 from breachlake.normalization.variants import spellings
-from breachlake.schema import ENTITIES, LEVELS, NAME_CATALOGS
+from breachlake.operators.joins import possibly_matching
+from breachlake.schema import ENTITIES, LEVEL_CATALOGS, LEVELS, NAME_CATALOGS
 from breachlake.scratch import Scratch
 
 _TABLES = (*NAME_CATALOGS, *ENTITIES)
@@ -22,12 +23,16 @@ def unify_spellings(rows: DataFrame, stored: Model, scratch: Scratch) -> DataFra
     """
     labeled = rows.withColumns(computed(**{c: _label_in_any_case(c) for c in sheet.LABEL_COLUMNS}))
     labeled = scratch.materialize(labeled)
-    delivered = spellings(labeled.where(sheet.IS_VALID), _TABLES).selectExpr(
-        "tabla", "valor", "true AS delivered", "first_seen"
+    delivered = scratch.materialize(
+        spellings(labeled.where(sheet.IS_VALID), _TABLES).selectExpr(
+            "tabla", "valor", "true AS delivered", "first_seen", f"{folded('valor')} AS clave"
+        )
+    )
+    known = stored_keys(stored, _TABLES).selectExpr(
+        "tabla", "llave", "false", "struct(id, '')", f"{folded('llave')} AS clave"
     )
-    known = stored_keys(stored, _TABLES).selectExpr("tabla", "llave", "false", "struct(id, '')")
     candidates = scratch.materialize(
-        delivered.union(known).selectExpr("*", f"{folded('valor')} AS clave")
+        delivered.union(possibly_matching(known, delivered, ["tabla", "clave"]))
     )
     winners = candidates.groupBy("tabla", "clave").agg(
         *named(chosen="min_by(valor, struct(delivered, first_seen))")
@@ -48,6 +53,18 @@ def unify_spellings(rows: DataFrame, stored: Model, scratch: Scratch) -> DataFra
     return labeled.select(*rows.columns)
 
 
+def with_unified_labels(stored: Model) -> Model:
+    """The model with its labels spelled as a unified sheet's, so that those find the stored ids."""
+    return stored.replacing(
+        {
+            table: stored[table].withColumns(
+                computed(**{table.natural_key: _label_in_any_case(table.natural_key)})
+            )
+            for table in LEVEL_CATALOGS
+        }
+    )
+
+
 def _label_in_any_case(value: str) -> str:
     labels = ", ".join(f"'{label.lower()}', '{label}'" for label in LEVELS)
     return f"coalesce(try_element_at(map({labels}), {folded(value)}), {value})"

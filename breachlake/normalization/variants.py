@@ -1,7 +1,7 @@
 """The distinct ways in which a sheet describes each catalog value and entity."""
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -62,8 +62,12 @@ def variants(valid: DataFrame, subjects: Sequence[Subject], scope: Sequence[str]
 
 
 def first_descriptions(valid: DataFrame, tables: Iterable[Table]) -> DataFrame:
-    """Per ``tabla`` and ``llave``, the attributes in the first valid row that names it."""
-    described = variants(valid, subjects_of(tables)).drop("filas")
+    """Per ``tabla`` and ``llave``, the attributes that its first valid row has columns for."""
+    subjects = [
+        replace(subject, attributes=tuple(a for a in subject.attributes if a in valid.columns))
+        for subject in subjects_of(tables)
+    ]
+    described = variants(valid, subjects).drop("filas")
     return first_per_key(described, ["tabla", "llave"], "id_fila").drop("id_fila")
 
 

@@ -1,12 +1,26 @@
 """Join helpers. Whatever grows with the data is broadcast only within the session's size limit."""
 
+from collections.abc import Sequence
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from breachlake.functions.expressions import balanced, named
+from breachlake.operators.frames import shuffle_partitions
 from breachlake.scratch import Scratch, materialize
 
 PUSHED_KEYS = 1000
-SALTS = 32
+PUSHED_RANGES = 256
+
+# However many keys there are, they have at most two to this power short hashes.
+SHORT_HASH_BITS = 22
+
+# The largest share of the rows that one key is expected to hold.
+HOT_SHARE = 1 / 3
+
+# Salts are hashed to tasks, so a handful would spread unevenly.
+_MIN_SALTS = 32
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -46,13 +60,43 @@ def keep_matching(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
     return rows.where(F.col(column).isin(list({row[0] for row in found})))
 
 
+def short_hash(*columns: str) -> str:
+    """SQL for a hash of ``columns`` that has few enough values to broadcast them all."""
+    return f"(hash({', '.join(columns)}) >> {32 - SHORT_HASH_BITS})"
+
+
+def possibly_matching(rows: DataFrame, keys: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """All rows whose ``columns`` occur in ``keys``, and a few others, without shuffling ``rows``.
+
+    It goes before an exact join, which then shuffles little more than the rows that match.
+    """
+    hashes = keys.select(*named(short_hash=short_hash(*columns))).distinct().hint("broadcast")
+    return rows.join(hashes, F.expr(f"{short_hash(*columns)} = short_hash"), "semi")
+
+
+def within_key_ranges(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """The rows whose integer ``column`` lies in one of a few ranges that cover all ``keys``.
+
+    Parquet skips the pages outside those ranges, which is most of a table sorted by ``column``.
+    """
+    low, high = keys.selectExpr(f"min({column})", f"max({column})").first()
+    if low is None:
+        return rows.limit(0)
+    stretch = F.expr(f"{column} DIV {(high - low) // PUSHED_RANGES + 1}L")
+    ranges = keys.groupBy(stretch).agg(F.min(column), F.max(column)).collect()
+    inside = [f"{column} >= {first}L AND {column} <= {last}L" for _, first, last in ranges]
+    return rows.where(balanced("OR", inside))
+
+
 def salted_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
     """An inner join that shares out hot keys by itself, for streams, where Spark splits none.
 
     A lookup too large to broadcast is repeated once per salt, and ``spread_by`` picks a row's salt.
+    There are enough salts for a key with ``HOT_SHARE`` of the rows to get that share of the tasks.
     """
     if is_small(lookup):
         return rows.join(lookup.hint("broadcast"), key)
-    salted = rows.selectExpr("*", f"pmod(hash({spread_by}), {SALTS}) AS salt")
-    repeated = lookup.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS salt")
+    salts = max(ceil(HOT_SHARE * shuffle_partitions(rows.sparkSession)), _MIN_SALTS)
+    salted = rows.selectExpr("*", f"pmod(hash({spread_by}), {salts}) AS salt")
+    repeated = lookup.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS salt")
     return salted.join(repeated, [key, "salt"]).drop("salt")

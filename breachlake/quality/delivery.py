@@ -1,5 +1,7 @@
 """What to know about a delivered sheet before loading it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from breachlake import sheet
@@ -10,8 +12,6 @@ from breachlake.normalization.variants import spellings, subjects_of, value_coun
 from breachlake.operators.frames import literal_table, union_all
 from breachlake.schema import DATA_TYPE, ENTITIES, NAME_CATALOGS, ORGANIZATION
 
-LABELS_IN_MESSAGE = 20
-
 
 def with_every_column(counts: DataFrame, columns: list[str]) -> DataFrame:
     """Add a count of zero for each column, so that a summary lists those without values too."""
@@ -44,18 +44,27 @@ def label_summary(rows: DataFrame) -> DataFrame:
     """Per label column: the rows whose value has no level, those values, and whether it passes."""
     listed = "array_join(sort_array(collect_list(valor)), ', ')"
     return (
-        with_every_column(_unknown_labels(rows), sheet.LABEL_COLUMNS)
+        with_every_column(unknown_labels(rows), sheet.LABEL_COLUMNS)
         .groupBy("columna")
         .agg(*named(filas="sum(filas)", desconocidos=f"if(count(valor) > 0, {listed}, NULL)"))
         .selectExpr("*", "filas = 0 AS pasa")
     )
 
 
-def describe_unknown_labels(rows: DataFrame) -> str | None:
-    """A message that names a sheet's unknown labels, or the first of very many; None if none."""
-    found = _unknown_labels(rows).orderBy("columna", "valor").take(LABELS_IN_MESSAGE + 1)
-    names = [f"{row.columna}: {row.valor!r}" for row in found[:LABELS_IN_MESSAGE]]
-    return ", ".join(names + ["and more"] * (len(found) > LABELS_IN_MESSAGE)) or None
+def unknown_labels(rows: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Every ``valor`` of a label ``columna`` without a level, with its ``filas`` and first row."""
+    counted = value_counts(rows.where(sheet.HAS_UNKNOWN_LABEL), sheet.LABEL_COLUMNS, scope)
+    return counted.where(f"NOT {LABEL.accepts('valor')}")
+
+
+def describe_labels(unknown: DataFrame) -> str | None:
+    """A headline for ``unknown_labels``: each column's first and how many follow; None if none."""
+    firsts = unknown.groupBy("columna").agg(*named(valor="min(valor)", more="count(*) - 1"))
+    headlines = [
+        f"{column}: {value!r}" + (f" and {more} more" if more else "")
+        for column, value, more in sorted(firsts.collect())
+    ]
+    return ", ".join(headlines) or None
 
 
 def conflicts(valid: DataFrame) -> DataFrame:
@@ -120,8 +129,3 @@ def folded_names(rows: DataFrame) -> DataFrame:
             *named(nombre="min_by(valor, first_seen)", grafias="count(*)", apariciones="sum(filas)")
         )
     )
-
-
-def _unknown_labels(rows: DataFrame) -> DataFrame:
-    suspects = rows.where(sheet.HAS_UNKNOWN_LABEL)
-    return value_counts(suspects, sheet.LABEL_COLUMNS).where(f"NOT {LABEL.accepts('valor')}")

@@ -10,14 +10,21 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from breachlake import defaults
 from breachlake.functions.delimited import COMMA, SEMICOLON, ExportDialect
+from breachlake.loading import loads
 from breachlake.model import Model
-from breachlake.operators.frames import literal_table
+from breachlake.operators.frames import literal_table, union_all
 from breachlake.reports import backfill, critical, history, indicators, sql_api, views
+from breachlake.reports.database import (
+    list_contents,
+    measure_objects,
+    publish_database,
+    refresh_tables,
+)
 from breachlake.scratch import output_folder
 from breachlake.session import concurrently
 from breachlake.sources.exports import export_csv, exported
+from breachlake.sources.store import TableStore
 from breachlake.sources.tables import read_sheet
 
 log = logging.getLogger(__name__)
@@ -26,7 +33,7 @@ log = logging.getLogger(__name__)
 def critical_breaches_report(
     spark: SparkSession,
     data_dir: str,
-    reference_date: date | None = defaults.REPORT_DATE,
+    reference_date: date | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Rank and export the severe breaches of the last year that exposed critical data.
@@ -40,13 +47,13 @@ def critical_breaches_report(
 def user_history_report(
     spark: SparkSession,
     data_dir: str,
-    user_code: str | None = defaults.USER_CODE,
+    user_code: str | None,
     output: str | None = None,
 ) -> DataFrame:
     """Export which breaches exposed which data of one user; an unknown code logs a notice."""
     model = Model.from_folder(spark, data_dir)
     rows = history.user_history(model, user_code)
-    report = exported(rows, output_folder(spark, output, "user-history"))
+    report = exported(rows, output_folder(spark, output, "user-history"), personal=True)
     if report.isEmpty() and (notice := history.unknown_user_notice(model, user_code)):
         log.warning("%s", notice)
     return report
@@ -55,15 +62,15 @@ def user_history_report(
 def critical_breaches_backfill(
     spark: SparkSession,
     data_dir: str,
-    first_month: date = defaults.BACKFILL_FIRST_MONTH,
-    last_month: date = defaults.BACKFILL_LAST_MONTH,
+    first_month: date,
+    last_month: date,
 ) -> DataFrame:
     """Summarize the critical breaches report as of every month end in a period."""
     return backfill.month_end_summaries(Model.from_folder(spark, data_dir), first_month, last_month)
 
 
 def critical_notification_list(
-    spark: SparkSession, data_dir: str, reference_date: date | None = defaults.REPORT_DATE
+    spark: SparkSession, data_dir: str, reference_date: date | None = None
 ) -> DataFrame:
     """List the users of the reported breaches, their exposed data and the notices still owed."""
     return critical.users_to_notify(Model.from_folder(spark, data_dir), reference_date)
@@ -72,15 +79,15 @@ def critical_notification_list(
 def compare_report_exports(
     spark: SparkSession,
     data_dir: str,
-    earlier_date: date = defaults.REPORT_DATE,
-    later_date: date = defaults.FOLLOW_UP_DATE,
+    earlier_date: date,
+    later_date: date | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Export the report for two dates, one in each dialect, and reconcile what the files hold."""
     model = Model.from_folder(spark, data_dir)
     folder = output_folder(spark, output, "report-exports")
 
-    def through_files(name: str, day: date, dialect: ExportDialect) -> DataFrame:
+    def through_files(name: str, day: date | None, dialect: ExportDialect) -> DataFrame:
         report = critical.critical_breaches(model, day)
         return export_csv(report, f"{folder}/{name}", dialect).rows()
 
@@ -99,7 +106,7 @@ def user_histories_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_request_status(
     spark: SparkSession,
     data_dir: str,
-    direct_requests: Sequence[str] = (defaults.DIRECT_REQUEST_CODE,),
+    direct_requests: Sequence[str] = (),
 ) -> DataFrame:
     """Say for each user code in the sheet or requested directly whether the user exists."""
     direct = literal_table(spark, "codigo_usuario string", [(code,) for code in direct_requests])
@@ -125,9 +132,7 @@ def exposed_critical(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.with_critical_flag(indicators.all_breach_ids(model), model)
 
 
-def breach_card(
-    spark: SparkSession, data_dir: str, breach_code: str = defaults.BREACH_CODE
-) -> DataFrame:
+def breach_card(spark: SparkSession, data_dir: str, breach_code: str) -> DataFrame:
     """Look up one breach by its code and give its three indicators."""
     return indicators.indicators_of(Model.from_folder(spark, data_dir), breach_code)
 
@@ -142,9 +147,7 @@ def breach_detail_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.offer_view(Model.from_folder(spark, data_dir), views.BREACH_VIEW)
 
 
-def exposure_view_for_user(
-    spark: SparkSession, data_dir: str, user_code: str | None = defaults.USER_CODE
-) -> DataFrame:
+def exposure_view_for_user(spark: SparkSession, data_dir: str, user_code: str | None) -> DataFrame:
     """Select one user's rows of the exposure detail view."""
     model = Model.from_folder(spark, data_dir)
     return views.exposure_detail(history.narrowed_to(model, history.find_users(model, user_code)))
@@ -191,7 +194,7 @@ def sql_breach_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sql_critical_breaches(
-    spark: SparkSession, data_dir: str, reference_date: date | None = defaults.LEAP_DAY
+    spark: SparkSession, data_dir: str, reference_date: date | None = None
 ) -> DataFrame:
     """Install the critical breaches report as a SQL table function and call it with a date."""
     sql_api.install_report(Model.from_folder(spark, data_dir))
@@ -199,9 +202,42 @@ def sql_critical_breaches(
 
 
 def sql_user_history_any_case(
-    spark: SparkSession, data_dir: str, user_code: str | None = defaults.USER_CODE.lower()
+    spark: SparkSession, data_dir: str, user_code: str | None
 ) -> DataFrame:
     """Install the user history as a SQL table function and call it with a code in any case."""
     sql_api.install_history(Model.from_folder(spark, data_dir))
     call = f"SELECT * FROM {sql_api.ANY_CASE_HISTORY_FUNCTION}(:code)"
     return spark.sql(call, {"code": user_code})
+
+
+def sql_user_history_notice(
+    spark: SparkSession, data_dir: str, user_codes: Sequence[str | None]
+) -> DataFrame:
+    """Answer each code from SQL with the user's history, or with a notice if there is no user."""
+    sql_api.install_history(Model.from_folder(spark, data_dir))
+    call = f"SELECT string(:code) AS codigo_solicitado, * FROM {sql_api.NOTICE_FUNCTION}(:code)"
+    return union_all(spark.sql(call, {"code": code}) for code in dict.fromkeys(user_codes))
+
+
+def publish_model_database(
+    spark: SparkSession,
+    data_dir: str,
+    user_code: str | None,
+    reference_date: date | None = None,
+    output: str | None = None,
+    database: str = "brechas",
+) -> DataFrame:
+    """Publish a copy of the model with its views and routines, and merge the sheet into it.
+
+    A new session measures each object before and after the merge, with the given code and date.
+    """
+    store = TableStore(spark, output_folder(spark, output, "published-model"))
+    loads.copy_model(store, data_dir)
+    publish_database(store, database)
+    log.info("%s holds %s", database, ", ".join(list_contents(spark.newSession(), database)))
+    before = measure_objects(spark.newSession(), database, reference_date, user_code)
+    loads.merge_sheet(store, read_sheet(spark, data_dir))
+    refresh_tables(store, database)
+    after = measure_objects(spark.newSession(), database, reference_date, user_code)
+    measures = [(name, before[name], after[name]) for name in before]
+    return literal_table(spark, "objeto string, antes bigint, despues bigint", measures)

@@ -1,88 +1,206 @@
 """The model, its views and its reports for people and programs that speak SQL.
 
 The routines are Spark SQL functions. The optimizer inlines them, so calling one for every row
-becomes a join, and their arguments reach the scans as filters.
+becomes a join, and their arguments reach the scans as filters. They are installed in a session,
+or in a database whose tables they then read.
 """
 
+from collections.abc import Iterable
+from dataclasses import dataclass
+
 from pyspark.sql import SparkSession
 
-from breachlake.functions.expressions import DAYS_TO_DETECTION, IS_CRITICAL_DATA, in_year_ending
-from breachlake.functions.text import folded
+from breachlake import schema
+from breachlake.functions.expressions import (
+    DAYS_TO_DETECTION,
+    IS_CRITICAL_DATA,
+    IS_SEVERE,
+    in_year_ending,
+)
+from breachlake.functions.text import ascii_lower, folded
 from breachlake.model import Model
-from breachlake.reports import critical, views
-from breachlake.reports.history import HISTORY_COLUMNS
-from breachlake.schema import BREACH, EXPOSURE, TABLES, USER
+from breachlake.operators.joins import short_hash
+from breachlake.reports import views
+from breachlake.reports.critical import REPORT_COLUMNS
+from breachlake.reports.history import HISTORY_COLUMNS, NO_CODE, NOTICE
+from breachlake.schema import DETECTION_COPY, Table
 
 # The names by which SQL clients call the routines.
 DAYS_FUNCTION = "fn_dias_hasta_deteccion"
 USERS_FUNCTION = "fn_usuarios_afectados_brecha"
 CRITICAL_FUNCTION = "fn_brecha_expuso_dato_critico"
+CARD_FUNCTION = "sp_indicadores_brecha"
 REPORT_FUNCTION = "sp_brechas_criticas_ultimo_anio"
 HISTORY_FUNCTION = "sp_historial_exposicion_usuario"
 ANY_CASE_HISTORY_FUNCTION = "sp_historial_exposicion_usuario_flexible"
+NOTICE_FUNCTION = "sp_historial_o_aviso"
+
+# A session's view of ``Model.dated_exposures``.
+_DATED_VIEW = "v_exposicion_fechada"
+
+_BREACH = schema.BREACH.id
+_CHRONOLOGICAL = """ORDER BY fecha_notificacion_usuario NULLS LAST, codigo_brecha,
+    nombre_tipo_dato_expuesto, nombre_organizacion"""
+
+
+@dataclass(frozen=True)
+class Routines:
+    """Defines routines in ``database``, or in the session without one, replacing earlier ones."""
+
+    spark: SparkSession
+    database: str | None = None
+
+    def define_indicators(self) -> None:
+        """The three indicators as scalar functions of a breach id.
+
+        Two of them unpack the same subquery, so a statement that calls both reads the exposures
+        once. A constant id, or a filter on the id, reaches that scan.
+        """
+        days = f"""
+            SELECT max({DAYS_TO_DETECTION}) FROM {self[schema.BREACH]} WHERE {_BREACH} = brecha"""
+        packed = f"""coalesce((
+            SELECT max(2 * usuarios_afectados + int(expuso_dato_critico))
+            FROM ({self._impact(self._dated_exposures)}) WHERE {_BREACH} = brecha), 0)"""
+        self._define(f"{DAYS_FUNCTION}(brecha bigint) RETURNS int", f"({days})")
+        self._define(f"{USERS_FUNCTION}(brecha bigint) RETURNS int", f"int({packed} DIV 2)")
+        self._define(f"{CRITICAL_FUNCTION}(brecha bigint) RETURNS boolean", f"{packed} % 2 = 1")
+
+    def define_card(self) -> None:
+        """The indicators as a table function of a breach code, which reads only that breach."""
+        own = f"(SELECT * FROM {self._dated_exposures} WHERE {_within(_BREACH, 'wanted')})"
+        body = f"""
+            WITH wanted AS (SELECT * FROM {self[schema.BREACH]} WHERE codigo_brecha = codigo)
+            SELECT codigo_brecha, {DAYS_TO_DETECTION} AS dias_hasta_deteccion,
+                   int(coalesce(usuarios_afectados, 0)) AS usuarios_afectados,
+                   coalesce(expuso_dato_critico, false) AS expuso_dato_critico
+            FROM wanted LEFT JOIN ({self._impact(own)}) USING ({_BREACH})"""
+        self._define(f"{CARD_FUNCTION}(codigo string) RETURNS TABLE", body)
+
+    def define_report(self) -> None:
+        """The critical breaches report as a table function of its date; none or null is today.
+
+        Files that date their exposures outside the year are skipped, and the short hashes of the
+        candidate breaches drop nearly all other exposures before the first shuffle.
+        """
+        day = "coalesce(fecha, current_date())"
+        body = f"""
+            WITH candidates AS (
+                SELECT * FROM {self[schema.BREACH]}
+                SEMI JOIN (SELECT * FROM {self[schema.SEVERITY]} WHERE {IS_SEVERE})
+                    USING (id_severidad_incidente)
+                WHERE {in_year_ending("fecha_deteccion_brecha", day)}
+            ), relevant AS (
+                {_possibly_matching(self._dated_exposures, "candidates", _BREACH)}
+                WHERE {DETECTION_COPY} IS NULL OR {in_year_ending(DETECTION_COPY, day)}
+            )
+            SELECT {", ".join(REPORT_COLUMNS)}
+            FROM ({self._impact("relevant")})
+            JOIN candidates USING ({_BREACH})
+            JOIN {self[schema.ORGANIZATION]} USING (id_organizacion)
+            JOIN {self[schema.VECTOR]} USING (id_vector_ataque)
+            WHERE expuso_dato_critico
+            ORDER BY usuarios_afectados DESC, codigo_brecha"""
+        self._define(f"{REPORT_FUNCTION}(fecha date DEFAULT NULL) RETURNS TABLE", body)
+
+    def define_history(self, name: str, any_case: bool) -> None:
+        """A user's history as a table function of the code; ``any_case`` ignores accents too."""
+        body = f"WITH {self._history(any_case)} SELECT * FROM history {_CHRONOLOGICAL}"
+        self._define(f"{name}(codigo string) RETURNS TABLE", body)
+
+    def define_history_or_notice(self) -> None:
+        """The history for a code in any case, or one row with a ``mensaje`` if no user has it."""
+        body = f"""
+            WITH {self._history(any_case=True)}, notice AS (
+                SELECT concat('{NOTICE}', coalesce(codigo, '{NO_CODE}')) AS mensaje
+                FROM (SELECT count(*) AS found FROM users) WHERE found = 0
+            )
+            SELECT string(NULL) AS mensaje, * FROM history
+            UNION ALL SELECT mensaje{", NULL" * len(HISTORY_COLUMNS)} FROM notice
+            {_CHRONOLOGICAL}"""
+        self._define(f"{NOTICE_FUNCTION}(codigo string) RETURNS TABLE", body)
+
+    def __getitem__(self, table: Table) -> str:
+        return f"{self.database}.{table.name}" if self.database else table.name
+
+    @property
+    def _dated_exposures(self) -> str:
+        return self[schema.DATED_EXPOSURE] if self.database else _DATED_VIEW
+
+    def _impact(self, exposures: str) -> str:
+        """Both indicators per breach. Grouping by user first spreads a huge breach over tasks."""
+        return f"""
+            SELECT {_BREACH}, count(*) AS usuarios_afectados,
+                   bool_or(critical) AS expuso_dato_critico
+            FROM (SELECT {_BREACH}, bool_or({IS_CRITICAL_DATA}) AS critical
+                  FROM {exposures}
+                  LEFT JOIN {self[schema.DATA_TYPE]} USING (id_tipo_dato_expuesto)
+                  LEFT JOIN {self[schema.CATEGORY]} USING (id_categoria_sensibilidad)
+                  GROUP BY {_BREACH}, id_usuario)
+            GROUP BY {_BREACH}"""
+
+    def _history(self, any_case: bool) -> str:
+        """The relations ``users``, who have the code ``codigo``, and their unordered ``history``.
+
+        The range of their ids reaches the exposure scan. The rebalance makes the sort that follows
+        sample the few rows found instead of running the scan again.
+        """
+        matches = may_match = "codigo_usuario = codigo"
+        if any_case:
+            matches = f"{folded('codigo_usuario')} = {folded('codigo')}"
+            # Spark pushes down nothing that depends on a full fold, so ASCII alone sets the range.
+            may_match = (
+                "octet_length(codigo_usuario || codigo) > length(codigo_usuario || codigo)"
+                f" OR {ascii_lower('codigo_usuario')} = {ascii_lower('codigo')}"
+            )
+        return f"""
+            possible AS (SELECT * FROM {self[schema.USER]} WHERE {may_match}),
+            users AS (SELECT id_usuario FROM {self[schema.USER]} WHERE {matches}),
+            own AS (
+                {_possibly_matching(self[schema.EXPOSURE], "possible", "id_usuario")}
+                WHERE {_within("id_usuario", "possible")}
+            ), history AS (
+                SELECT /*+ REBALANCE */ {", ".join(HISTORY_COLUMNS)}
+                FROM own
+                SEMI JOIN users USING (id_usuario)
+                JOIN {self[schema.ORGANIZATION]} USING (id_organizacion)
+                JOIN {self[schema.BREACH]} USING ({_BREACH})
+                JOIN {self[schema.DATA_TYPE]} USING (id_tipo_dato_expuesto)
+                JOIN {self[schema.CATEGORY]} USING (id_categoria_sensibilidad)
+            )"""
+
+    def _define(self, signature: str, body: str) -> None:
+        kind = f"FUNCTION {self.database}." if self.database else "TEMPORARY FUNCTION "
+        self.spark.sql(f"CREATE OR REPLACE {kind}{signature} RETURN {body}")
 
 
 def install(model: Model) -> None:
     """Offer the ten tables, both detail views and all routines, replacing earlier ones."""
-    for table in TABLES:
-        model[table].createOrReplaceTempView(table.name)
+    _offer(model, schema.TABLES)
     for view in views.VIEWS:
         views.offer_view(model, view)
     install_indicators(model)
     install_report(model)
     install_history(model)
+    Routines(model.spark).define_card()
 
 
 def install_indicators(model: Model) -> None:
     """The three indicators as scalar functions of a breach id."""
-    model.breaches.createOrReplaceTempView(BREACH.name)
-    model.exposures.createOrReplaceTempView(EXPOSURE.name)
-    critical_exposures = model.with_sensitivity(model.exposures).where(IS_CRITICAL_DATA)
-    critical_exposures.createOrReplaceTempView("v_exposicion_critica")
-    for name, result, value, source in (
-        (DAYS_FUNCTION, "int", f"max({DAYS_TO_DETECTION})", BREACH.name),
-        (USERS_FUNCTION, "int", "count(DISTINCT id_usuario)", EXPOSURE.name),
-        (CRITICAL_FUNCTION, "boolean", "count(*) > 0", "v_exposicion_critica"),
-    ):
-        body = f"(SELECT {value} FROM {source} WHERE id_brecha_seguridad = brecha)"
-        _define(model.spark, f"{name}(brecha bigint) RETURNS {result}", body)
+    _offer(model, [schema.BREACH, schema.DATED_EXPOSURE]).define_indicators()
 
 
 def install_report(model: Model) -> None:
     """The critical breaches report as a table function of its date; none or null means today."""
-    ever_critical = critical.critical_among(model, critical.severe_breaches(model))
-    critical.as_report(model, ever_critical).createOrReplaceTempView("v_brecha_critica")
-    in_window = in_year_ending("fecha_deteccion_brecha", "coalesce(fecha, current_date())")
-    _define(
-        model.spark,
-        f"{REPORT_FUNCTION}(fecha date DEFAULT NULL) RETURNS TABLE",
-        f"SELECT * FROM v_brecha_critica WHERE {in_window}"
-        " ORDER BY usuarios_afectados DESC, codigo_brecha",
-    )
+    parents = [schema.BREACH, schema.SEVERITY, schema.ORGANIZATION, schema.VECTOR]
+    _offer(model, [*parents, schema.DATED_EXPOSURE]).define_report()
 
 
 def install_history(model: Model) -> None:
-    """A user's history as table functions of the code: one exact, one blind to case and accents."""
-    model.users.createOrReplaceTempView(USER.name)
-    histories = views.describe_exposures(model, model.exposures).select(USER.id, *HISTORY_COLUMNS)
-    histories.createOrReplaceTempView("v_historial")
-    for name, matches in (
-        (HISTORY_FUNCTION, "codigo_usuario = codigo"),
-        (ANY_CASE_HISTORY_FUNCTION, f"{folded('codigo_usuario')} = {folded('codigo')}"),
-    ):
-        # The optimizer cannot know that few users match. Their 16-bit hashes are few for certain,
-        # so those are broadcast to drop nearly all other exposures before anything is shuffled.
-        users = f"FROM {USER.name} WHERE {matches}"
-        body = f"""
-            SELECT /*+ BROADCAST(hashes) */ {", ".join(HISTORY_COLUMNS)}
-            FROM v_historial
-            SEMI JOIN (SELECT DISTINCT hash(id_usuario) >> 16 AS short_hash {users}) AS hashes
-                   ON hash(id_usuario) >> 16 = short_hash
-            SEMI JOIN (SELECT id_usuario {users}) USING (id_usuario)
-            ORDER BY fecha_notificacion_usuario NULLS LAST, codigo_brecha,
-                     nombre_tipo_dato_expuesto, nombre_organizacion
-        """
-        _define(model.spark, f"{name}(codigo string) RETURNS TABLE", body)
+    """A user's history as table functions of the code: exact, in any case, and with a notice."""
+    routines = _offer(model, [schema.USER, schema.BREACH, schema.ORGANIZATION, schema.EXPOSURE])
+    routines.define_history(HISTORY_FUNCTION, any_case=False)
+    routines.define_history(ANY_CASE_HISTORY_FUNCTION, any_case=True)
+    routines.define_history_or_notice()
 
 
 def installed_routines(spark: SparkSession) -> list[str]:
@@ -90,5 +208,29 @@ def installed_routines(spark: SparkSession) -> list[str]:
     return sorted(row.function for row in spark.sql("SHOW USER FUNCTIONS 'fn_*|sp_*'").collect())
 
 
-def _define(spark: SparkSession, signature: str, body: str) -> None:
-    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURN {body}")
+def _offer(model: Model, tables: Iterable[Table]) -> Routines:
+    """Make ``tables``, and the two that give an exposure its level, views of the session."""
+    for table in {*tables, schema.DATA_TYPE, schema.CATEGORY}:
+        if table is schema.DATED_EXPOSURE:
+            model.dated_exposures.createOrReplaceTempView(_DATED_VIEW)
+        else:
+            model.for_join(table).createOrReplaceTempView(table.name)
+    return Routines(model.spark)
+
+
+def _within(column: str, relation: str) -> str:
+    """A condition that ``column`` lies in the range that it has in ``relation``."""
+    # Spark would merge a min and a max into one struct, whose fields it cannot give to Parquet.
+    low, high = (
+        f"(SELECT {column} FROM {relation} ORDER BY 1 {direction} NULLS LAST LIMIT 1)"
+        for direction in ("ASC", "DESC")
+    )
+    return f"{column} >= {low} AND {column} <= {high}"
+
+
+def _possibly_matching(rows: str, keys: str, column: str) -> str:
+    """``joins.possibly_matching`` as a query."""
+    return f"""
+        SELECT /*+ BROADCAST(hashes) */ * FROM {rows}
+        SEMI JOIN (SELECT DISTINCT {short_hash(column)} AS short_hash FROM {keys}) AS hashes
+            ON {short_hash(column)} = short_hash"""

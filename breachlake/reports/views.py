@@ -5,11 +5,44 @@ from pyspark.sql import functions as F
 
 from breachlake.functions.expressions import DAYS_TO_DETECTION
 from breachlake.model import Model
+from breachlake.operators.joins import keep_matching, possibly_matching
+from breachlake.schema import BREACH, EXPOSURE, ORGANIZATION, USER
+from breachlake.scratch import checkpointed
 
 # The names by which SQL clients read the views.
 EXPOSURE_VIEW = "v_exposicion_detalle"
 BREACH_VIEW = "v_brecha_detalle"
 
+EXPOSURE_DETAIL = (
+    "codigo_usuario",
+    "pseudonimo_usuario",
+    "codigo_brecha",
+    "nombre_organizacion",
+    "nombre_tipo_dato_expuesto",
+    "nombre_categoria_sensibilidad",
+    "nivel_categoria_sensibilidad",
+    "fecha_deteccion_brecha",
+    "fecha_notificacion_usuario",
+)
+BREACH_DETAIL = (
+    "id_brecha_seguridad",
+    "codigo_brecha",
+    "nombre_organizacion",
+    "nombre_sector_economico",
+    "pais_organizacion",
+    "nombre_vector_ataque",
+    "nombre_severidad_incidente",
+    "nivel_severidad_incidente",
+    "fecha_ocurrencia_brecha",
+    "fecha_deteccion_brecha",
+    f"{DAYS_TO_DETECTION} AS dias_hasta_deteccion",
+    "registros_afectados_total_brecha",
+    "costo_estimado_total_brecha",
+)
+
+# How much the stretch of breaches grows while it holds too few of the first rows.
+_WIDENING = 32
+
 
 def describe_exposures(model: Model, exposures: DataFrame) -> DataFrame:
     """Join breach, data type, category and the exposure's own organization to ``exposures``."""
@@ -22,17 +55,7 @@ def describe_exposures(model: Model, exposures: DataFrame) -> DataFrame:
 def exposure_detail(model: Model) -> DataFrame:
     """Every exposure with its user, breach, organization, data type and category."""
     with_user = model.exposures.join(model.users.drop("id_organizacion"), "id_usuario")
-    return describe_exposures(model, with_user).select(
-        "codigo_usuario",
-        "pseudonimo_usuario",
-        "codigo_brecha",
-        "nombre_organizacion",
-        "nombre_tipo_dato_expuesto",
-        "nombre_categoria_sensibilidad",
-        "nivel_categoria_sensibilidad",
-        "fecha_deteccion_brecha",
-        "fecha_notificacion_usuario",
-    )
+    return describe_exposures(model, with_user).select(*EXPOSURE_DETAIL)
 
 
 def describe_breaches(model: Model) -> DataFrame:
@@ -49,21 +72,7 @@ def describe_breaches(model: Model) -> DataFrame:
 
 def breach_detail(model: Model) -> DataFrame:
     """Every breach with its organization, sector, country, vector, severity and days undetected."""
-    return describe_breaches(model).selectExpr(
-        "id_brecha_seguridad",
-        "codigo_brecha",
-        "nombre_organizacion",
-        "nombre_sector_economico",
-        "pais_organizacion",
-        "nombre_vector_ataque",
-        "nombre_severidad_incidente",
-        "nivel_severidad_incidente",
-        "fecha_ocurrencia_brecha",
-        "fecha_deteccion_brecha",
-        f"{DAYS_TO_DETECTION} AS dias_hasta_deteccion",
-        "registros_afectados_total_brecha",
-        "costo_estimado_total_brecha",
-    )
+    return describe_breaches(model).selectExpr(*BREACH_DETAIL)
 
 
 VIEWS = {EXPOSURE_VIEW: exposure_detail, BREACH_VIEW: breach_detail}
@@ -82,7 +91,26 @@ def longest_undetected(model: Model, count: int) -> DataFrame:
 
 
 def first_sheet_rows(model: Model, count: int) -> DataFrame:
-    """The main columns of the sheet's first rows by breach and user, rebuilt from the model."""
+    """The main columns of the sheet's first rows by breach and user, rebuilt from the model.
+
+    Only the breaches with the lowest codes are joined, and more of them until enough rows exist.
+    """
+    codes = model.breaches.select("codigo_brecha")
+    stretch = max(count, 1)
+    while True:
+        lowest = codes.orderBy("codigo_brecha").limit(stretch)
+        last, taken = lowest.selectExpr("max(codigo_brecha)", "count(*)").first()
+        breaches = model.breaches.where(F.coalesce(F.col("codigo_brecha") <= last, F.lit(True)))
+        exposures = keep_matching(model.exposures, breaches, BREACH.id)
+        parents = {t: possibly_matching(model[t], exposures, [t.id]) for t in (USER, ORGANIZATION)}
+        part = model.replacing({BREACH: breaches, EXPOSURE: exposures, **parents})
+        rows = checkpointed(_first_rows(part, count))
+        if taken < stretch or rows.count() == count:
+            return rows
+        stretch *= _WIDENING
+
+
+def _first_rows(model: Model, count: int) -> DataFrame:
     return (
         exposure_detail(model)
         .select(

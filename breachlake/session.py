@@ -8,6 +8,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from breachlake.scratch import shared_folder
+
 # One breach, user or organization can hold a third of a table. Adaptive execution splits such a
 # key over many join tasks, but by default not when an aggregation on the same key follows.
 SKEW_DEFAULTS = {
@@ -35,6 +37,12 @@ def build_session(
     return spark
 
 
+def prepare_session(spark: SparkSession) -> None:
+    """Apply the defaults, and fail now if a cluster lacks the shared folder that big data needs."""
+    apply_defaults(spark)
+    shared_folder(spark)
+
+
 def apply_defaults(spark: SparkSession, defaults: Mapping[str, str] = SKEW_DEFAULTS) -> None:
     """Set each of ``defaults`` that the owner of the session has not set."""
     for key, value in defaults.items():

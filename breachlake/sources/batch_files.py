@@ -5,13 +5,10 @@ A batch file is either a plain text file or, so that many tasks can write it, a
 """
 
 import re
-from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
@@ -20,7 +17,7 @@ from breachlake.filesystem import Location
 from breachlake.functions.expressions import named
 from breachlake.functions.text import BYTE_ORDER_MARK
 from breachlake.operators.frames import first_per_key, literal_table, shuffle_partitions
-from breachlake.operators.joins import keep_matching
+from breachlake.operators.joins import estimated_bytes, keep_matching
 from breachlake.scratch import Scratch
 
 LINES_SCHEMA = "archivo string, num_linea bigint, linea string"
@@ -28,28 +25,13 @@ LINES_SCHEMA = "archivo string, num_linea bigint, linea string"
 MIN_CHUNK_LINES = 5_000
 MAX_CHUNK_LINES = 1_000_000
 
-# At Spark's usual split size this covers 250 TB of text in one load; beyond it lines are shuffled.
-MAX_BROADCAST_SPLITS = 2_000_000
+# The stored size up to which the table of splits is broadcast, which spares the lines a shuffle.
+SPLITS_BROADCAST_BYTES = 32 * 2**20
 
-_CHUNK_PATH = re.compile(r"archivo=([^/]+)/desde=(-?\d+)/[^/]+")
+_CHUNK_PATH = r"r'\Aarchivo=([^/]+)/desde=(-?\d+)/[^/]+\z'"
 
-
-class _Split(NamedTuple):
-    """The lines that one task read from one file, and where the first (``start``) stands."""
-
-    path: str
-    block: int
-    start: int
-    archivo: str
-    first_number: int
-    first_row: int
-    opens_file: bool
-
-
-_SPLITS_SCHEMA = (
-    "path string, block bigint, start bigint, archivo string, first_number bigint, "
-    "first_row bigint, opens_file boolean"
-)
+# Hidden files that writers leave beside the data.
+_MARKER = re.compile(r"(.*/)?(_SUCCESS|\..*\.crc)")
 
 
 @dataclass(frozen=True)
@@ -100,61 +82,84 @@ def write_batch_files(lines: DataFrame, folder: str, chunk_lines: int | None = N
     )
 
 
+class NumberedText:
+    """Text from ``read_text`` or ``stream_text``, with any columns added to it, written once.
+
+    Every split of a file counts its own lines, and a small table of the splits shifts those
+    numbers, so the lines stay where they are. ``listed`` paths that gave no line are empty files.
+    """
+
+    def __init__(self, text: DataFrame, folder: str, scratch: Scratch, listed: Sequence[str] = ()):
+        self._rows = scratch.materialize(
+            text.selectExpr("*", "monotonically_increasing_id() AS place")
+        )
+        paths = literal_table(scratch.spark, "path string", [(path,) for path in listed])
+        counted = (
+            self._rows.select("path", "block", "place", "linea")
+            .union(paths.selectExpr("path", "0L", "NULL", "NULL"))
+            .groupBy("path", "block")
+            .agg(*named(start="min(place)", size="count(place)", opening="min_by(linea, place)"))
+        )
+        root = Location(scratch.spark, folder).absolute()
+        self._splits = scratch.materialize(_placed(counted, root))
+
+    def lines(self) -> DataFrame:
+        """The rows with ``archivo``, ``num_linea`` and ``id_fila``, their place in all the files.
+
+        ``opens_file`` marks each file's first line, and ``opening`` is that line's ``linea``.
+        """
+        return self._numbered(self._rows)
+
+    def first_lines(self, where: str = "true") -> DataFrame:
+        """Of ``lines``, the first of each file that meets a condition on its ``opening``.
+
+        An empty file has one too, with only its name and number.
+        """
+        firsts = self._splits.where(f"is_first AND ({where})")
+        places = firsts.where("size > 0").selectExpr("start AS place")
+        empty = firsts.where("size = 0").selectExpr("archivo", "1L AS num_linea")
+        found = self._numbered(keep_matching(self._rows, places, "place"))
+        return found.unionByName(empty, allowMissingColumns=True)
+
+    def _numbered(self, rows: DataFrame) -> DataFrame:
+        fits = estimated_bytes(self._splits) <= SPLITS_BROADCAST_BYTES
+        splits = self._splits.hint("broadcast") if fits else self._splits
+        return rows.join(splits, F.expr("split = xxhash64(path, block)")).selectExpr(
+            "first_row + place - start AS id_fila",
+            "archivo",
+            "first_number + place - start AS num_linea",
+            "is_first AND place = start AS opens_file",
+            "opening",
+            *(column for column in rows.columns if column not in ("path", "block", "place")),
+        )
+
+
 def read_batch_files(spark: SparkSession, folder: str, scratch: Scratch) -> BatchFiles:
     """All batch files under ``folder``, each named by its path within it; one file will do too."""
-    text = _text_with_origin(spark.read, folder)
-    return number_lines(text, folder, scratch, listed=text.inputFiles())
+    text = read_text(spark, folder)
+    numbered = NumberedText(text, folder, scratch, text.inputFiles())
+    columns = ["archivo", "num_linea", "linea"]
+    first_lines = scratch.materialize(numbered.first_lines().select(*columns))
+    return BatchFiles(numbered.lines().select("id_fila", *columns), first_lines)
 
 
-def stream_batch_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The text of batch files as they are moved, whole, into ``folder``, for ``number_lines``."""
-    return _text_with_origin(spark.readStream, folder)
+def read_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ``linea`` of the files under ``folder``, with its ``path`` and its split's ``block``."""
+    return _text_with_origin(spark.read, folder)
 
 
-def number_lines(
-    text: DataFrame, folder: str, scratch: Scratch, listed: Sequence[str] = ()
-) -> BatchFiles:
-    """Give each line read from ``folder`` its file and number, without shuffling the lines.
+def stream_text(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+    """Like ``read_text``, as files are moved, whole, into ``folder``.
 
-    Every split counts its own lines, and one count per split is gathered to shift those numbers.
-    ``listed`` paths that gave no line are the empty files.
+    ``max_files`` bounds a micro-batch. It suits plain files only, as it could part a file's chunks.
     """
-    spark = scratch.spark
-    root = Location(spark, folder).absolute()
-    raw = scratch.materialize(text.selectExpr("*", "monotonically_increasing_id() AS place"))
-    counts = raw.groupBy("path", "block").agg(*named(start="min(place)", size="count(*)")).collect()
-    placed = _place_splits(counts, root)
-
-    splits = literal_table(spark, _SPLITS_SCHEMA, placed)
-    if len(placed) <= MAX_BROADCAST_SPLITS:
-        splits = splits.hint("broadcast")
-
-    def numbered(rows: DataFrame) -> DataFrame:
-        return rows.join(splits, ["path", "block"]).selectExpr(
-            "first_row + place - start AS id_fila",
-            "archivo",
-            "first_number + place - start AS num_linea",
-            "linea",
-        )
-
-    openings = literal_table(spark, "place bigint", [(s.start,) for s in placed if s.opens_file])
-    first_lines = numbered(keep_matching(raw, openings, "place")).drop("id_fila")
-    empty = {_place_in_batch_file(path, root)[0] for path in listed} - {s.archivo for s in placed}
-    null_lines = literal_table(spark, LINES_SCHEMA, [(name, 1, None) for name in empty])
-    return BatchFiles(numbered(raw), scratch.materialize(first_lines.union(null_lines)))
+    limit = {"maxFilesPerTrigger": max_files} if max_files else {}
+    return _text_with_origin(spark.readStream.options(**limit), folder)
 
 
-def _place_splits(counts: list[Row], root: str) -> list[_Split]:
-    """Order the counted splits by batch file and position, and number their first lines."""
-    located = sorted((*_place_in_batch_file(count.path, root), *count) for count in counts)
-    splits, seen_per_path, next_row = [], Counter(), 1
-    for name, base_number, path, block, start, size in located:
-        opens_file = not splits or splits[-1].archivo != name
-        number = base_number + seen_per_path[path]
-        splits.append(_Split(path, block, start, name, number, next_row, opens_file))
-        seen_per_path[path] += size
-        next_row += size
-    return splits
+def hidden_files(spark: SparkSession, folder: str) -> list[str]:
+    """What Spark passes over under ``folder`` for a name that starts with _ or a dot."""
+    return [name for name in Location(spark, folder).find("[_.]*") if not _MARKER.fullmatch(name)]
 
 
 def _text_with_origin(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
@@ -164,9 +169,34 @@ def _text_with_origin(reader: DataFrameReader | DataStreamReader, folder: str) -
     )
 
 
-def _place_in_batch_file(uri: str, root: str) -> tuple[str, int]:
-    """The batch file that a file under ``root`` is or belongs to, and its first line's number."""
-    steps, depth = re.split("/+", uri), len(re.split("/+", root))
-    relative = unquote("/".join(steps[depth:]) or steps[-1])
-    chunk = _CHUNK_PATH.fullmatch(relative)
-    return (unquote(chunk[1]), int(chunk[2])) if chunk else (relative, 1)
+def _placed(splits: DataFrame, root: str) -> DataFrame:
+    """Give each counted split under ``root`` its batch file, and its first line's two numbers.
+
+    The windows see one row per split, which is no more than Spark holds to plan the read.
+    """
+
+    def unescaped(text: str) -> str:
+        return f"url_decode(replace({text}, '+', '%2B'))"
+
+    below_root = rf"r'\A(?:[^/]*/+){{1,{len(re.split('/+', root))}}}'"
+    chunk = [f"nullif(regexp_extract(relative, {_CHUNK_PATH}, {group}), '')" for group in (1, 2)]
+    in_file = "PARTITION BY archivo ORDER BY size = 0, base, path, block"
+    return (
+        splits.selectExpr("*", unescaped(f"regexp_replace(path, {below_root}, '')") + " relative")
+        .selectExpr(
+            "*",
+            f"coalesce({unescaped(chunk[0])}, relative) AS archivo",
+            f"coalesce(bigint({chunk[1]}), 1) AS base",
+        )
+        .selectExpr("*", "sum(size) OVER (ORDER BY archivo, base, path, block) AS rows_through")
+        .selectExpr(
+            "xxhash64(path, block) AS split",
+            "archivo",
+            "start",
+            "size",
+            "rows_through - size + 1 AS first_row",
+            "base + sum(size) OVER (PARTITION BY path ORDER BY block) - size AS first_number",
+            f"row_number() OVER ({in_file}) = 1 AS is_first",
+            f"first(opening) OVER ({in_file}) AS opening",
+        )
+    )

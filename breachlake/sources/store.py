@@ -6,6 +6,7 @@ to a new folder under ``data/``, and becomes visible only when a small numbered
 """
 
 import json
+from collections import defaultdict
 from collections.abc import Container, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
@@ -17,16 +18,25 @@ from pyspark.sql.types import StructType
 from breachlake.filesystem import Location
 from breachlake.functions.expressions import named
 from breachlake.operators.frames import literal_table
-from breachlake.session import apply_defaults, concurrently
+from breachlake.session import concurrently, prepare_session
+
+# Parquet keeps each column's range per page, so small pages let a lookup in sorted rows skip more.
+ROWS_PER_PAGE = 2000
 
 
 @dataclass(frozen=True)
 class Part:
-    """A Parquet folder that belongs to a table."""
+    """A Parquet folder that belongs to a table.
+
+    ``highest_id`` is the largest value of its first column, if that is a bigint. ``twin`` is
+    another folder with the same rows in another order.
+    """
 
     table: str
     path: str
     rows: int
+    highest_id: int | None = None
+    twin: str | None = None
 
     def read(self, spark: SparkSession, schema: StructType | str) -> DataFrame:
         return spark.read.schema(schema).parquet(self.path)
@@ -51,9 +61,17 @@ class Snapshot:
     def rows(self, table: str) -> int:
         return sum(part.rows for part in self.parts_of(table))
 
-    def read(self, spark: SparkSession, table: str, schema: str) -> DataFrame:
+    def highest_ids(self) -> dict[str, int]:
+        """The highest id of each table whose parts all recorded theirs."""
+        recorded = defaultdict(list)
+        for part in self.parts:
+            if part.rows:
+                recorded[part.table].append(part.highest_id)
+        return {table: max(ids) for table, ids in recorded.items() if None not in ids}
+
+    def read(self, spark: SparkSession, table: str, schema: str, twins: bool = False) -> DataFrame:
         """The table with the given schema; one that was never written is empty."""
-        paths = [part.path for part in self.parts_of(table) if part.rows]
+        paths = [(twins and part.twin) or part.path for part in self.parts_of(table) if part.rows]
         return spark.read.schema(schema).parquet(*paths) if paths else literal_table(spark, schema)
 
 
@@ -65,13 +83,21 @@ class TableStore:
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        apply_defaults(spark)
+        prepare_session(spark)
         self.spark = spark
         self.root = Location(spark, root).absolute()
         self._snapshots = Location(spark, f"{self.root}/snapshots")
         versions = [int(name.removesuffix(".json")) for name in self._snapshots.names("*.json")]
         self.snapshot = self.snapshot_at(max(versions, default=0))
 
+    def catch_up(self) -> None:
+        """Move on to the newest snapshot, without listing the older ones."""
+        version = self.snapshot.version
+        while (self._snapshots / _file_name(version + 1)).exists():
+            version += 1
+        if version > self.snapshot.version:
+            self.snapshot = self.snapshot_at(version)
+
     def snapshot_at(self, version: int) -> Snapshot:
         """An earlier state; version 0 is the empty store."""
         if version == 0:
@@ -84,10 +110,19 @@ class TableStore:
         version = self.snapshot.finished[label]
         return self.snapshot_at(version - 1), self.snapshot_at(version)
 
+    def holds_data(self) -> bool:
+        """Whether anything was ever written here, published or not."""
+        return Location(self.spark, f"{self.root}/data").exists()
+
     def has_finished(self, label: str) -> bool:
         """Whether a job with this label was published, so that a restart can skip it."""
         return label in self.snapshot.finished
 
+    def forget(self, label: str) -> None:
+        """Leave a label that will not be asked about again out of later snapshots."""
+        finished = {name: at for name, at in self.snapshot.finished.items() if name != label}
+        self.snapshot = replace(self.snapshot, finished=finished)
+
     def read(self, table: str, schema: str) -> DataFrame:
         return self.snapshot.read(self.spark, table, schema)
 
@@ -121,8 +156,12 @@ class TableStore:
     def _write(self, table: str, rows: DataFrame) -> Part:
         path = f"{self.root}/data/{table}/{uuid4().hex}"
         written = Observation()
-        rows.observe(written, *named(filas="count(*)")).write.parquet(path)
-        return Part(table, path, written.get["filas"])
+        first, kind = rows.dtypes[0]
+        highest = f"max({first})" if kind == "bigint" else "max(bigint(NULL))"
+        observed = rows.observe(written, *named(filas="count(*)", highest_id=highest))
+        observed.write.option("parquet.page.row.count.limit", ROWS_PER_PAGE).parquet(path)
+        metrics = written.get
+        return Part(table, path, metrics["filas"], metrics["highest_id"])
 
 
 def _file_name(version: int) -> str:

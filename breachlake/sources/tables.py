@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from breachlake import sheet
-from breachlake.session import apply_defaults
+from breachlake.session import prepare_session
 from breachlake.sources.batch_files import LINES_SCHEMA
 
 SHEET_TABLE = "sabana"
@@ -16,7 +16,7 @@ def table_path(folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:
     """One table of a data folder."""
-    apply_defaults(spark)
+    prepare_session(spark)
     return spark.read.schema(schema).parquet(table_path(folder, name))
 
 

@@ -31,7 +31,7 @@ def raise_repeat_victim_alerts(rows: DataFrame, model: Model, folder: str) -> Da
             store.append({ALERTS: raised}, label)
 
     new_pairs = first_arrivals(rows.where(f"{is_critical} AND {sheet.IS_VALID}"), _PAIR)
-    return store_sink(new_pairs, folder, "update", publish)
+    return store_sink(new_pairs, folder, "append", publish)
 
 
 def other_breaches(pairs: DataFrame, model: Model, scratch: Scratch) -> DataFrame:

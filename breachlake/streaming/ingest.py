@@ -6,11 +6,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from breachlake import sheet
 from breachlake.functions.expressions import named
 from breachlake.loading import staging
-from breachlake.loading.loads import QUARANTINE, REFUSED_FILES, merge_sheet
+from breachlake.loading.loads import QUARANTINE, REFUSED_FILES, merge_sheet, merge_staged
 from breachlake.model import Model
 from breachlake.operators.frames import union_all
 from breachlake.scratch import Scratch
-from breachlake.sources.batch_files import number_lines, stream_batch_files
+from breachlake.sources.batch_files import stream_text
 from breachlake.sources.store import TableStore
 from breachlake.streaming.sinks import first_arrivals, store_sink
 
@@ -30,17 +30,41 @@ def ingest_batch_files(spark: SparkSession, landing: str, folder: str) -> DataSt
 
     def publish(store: TableStore, text: DataFrame, label: str) -> None:
         with Scratch(spark) as scratch:
-            files = number_lines(text, landing, scratch)
-            checked = scratch.materialize(staging.check_lines(files, scratch))
+            checked, refused = staging.stage_text(text, landing, scratch)
             valid = checked.where("motivo IS NULL").select("archivo", "num_linea", *sheet.COLUMNS)
             tables = {
                 STAGED_ROWS: sheet.converted(valid),
                 QUARANTINE: checked.where("motivo IS NOT NULL"),
-                REFUSED_FILES: staging.refused_files(files),
+                REFUSED_FILES: refused,
             }
             store.append(tables, label)
 
-    return store_sink(stream_batch_files(spark, landing), folder, "append", publish)
+    return store_sink(stream_text(spark, landing), folder, "append", publish)
+
+
+def watch_folder(
+    spark: SparkSession,
+    input_folder: str,
+    model_folder: str,
+    files_per_load: int = 1000,
+    poll_seconds: int = 60,
+    once: bool = False,
+) -> DataFrame:
+    """Load batch files into the model in ``model_folder`` as they land in ``input_folder``.
+
+    Each file is loaded once, across restarts too, and must be moved into the folder whole. This
+    runs until it is stopped; ``once`` loads only what is there and then counts the tables.
+    """
+
+    def publish(store: TableStore, text: DataFrame, label: str) -> None:
+        with Scratch(spark) as scratch:
+            merge_staged(store, staging.stage_text(text, input_folder, scratch), scratch, label)
+
+    arriving = stream_text(spark, input_folder, files_per_load)
+    trigger = {"availableNow": True} if once else {"processingTime": f"{poll_seconds} seconds"}
+    query = store_sink(arriving, model_folder, "append", publish).trigger(**trigger).start()
+    query.awaitTermination()
+    return Model.from_store(TableStore(spark, model_folder)).row_counts()
 
 
 def merge_into_model(rows: DataFrame, folder: str) -> DataStreamWriter:
@@ -55,7 +79,7 @@ def emit_distinct_exposures(rows: DataFrame, folder: str) -> DataStreamWriter:
         store.append({DISTINCT_EXPOSURES: new}, label)
 
     new_keys = first_arrivals(rows.where(sheet.IS_VALID), sheet.EXPOSURE_KEY)
-    return store_sink(new_keys, folder, "update", publish)
+    return store_sink(new_keys, folder, "append", publish)
 
 
 def additions_by_organization(merged: Model, added: Model) -> DataFrame:

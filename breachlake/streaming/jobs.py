@@ -1,8 +1,8 @@
 """Streaming jobs backfilled from a data folder.
 
 Each job lands all stored rows in ``deliveries`` steps, restarts its query for every step, and
-returns the table that the stream has kept. ``output`` must be a new folder for that table; by
-default it is one in the shared folder.
+returns the table that the stream has kept. ``output`` is the folder for that table, by default one
+in the shared folder; a folder that a stream has used before is refused.
 """
 
 from datetime import date
@@ -10,22 +10,21 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from breachlake import defaults, sheet
-from breachlake.loading.loads import adopt_model
+from breachlake import sheet
+from breachlake.loading.loads import copy_model
 from breachlake.model import Model
 from breachlake.reports import critical
-from breachlake.scratch import output_folder
 from breachlake.sources.store import TableStore
 from breachlake.sources.tables import read_lines, read_sheet
-from breachlake.streaming import alerts, ingest, monitors
-from breachlake.streaming.replay import replay_batch_files, replay_rows
+from breachlake.streaming import alerts, ingest, monitors, waves
+from breachlake.streaming.replay import replay_batch_files, replay_folder, replay_rows
 
 
 def stream_csv_ingest(
     spark: SparkSession, data_dir: str, deliveries: int = 2, output: str | None = None
 ) -> DataFrame:
     """Ingest batch files as they land: check headers, type the rows and stage each exactly once."""
-    folder = output_folder(spark, output, "staged-files")
+    folder = replay_folder(spark, output, "staged-files")
     job = partial(ingest.ingest_batch_files, spark, folder=folder)
     replay_batch_files(read_lines(spark, data_dir), job, deliveries)
     staged = TableStore(spark, folder).read(ingest.STAGED_ROWS, ingest.STAGED_ROWS_SCHEMA)
@@ -42,9 +41,9 @@ def stream_merge_into_model(
     spark: SparkSession, data_dir: str, deliveries: int = 2, output: str | None = None
 ) -> DataFrame:
     """Keep a copy of the model current from sheet rows, and count additions per organization."""
-    folder = output_folder(spark, output, "streamed-model")
+    folder = replay_folder(spark, output, "streamed-model")
     start = TableStore(spark, folder)
-    adopt_model(start, data_dir)
+    copy_model(start, data_dir)
     job = partial(ingest.merge_into_model, folder=folder)
     replay_rows(read_sheet(spark, data_dir), job, deliveries, order="id_fila")
     merged = TableStore(spark, folder)
@@ -56,7 +55,7 @@ def stream_distinct_exposures(
     spark: SparkSession, data_dir: str, deliveries: int = 2, output: str | None = None
 ) -> DataFrame:
     """Emit each exposure of a stream of sheet rows once, however often it is sent again."""
-    folder = output_folder(spark, output, "distinct-exposures")
+    folder = replay_folder(spark, output, "distinct-exposures")
     job = partial(ingest.emit_distinct_exposures, folder=folder)
     replay_rows(read_sheet(spark, data_dir), job, deliveries)
     store = TableStore(spark, folder)
@@ -67,7 +66,7 @@ def stream_batch_quality(
     spark: SparkSession, data_dir: str, deliveries: int = 2, output: str | None = None
 ) -> DataFrame:
     """Count each batch's invalid rows, unknown labels and early notifications as rows arrive."""
-    folder = output_folder(spark, output, "batch-quality")
+    folder = replay_folder(spark, output, "batch-quality")
     job = partial(monitors.track_batch_quality, folder=folder)
     replay_rows(read_sheet(spark, data_dir), job, deliveries)
     return TableStore(spark, folder).read(monitors.BATCH_QUALITY, monitors.BATCH_QUALITY_SCHEMA)
@@ -77,7 +76,7 @@ def stream_repeat_victim_alerts(
     spark: SparkSession, data_dir: str, deliveries: int = 2, output: str | None = None
 ) -> DataFrame:
     """Alert once when an arriving row exposes critical data of a user hit by other breaches."""
-    folder = output_folder(spark, output, "victim-alerts")
+    folder = replay_folder(spark, output, "victim-alerts")
     model = Model.from_folder(spark, data_dir)
     job = partial(alerts.raise_repeat_victim_alerts, model=model, folder=folder)
     replay_rows(read_sheet(spark, data_dir), job, deliveries)
@@ -87,12 +86,12 @@ def stream_repeat_victim_alerts(
 def stream_critical_breaches(
     spark: SparkSession,
     data_dir: str,
-    reference_date: date = defaults.REPORT_DATE,
+    reference_date: date | None = None,
     deliveries: int = 2,
     output: str | None = None,
 ) -> DataFrame:
     """Keep the critical breaches report current while exposures arrive."""
-    folder = output_folder(spark, output, "streamed-report")
+    folder = replay_folder(spark, output, "streamed-report")
     model = Model.from_folder(spark, data_dir)
     job = partial(
         monitors.track_critical_breaches, model=model, reference_date=reference_date, folder=folder
@@ -105,7 +104,7 @@ def stream_weekly_notifications(
     spark: SparkSession, data_dir: str, deliveries: int = 2, output: str | None = None
 ) -> DataFrame:
     """Count notifications per week and sensitivity level while exposures arrive, late ones too."""
-    folder = output_folder(spark, output, "weekly-notifications")
+    folder = replay_folder(spark, output, "weekly-notifications")
     model = Model.from_folder(spark, data_dir)
     job = partial(monitors.track_weekly_notifications, model=model, folder=folder)
     replay_rows(model.exposures, job, deliveries)
@@ -120,7 +119,7 @@ def stream_notification_waves(
     output: str | None = None,
 ) -> DataFrame:
     """Group each breach's notifications into waves, joining two when a late row bridges them."""
-    folder = output_folder(spark, output, "notification-waves")
-    job = partial(monitors.track_notification_waves, gap_days=gap_days, folder=folder)
+    folder = replay_folder(spark, output, "notification-waves")
+    job = partial(waves.track_notification_waves, gap_days=gap_days, folder=folder)
     replay_rows(Model.from_folder(spark, data_dir).exposures, job, deliveries)
-    return TableStore(spark, folder).read(monitors.WAVES, monitors.WAVES_SCHEMA)
+    return waves.current_waves(TableStore(spark, folder))

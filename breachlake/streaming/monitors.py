@@ -3,7 +3,6 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from breachlake import sheet
@@ -12,7 +11,7 @@ from breachlake.model import Model
 from breachlake.operators.joins import salted_join
 from breachlake.reports import critical
 from breachlake.sources.store import TableStore
-from breachlake.streaming.sinks import IS_FIRST_ARRIVAL, Publisher, store_sink, with_arrival_time
+from breachlake.streaming.sinks import Publisher, first_arrivals, store_sink
 
 BATCH_QUALITY = "calidad_por_lote"
 BATCH_QUALITY_SCHEMA = (
@@ -24,8 +23,6 @@ IMPACT_SCHEMA = "id_brecha_seguridad bigint, usuarios_afectados bigint, expuso_d
 REPORT = "brechas_criticas"
 WEEKS = "notificaciones_por_semana"
 WEEKS_SCHEMA = "semana date, nivel_categoria_sensibilidad int, filas bigint, notificaciones bigint"
-WAVES = "oleadas"
-WAVES_SCHEMA = "id_brecha_seguridad bigint, inicio date, fin date, filas bigint"
 
 _BREACH = "id_brecha_seguridad"
 _NOTIFIED = "fecha_notificacion_usuario"
@@ -50,7 +47,7 @@ def track_batch_quality(rows: DataFrame, folder: str) -> DataStreamWriter:
 
 
 def track_critical_breaches(
-    exposures: DataFrame, model: Model, reference_date: date, folder: str
+    exposures: DataFrame, model: Model, reference_date: date | None, folder: str
 ) -> DataStreamWriter:
     """Keep ``REPORT``: the critical breaches of ``model`` given the exposures so far.
 
@@ -60,16 +57,13 @@ def track_critical_breaches(
     """
     candidates = critical.last_years_candidates(model, reference_date)
     relevant = salted_join(exposures, candidates, _BREACH, spread_by="id_usuario")
-    victims = (
-        with_arrival_time(model.with_sensitivity(relevant, "left"))
-        .groupBy(_BREACH, "id_usuario")
-        .agg(
-            *named(
-                usuarios_afectados=f"bigint({IS_FIRST_ARRIVAL})",
-                expuso_dato_critico=f"bool_or({IS_CRITICAL_DATA})",
-            )
-        )
-        .drop("id_usuario")
+    # Each exposure stands for its user and, if its data is critical, also for that fact.
+    facts = model.with_sensitivity(relevant, "left").selectExpr(
+        "*", f"explode(if({IS_CRITICAL_DATA}, array(false, true), array(false))) AS critical"
+    )
+    keyed = facts.selectExpr(_BREACH, "critical", "if(critical, NULL, id_usuario) AS id_usuario")
+    news = first_arrivals(keyed, keyed.columns).select(
+        _BREACH, *named(usuarios_afectados="bigint(NOT critical)", expuso_dato_critico="critical")
     )
 
     def publish(store: TableStore, changes: DataFrame, label: str) -> None:
@@ -85,7 +79,7 @@ def track_critical_breaches(
         report = store.write({REPORT: critical.as_report(model, reported)})
         store.publish([impact, *report], label, replacing=(IMPACT, REPORT))
 
-    return store_sink(victims, folder, "update", publish)
+    return store_sink(news, folder, "append", publish)
 
 
 def track_weekly_notifications(exposures: DataFrame, model: Model, folder: str) -> DataStreamWriter:
@@ -95,43 +89,15 @@ def track_weekly_notifications(exposures: DataFrame, model: Model, folder: str)
     dated = model.with_sensitivity(exposures.where(f"{_NOTIFIED} IS NOT NULL")).selectExpr(
         "*", f"trunc({_NOTIFIED}, 'week') AS semana"
     )
-    # One aggregation keeps both each week's running total and every notification seen.
-    changes = (
-        with_arrival_time(dated)
-        .groupingSets([week, notice], *notice)
-        .agg(
-            *named(
-                filas="if(grouping_id() > 0, count(*), 0)",
-                notificaciones=f"bigint(grouping_id() = 0 AND {IS_FIRST_ARRIVAL})",
-            )
-        )
-        .select(*week, "filas", "notificaciones")
-    )
+    every_row = dated.selectExpr(*week, "1L AS filas", "0L AS notificaciones")
+    changes = every_row.union(first_arrivals(dated, notice).selectExpr(*week, "0L", "1L"))
 
     def publish(store: TableStore, batch: DataFrame, label: str) -> None:
         so_far = batch.unionByName(store.read(WEEKS, WEEKS_SCHEMA))
-        totals = named(filas="max(filas)", notificaciones="sum(notificaciones)")
+        totals = named(filas="sum(filas)", notificaciones="sum(notificaciones)")
         store.replace({WEEKS: so_far.groupBy(*week).agg(*totals)}, label)
 
-    return store_sink(changes, folder, "update", publish)
-
-
-def track_notification_waves(exposures: DataFrame, gap_days: int, folder: str) -> DataStreamWriter:
-    """Keep ``WAVES``: each breach's runs of notification dates at most ``gap_days`` apart.
-
-    Waves are session windows, which Spark joins when a late row bridges them. Rows are counted per
-    day before the shuffle, so a huge breach sends no more than a small one.
-    """
-    # Midnight UTC whatever the session's zone, and half a day of slack so that no gap is a tie.
-    moment = F.expr(f"timestamp_seconds(unix_date({_NOTIFIED}) * 86400L)")
-    waves = (
-        exposures.where(f"{_NOTIFIED} IS NOT NULL")
-        .withColumn("moment", moment)
-        .groupBy(_BREACH, F.session_window("moment", f"{24 * gap_days + 12} hours"))
-        .agg(*named(inicio=f"min({_NOTIFIED})", fin=f"max({_NOTIFIED})", filas="count(*)"))
-        .drop("session_window")
-    )
-    return store_sink(waves, folder, "complete", _replacing(WAVES))
+    return store_sink(changes, folder, "append", publish)
 
 
 def _replacing(table: str) -> Publisher:

@@ -4,6 +4,7 @@ The data lands in ``deliveries`` steps, every row exactly once. The job is start
 step and resumes from its recorded progress.
 """
 
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,13 +12,28 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from breachlake.filesystem import Location
-from breachlake.scratch import Scratch
+from breachlake.operators.frames import shuffle_partitions
+from breachlake.scratch import Scratch, output_folder
 from breachlake.sources.batch_files import write_batch_files
+from breachlake.streaming.sinks import progress_folder
+
+# The Parquet bytes that a micro-batch takes on for each shuffle partition.
+BYTES_PER_PARTITION = 32 * 2**20
 
 
 def stream_table(spark: SparkSession, landing: str, schema: StructType | str) -> DataFrame:
-    """The rows of Parquet files as they are moved into ``landing``."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(landing)
+    """The rows of Parquet files as they are moved into ``landing``, oldest files first."""
+    limit = BYTES_PER_PARTITION * shuffle_partitions(spark)
+    reader = spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=limit)
+    return reader.schema(schema).parquet(landing)
+
+
+def replay_folder(spark: SparkSession, output: str | None, purpose: str) -> str:
+    """Where a replay writes. A stream would take a second replay for new rows, so none may."""
+    folder = output_folder(spark, output, purpose)
+    if Location(spark, progress_folder(folder)).exists():
+        raise FileExistsError(f"a stream has already written to {folder}; choose a new folder")
+    return folder
 
 
 def replay_rows(
@@ -37,7 +53,14 @@ def replay_rows(
     with Scratch(rows.sparkSession) as scratch:
         held, landing = _folders(scratch)
         labeled = rows.selectExpr("*", f"lpad({delivery}, 6, '0') AS delivery")
+        if order:
+            labeled = labeled.orderBy("delivery", order)
         labeled.write.partitionBy("delivery").parquet(str(held))
+        if order:
+            # A delivery may take several micro-batches, and those take files by their age.
+            started = time.time()
+            for age, name in enumerate(reversed(held.find("part-*"))):
+                (held / name).set_modified(started - age)
         stream = stream_table(scratch.spark, str(landing), rows.schema)
         _deliver(held, landing, job(stream), deliveries)
 

@@ -5,7 +5,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from breachlake.functions.expressions import named
 from breachlake.session import apply_defaults
 from breachlake.sources.store import TableStore
 
@@ -18,24 +17,21 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# An aggregate for update mode: true in the micro-batch that first brings a group. In a stream
-# current_timestamp() is the micro-batch's logged time, which a replay keeps. Unlike dropDuplicates
-# an aggregation folds copies before the shuffle, so a flood of one key cannot swamp a task.
-IS_FIRST_ARRIVAL = "min(arrival) = max(arrival)"
+# The copies of one key are first thinned out in this many tasks.
+_LANES = 64
 
 # Publishes one micro-batch to the store under the given label.
 Publisher = Callable[[TableStore, DataFrame, str], None]
 
 
-def with_arrival_time(stream: DataFrame) -> DataFrame:
-    """Add the column that ``IS_FIRST_ARRIVAL`` needs."""
-    return stream.selectExpr("*", "current_timestamp() AS arrival")
-
-
 def first_arrivals(stream: DataFrame, key: list[str]) -> DataFrame:
-    """Each distinct ``key`` once, in the micro-batch that first brings it; needs update mode."""
-    seen = with_arrival_time(stream).groupBy(*key).agg(*named(is_new=IS_FIRST_ARRIVAL))
-    return seen.where("is_new").drop("is_new")
+    """Each distinct ``key`` once, in the micro-batch that first brings it.
+
+    State alone decides what is new. It does so in two steps, the first by input partition as well,
+    so that a flood of one key cannot swamp a task.
+    """
+    laned = stream.selectExpr(*key, f"spark_partition_id() % {_LANES} AS lane")
+    return laned.dropDuplicates().drop("lane").dropDuplicates()
 
 
 def store_sink(stream: DataFrame, folder: str, mode: str, publish: Publisher) -> DataStreamWriter:
@@ -46,9 +42,13 @@ def store_sink(stream: DataFrame, folder: str, mode: str, publish: Publisher) ->
     """
     spark = stream.sparkSession
     apply_defaults(spark, STATE_DEFAULTS)
+    store = TableStore(spark, folder)
 
     def publish_once(batch: DataFrame, batch_id: int) -> None:
-        store, label = TableStore(spark, folder), f"micro-batch {batch_id}"
+        label = f"micro-batch {batch_id}"
+        store.catch_up()
+        # Spark has committed the batch before this one, and will not offer it again.
+        store.forget(f"micro-batch {batch_id - 1}")
         if store.has_finished(label):
             # The query stopped between publishing and its own commit; only state must catch up.
             batch.write.format("noop").mode("append").save()
@@ -56,4 +56,9 @@ def store_sink(stream: DataFrame, folder: str, mode: str, publish: Publisher) ->
             publish(store, batch, label)
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(publish_once)
-    return writer.option("checkpointLocation", f"{folder}/progress")
+    return writer.option("checkpointLocation", progress_folder(folder))
+
+
+def progress_folder(folder: str) -> str:
+    """Where the stream that writes to the store in ``folder`` records how far it has come."""
+    return f"{folder}/progress"

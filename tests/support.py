@@ -6,8 +6,12 @@ from collections.abc import Iterable
 import duckdb
 from pyspark.sql import DataFrame
 
+from breachlake import acceptance, cli
 from tests.samples import SCHEMAS
 
+# Every job as a function of a session and a data folder.
+JOBS = cli.JOBS | cli.jobs_of(acceptance)
+
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 
 # Makes adaptive execution keep tiny partitions apart, so that small inputs cross many tasks.
@@ -32,10 +36,10 @@ def bag(rows: Iterable[Iterable]) -> Counter:
     return Counter(tuple(map(comparable, row)) for row in rows)
 
 
-def run_sql(folder: str, statement: str) -> tuple[list[str], list[tuple]]:
+def run_sql(folder: str, statement: str, *more_tables: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives for a statement over a data folder."""
     with duckdb.connect(config={"threads": 2}) as connection:
-        for table in SCHEMAS:
+        for table in (*SCHEMAS, *more_tables):
             connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
         result = connection.sql(statement)
         return result.columns, result.fetchall()

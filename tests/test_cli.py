@@ -6,11 +6,13 @@ from pathlib import Path
 import pytest
 
 from breachlake.cli import JOBS, main
+from tests import support
 
 
-def test_every_job_is_documented_and_needs_only_a_data_folder():
-    for job in JOBS.values():
-        parameters = inspect.signature(job).parameters.values()
+def test_every_job_is_documented_and_its_acceptance_run_needs_only_a_data_folder():
+    assert support.JOBS.keys() == JOBS.keys()
+    for name, job in JOBS.items():
+        parameters = inspect.signature(support.JOBS[name]).parameters.values()
         assert [p.name for p in parameters if p.default is p.empty] == ["spark", "data_dir"]
         assert job.__doc__
 
@@ -33,6 +35,12 @@ def test_a_result_is_printed_by_default(spark, small_dir, capsys):
     assert "BR-00001" in capsys.readouterr().out
 
 
+def test_a_history_without_a_user_code_is_a_usage_error(capsys):
+    with pytest.raises(SystemExit):
+        main(["user_history_report", "datos"])
+    assert "required: --user-code" in capsys.readouterr().err
+
+
 def test_the_readme_lists_every_job():
     readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
     assert [name for name in JOBS if f"| `{name}` |" not in readme] == []

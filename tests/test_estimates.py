@@ -7,17 +7,18 @@ from datetime import date
 import numpy as np
 import pytest
 
-from breachlake import Model, defaults
+from breachlake import Model, acceptance
 from breachlake.analytics import jobs, outliers, predictions, sketches
+from breachlake.analytics.regression import fit_formula
 from breachlake.functions.expressions import computed
 from breachlake.schema import BREACH, EXPOSURE
 from tests.samples import CRITICAL, breach
 from tests.support import bag, rows_of, run_sql
 
-CUTOFF = defaults.TRAINING_CUTOFF
+CUTOFF = acceptance.TRAINING_CUTOFF
 LEARNED_JOBS = [
-    jobs.predict_breach_cost,
-    jobs.predict_breach_severity,
+    acceptance.predict_breach_cost,
+    acceptance.predict_breach_severity,
     jobs.organization_risk_segments,
     jobs.unusual_breaches,
 ]
@@ -82,7 +83,7 @@ def test_cost_estimates_beat_the_training_mean(spark, medium_dir):
         f"""SELECT avg(ln(costo_estimado_total_brecha)) FROM brecha_seguridad
             WHERE costo_estimado_total_brecha > 0 AND fecha_deteccion_brecha < '{CUTOFF}'""",
     )
-    rows = jobs.predict_breach_cost(spark, medium_dir).collect()
+    rows = acceptance.predict_breach_cost(spark, medium_dir).collect()
     known = np.log([(float(cost), guess) for _, cost, guess in rows if cost and cost > 0])
     assert np.abs(known[:, 0] - known[:, 1]).mean() <= 0.65 * np.abs(known[:, 0] - mean).mean()
 
@@ -93,7 +94,7 @@ def test_severity_proposals_beat_the_commonest_level(spark, medium_dir):
         f"""SELECT mode(nivel_severidad_incidente) FROM brecha_seguridad
             NATURAL JOIN severidad_incidente WHERE fecha_deteccion_brecha < '{CUTOFF}'""",
     )
-    rows = jobs.predict_breach_severity(spark, medium_dir).dropna().collect()
+    rows = acceptance.predict_breach_severity(spark, medium_dir).dropna().collect()
     stored, proposed = np.array([row[1:] for row in rows]).T
     assert (stored == proposed).mean() >= (stored == commonest).mean() + 0.10
 
@@ -185,3 +186,9 @@ def test_estimates_cope_with_empty_and_hostile_tables(spark, empty_dir, awkward_
     assert nothing.collect() == []
     assert something.dtypes == nothing.dtypes
     assert all(row[0] is not None for row in something.collect())
+
+
+def test_every_catalog_id_gets_a_term_and_unknown_ids_share_one(spark):
+    rows = spark.range(2300).selectExpr("id % 230 AS kind", "least(id % 230, 220) % 7 AS target")
+    formula = fit_formula(rows, "target", [], {"kind": spark.range(220).toDF("kind")})
+    assert rows.selectExpr(f"max(abs(target - {formula}))").first()[0] < 0.1

@@ -5,8 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from breachlake import specifications
-from breachlake.cli import JOBS
-from tests.support import BROADCAST_LIMIT, MANY_TASKS, bag, run_sql
+from tests.support import BROADCAST_LIMIT, JOBS, MANY_TASKS, bag, run_sql
 
 SPECIFIED = [name for name in JOBS if specifications.exists(name)]
 

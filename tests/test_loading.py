@@ -13,7 +13,7 @@ from breachlake.operators.frames import literal_table
 from breachlake.quality import constraints
 from breachlake.schema import TABLES
 from breachlake.scratch import shared_folder
-from tests.samples import breach, csv_line, exposure, sheet_rows, sheet_values, user
+from tests.samples import breach, csv_line, exposure, sheet_rows, sheet_values, user, write_folder
 from tests.support import bag, rows_of, run_sql
 
 
@@ -71,7 +71,7 @@ def test_a_merge_keeps_stored_rows_continues_ids_and_adds_nothing_twice(store, d
     )
     renamed = sheet_values(1, 7, pseudonimo_usuario="x")
     rows = delivery([sheet_values(1, 9), renamed, sheet_values(1, 3)])
-    loads.adopt_model(store, stored)
+    loads.copy_model(store, stored)
     before = contents(store)
 
     loads.merge_sheet(store, rows)
@@ -91,7 +91,7 @@ def test_a_merge_keeps_stored_rows_continues_ids_and_adds_nothing_twice(store, d
 
 
 def test_a_dangling_id_does_not_match_the_new_organization_that_gets_it(store, delivery, folder_of):
-    loads.adopt_model(store, folder_of(brecha_seguridad=[breach(1, organization=3)]))
+    loads.copy_model(store, folder_of(brecha_seguridad=[breach(1, organization=3)]))
     loads.merge_sheet(store, delivery([sheet_values(nombre_organizacion="Tercera")]))
     assert rows_of(quarantine(store).select("motivo", "columna")) == [
         ("otra_organizacion", "codigo_brecha")
@@ -254,3 +254,49 @@ def test_a_merge_in_any_case_finds_the_stored_exposure(spark, folder_of):
     )
     growth = jobs.merge_sheet_any_case(spark, folder).where("agregadas > 0")
     assert sorted(rows_of(growth)) == [("brecha_usuario_tipo_dato", 1, 1, 2), ("usuario", 1, 1, 2)]
+
+
+def test_a_merge_in_any_case_reuses_stored_labels_and_quarantines_the_delivered_text(
+    store, delivery, folder_of
+):
+    severities = [(1, "ALTA", 3), (3, "Crítica", 4)]
+    loads.copy_model(store, folder_of(severidad_incidente=severities))
+    rows = [sheet_values(1, 1), sheet_values(2, 1, severidad_incidente="critica")]
+
+    loads.merge_sheet(store, delivery([*rows, [v.lower() for v in rows[0]]]), any_case=True)
+
+    model = Model.from_store(store)
+    assert sorted(rows_of(model.severities)) == severities
+    assert sorted(row.id_severidad_incidente for row in model.breaches.collect()) == [1, 3]
+    quarantined = quarantine(store).select("codigo_brecha", "motivo")
+    assert rows_of(quarantined) == [("br-00001", "repetida")]
+
+
+def test_every_unknown_label_of_a_refused_batch_is_stored(store, delivery):
+    labels = [(column, f"{column[0]}{n:02}") for column in sheet.LABEL_COLUMNS for n in range(50)]
+    rows = delivery([sheet_values(**{column: label}) for column, label in labels])
+    detail = loads.load_whole_batches(store, rows).first().detalle
+    stored = store.read(loads.UNKNOWN_LABELS, loads.UNKNOWN_LABELS_SCHEMA).drop("id_fila")
+    assert bag(stored.collect()) == bag((1, *label, 1) for label in labels)
+    assert "severidad_incidente: 's00' and 49 more" in detail
+
+
+def test_a_copy_does_not_follow_its_source(store, folder_of):
+    source = folder_of(usuario=[user(1)])
+    loads.copy_model(store, source)
+    write_folder(Path(source), {"usuario": [user(2), user(3)]})
+    assert rows_of(Model.from_store(store).users) == [user(1)]
+
+
+def test_hidden_files_and_files_without_a_header_are_refused_by_name(store, tmp_path):
+    good = csv_line(sheet_values())
+    folder = write_files(tmp_path / "in", _b=[sheet.HEADER, good], c=[good, good])
+    (tmp_path / "in" / "_SUCCESS").touch()
+    with pytest.raises(LoadRefused, match="_b.csv cannot be read"):
+        loads.load_files(store, folder, all_or_nothing=True)
+
+    loads.load_files(store, folder)
+
+    refused = store.read(loads.REFUSED_FILES, loads.REFUSED_FILES_SCHEMA).drop("esperado")
+    assert sorted(rows_of(refused)) == [("_b.csv", None), ("c.csv", good)]
+    assert rows_of(quarantine(store).select("num_linea", "linea")) == [(2, f"{good}\r")]

@@ -5,19 +5,18 @@ from functools import partial
 
 import pytest
 
-from breachlake import Model, TableStore
-from breachlake.loading.loads import adopt_model
+from breachlake import Model, TableStore, acceptance
+from breachlake.loading.loads import copy_model
 from breachlake.operators.frames import literal_table
-from breachlake.plans import catalog, jobs, layouts
+from breachlake.plans import catalog, compaction, jobs, layouts
 from breachlake.reports.critical import critical_breaches
 from breachlake.reports.history import user_history
 from breachlake.schema import COUNTRY, EXPOSURE, TABLES
 from breachlake.session import overridden
+from breachlake.sources.store import ROWS_PER_PAGE
 from tests.samples import breach, exposure
 from tests.support import MANY_TASKS, bag, run_sql
 
-ROWS_PER_PARQUET_PAGE = 20_000
-
 
 def test_tables_can_be_created_again_but_not_beside_others(spark, awkward_dir, tmp_path):
     create = partial(jobs.create_model_tables, spark, awkward_dir, str(tmp_path), "dos_veces")
@@ -71,11 +70,11 @@ def test_layouts_that_disagree_are_reported(spark, store, small_dir):
 
 def test_evidence_shows_what_each_layout_saves(spark, data_root):
     folder = str(data_root / "sf0.1")
-    runs = {row[:2]: row for row in jobs.tuning_evidence_report(spark, folder).collect()}
+    runs = {row[:2]: row for row in acceptance.tuning_evidence_report(spark, folder).collect()}
 
     plain, by_user = (runs["historial_de_usuario", name] for name in ("base", "por_usuario"))
-    assert by_user.exposiciones_leidas == ROWS_PER_PARQUET_PAGE
-    assert plain.exposiciones_leidas >= 10 * ROWS_PER_PARQUET_PAGE
+    assert by_user.exposiciones_leidas == ROWS_PER_PAGE
+    assert plain.exposiciones_leidas >= 100 * ROWS_PER_PAGE
     assert plain.filas_reales == by_user.filas_reales > 0
     plain, by_breach = (runs["brechas_criticas", name] for name in ("base", "por_brecha"))
     assert plain.exposiciones_leidas > 2 * by_breach.exposiciones_leidas > 0
@@ -92,10 +91,10 @@ def test_compaction_keeps_every_row_in_one_part_per_table(spark, store, small_di
         store.append({COUNTRY.name: source[COUNTRY], EXPOSURE.name: source.exposures})
     before = bag(Model.from_store(store).exposures.collect())
 
-    layouts.compact_model(spark, store.root)
+    compaction.compact_store(spark, store.root)
 
     compacted = TableStore(spark, store.root)
-    assert len(compacted.snapshot.parts) == 2
+    assert [part.table for part in compacted.snapshot.parts] == [table.name for table in TABLES]
     exposures = Model.from_store(compacted).exposures.collect()
     assert bag(exposures) == before
     assert exposures == sorted(exposures, key=lambda row: row.id_usuario)
@@ -104,8 +103,8 @@ def test_compaction_keeps_every_row_in_one_part_per_table(spark, store, small_di
 def test_rows_added_after_arranging_by_breach_still_reach_the_report(spark, store, folder_of):
     rows = [exposure(1, 1), exposure(2, 1), exposure(3, 1)]
     breaches = [breach(1), breach(2, date(2020, 1, 1))]
-    adopt_model(store, folder_of(brecha_seguridad=breaches, brecha_usuario_tipo_dato=rows))
-    layouts.compact_model(spark, store.root, layouts.BY_BREACH)
+    copy_model(store, folder_of(brecha_seguridad=breaches, brecha_usuario_tipo_dato=rows))
+    compaction.compact_store(spark, store.root, layouts.BY_BREACH)
     store = TableStore(spark, store.root)
     store.add(EXPOSURE.name, literal_table(spark, EXPOSURE.ddl, [exposure(1, 2)]))
 

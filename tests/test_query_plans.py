@@ -6,12 +6,11 @@ import pytest
 
 from breachlake import Model, specifications
 from breachlake.analytics import rollups
-from breachlake.cli import JOBS
 from breachlake.operators import skew
 from breachlake.reports import critical, history, sql_api
 from breachlake.schema import EXPOSURE
 from breachlake.session import overridden
-from tests.support import BROADCAST_LIMIT, bag, final_plan, run_sql
+from tests.support import BROADCAST_LIMIT, JOBS, bag, final_plan, run_sql
 
 DAY = date(2026, 10, 2)
 

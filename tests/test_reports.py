@@ -6,12 +6,11 @@ from pathlib import Path
 
 import pytest
 
-from breachlake import Model, sheet, specifications
-from breachlake.cli import JOBS
+from breachlake import Model, acceptance, sheet, specifications
 from breachlake.loading.workflow import load_and_report
 from breachlake.reports import critical, history, indicators, jobs, sql_api, views
-from tests.samples import ALIAS, MEDIUM, UNKNOWN, breach, csv_line, exposure, sheet_values
-from tests.support import bag, rows_of, run_sql
+from tests.samples import ALIAS, MEDIUM, UNKNOWN, breach, csv_line, exposure, sheet_values, user
+from tests.support import JOBS, bag, rows_of, run_sql
 
 ORDERED_JOBS = [
     "critical_breaches_report",
@@ -33,7 +32,7 @@ def installed(spark, awkward_dir):
 
 
 def exported_rows(folder: Path) -> list[list[str]]:
-    (file,) = folder.glob("edition-*/part-*")
+    (file,) = folder.glob("edition-*/part-*.csv")
     with file.open(encoding="utf-8-sig", newline="") as text:
         return list(csv.reader(text))
 
@@ -45,9 +44,15 @@ def test_rows_come_in_the_specified_order(spark, awkward_dir, name):
     assert rows_of(JOBS[name](spark, awkward_dir)) == expected
 
 
-@pytest.mark.parametrize("job", [jobs.critical_breaches_report, jobs.user_history_report])
-def test_the_export_holds_the_report_in_order(spark, awkward_dir, tmp_path, job):
-    report = job(spark, awkward_dir, output=str(tmp_path))
+@pytest.mark.parametrize(
+    ("job", "subject"),
+    [
+        (jobs.critical_breaches_report, acceptance.REPORT_DATE),
+        (jobs.user_history_report, acceptance.USER_CODE),
+    ],
+)
+def test_the_export_holds_the_report_in_order(spark, awkward_dir, tmp_path, job, subject):
+    report = job(spark, awkward_dir, subject, output=str(tmp_path))
     as_text = [["" if value is None else str(value) for value in row] for row in report.collect()]
     assert exported_rows(tmp_path) == [report.columns, *as_text]
 
@@ -76,15 +81,25 @@ def test_one_critical_exposure_makes_all_users_of_a_severe_breach_count(model_of
     ]
 
 
-def test_no_date_means_today(spark, model_of):
-    days = [date.today() + timedelta(shift) for shift in (-400, -5, 5)]
+def test_the_first_rows_are_found_behind_many_breaches_without_any(model_of):
     model = model_of(
+        brecha_seguridad=[breach(number) for number in range(100)],
+        usuario=[user(1)],
+        brecha_usuario_tipo_dato=[exposure(0, UNKNOWN), *(exposure(n, 1) for n in (1, 98, 99))],
+    )
+    first = views.first_sheet_rows(model, 2).collect()
+    assert [row.codigo_brecha for row in first] == ["BR-00001", "BR-00098"]
+
+
+def test_no_date_means_today(spark, folder_of):
+    days = [date.today() + timedelta(shift) for shift in (-400, -5, 5)]
+    folder = folder_of(
         brecha_seguridad=[breach(number, day) for number, day in enumerate(days)],
         brecha_usuario_tipo_dato=[exposure(number, 1) for number in range(3)],
     )
-    sql_api.install_report(model)
+    sql_api.install_report(Model.from_folder(spark, folder))
     calls = [f"SELECT * FROM {sql_api.REPORT_FUNCTION}({argument})" for argument in ("", "NULL")]
-    for report in [critical.critical_breaches(model), *map(spark.sql, calls)]:
+    for report in [jobs.critical_breaches_report(spark, folder), *map(spark.sql, calls)]:
         assert [row.codigo_brecha for row in report.collect()] == ["BR-00001"]
 
 
@@ -100,7 +115,7 @@ def test_an_unknown_breach_has_no_card(spark, awkward_dir):
 
 
 def test_all_routines_and_views_are_listed(installed):
-    assert len(sql_api.installed_routines(installed)) == 6
+    assert len(sql_api.installed_routines(installed)) == 8
     assert {*views.VIEWS, "usuario", "pais"} <= {
         row.viewName for row in installed.sql("SHOW VIEWS").collect()
     }

@@ -10,8 +10,9 @@ from breachlake.operators.frames import literal_table
 from breachlake.reports.critical import REPORT_SCHEMA
 from breachlake.schema import EXPOSURE
 from breachlake.session import overridden
-from breachlake.streaming import alerts, ingest, monitors
+from breachlake.streaming import alerts, ingest, monitors, replay, waves
 from breachlake.streaming.replay import stream_table
+from breachlake.streaming.sinks import store_sink
 from tests.samples import ALIAS, breach, csv_line, exposure, sheet_rows, sheet_values, user
 from tests.support import rows_of
 
@@ -32,6 +33,9 @@ class Feed:
     def table(self, name, schema):
         return sorted(rows_of(TableStore(self.spark, self.output).read(name, schema)))
 
+    def waves(self):
+        return sorted(rows_of(waves.current_waves(TableStore(self.spark, self.output))))
+
 
 def run(job):
     job.trigger(availableNow=True).start().awaitTermination()
@@ -71,11 +75,11 @@ def test_a_breach_that_turns_critical_counts_its_earlier_users(exposures, model_
 
 def test_a_late_row_joins_two_waves_across_a_clock_change(spark, exposures):
     with overridden(spark, {"spark.sql.session.timeZone": "America/New_York"}):
-        job = monitors.track_notification_waves(exposures.stream, 7, exposures.output)
+        job = waves.track_notification_waves(exposures.stream, 7, exposures.output)
         exposures.deliver(job, [notice(1), notice(15), notice(23), exposure(1, 1, notified=None)])
-        assert len(exposures.table(monitors.WAVES, monitors.WAVES_SCHEMA)) == 3
+        assert len(exposures.waves()) == 3
         exposures.deliver(job, [notice(8), notice(8)])
-    assert exposures.table(monitors.WAVES, monitors.WAVES_SCHEMA) == [
+    assert exposures.waves() == [
         (1, date(2026, 3, 1), date(2026, 3, 15), 4),
         (1, date(2026, 3, 23), date(2026, 3, 23), 1),
     ]
@@ -154,3 +158,41 @@ def test_plain_files_are_staged_as_they_land(spark, sheets):
         ("a.csv", 2, "encabezado"),
         ("b.csv", 2, "mal_formada"),
     ]
+
+
+def test_a_micro_batch_rewrites_only_the_waves_of_its_breaches(spark, exposures, monkeypatch):
+    monkeypatch.setattr(waves, "MAX_LOG_PARTS", 2)
+    job = waves.track_notification_waves(exposures.stream, 7, exposures.output)
+    for rows in ([exposure(number, 1) for number in range(1, 30)], [notice(1)], [notice(5)]):
+        exposures.deliver(job, rows)
+    snapshot = TableStore(spark, exposures.output).snapshot
+    assert [part.rows for part in snapshot.parts] == [30, 2]
+    assert len(snapshot.finished) == 1
+    assert exposures.waves()[0] == (1, date(2026, 3, 1), date(2026, 3, 5), 2)
+    assert len(exposures.waves()) == 30
+
+
+def test_a_replay_keeps_its_order_over_micro_batches_and_refuses_a_used_folder(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(replay, "BYTES_PER_PARTITION", 1)
+    folder, batches = replay.replay_folder(spark, str(tmp_path), "ordered"), []
+
+    def note(store, batch, label):
+        batches.append(sorted(row.id for row in batch.collect()))
+
+    rows = spark.range(99, -1, -1, numPartitions=3)
+    with overridden(spark, {"spark.sql.files.maxRecordsPerFile": "20"}):
+        replay.replay_rows(rows, lambda s: store_sink(s, folder, "append", note), 2, order="id")
+    assert len(batches) > 4 and sum(batches, []) == list(range(100))
+    with pytest.raises(FileExistsError):
+        replay.replay_folder(spark, folder, "ordered")
+
+
+def test_a_watched_folder_loads_each_file_once(spark, sheets):
+    for number in (1, 2):
+        lines = [sheet.HEADER, csv_line(sheet_values(1, number))]
+        (sheets.landing / f"{number}.csv").write_text("\n".join(lines), encoding="utf-8")
+        counts = ingest.watch_folder(spark, str(sheets.landing), sheets.output, once=True)
+        assert dict(counts.collect())[EXPOSURE.name] == number
+    assert sheets.table(QUARANTINE, QUARANTINE_SCHEMA) == []

@@ -7,7 +7,7 @@ from math import prod
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from breachlake.functions.expressions import named
+from breachlake.functions.expressions import computed, named
 from breachlake.llm.clause_grammar import GRAMMAR, Symbol
 from breachlake.llm.support import batched_call, hash_sample, narrow_lookup, utf8
 from breachlake.scratch import Scratch
@@ -40,11 +40,13 @@ WORD_CLASSES = {
         utter very was were muy un una es êtes une bist ein eine seid""",
 }
 
-# A learned insult is this specific to toxic documents, and occurs in this many different phrases.
-_MIN_PRECISION = 0.8
-_MIN_CONTEXTS = 3
+# A word's specificity is 0 if its documents are toxic as often as any, and 1 if all of them are.
+# Its strength is the number of different phrases that it has in toxic documents, times the square
+# of its specificity. A learned insult has at least this much of each.
+_MIN_SPECIFICITY = 0.35
+_MIN_STRENGTH = 3
 
-# It also has this share of the contexts of the strongest word in at least two toxic documents.
+# In two or more toxic documents it also has this share of the strongest word's strength.
 _LEADING_SHARE = 1 / 3
 
 # A seed's weight counts as much as this many labelled documents.
@@ -89,7 +91,8 @@ def learn_insults(
         sample = narrow_lookup(hash_sample(verdicts, max_labelled, "doc_id"), scratch)
         texts = docs.select("doc_id", utf8("text").alias("text")).join(sample, "doc_id")
         uses = scratch.materialize(_uses_in_context(texts.where("toxic")))
-        evidence = scratch.materialize(_word_evidence(uses, texts.where("NOT toxic")))
+        (toxic_share,) = sample.selectExpr("coalesce(avg(int(toxic)), 0D)").first()
+        evidence = scratch.materialize(_word_evidence(uses, texts.where("NOT toxic"), toxic_share))
         seeds = evidence.where(F.col("word").isin(*SEED_INSULTS)).collect()
         learned = _leading_words(uses, evidence).collect()
 
@@ -164,22 +167,23 @@ def _uses_in_context(texts: DataFrame) -> DataFrame:
     )
 
 
-def _word_evidence(uses: DataFrame, clean_texts: DataFrame) -> DataFrame:
+def _word_evidence(uses: DataFrame, clean_texts: DataFrame, toxic_share: float) -> DataFrame:
     """Per word its distinct toxic ``contexts``, and its ``toxic`` and ``clean`` documents."""
     clean_words = F.explode(batched_call(_distinct_tokens, "array<string>", "text"))
     in_context = uses.select("word", "context").distinct().selectExpr("word", "'contexts' AS kind")
     in_toxic = uses.select("word", "doc_id").distinct().selectExpr("word", "'toxic'")
     in_clean = clean_texts.select(clean_words, F.lit("clean"))
     counts = {kind: f"count_if(kind = '{kind}')" for kind in ("contexts", "toxic", "clean")}
+    precision, base = "least(toxic, contexts) / (least(toxic, contexts) + clean)", f"{toxic_share}D"
+    is_specific = f"specificity >= {_MIN_SPECIFICITY} AND strength >= {_MIN_STRENGTH}"
     return (
         in_context.union(in_toxic)
         .union(in_clean)
         .groupBy("word")
         .agg(*named(**counts))
-        .withColumn("precision", F.expr("toxic / (toxic + clean)"))
-        .withColumn(
-            "is_specific", F.expr(f"precision >= {_MIN_PRECISION} AND contexts >= {_MIN_CONTEXTS}")
-        )
+        .withColumns(computed(specificity=f"try_divide({precision} - {base}, 1 - {base})"))
+        .withColumns(computed(strength="contexts * specificity * specificity"))
+        .withColumns(computed(is_specific=is_specific))
         .where(F.col("is_specific") | F.col("word").isin(*SEED_INSULTS))
     )
 
@@ -187,11 +191,11 @@ def _word_evidence(uses: DataFrame, clean_texts: DataFrame) -> DataFrame:
 def _leading_words(uses: DataFrame, evidence: DataFrame) -> DataFrame:
     return (
         uses.join(evidence.where("is_specific"), "word")
-        .select("doc_id", "word", "contexts", "precision")
+        .select("doc_id", "word", "contexts", "specificity", "strength")
         .distinct()
-        .selectExpr("*", "max(contexts) OVER (PARTITION BY doc_id) AS strongest")
-        .where(f"contexts >= {_LEADING_SHARE} * strongest")
-        .groupBy("word", *named(weight="precision * contexts / (contexts + 1)"))
+        .selectExpr("*", "max(strength) OVER (PARTITION BY doc_id) AS strongest")
+        .where(f"strength >= {_LEADING_SHARE} * strongest")
+        .groupBy("word", *named(weight="specificity * contexts / (contexts + 1)"))
         .count()
         .where("count >= 2")
         .select("word", "weight")

@@ -5,6 +5,7 @@ from collections import Counter
 from dataclasses import dataclass, field
 from enum import IntFlag, auto
 from html.parser import HTMLParser
+from itertools import count
 
 from breachlake.functions.text import BYTE_ORDER_MARK
 
@@ -39,6 +40,7 @@ _ARTICLE_NAME = re.compile(r"(?i)\b(?:article|entry|post|story)[-_]*(?:body|cont
 _STATE_NAME = re.compile(r"(?i)(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"(?i)display\s*:\s*none|visibility\s*:\s*hidden")
+_LONG_PARAGRAPH = 200
 
 
 class Within(IntFlag):
@@ -52,22 +54,25 @@ class Within(IntFlag):
     MAIN = auto()
     ARTICLE = auto()
     HEADING = auto()
+    TITLE = auto()
     LINK = auto()
 
 
 _KIND_OF_TAG = (
     dict.fromkeys(_UNSEEN, Within.UNSEEN)
     | dict.fromkeys(_FURNITURE_TAGS, Within.FURNITURE)
-    | {f"h{level}": Within.HEADING for level in range(1, 7)}
+    | {f"h{level}": Within.HEADING for level in range(2, 7)}
+    | {"h1": Within.HEADING | Within.TITLE}
     | {"header": Within.HEADER, "form": Within.FORM, "main": Within.MAIN, "article": Within.ARTICLE}
 )
 
 
 @dataclass
 class Block:
-    """Running text between two block boundaries."""
+    """Running text between two block boundaries; ``frame`` numbers the furniture closest to it."""
 
     within: Within
+    frame: int
     parts: list[str] = field(default_factory=list)
     linked_chars: int = 0
     text: str = ""
@@ -81,6 +86,13 @@ def page_blocks(html: str) -> list[Block]:
     splitter.close()
     for block in splitter.blocks:
         block.text = " ".join("".join(block.parts).split())
+
+    # What holds both the title and a long paragraph is a layout, even if named for its sidebar.
+    titled = {block.frame for block in splitter.blocks if Within.TITLE in block.within}
+    wordy = {b.frame for b in splitter.blocks if len(b.text) - b.linked_chars > _LONG_PARAGRAPH}
+    for block in splitter.blocks:
+        if block.frame in titled and block.frame in wordy:
+            block.within &= ~Within.FURNITURE
     return splitter.blocks
 
 
@@ -90,7 +102,8 @@ class _BlockSplitter(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self._open = [("", Within.NOTHING)]
+        self._open = [("", Within.NOTHING, 0)]
+        self._frames = count(1)
         self._open_counts: Counter[str] = Counter()
         self._current: Block | None = None
         self._after_line_break = False
@@ -108,11 +121,12 @@ class _BlockSplitter(HTMLParser):
         kind = _KIND_OF_TAG.get(tag, Within.NOTHING)
         if attrs and tag not in ("html", "body"):
             kind |= _kind_by_attributes(tag, dict(attrs))
-        around = self._open[-1][1]
+        _, around, frame = self._open[-1]
         if kind & (Within.MAIN | Within.ARTICLE):
             # Some frameworks wrap the whole page in one form.
             around &= ~Within.FORM
-        self._open.append((tag, around | kind))
+        frame = next(self._frames) if Within.FURNITURE in kind else frame
+        self._open.append((tag, around | kind, frame))
         self._open_counts[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -120,15 +134,15 @@ class _BlockSplitter(HTMLParser):
             self._end_block_at(tag)
         closed = None
         while self._open_counts[tag] and closed != tag:
-            closed, _ = self._open.pop()
+            closed = self._open.pop()[0]
             self._open_counts[closed] -= 1
 
     def handle_data(self, data: str) -> None:
-        within, visible_chars = self._open[-1][1], len(data.strip())
+        (_, within, frame), visible_chars = self._open[-1], len(data.strip())
         if Within.UNSEEN in within or not (visible_chars or self._current):
             return
         if self._current is None:
-            self._current = Block(within)
+            self._current = Block(within, frame)
             self.blocks.append(self._current)
         self._current.parts.append(data)
         self._after_line_break &= not visible_chars

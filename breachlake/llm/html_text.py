@@ -59,20 +59,18 @@ class BlockRules:
         labels = [self._label(block, in_article=False) for block in blocks]
         prose = [b for b, label in zip(blocks, labels) if label in (Label.GOOD, Label.NEAR_GOOD)]
         region = _article_region(blocks, prose)
+        article = {place for place, block in enumerate(blocks) if block.within & region}
+        has_title = any(Within.TITLE in blocks[place].within for place in article)
         for place, block in enumerate(blocks):
-            if block.within & region:
+            if place in article:
                 labels[place] = self._label(block, in_article=True)
-            elif region and labels[place] is not Label.BAD:
-                labels[place] = Label.SHORT
+            elif article and labels[place] is not Label.BAD:
+                is_stray_heading = has_title and Within.HEADING in block.within
+                labels[place] = Label.BAD if is_stray_heading else Label.SHORT
         if Label.GOOD in labels:
             return labels
         # A page without one long paragraph is anchored on the best that it has.
-        anchors = [b for b in blocks if b.within & region] if region else prose
-        anchor_ids = set(map(id, anchors))
-        return [
-            Label.GOOD if id(block) in anchor_ids and label is not Label.BAD else label
-            for block, label in zip(blocks, labels)
-        ]
+        return [Label.GOOD if label is Label.NEAR_GOOD else label for label in labels]
 
     def _label(self, block: Block, in_article: bool) -> Label:
         length = len(block.text)

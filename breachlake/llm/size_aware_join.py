@@ -105,13 +105,26 @@ class SizeAwareJoin:
     def cheapest_boundary(self, prefixes: DataFrame) -> int:
         """The size up to which enumerating subsets saves the most work over scanning lists.
 
-        Costs are summed over all sets in classes of similar size, eight to each doubling.
+        Subsets pay off only if they are rarer than their members, which those of near copies are
+        not. So the subsets of neighbouring members are counted, and stand for the others. Costs are
+        summed over all sets in classes of similar size, eight to each doubling.
         """
-        subsets = " * ".join(f"((size(prefix) - {k}) / {k + 1})" for k in range(self.subset_size))
-        saving = f"list_entries + {POSTING_COST} * (size(prefix) - {subsets})"
+        width = self.subset_size
+        subsets = " * ".join(f"((size(prefix) - {k}) / {k + 1})" for k in range(width))
+        counted = f"(size(prefix) - {width - 1})"
+        shares = prefixes.where(f"{counted} > 0").selectExpr(
+            "*",
+            "floor(8 * log2(size)) AS size_class",
+            f"(list_entries + {POSTING_COST} * size(prefix)) / {counted} AS list_cost",
+            f"{subsets} / {counted} AS subsets",
+            f"explode(sequence(1, {counted})) AS first",
+        )
+        saving = f"sum(list_cost) - sum(subsets) * ({POSTING_COST} + count(*))"
         classes = sorted(
-            prefixes.groupBy(F.expr("floor(8 * log2(size))"))
-            .agg(*named(largest="max(size)", saving=f"sum({saving})"))
+            shares.groupBy("size_class", F.expr(f"xxhash64(slice(prefix, first, {width}))"))
+            .agg(*named(largest="max(size)", saving=saving))
+            .groupBy("size_class")
+            .agg(*named(largest="max(largest)", saving="sum(saving)"))
             .select("largest", "saving")
             .collect()
         )

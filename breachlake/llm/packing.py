@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from breachlake.functions.expressions import named
 from breachlake.llm.support import ship_library, utf8
-from breachlake.llm.tokens import ID_TYPE, shared_encoder
+from breachlake.llm.tokens import ID_BYTES, shared_encoder
 from breachlake.operators.numbering import assign_positions
 from breachlake.scratch import Scratch
 
@@ -35,7 +35,6 @@ POOL_TOKENS = 4_000_000
 # Filling a gap avoids cutting off fewer tokens than this.
 _SHORT_FRAGMENT = 32
 
-_TEXTS_PER_CALL = 64
 _ROWS_PER_BATCH = 500
 _SEQUENCES_PER_TASK = 2**32
 _PLACED = pa.schema(
@@ -125,7 +124,7 @@ class Piece(NamedTuple):
 
     def part(self, first: int, end: int) -> "Piece":
         end = min(end, self.length)
-        ids = self.ids[first * ID_TYPE.itemsize : end * ID_TYPE.itemsize]
+        ids = self.ids[first * ID_BYTES : end * ID_BYTES]
         return Piece(self.doc_id, self.start + first, end - first, self.doc_tokens, ids)
 
 
@@ -179,14 +178,13 @@ class Pool:
 def _tokenized(
     batch: pa.RecordBatch, definition: Broadcast, end_id: int, longest: int
 ) -> Iterator[Piece]:
-    encoder, end = shared_encoder(definition.value), end_id.to_bytes(ID_TYPE.itemsize, "little")
-    for first in range(0, batch.num_rows, _TEXTS_PER_CALL):
-        rows = batch.slice(first, _TEXTS_PER_CALL).to_pydict()
-        for doc_id, ids in zip(rows["doc_id"], encoder.encode(rows["text"])):
-            length = len(ids) // ID_TYPE.itemsize + 1
-            document = Piece(doc_id, 0, length, length, ids + end)
-            for start in range(0, length, longest):
-                yield document.part(start, start + longest)
+    encoder, end = shared_encoder(definition.value), end_id.to_bytes(ID_BYTES, "little")
+    for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+        ids = encoder.encode(text.as_py()) + end
+        length = len(ids) // ID_BYTES
+        document = Piece(doc_id, 0, length, length, ids)
+        for start in range(0, length, longest):
+            yield document.part(start, start + longest)
 
 
 def _stored(batch: pa.RecordBatch) -> Iterator[Piece]:

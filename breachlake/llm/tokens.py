@@ -1,63 +1,88 @@
 """Token ids of texts, as little-endian unsigned 32-bit integers."""
 
+import re
+import struct
 from functools import lru_cache
-from itertools import chain, pairwise
 
-import numpy as np
 from tokenizers import Tokenizer
 
-ID_TYPE = np.dtype("<u4")
+ID_BYTES = 4
 
 # About 90 MB in each Python worker.
 REMEMBERED_WORDS = 600_000
 
-_WORDS_PER_CALL = 500
-_SPACING_PROBE = " It's 10.5 km,\tÉmile said  (twice)!\n"
+_LETTERS = "".join(re.findall("[A-Za-zÀ-ÖØ-öø-ÿ]", "".join(map(chr, range(256)))))
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([.,:;!?#$%&*)]*)")
+_PROBE = f" It's 10.5 km,\tÉmile said  (twice)! Naïve?!\n{_LETTERS}. {' '.join(_LETTERS)}".encode()
 
 
 class TextEncoder:
     """A ``tokenizers`` definition applied without special tokens, truncation or padding.
 
-    A tokenizer that drops white space gives a word the same ids wherever it stands, so it is asked
-    only about words that it has not seen lately. Any other tokenizer is given whole texts.
+    Texts are encoded word by word if a probe shows that this changes no id, and else whole.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
-        probe = _SPACING_PROBE.encode()
-        self._drops_white_space = self._by_word([probe]) == [self._whole(probe)]
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """The ids of each UTF-8 text."""
-        return self._by_word(texts) if self._drops_white_space else list(map(self._whole, texts))
-
-    def _whole(self, text: bytes) -> bytes:
-        encoding = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
-        return np.array(encoding.ids, ID_TYPE).tobytes()
-
-    def _by_word(self, texts: list[bytes]) -> list[bytes]:
-        if len(self._known) > REMEMBERED_WORDS:
-            # The words met first are mostly the frequent ones, so the later half goes.
-            for _ in range(len(self._known) - REMEMBERED_WORDS // 2):
-                self._known.popitem()
-        worded = [text.split() for text in texts]
-        unknown = list(set(chain.from_iterable(worded)).difference(self._known))
-        for first in range(0, len(unknown), _WORDS_PER_CALL):
-            self._remember(unknown[first : first + _WORDS_PER_CALL])
-        return [b"".join(map(self._known.__getitem__, words)) for words in worded]
-
-    def _remember(self, words: list[bytes]) -> None:
-        decoded = b" ".join(words).decode(errors="replace").split(" ")
-        encoding = self._tokenizer.encode(decoded, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, ID_TYPE).tobytes()
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * ID_TYPE.itemsize
-        self._known.update(zip(words, [ids[start:end] for start, end in pairwise(bounds.tolist())]))
+        self._words = None
+        if self._tokenizer.normalizer and self._tokenizer.pre_tokenizer:
+            words = _WordIds(self._tokenizer)
+            if words.encode(_PROBE) == _plainly_encoded(self._tokenizer, _PROBE):
+                self._words = words
+
+    def encode(self, text: bytes) -> bytes:
+        """The ids of a UTF-8 text."""
+        if self._words is None:
+            return _plainly_encoded(self._tokenizer, text)
+        return self._words.encode(text)
 
 
 @lru_cache(maxsize=1)
 def shared_encoder(definition: str) -> TextEncoder:
     """One encoder per Python worker, so that later tasks profit from the words of earlier ones."""
     return TextEncoder(definition)
+
+
+class _WordIds(dict[bytes, bytes]):
+    """The ids of recent words, for a tokenizer that drops white space and splits off punctuation.
+
+    Most of a tokenizer's time goes into normalizing and splitting. A word of Latin letters needs
+    no splitting and normalizes letter by letter, so it goes straight to the tokenizer's model.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer, self._model = tokenizer, tokenizer.model
+        self._spelling = {}
+        for letter in _LETTERS:
+            normalized = tokenizer.normalizer.normalize_str(letter)
+            parts = tokenizer.pre_tokenizer.pre_tokenize_str(normalized)
+            self._spelling[ord(letter)] = "".join(part for part, _ in parts)
+
+    def encode(self, text: bytes) -> bytes:
+        if len(self) > REMEMBERED_WORDS:
+            # The words met first are mostly the frequent ones, so the latest quarter goes.
+            for _ in range(len(self) - REMEMBERED_WORDS * 3 // 4):
+                self.popitem()
+        return b"".join(map(self.__getitem__, text.split()))
+
+    def __missing__(self, word: bytes) -> bytes:
+        plain = _PLAIN_WORD.fullmatch(word.decode(errors="replace"))
+        if plain is None:
+            ids = _plainly_encoded(self._tokenizer, word)
+        elif plain[2]:
+            ids = self[plain[1].encode()] + self[plain[2].encode()]
+        else:
+            tokens = self._model.tokenize(plain[1].translate(self._spelling))
+            ids = _packed([token.id for token in tokens])
+        self[word] = ids
+        return ids
+
+
+def _plainly_encoded(tokenizer: Tokenizer, text: bytes) -> bytes:
+    return _packed(tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)

@@ -43,7 +43,7 @@ def normalization_losses(rows: DataFrame) -> DataFrame:
     checked = scratch.materialize(sheet.with_fault(rows))
     valid = sheet.converted(checked.where("motivo IS NULL"))
     entities = Entities(valid, None, scratch)
-    exposures = new_exposures(judge_claims(valid, entities, None))
+    exposures = new_exposures(judge_claims(valid, entities))
     model = Model(rows.sparkSession, entities.new_rows).replacing({EXPOSURE: exposures})
 
     values = f"struct({', '.join(c for c in sheet.COLUMNS if c not in sheet.EXPOSURE_KEY)})"

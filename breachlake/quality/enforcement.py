@@ -112,16 +112,20 @@ def _repeats(sound: DataFrame, table: Table, scratch: Scratch) -> DataFrame:
         "row_id", f"{table.id} AS id", f"stack({len(unique)}, {cells}) AS (columna, valor)"
     )
     shared = values.groupBy(*_VALUE).count().where("count > 1").drop("count")
-    undecided = scratch.materialize(values.join(as_lookup(shared, scratch), _VALUE))
-    refusals = [undecided.select("row_id", "columna").limit(0)]
+    contested = undecided = scratch.materialize(values.join(as_lookup(shared, scratch), _VALUE))
+    held = [contested.limit(0)]
     while not undecided.isEmpty():
         accepted = scratch.materialize(_sure_to_be_accepted(undecided, scratch))
-        taken = undecided.join(accepted, "row_id", "semi").select(*_VALUE)
-        others = undecided.join(accepted, "row_id", "anti")
-        rivals = others.join(as_lookup(taken, scratch), _VALUE, "semi").groupBy("row_id")
-        refusals.append(scratch.materialize(rivals.agg(*named(columna="min(columna)"))))
-        undecided = scratch.materialize(others.join(refusals[-1], "row_id", "anti"))
-    return union_all(refusals)
+        held.append(scratch.materialize(undecided.join(accepted, "row_id", "semi")))
+        settled = undecided.join(held[-1], _VALUE, "semi").select("row_id")
+        undecided = scratch.materialize(undecided.join(settled, "row_id", "anti"))
+    holders = union_all(held).selectExpr(*_VALUE, "struct(id, row_id) AS holder")
+    return (
+        contested.join(holders, _VALUE)
+        .where("holder < struct(id, row_id)")
+        .groupBy("row_id")
+        .agg(*named(columna="min(columna)"))
+    )
 
 
 def _sure_to_be_accepted(undecided: DataFrame, scratch: Scratch) -> DataFrame:

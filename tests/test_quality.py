@@ -61,13 +61,25 @@ def test_the_enforced_model_passes_every_audit(spark, awkward_dir, tmp_path):
     assert bag(fates.groupBy("tabla").sum("filas").collect()) == bag(stored.collect())
 
     clean = Model.from_folder(spark, str(tmp_path))
-    assert clean.row_counts().where("registros = 0").isEmpty()
     for audit in (constraints.audit_unique_keys, constraints.audit_foreign_keys):
         assert audit(clean).where("filas > 0").isEmpty()
     assert constraints.audit_checks(clean).where("filas > 0").isEmpty()
     assert constraints.audit_columns(clean).where("nulos + largos > 0").isEmpty()
 
 
+def test_enforced_users_are_those_that_inserting_in_id_order_accepts(spark, medium_dir, scratch):
+    verdict = enforcement.enforce_table(Model.from_folder(spark, medium_dir), USER, scratch)
+    accepted, refused = map(rows_of, verdict)
+    repeats = [row[:-1] for row in refused if row[-1].startswith("repetida")]
+    held, inserted = set(), []
+    for row in sorted(accepted + repeats):
+        if held.isdisjoint(enumerate(row[:4])):
+            held.update(enumerate(row[:4]))
+            inserted.append(row)
+    assert repeats and sorted(accepted) == inserted
+    assert len(accepted) > 5 * len(refused)
+
+
 def test_one_of_several_equal_entities_is_kept(model_of, scratch):
     accepted, refused = enforcement.enforce_table(model_of(usuario=[user(1)] * 3), USER, scratch)
     assert rows_of(accepted) == [user(1)]

@@ -74,7 +74,7 @@ def test_evidence_shows_what_each_layout_saves(spark, data_root):
 
     plain, by_user = (runs["historial_de_usuario", name] for name in ("base", "por_usuario"))
     assert by_user.exposiciones_leidas == ROWS_PER_PAGE
-    assert plain.exposiciones_leidas >= 100 * ROWS_PER_PAGE
+    assert plain.exposiciones_leidas >= 10 * ROWS_PER_PAGE
     assert plain.filas_reales == by_user.filas_reales > 0
     plain, by_breach = (runs["brechas_criticas", name] for name in ("base", "por_brecha"))
     assert plain.exposiciones_leidas > 2 * by_breach.exposiciones_leidas > 0

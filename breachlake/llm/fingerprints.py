@@ -18,8 +18,10 @@ from breachlake.llm.support import batched_call, utf8
 # The block size is the smallest power of two that gives fewer cuts than this.
 MAX_CUTS = 96
 
-# Signatures without a common run of this length are alike only by chance.
+# Signatures are alike only by chance unless they have a run of this many chunks in common. Where
+# chunks are tiny, the run must also stand for this many bytes or for half of a text.
 COMMON_RUN = 7
+COMMON_BYTES = 20
 
 _WINDOW = 12
 _ALPHABET = string.ascii_uppercase + string.ascii_lowercase + string.digits + "+/"
@@ -68,8 +70,8 @@ def likeness_of(first: str | None, second: str | None) -> float | None:
     if first == second:
         return 1.0
     ours, theirs = _signatures(first), _signatures(second)
-    shared = ours.keys() & theirs.keys()
-    return max((_signature_likeness(ours[size], theirs[size]) for size in shared), default=0.0)
+    scores = (_signature_likeness(ours[b], theirs[b], b) for b in ours.keys() & theirs.keys())
+    return max(scores, default=0.0)
 
 
 def edit_distance(first: str, second: str) -> int:
@@ -112,8 +114,9 @@ def _signatures(fingerprint: str) -> dict[int, str]:
     return {int(block): fine, 2 * int(block): coarse}
 
 
-def _signature_likeness(first: str, second: str) -> float:
-    runs = (first[at : at + COMMON_RUN] for at in range(len(first) - COMMON_RUN + 1))
+def _signature_likeness(first: str, second: str, block: int) -> float:
+    length = max(COMMON_RUN, min(COMMON_BYTES // block, len(first) // 2, len(second) // 2))
+    runs = (first[at : at + length] for at in range(len(first) - length + 1))
     if not any(run in second for run in runs):
         return 0.0
     # The texts are known to differ, even where their signatures do not.

@@ -68,8 +68,13 @@ def narrow_lookup(rows: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def hash_sample(rows: DataFrame, limit: int, *key: str) -> DataFrame:
-    """At most ``limit`` rows, chosen by a hash of ``key`` and so the same in every run."""
-    return rows.orderBy(F.xxhash64(*key), *key).limit(limit)
+    """At most ``limit`` rows, chosen by a hash of ``key`` and so the same in every run.
+
+    Only the rows whose hash is low enough to matter are sorted, however many there are.
+    """
+    share = min((2 * limit + 100) / max(rows.count(), 1), 1)
+    highest = min(int(share * 2**64), 2**64 - 1) - 2**63
+    return rows.where(F.xxhash64(*key) <= highest).orderBy(F.xxhash64(*key), *key).limit(limit)
 
 
 def sql_text(text: str) -> str:

@@ -61,7 +61,7 @@ class Model:
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str) -> "Model":
         """The model registered as tables of ``database``."""
-        return cls(spark, lambda table: spark.table(f"{database}.{table.name}"))
+        return cls(spark, lambda t: spark.table(f"{database}.{t.name}").drop(schema.PART_COLUMN))
 
     def replacing(self, tables: Mapping[Table, DataFrame]) -> "Model":
         """The same model with some tables swapped for others."""

@@ -101,7 +101,7 @@ def first_sheet_rows(model: Model, count: int) -> DataFrame:
         lowest = codes.orderBy("codigo_brecha").limit(stretch)
         last, taken = lowest.selectExpr("max(codigo_brecha)", "count(*)").first()
         breaches = model.breaches.where(F.coalesce(F.col("codigo_brecha") <= last, F.lit(True)))
-        exposures = keep_matching(model.exposures, breaches, BREACH.id)
+        exposures = keep_matching(model.dated_exposures, breaches, BREACH.id)
         parents = {t: possibly_matching(model[t], exposures, [t.id]) for t in (USER, ORGANIZATION)}
         part = model.replacing({BREACH: breaches, EXPOSURE: exposures, **parents})
         rows = checkpointed(_first_rows(part, count))

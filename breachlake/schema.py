@@ -222,6 +222,9 @@ EXPOSURE = Table(
 DETECTION_COPY = "copia_fecha_deteccion"
 DATED_EXPOSURE = replace(EXPOSURE, fields=(*EXPOSURE.fields, Field(DETECTION_COPY, "date")))
 
+# The column that a catalog table gains when it lies in several folders, as after a merge.
+PART_COLUMN = "parte"
+
 NAME_CATALOGS = (SECTOR, COUNTRY, VECTOR)
 LEVEL_CATALOGS = (SEVERITY, CATEGORY)
 CATALOGS = (*NAME_CATALOGS, *LEVEL_CATALOGS, DATA_TYPE)

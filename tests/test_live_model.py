@@ -16,7 +16,7 @@ from breachlake.reports import database
 from breachlake.reports import jobs as reports
 from breachlake.schema import EXPOSURE, TABLES
 from tests.samples import ALIAS, CRITICAL, breach, exposure, sheet_rows, sheet_values, user
-from tests.support import bag, rows_of
+from tests.support import JOBS, bag, rows_of
 
 DAY = date(2026, 6, 1)
 STORED = {
@@ -146,3 +146,18 @@ def test_no_file_holds_an_erased_user(spark, model_of, store, tmp_path):
     assert rows_of(erasure.erase(Model.from_store(store), requests, again)) == [(1, 0, 0, 1, 1)]
     with pytest.raises(FileExistsError):
         erasure.erase(Model.from_store(store), requests, store)
+
+
+@pytest.mark.parametrize(
+    ("name", "rows"),
+    [
+        ("compact_model", 20),
+        ("publish_model_database", 7),
+        ("maintain_model_in_place", 0),
+        ("merge_batches_strict", 0),
+    ],
+)
+def test_empty_tables_give_zeros_rather_than_nulls(spark, empty_dir, name, rows):
+    result = JOBS[name](spark, empty_dir).collect()
+    assert len(result) == rows
+    assert all(None not in row and row[2] == 0 for row in result)

@@ -57,9 +57,9 @@ class PackedCorpus:
     pieces: DataFrame
     sequences: DataFrame
 
-    def manifest(self, with_ids: bool = False) -> DataFrame:
-        """Each piece with a checksum of its ids, and its sequence's tier, step and device."""
-        summary = self.pieces.selectExpr(
+    def checksummed(self) -> DataFrame:
+        """The pieces with ``ids_crc32``, a checksum of their ids."""
+        return self.pieces.selectExpr(
             "doc_id",
             "start",
             "length",
@@ -67,8 +67,12 @@ class PackedCorpus:
             "doc_tokens",
             "sequence_id",
             "offset",
-            *["ids"] * with_ids,
+            "ids",
         )
+
+    def manifest(self) -> DataFrame:
+        """Each piece's checksum, tier, step and device; the ids stay out of that join."""
+        summary = self.checksummed().drop("ids")
         scheduled = summary.join(self.sequences, "sequence_id")
         return scheduled.select(*summary.columns, "tier", "step_id", "device")
 

@@ -4,15 +4,19 @@ Every stage takes a session, the documents that the stage before it kept, and th
 whose labels it may learn from. Each result is written as Parquet and read back for the next stage.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from breachlake.llm import jobs
 from breachlake.llm.near_duplicates import drop_near_duplicates
 from breachlake.llm.toxicity import drop_toxic
-from breachlake.scratch import Scratch
+from breachlake.scratch import Scratch, output_folder
 from breachlake.session import overridden
 
+log = logging.getLogger(__name__)
+
 # Each step of the join stores its result, so its shuffle files can go as soon as it ends.
 RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -40,8 +44,16 @@ def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a training sequence, with its token ids and its step."""
-    return jobs.training_sequences(docs).manifest(with_ids=True)
+    """One row per piece of a training sequence, with its token ids.
+
+    The sequences' tiers, steps and devices go to a table in the shared folder, whose path is
+    logged. Joining them to the pieces would shuffle every token.
+    """
+    packed = jobs.training_sequences(docs)
+    schedule = output_folder(spark, None, "training-steps")
+    packed.sequences.write.parquet(schedule)
+    log.info("the sequences' steps are in %s", schedule)
+    return packed.checksummed()
 
 
 STAGES = [

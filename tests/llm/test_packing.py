@@ -75,7 +75,7 @@ def test_documents_come_back_from_their_sequences(spark):
     docs = documents(spark, [*rows, rows[0]], "length", "ids", "offset").repartition(5)
 
     packed = jobs.training_sequences(docs)
-    pieces = packed.manifest(with_ids=True).collect()
+    pieces = packed.checksummed().collect()
 
     tokenizer = Tokenizer.from_str(definition())
     expected = Counter()
@@ -90,6 +90,7 @@ def test_documents_come_back_from_their_sequences(spark):
     assert all(piece.ids_crc32 == zlib.crc32(piece.ids) for piece in pieces)
 
     sequences = {row.sequence_id: row for row in packed.sequences.collect()}
+    assert packed.manifest().count() == len(pieces)
     contents, steps = defaultdict(list), defaultdict(list)
     for piece in sorted(pieces, key=lambda piece: piece.offset):
         contents[piece.sequence_id].append(piece)

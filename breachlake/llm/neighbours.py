@@ -1,8 +1,8 @@
 """Approximate nearest neighbours by multiprobe cross-polytope hashing and exact reranking.
 
-The index is cut into shards of bounded size regardless of where the vectors lie, so a crowded
-bucket or a vector with many copies burdens all tasks alike, and no vector is stored once per
-table. Each block of queries probes each shard's tables, and the shards' best are merged.
+The index is cut into shards of bounded size, so a crowded bucket or a vector with many copies is
+shared among tasks. A task probes one shard for one block of queries, and the shards' best are
+merged.
 """
 
 from dataclasses import dataclass
@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 
 from breachlake.functions.expressions import named
 from breachlake.llm.cross_polytope import CrossPolytopeHash
+from breachlake.llm.index_shards import Meeting, Shards
 from breachlake.llm.support import batched_call, hash_sample, ship_library
 from breachlake.scratch import Scratch, materialize
 
 TABLES = 16
 TARGET_RECALL = 0.98
 SHARD_ROWS = 16_384
-QUERIES_PER_BLOCK = 1024
 
 # Indexed rows whose exact neighbours show how many probes the target recall takes.
 CALIBRATION_ROWS = 128
@@ -31,10 +31,9 @@ _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.fl
 
 @dataclass(frozen=True)
 class NeighbourIndex:
-    """All usable ``rows`` with their ``buckets`` and their place among the ``shards``."""
+    """All usable vectors of one ``dimension``, hashed and stored in ``shards``."""
 
-    rows: DataFrame
-    shards: int
+    shards: Shards
     dimension: int
     hashing: CrossPolytopeHash
 
@@ -51,20 +50,21 @@ class NeighbourIndex:
         usable = _usable(vectors)
         lengths = usable.groupBy(*named(dimension="size(embedding)")).count()
         dimension, count = lengths.orderBy(F.desc("count"), "dimension").first() or (1, 0)
-        hashing, shards = CrossPolytopeHash(dimension, tables, seed), ceil(count / shard_rows) or 1
+        hashing = CrossPolytopeHash(dimension, tables, seed)
 
         @F.arrow_udf("array<int>")
         def buckets(embeddings: pa.Array) -> pa.Array:
             numbers = hashing.buckets(_matrix(embeddings)).ravel()
             return pa.FixedSizeListArray.from_arrays(numbers, tables).cast(pa.list_(pa.int32()))
 
-        # A row's place picks its shard and is stored, which spreads even equal rows evenly.
+        # The salt comes from a row's place and is stored, which spreads even equal rows evenly.
         rows = usable.where(f"size(embedding) = {dimension}").select(
             "*",
             buckets("embedding").alias("buckets"),
-            *named(shard=f"pmod(xxhash64(monotonically_increasing_id()), {shards})"),
+            *named(salt="xxhash64(monotonically_increasing_id())"),
         )
-        return cls(materialize(rows), shards, dimension, hashing)
+        shards = Shards(materialize(rows), ceil(count / shard_rows) or 1, shard_rows, hashing)
+        return cls(shards, dimension, hashing)
 
     def search(self, queries: DataFrame, k: int = 10, probes: int | None = None) -> DataFrame:
         """The ``k`` nearest found for each query: ``query_id``, ``rank``, ``vec_id``, ``score``.
@@ -73,17 +73,24 @@ class NeighbourIndex:
         id. A row with the query's own id is no candidate. A repeated id is listed once, at its
         least distance, and asks once. With fewer than ``k`` other rows all are listed, and an
         empty table gives no rows. Without ``probes``, ``probes_for`` chooses their number.
+        A query whose probes hold fewer than ``k`` rows is answered by ``exact_search``.
         """
         count = probes or self.probes_for(TARGET_RECALL, k)
         hashing = self.hashing
         probed = batched_call(
             lambda vector: hashing.probes(np.array(vector), count), "array<int>", "embedding"
         )
-        return self._nearest(self._askable(queries).withColumn("probes", probed), k)
+        asking = materialize(self._askable(queries).withColumn("probes", probed))
+        found = materialize(_nearest(self.shards.cheapest_meeting(asking, count), k))
+        answered = found.where(f"rank = {k}").select("query_id")
+        wanting = asking.join(answered.toDF("vec_id"), "vec_id", "anti")
+        if wanting.isEmpty():
+            return found
+        return found.join(answered, "query_id", "semi").union(self.exact_search(wanting, k))
 
     def exact_search(self, queries: DataFrame, k: int = 10) -> DataFrame:
-        """Like ``search``, but comparing every query with every row; for measuring recall."""
-        return self._nearest(self._askable(queries), k)
+        """Like ``search``, but comparing every query with every row."""
+        return _nearest(self.shards.everywhere(materialize(self._askable(queries))), k)
 
     def probes_for(self, recall: float, k: int = 10, sample_rows: int = CALIBRATION_ROWS) -> int:
         """The fewest probes that find a share ``recall`` of ``sample_rows`` rows' true neighbours.
@@ -91,11 +98,11 @@ class NeighbourIndex:
         Clustered vectors need a few. Where neighbours are barely nearer than other rows, or lengths
         matter as well as directions, the number rises as far as it must.
         """
-        with Scratch(self.rows.sparkSession) as scratch:
-            drawn = hash_sample(self.rows, sample_rows, "vec_id")
-            sample = scratch.materialize(self._askable(drawn))
-            truth = scratch.materialize(self._nearest(sample, k))
-            homes = self.rows.join(truth.hint("broadcast"), "vec_id").groupBy("query_id", "vec_id")
+        rows = self.shards.rows
+        with Scratch(rows.sparkSession) as scratch:
+            sample = scratch.materialize(self._askable(hash_sample(rows, sample_rows, "vec_id")))
+            truth = scratch.materialize(_nearest(self.shards.everywhere(sample), k))
+            homes = rows.join(truth.hint("broadcast"), "vec_id").groupBy("query_id", "vec_id")
             wanted = homes.agg(*named(buckets="min(buckets)")).collect()
             vectors = dict(sample.collect())
         needed = []
@@ -109,35 +116,6 @@ class NeighbourIndex:
         fitting = _usable(queries).where(f"size(embedding) = {self.dimension}")
         return fitting.groupBy("vec_id").agg(*named(embedding="min(embedding)"))
 
-    def _nearest(self, queries: DataFrame, k: int) -> DataFrame:
-        stored = materialize(queries)
-        blocks = ceil(stored.count() / QUERIES_PER_BLOCK) or 1
-        asking = stored.selectExpr(
-            "*",
-            f"pmod(xxhash64(vec_id), {blocks}) AS block",
-            f"explode(sequence(0L, {self.shards - 1})) AS shard",
-        )
-        answering = self.rows.selectExpr("*", f"explode(sequence(0L, {blocks - 1})) AS block")
-        # A lone shard has no other to make up for it if its buckets hold too few rows.
-        at_least = k if self.shards == 1 else 0
-        return (
-            asking.groupBy("shard", "block")
-            .cogroup(answering.groupBy("shard", "block"))
-            .applyInArrow(
-                lambda block, shard: _search_shard(block, shard, k, at_least),
-                "query_id bigint, vec_id bigint, score double",
-            )
-            .groupBy("query_id", "vec_id")
-            .agg(*named(score="min(score)"))
-            .selectExpr(
-                "query_id",
-                "row_number() OVER (PARTITION BY query_id ORDER BY score, vec_id) AS rank",
-                "vec_id",
-                "score",
-            )
-            .where(f"rank <= {k}")
-        )
-
 
 def measured_recall(found: DataFrame, exact: DataFrame) -> float:
     """The share of the ``exact`` neighbours that are among the ``found``; 1 if there are none."""
@@ -146,6 +124,26 @@ def measured_recall(found: DataFrame, exact: DataFrame) -> float:
     return marked.selectExpr("coalesce(avg(coalesce(hit, 0)), 1D)").first()[0]
 
 
+def _nearest(meeting: Meeting, k: int) -> DataFrame:
+    return (
+        meeting.queries.groupBy("shard", "block")
+        .cogroup(meeting.rows.groupBy("shard", "block"))
+        .applyInArrow(
+            lambda block, shard: _search_shard(block, shard, k),
+            "query_id bigint, vec_id bigint, score double",
+        )
+        .groupBy("query_id", "vec_id")
+        .agg(*named(score="min(score)"))
+        .selectExpr(
+            "query_id",
+            "row_number() OVER (PARTITION BY query_id ORDER BY score, vec_id) AS rank",
+            "vec_id",
+            "score",
+        )
+        .where(f"rank <= {k}")
+    )
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     typed = vectors.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>"))
     return typed.where(
@@ -177,7 +175,7 @@ class _ShardTables:
         return held
 
 
-def _search_shard(queries: pa.Table, shard: pa.Table, k: int, at_least: int) -> pa.Table:
+def _search_shard(queries: pa.Table, shard: pa.Table, k: int) -> pa.Table:
     if not queries.num_rows or not shard.num_rows:
         return _FOUND.empty_table()
     ids, vectors = shard["vec_id"].to_numpy(), _matrix(shard["embedding"])
@@ -187,8 +185,7 @@ def _search_shard(queries: pa.Table, shard: pa.Table, k: int, at_least: int) ->
         query_id = queries["vec_id"][place].as_py()
         eligible = ids != query_id
         if tables:
-            probed = eligible & tables.holds(queries["probes"][place].values.to_numpy())
-            eligible = probed if np.count_nonzero(probed) >= at_least else eligible
+            eligible &= tables.holds(queries["probes"][place].values.to_numpy())
         offsets = vectors[eligible]
         offsets -= query
         distances = np.sqrt(np.einsum("ij,ij->i", offsets, offsets))

@@ -5,8 +5,9 @@ import math
 import numpy as np
 import pytest
 
-from breachlake.llm import jobs, neighbours
+from breachlake.llm import index_shards, jobs
 from breachlake.llm.cross_polytope import CrossPolytopeHash, hadamard
+from breachlake.llm.index_shards import Shards
 from breachlake.llm.neighbours import NeighbourIndex, measured_recall
 from breachlake.operators.frames import literal_table
 from tests.support import bag, rows_of
@@ -36,7 +37,7 @@ def test_a_vector_scores_its_own_buckets_highest_whatever_its_length():
 
 
 def test_clustered_vectors_are_found_with_few_probes_across_shards(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "QUERIES_PER_BLOCK", 40)
+    monkeypatch.setattr(index_shards, "QUERIES_PER_BLOCK", 40)
     draw = np.random.default_rng(1)
     points = draw.normal(size=(100, 48)).repeat(20, axis=0) + draw.normal(0, 0.3, (2000, 48))
     vectors = dict(enumerate(points.tolist()))
@@ -52,6 +53,37 @@ def test_clustered_vectors_are_found_with_few_probes_across_shards(spark, monkey
     assert found.count() == 1000
 
 
+def test_meeting_by_bucket_finds_the_same_rows_in_bounded_groups(spark, monkeypatch):
+    monkeypatch.setattr(index_shards, "QUERIES_PER_BLOCK", 10)
+    draw = np.random.default_rng(2)
+    points = draw.normal(size=(60, 48)).repeat(30, axis=0) + draw.normal(0, 0.1, (1800, 48))
+    points[:600] = points[0]
+    table = literal_table(spark, VECTORS, enumerate(points.tolist()))
+    index, queries = NeighbourIndex.build(table, 2, shard_rows=100), table.where("vec_id % 5 = 0")
+    meetings, by_bucket = [], Shards.by_bucket
+
+    def recorded(shards, asking):
+        meetings.append(by_bucket(shards, asking))
+        return meetings[-1]
+
+    monkeypatch.setattr(Shards, "by_bucket", recorded)
+    routed = index.search(queries, probes=4).collect()
+    monkeypatch.setattr(Shards, "by_bucket", Shards.everywhere)
+
+    assert bag(routed) == bag(index.search(queries, probes=4).collect())
+    (meeting,) = meetings
+    asking, held = ([n for *_, n in s.groupBy("shard", "block").count().collect()] for s in meeting)
+    assert max(asking) < 30 and max(held) < 150
+    assert sum(held) < index.shards.everywhere(queries).rows.count() / 2
+
+
+def test_a_query_whose_buckets_hold_too_few_rows_is_answered_exactly(spark):
+    vectors = dict(enumerate(np.random.default_rng(3).normal(size=(60, 48)).tolist()))
+    table = literal_table(spark, VECTORS, vectors.items())
+    found = NeighbourIndex.build(table, shard_rows=20).search(table.where("vec_id < 3"), probes=1)
+    assert bag(found.collect()) == bag(brute_force(vectors, range(3)))
+
+
 def test_the_stored_embeddings_reach_the_recall(spark, data_root):
     folder = str(data_root / "sf0.1")
     vectors = dict(jobs.corpus_table(spark, folder, "embeddings")["vec_id", "embedding"].collect())

@@ -6,6 +6,7 @@ from dataclasses import dataclass, field
 from enum import IntFlag, auto
 from html.parser import HTMLParser
 from itertools import count
+from typing import NamedTuple
 
 from breachlake.functions.text import BYTE_ORDER_MARK
 
@@ -23,8 +24,19 @@ _UNSEEN = frozenset(
     """.split()
 )
 
-# Elements that end where another of their kind begins.
-_SELF_ENDING = frozenset("a dd dt li p td th tr".split())
+# For a start tag, the open elements whose end tag HTML lets it stand in for.
+_IMPLIED_ENDS = (
+    dict.fromkeys(
+        """
+        address article aside blockquote details dialog div dl fieldset figcaption figure footer
+        form h1 h2 h3 h4 h5 h6 header hgroup hr main menu nav ol p pre section table ul
+        """.split(),
+        ("p",),
+    )
+    | dict.fromkeys(("dd", "dt"), ("p", "dd", "dt"))
+    | dict.fromkeys(("td", "th"), ("p", "td", "th"))
+    | {"li": ("p", "li"), "tr": ("p", "td", "th", "tr")}
+)
 
 # Elements, roles, and words in classes and ids that mark a page's furniture.
 _FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
@@ -96,13 +108,22 @@ def page_blocks(html: str) -> list[Block]:
     return splitter.blocks
 
 
+class _Element(NamedTuple):
+    """An open element; ``container`` is the tag of the closest one that is not inline."""
+
+    tag: str
+    container: str
+    within: Within
+    frame: int
+
+
 class _BlockSplitter(HTMLParser):
     """Forgives unclosed and stray tags: an end tag closes everything opened since its start."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self._open = [("", Within.NOTHING, 0)]
+        self._open = [_Element("", "", Within.NOTHING, 0)]
         self._frames = count(1)
         self._open_counts: Counter[str] = Counter()
         self._current: Block | None = None
@@ -114,19 +135,21 @@ class _BlockSplitter(HTMLParser):
             self._after_line_break = True
             return
         self._end_block_at(tag)
+        while self._open[-1].container in _IMPLIED_ENDS.get(tag, ()):
+            self.handle_endtag(self._open[-1].container)
         if tag in _VOID:
             return
-        if tag in _SELF_ENDING and self._open[-1][0] == tag:
+        if tag == self._open[-1].tag == "a":
             self.handle_endtag(tag)
         kind = _KIND_OF_TAG.get(tag, Within.NOTHING)
         if attrs and tag not in ("html", "body"):
             kind |= _kind_by_attributes(tag, dict(attrs))
-        _, around, frame = self._open[-1]
+        _, container, around, frame = self._open[-1]
         if kind & (Within.MAIN | Within.ARTICLE):
             # Some frameworks wrap the whole page in one form.
             around &= ~Within.FORM
         frame = next(self._frames) if Within.FURNITURE in kind else frame
-        self._open.append((tag, around | kind, frame))
+        self._open.append(_Element(tag, container if tag in _INLINE else tag, around | kind, frame))
         self._open_counts[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -134,11 +157,11 @@ class _BlockSplitter(HTMLParser):
             self._end_block_at(tag)
         closed = None
         while self._open_counts[tag] and closed != tag:
-            closed = self._open.pop()[0]
+            closed = self._open.pop().tag
             self._open_counts[closed] -= 1
 
     def handle_data(self, data: str) -> None:
-        (_, within, frame), visible_chars = self._open[-1], len(data.strip())
+        (_, _, within, frame), visible_chars = self._open[-1], len(data.strip())
         if Within.UNSEEN in within or not (visible_chars or self._current):
             return
         if self._current is None:
@@ -150,7 +173,8 @@ class _BlockSplitter(HTMLParser):
             self._current.linked_chars += visible_chars
 
     def _end_block_at(self, tag: str) -> None:
-        if tag not in _INLINE and tag not in _UNSEEN and Within.UNSEEN not in self._open[-1][1]:
+        is_seen = tag not in _UNSEEN and Within.UNSEEN not in self._open[-1].within
+        if is_seen and tag not in _INLINE:
             self._current = None
 
 

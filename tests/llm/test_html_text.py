@@ -66,6 +66,22 @@ def test_a_layout_named_for_its_sidebar_is_not_furniture():
     assert lines(page) == ["T", LONG]
 
 
+@pytest.mark.parametrize(
+    "opening",
+    [
+        '<p class="notice">We use cookies<article>',
+        '<p class="ad"><b>Buy now<p>',
+        "<p hidden>Loading<div>",
+        '<ul><li class="share"><a href="/s">Share<li>',
+        '<dl><dt class="promo">Offer<dd>',
+        '<table><tr><td class="sidebar"><p>Archive<td>',
+        '<table><tr class="menu"><td>Home<tr><td>',
+    ],
+)
+def test_furniture_without_an_end_tag_stops_where_browsers_end_it(opening):
+    assert lines(opening + LONG) == [LONG]
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.sampled_from([*"<>/&#;!-[]\"'= x", "<p>", "</p>", "<![", "<a href", "<svg/>"])))
 def test_any_markup_gives_trimmed_lines(pieces):

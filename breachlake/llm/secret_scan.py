@@ -36,11 +36,18 @@ DICTIONARY = tuple(
     """.split()
 )
 
+# An armoured key may have header fields, and within a string literal its line breaks are escaped.
+_KEY_LABEL = r"[A-Z ]*PRIVATE KEY(?: BLOCK)?-----"
+_KEY_FIELD = r"(?:\s|\\[rn]){1,16}(?:Comment|DEK-Info|Proc-Type|Version): [^\r\n\\]*+"
+_PRIVATE_KEY = (
+    rf"-----BEGIN {_KEY_LABEL}(?:{_KEY_FIELD}){{0,4}}[\w+/=\s\\]*+(?:-----END {_KEY_LABEL})?"
+)
+
 # A private key, a password in a URL, an assigned value, or any long run of token characters.
 _PADDING = r"""(?:={1,2}(?![\w"']))?"""
 _CANDIDATE = (
     r"(?<![\w+/-])(?=\S{6})(?:"
-    r"-----BEGIN [A-Z ]*PRIVATE KEY-----[\w+/=\s]*+(?:-----END [A-Z ]*PRIVATE KEY-----)?"
+    rf"{_PRIVATE_KEY}"
     r"""|(?<=:)[^\s:@/"']{4,}+(?=@\w)"""
     rf"""|(?<=[=:] ?["']?)(?!//)[^\s=:"'`,;&<>()\[\]{{}}]{{6,}}+{_PADDING}"""
     rf"|[\w+/-]{{16,}}+(?:\.[\w-]{{10,}}+){{0,2}}{_PADDING})"

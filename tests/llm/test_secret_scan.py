@@ -42,6 +42,22 @@ def test_context_tells_secrets_from_their_look_alikes(spark, scanner):
     ]
 
 
+def test_private_keys_go_whole_in_each_of_their_forms(spark, scanner):
+    def armoured(label: str, *fields: str) -> str:
+        lines = [f"-----BEGIN {label}-----", *fields, HEX, "Zg==", f"-----END {label}-----"]
+        return "\n".join(lines)
+
+    keys = [
+        armoured("PRIVATE KEY"),
+        armoured("RSA PRIVATE KEY", "Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,0F1E", ""),
+        armoured("PGP PRIVATE KEY BLOCK", "Version: 2.1", ""),
+    ]
+    keys += [key.replace("\n", r"\n") for key in keys]
+    docs = documents(spark, enumerate(f'{{"private_key": "{key}"}}' for key in keys))
+    redacted = [row.text for row in scanner.redact(docs).collect()]
+    assert redacted == [f'{{"private_key": "{PLACEHOLDER}"}}'] * len(keys)
+
+
 def test_unseen_findings_are_judged_well(spark, scanner):
     unseen = starter_findings(spark, rows=600, first_row=10**6).selectExpr(
         "concat(before, value, after) AS text", "path", "is_secret AS truth"

@@ -1,6 +1,7 @@
 """Writing pages as WARC 1.1 archives with one gzip member per record."""
 
 import base64
+import re
 import zlib
 from collections.abc import Iterator
 from datetime import UTC, datetime
@@ -27,6 +28,9 @@ PAGE_ID_FIELD = "Page-ID"
 # The value of zlib's ``wbits`` that selects the gzip container.
 GZIP = 16 + zlib.MAX_WBITS
 
+# Hadoop's schemes for the object store that Arrow knows as s3.
+_HADOOP_S3 = re.compile(r"\As3[an]:")
+
 _IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEAD = (
     b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
@@ -78,7 +82,7 @@ def write_archives(
 
 def file_system_of(location: str) -> tuple[FileSystem, str]:
     """The file system and path through which a task reaches a location that Spark names."""
-    return FileSystem.from_uri(quote(location, safe=":/@"))
+    return FileSystem.from_uri(quote(_HADOOP_S3.sub("s3:", location), safe=":/@"))
 
 
 def _write_file(

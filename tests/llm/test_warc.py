@@ -3,11 +3,12 @@
 import gzip
 import random
 from itertools import accumulate
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pytest
 
-from breachlake.llm import jobs
+from breachlake.llm import jobs, warc_writer
 from breachlake.llm.warc_reader import Archive, DamagedArchive, read_archives
 from breachlake.llm.warc_writer import write_archives
 from breachlake.operators.frames import literal_table
@@ -81,3 +82,9 @@ def test_equal_large_payloads_revisit_the_last_page(spark, tmp_path, count):
     expected = specified_rows("archived_pages", "pages", f"{tmp_path}/pages.parquet/*.parquet")
     assert bag(jobs.archived_pages(spark, str(tmp_path)).collect()) == bag(expected)
     assert sum(row[3] == "revisit" for row in expected) == (28 if count else 0)
+
+
+@pytest.mark.parametrize("named, opened", [("s3a", "s3"), ("s3n", "s3"), ("hdfs", "hdfs")])
+def test_tasks_open_locations_under_the_scheme_that_arrow_knows(monkeypatch, named, opened):
+    monkeypatch.setattr(warc_writer, "FileSystem", SimpleNamespace(from_uri=str))
+    assert warc_writer.file_system_of(f"{named}://store/a b") == f"{opened}://store/a%20b"

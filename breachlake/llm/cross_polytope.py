@@ -1,28 +1,43 @@
 """Cross-polytope hashing of directions (Andoni, Indyk, Laarhoven, Razenshteyn, Schmidt, 2015)."""
 
+from typing import NamedTuple
+
 import numpy as np
 
-# A hash looks at no more rotated axes than this, which keeps a table at 16,384 buckets or fewer.
+# A rotation looks at no more axes than this, and so divides a bucket into 128 at most.
 MAX_AXES = 64
 
 _ROTATION_ROUNDS = 3
 _VECTORS_PER_STEP = 64
 
 
+class Neighbourhood(NamedTuple):
+    """A vector, and its true nearest neighbours as the rows of a matrix."""
+
+    vector: np.ndarray
+    neighbours: np.ndarray
+
+
 class CrossPolytopeHash:
-    """Hash ``tables`` whose bucket is a vector's nearest signed axis under each of two rotations.
+    """Hash ``tables`` whose bucket is a vector's nearest signed axis under each of ``rotations``.
 
     A rotation is three rounds of random sign flips and a fast Hadamard transform. Buckets are
     numbered across all tables, and only a vector's direction matters.
     """
 
-    def __init__(self, dimension: int, tables: int, seed: int = 0):
+    def __init__(self, dimension: int, tables: int, seed: int = 0, rotations: int = 2):
         padded = 1 << (dimension - 1).bit_length()
-        shape = (_ROTATION_ROUNDS, padded, tables, 2, 1)
+        shape = (_ROTATION_ROUNDS, padded, tables, rotations, 1)
         self._signs = np.random.default_rng(seed).choice(np.float32([-1, 1]), shape)
+        self._dimension, self._seed = dimension, seed
         self._vertices = 2 * min(padded, MAX_AXES)
-        self.tables = tables
-        self.bucket_count = tables * self._vertices**2
+        self.tables, self.rotations = tables, rotations
+        self.table_size = self._vertices**rotations
+        self.bucket_count = tables * self.table_size
+
+    def finer(self) -> "CrossPolytopeHash":
+        """As many tables, with one rotation more."""
+        return CrossPolytopeHash(self._dimension, self.tables, self._seed, self.rotations + 1)
 
     def buckets(self, vectors: np.ndarray) -> np.ndarray:
         """For each row of ``vectors``, its bucket in every table."""
@@ -31,20 +46,39 @@ class CrossPolytopeHash:
             [self._closeness(vectors[at : at + _VECTORS_PER_STEP]).argmax(axis=0) for at in steps],
             axis=-1,
         )
-        table = np.arange(self.tables)[:, None]
-        numbers = (table * self._vertices + nearest[:, 0]) * self._vertices + nearest[:, 1]
-        return numbers.T.astype(np.int32)
-
-    def bucket_scores(self, vector: np.ndarray) -> np.ndarray:
-        """How close ``vector`` is to each bucket's two axes; the best are probed first."""
-        first, second = self._closeness(vector[None])[..., 0].T
-        return (first[:, :, None] + second[:, None, :]).ravel()
+        numbers = np.arange(self.tables)[:, None]
+        for rotation in range(self.rotations):
+            numbers = numbers * self._vertices + nearest[:, rotation]
+        return numbers.T
 
     def probes(self, vector: np.ndarray, count: int) -> np.ndarray:
-        """The ``count`` most promising buckets of all tables, and any that tie with the last."""
-        scores = self.bucket_scores(vector)
-        skipped = max(len(scores) - count, 0)
-        return np.flatnonzero(scores >= np.partition(scores, skipped)[skipped]).astype(np.int32)
+        """The ``count`` buckets whose axes are closest, best first, and any that tie with the last.
+
+        A partial bucket is scored as its best completion, so keeping the ``count`` best after each
+        rotation loses none of the best, and the work does not grow with the number of buckets.
+        """
+        closeness = self._closeness(vector[None])[..., 0].T
+        closest = closeness.max(axis=2, keepdims=True)
+        tables = numbers = np.arange(self.tables)
+        scores = closest.sum(axis=0).ravel()
+        for losses in closest - closeness:
+            extended = (scores[:, None] - losses[tables]).ravel()
+            skipped = max(len(extended) - count, 0)
+            kept = np.flatnonzero(extended >= np.partition(extended, skipped)[skipped])
+            parents, vertices = np.divmod(kept, self._vertices)
+            numbers = numbers[parents] * self._vertices + vertices
+            tables, scores = tables[parents], extended[kept]
+        return numbers[np.argsort(-scores)]
+
+    def probes_needed(self, known: list[Neighbourhood], recall: float, limit: int) -> int | None:
+        """The fewest probes that find a share ``recall`` of the neighbours; None over ``limit``."""
+        needed = []
+        for vector, neighbours in known:
+            probes = self.probes(vector, limit)
+            for homes in self.buckets(neighbours):
+                needed.append(np.flatnonzero(np.isin(probes, homes)).min(initial=limit) + 1)
+        enough = int(np.quantile(needed or [1], recall, method="higher"))
+        return enough if enough <= limit else None
 
     def _closeness(self, vectors: np.ndarray) -> np.ndarray:
         """Dot products with the signed axes, by axis, table, rotation and vector."""

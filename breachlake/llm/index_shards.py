@@ -19,6 +19,9 @@ from breachlake.scratch import Scratch
 
 QUERIES_PER_BLOCK = 1024
 
+# One task lays out about this many of a table's buckets.
+BUCKETS_PER_SECTION = 1_000_000
+
 
 class Meeting(NamedTuple):
     """Queries and indexed rows, each with the ``shard`` and ``block`` where they meet."""
@@ -104,14 +107,16 @@ class Shards:
         )
 
     def _bucket_places(self) -> DataFrame:
-        """Each ``bucket``'s ``start`` and ``size`` when all tables are laid end to end."""
-        table = f"(bucket DIV {self.hashing.bucket_count // self.hashing.tables})"
-        earlier = f"sum(size) OVER (PARTITION BY {table} ORDER BY bucket) - size"
+        """Each ``bucket``'s ``start`` and ``size`` when a section's buckets are laid end to end."""
+        room, table_size = self.count * self.size, self.hashing.table_size
+        sections = ceil(min(table_size, room) / BUCKETS_PER_SECTION)
+        section = f"(bucket DIV {table_size}L * {sections} + pmod(xxhash64(bucket), {sections}))"
+        earlier = f"sum(size) OVER (PARTITION BY {section} ORDER BY bucket) - size"
         return (
             self.rows.selectExpr("explode(buckets) AS bucket")
             .groupBy("bucket")
             .agg(*named(size="count(*)"))
-            .selectExpr("*", f"{table} * {self.count * self.size}L + {earlier} AS start")
+            .selectExpr("*", f"{section} * {room}L + {earlier} AS start")
         )
 
 

@@ -5,7 +5,7 @@ shared among tasks. A task probes one shard for one block of queries, and the sh
 merged.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from math import ceil
 
 import numpy as np
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from breachlake.functions.expressions import named
-from breachlake.llm.cross_polytope import CrossPolytopeHash
+from breachlake.llm.cross_polytope import CrossPolytopeHash, Neighbourhood
 from breachlake.llm.index_shards import Meeting, Shards
 from breachlake.llm.support import batched_call, hash_sample, ship_library
 from breachlake.scratch import Scratch, materialize
@@ -26,6 +26,10 @@ SHARD_ROWS = 16_384
 # Indexed rows whose exact neighbours show how many probes the target recall takes.
 CALIBRATION_ROWS = 128
 
+# Buckets of more rows than this are divided, as long as so many probes keep the target recall.
+BUCKET_ROWS = 64
+AFFORDABLE_PROBES = 8192
+
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
@@ -45,26 +49,19 @@ class NeighbourIndex:
 
         A row takes no part, here or as a query, if its id or vector is null, or the vector is
         zero, has a null or non-finite component, or is not of the commonest length.
+        A large table gets more rotations, so that a query's candidates do not grow with it.
         """
         ship_library(vectors.sparkSession)
         usable = _usable(vectors)
         lengths = usable.groupBy(*named(dimension="size(embedding)")).count()
         dimension, count = lengths.orderBy(F.desc("count"), "dimension").first() or (1, 0)
         hashing = CrossPolytopeHash(dimension, tables, seed)
-
-        @F.arrow_udf("array<int>")
-        def buckets(embeddings: pa.Array) -> pa.Array:
-            numbers = hashing.buckets(_matrix(embeddings)).ravel()
-            return pa.FixedSizeListArray.from_arrays(numbers, tables).cast(pa.list_(pa.int32()))
-
         # The salt comes from a row's place and is stored, which spreads even equal rows evenly.
         rows = usable.where(f"size(embedding) = {dimension}").select(
-            "*",
-            buckets("embedding").alias("buckets"),
-            *named(salt="xxhash64(monotonically_increasing_id())"),
+            "*", *named(salt="xxhash64(monotonically_increasing_id())")
         )
-        shards = Shards(materialize(rows), ceil(count / shard_rows) or 1, shard_rows, hashing)
-        return cls(shards, dimension, hashing)
+        shards = Shards(_hashed(rows, hashing), ceil(count / shard_rows) or 1, shard_rows, hashing)
+        return cls(shards, dimension, hashing)._refined(count)
 
     def search(self, queries: DataFrame, k: int = 10, probes: int | None = None) -> DataFrame:
         """The ``k`` nearest found for each query: ``query_id``, ``rank``, ``vec_id``, ``score``.
@@ -78,7 +75,9 @@ class NeighbourIndex:
         count = probes or self.probes_for(TARGET_RECALL, k)
         hashing = self.hashing
         probed = batched_call(
-            lambda vector: hashing.probes(np.array(vector), count), "array<int>", "embedding"
+            lambda vector: np.sort(hashing.probes(np.array(vector), count)),
+            "array<bigint>",
+            "embedding",
         )
         asking = materialize(self._askable(queries).withColumn("probes", probed))
         found = materialize(_nearest(self.shards.cheapest_meeting(asking, count), k))
@@ -98,19 +97,42 @@ class NeighbourIndex:
         Clustered vectors need a few. Where neighbours are barely nearer than other rows, or lengths
         matter as well as directions, the number rises as far as it must.
         """
+        known, limit = self._neighbourhoods(k, sample_rows), AFFORDABLE_PROBES
+        while (needed := self.hashing.probes_needed(known, recall, limit)) is None:
+            limit *= 4
+        return needed
+
+    def _refined(self, row_count: int) -> "NeighbourIndex":
+        """The index with as many more rotations as its buckets need and its recall allows."""
+        hashing, known = self.hashing, None
+        while row_count > BUCKET_ROWS * hashing.table_size:
+            known = known or self._neighbourhoods()
+            if hashing.finer().probes_needed(known, TARGET_RECALL, AFFORDABLE_PROBES) is None:
+                break
+            hashing = hashing.finer()
+        if hashing is self.hashing:
+            return self
+        shards = replace(self.shards, rows=_hashed(self.shards.rows, hashing), hashing=hashing)
+        return replace(self, shards=shards, hashing=hashing)
+
+    def _neighbourhoods(
+        self, k: int = 10, sample_rows: int = CALIBRATION_ROWS
+    ) -> list[Neighbourhood]:
+        """Up to ``sample_rows`` indexed vectors, each with its exact ``k`` nearest."""
         rows = self.shards.rows
         with Scratch(rows.sparkSession) as scratch:
             sample = scratch.materialize(self._askable(hash_sample(rows, sample_rows, "vec_id")))
             truth = scratch.materialize(_nearest(self.shards.everywhere(sample), k))
-            homes = rows.join(truth.hint("broadcast"), "vec_id").groupBy("query_id", "vec_id")
-            wanted = homes.agg(*named(buckets="min(buckets)")).collect()
+            found = (
+                rows.join(truth.hint("broadcast"), "vec_id")
+                .groupBy("query_id", "vec_id")
+                .agg(*named(embedding="min(embedding)"))
+                .groupBy("query_id")
+                .agg(*named(neighbours="collect_list(embedding)"))
+                .collect()
+            )
             vectors = dict(sample.collect())
-        needed = []
-        for query_id, vector in vectors.items():
-            scores = self.hashing.bucket_scores(np.array(vector))
-            best = (scores[row.buckets].max() for row in wanted if row.query_id == query_id)
-            needed += [np.count_nonzero(scores >= score) for score in best]
-        return int(np.quantile(needed or [self.hashing.bucket_count], recall, method="higher"))
+        return [Neighbourhood(np.array(vectors[key]), np.array(near)) for key, near in found]
 
     def _askable(self, queries: DataFrame) -> DataFrame:
         fitting = _usable(queries).where(f"size(embedding) = {self.dimension}")
@@ -124,6 +146,17 @@ def measured_recall(found: DataFrame, exact: DataFrame) -> float:
     return marked.selectExpr("coalesce(avg(coalesce(hit, 0)), 1D)").first()[0]
 
 
+def _hashed(rows: DataFrame, hashing: CrossPolytopeHash) -> DataFrame:
+    """Store ``rows`` with the ``buckets`` of their embeddings."""
+
+    @F.arrow_udf("array<bigint>")
+    def buckets(embeddings: pa.Array) -> pa.Array:
+        numbers = hashing.buckets(_matrix(embeddings)).ravel()
+        return pa.FixedSizeListArray.from_arrays(numbers, hashing.tables).cast(pa.list_(pa.int64()))
+
+    return materialize(rows.withColumn("buckets", buckets("embedding")))
+
+
 def _nearest(meeting: Meeting, k: int) -> DataFrame:
     return (
         meeting.queries.groupBy("shard", "block")

@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from breachlake.llm import index_shards, jobs
+from breachlake.llm import index_shards, jobs, neighbours
 from breachlake.llm.cross_polytope import CrossPolytopeHash, hadamard
 from breachlake.llm.index_shards import Shards
 from breachlake.llm.neighbours import NeighbourIndex, measured_recall
@@ -28,12 +28,48 @@ def test_the_fast_transform_is_the_orthonormal_hadamard_matrix():
     assert np.allclose(hadamard(np.eye(16)), matrix)
 
 
-def test_a_vector_scores_its_own_buckets_highest_whatever_its_length():
-    hashing, vector = CrossPolytopeHash(100, tables=3), np.random.default_rng(0).normal(size=100)
+@pytest.mark.parametrize("rotations", [2, 5])
+def test_a_vector_probes_its_own_bucket_first_whatever_its_length(rotations):
+    hashing = CrossPolytopeHash(100, tables=1, rotations=rotations)
+    vector = np.random.default_rng(0).normal(size=100)
     own, scaled = hashing.buckets(np.stack([vector, 1e200 * vector]))
-    scores = hashing.bucket_scores(vector)
-    assert own.tolist() == scaled.tolist()
-    assert np.allclose(scores[own], scores.reshape(3, -1).max(axis=1))
+    assert own.tolist() == scaled.tolist() == hashing.probes(vector, 1).tolist()
+
+
+def test_a_few_probes_are_the_best_of_all_buckets():
+    hashing = CrossPolytopeHash(16, tables=3, rotations=3)
+    vector = np.random.default_rng(0).normal(size=16)
+    everything = hashing.probes(vector, hashing.bucket_count)
+    _, table_starts = np.unique(everything // hashing.table_size, return_index=True)
+    assert sorted(everything) == list(range(hashing.bucket_count))
+    assert everything[table_starts].tolist() == hashing.buckets(vector[None])[0].tolist()
+    for count in (1, 7, 200):
+        few = hashing.probes(vector, count)
+        assert len(few) >= count and set(few) == set(everything[: len(few)])
+
+
+def test_crowded_buckets_are_divided_and_keep_the_recall(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BUCKET_ROWS", 1e-7)
+    monkeypatch.setattr(index_shards, "BUCKETS_PER_SECTION", 500)
+    draw = np.random.default_rng(4)
+    points = draw.normal(size=(100, 48)).repeat(20, axis=0) + draw.normal(0, 0.1, (2000, 48))
+    vectors = dict(enumerate(points.tolist()))
+    table = literal_table(spark, VECTORS, vectors.items())
+    index, queries = NeighbourIndex.build(table, shard_rows=600), table.where("vec_id % 20 = 0")
+
+    found = index.search(queries).collect()
+    monkeypatch.setattr(Shards, "copies_by_bucket", lambda *arguments: 0)
+
+    assert index.hashing.rotations == 5
+    assert (bag(found) & bag(brute_force(vectors, range(0, 2000, 20)))).total() >= 900
+    assert bag(index.search(queries).collect()) == bag(found)
+
+
+def test_buckets_stay_whole_where_finer_ones_would_take_too_many_probes(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BUCKET_ROWS", 1e-7)
+    points = np.random.default_rng(5).normal(size=(100, 48))
+    table = literal_table(spark, VECTORS, enumerate(points.tolist()))
+    assert NeighbourIndex.build(table).hashing.rotations == 2
 
 
 def test_clustered_vectors_are_found_with_few_probes_across_shards(spark, monkeypatch):

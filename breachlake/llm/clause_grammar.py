@@ -26,6 +26,7 @@ class Symbol(Enum):
     VIOLENCE = auto()
     INTENT = auto()
     PERSON = auto()
+    SPEAKER = auto()
     NEGATION = auto()
     REPORT = auto()
     QUOTE = auto()
@@ -116,14 +117,19 @@ def _target(state: tuple[Symbol, float], symbol: Symbol) -> Iterator[Arc]:
 def _negation(negated: bool, symbol: Symbol) -> Iterator[Arc]:
     """A negation reaches up to the next content word, and a second one cancels it."""
     weight = NEGATED if negated and symbol in MARKS else 1.0
-    yield symbol, symbol is not Symbol.OTHER and negated != (symbol is Symbol.NEGATION), weight
+    reaches_on = symbol not in (Symbol.OTHER, Symbol.SPEAKER)
+    yield symbol, reaches_on and negated != (symbol is Symbol.NEGATION), weight
 
 
-def _reported_speech(state: tuple[bool, bool], symbol: Symbol) -> Iterator[Arc]:
-    """What stands in quotes or after a verb of saying is somebody else's."""
-    quoted, attributed = state
+def _reported_speech(state: tuple[bool, bool, bool], symbol: Symbol) -> Iterator[Arc]:
+    """What stands in quotes or after a verb of saying is somebody else's, unless "I" said it."""
+    quoted, attributed, after_speaker = state
     weight = REPORTED if (quoted or attributed) and symbol in MARKS else 1.0
-    following = (quoted != (symbol is Symbol.QUOTE), attributed or symbol is Symbol.REPORT)
+    following = (
+        quoted != (symbol is Symbol.QUOTE),
+        attributed or (symbol is Symbol.REPORT and not after_speaker),
+        symbol is Symbol.SPEAKER or (after_speaker and symbol is Symbol.FILLER),
+    )
     yield symbol, following, weight
 
 
@@ -134,6 +140,6 @@ GRAMMAR = reduce(
         Transducer(False, _threat),
         Transducer((Symbol.OTHER, 0.0), _target, final=lambda state: state[1]),
         Transducer(False, _negation),
-        Transducer((False, False), _reported_speech),
+        Transducer((False, False, False), _reported_speech),
     ],
 )

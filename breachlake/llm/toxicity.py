@@ -31,6 +31,7 @@ WORD_CLASSES = {
     Symbol.INTENT: "going gonna i'll shall we'll will vamos voy allons vais werde werden",
     Symbol.PERSON: """he he's her him she she's them they they're u you you're yourself
         eres te tú usted toi tu vous dich dir du ihr""",
+    Symbol.SPEAKER: "i we nosotros yo j'ai je nous ich wir",
     Symbol.NEGATION: """ain't aren't don't isn't never no not wasn't weren't won't
         nunca jamais pas kein keine nicht nie""",
     Symbol.REPORT: """called calling calls claimed quoted reported said says shouted wrote
@@ -54,6 +55,7 @@ _SEED_EVIDENCE = 4
 
 _TOKEN = re.compile(r"""\w+(?:'\w+)?|[.!?;\n,:"“”„«»]""")
 _CLAUSE_ENDS = frozenset(".!?;\n")
+_QUOTES = frozenset(WORD_CLASSES[Symbol.QUOTE].split())
 _PLAIN_WORD = {Symbol.OTHER: 1.0}
 
 
@@ -121,7 +123,7 @@ class ClauseScorer:
         if self._triggers.isdisjoint(tokens):
             return 0.0, []
         matches = []
-        for clause in self._clauses(tokens):
+        for clause in _clauses(_without_stray_quotes(tokens)):
             if not self._triggers.isdisjoint(clause):
                 readings = [self._readings.get(token, _PLAIN_WORD) for token in clause]
                 weight, mark = GRAMMAR.best_match(readings)
@@ -129,18 +131,31 @@ class ClauseScorer:
                     matches.append((mark.name.lower(), weight, " ".join(clause)))
         return 1.0 - prod(1 - weight for _, weight, _ in matches), matches
 
-    def _clauses(self, tokens: list[str]) -> Iterator[list[str]]:
-        """A quotation that is open at the end of a clause reopens in the line's next one."""
-        clause, quoted = [], False
-        for token in tokens:
-            if token in _CLAUSE_ENDS:
-                yield clause
-                quoted = quoted and token != "\n"
-                clause = ['"'] if quoted else []
-            else:
-                clause.append(token)
-                quoted ^= Symbol.QUOTE in self._readings.get(token, ())
-        yield clause
+
+def _without_stray_quotes(tokens: list[str]) -> list[str]:
+    """A quotation mark that its line never closes, such as an inch sign, quotes nothing."""
+    kept, opened_at = [], None
+    for token in [*tokens, "\n"]:
+        if token in _QUOTES:
+            opened_at = len(kept) if opened_at is None else None
+        elif token == "\n" and opened_at is not None:
+            del kept[opened_at]
+            opened_at = None
+        kept.append(token)
+    return kept
+
+
+def _clauses(tokens: list[str]) -> Iterator[list[str]]:
+    """A quotation that is open at the end of a clause reopens in the next one."""
+    clause, quoted = [], False
+    for token in tokens:
+        if token in _CLAUSE_ENDS:
+            yield clause
+            clause = ['"'] if quoted else []
+        else:
+            clause.append(token)
+            quoted ^= token in _QUOTES
+    yield clause
 
 
 def _toxicity(insults: Mapping[str, float]) -> Column:

@@ -35,6 +35,10 @@ def score(text: str) -> float:
         'He said "hello". You idiot.',
         "Stupid. Just stupid.",
         "It's not that I don't care, you idiot",
+        'The 5" screen is fine. You idiot.',
+        'He said "buy it", and the 5" screen broke. You moron\nThe 7" one works',
+        "I just said you are an idiot",
+        "No I will kill you",
     ],
 )
 def test_abusive_clauses_pass_the_threshold(text):
@@ -48,6 +52,9 @@ def test_abusive_clauses_pass_the_threshold(text):
         "I don't think you are stupid",
         "I will never hurt you",
         "She called him an idiot.",
+        "I never said you are an idiot",
+        "I think she said you are an idiot",
+        'A 5" screen\nThe note read "You idiot."',
         'The note read "You idiot. You loser."',
         "It was a stupid mistake",
         "We will kill the process",

@@ -92,3 +92,9 @@ def test_a_huge_breach_is_joined_in_many_tasks(spark, folder, how):
     rows = joined.selectExpr("*", "spark_partition_id()").collect()
     assert bag(row[:-1] for row in rows) == bag(model.exposures.join(twice, key, how).collect())
     assert len({row[-1] for row in rows if row[key] == 1}) > 2
+
+
+def test_users_are_summarized_in_tasks_of_a_steady_size(spark, folder, tasks):
+    plan = checked_plan(spark, folder, "user_exposure_summary")
+    assert fixed_tasks(plan, "id_usuario") == {tasks}
+    assert plan.count("Exchange hashpartitioning") == 2

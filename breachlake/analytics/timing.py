@@ -8,7 +8,7 @@ from breachlake.functions.expressions import named, sql_date
 from breachlake.model import Model
 from breachlake.operators.joins import as_lookup
 from breachlake.operators.quantiles import discrete_quantiles
-from breachlake.operators.skew import colocated, split_hot
+from breachlake.operators.skew import split_hot
 from breachlake.schema import EXPOSURE
 
 _BREACH = "id_brecha_seguridad"
@@ -60,7 +60,7 @@ def missed_deadlines(model: Model, deadline_days: int, as_of: date | None) -> Da
     deadline = f"date_add(fecha_deteccion_brecha, {deadline_days}) AS fecha_limite"
     due = model.breaches.selectExpr("*", deadline).where(f"fecha_limite < {day}")
     told = (
-        colocated(model.exposures, "id_usuario", model.hot_users)
+        model.by_user(model.exposures)
         .groupBy(*EXPOSURE.primary_key)
         .agg(*named(notified=f"min({_NOTIFIED}) FILTER (WHERE {_NOTIFIED} <= {day})"))
         .groupBy(_BREACH, "id_usuario")

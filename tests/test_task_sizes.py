@@ -98,3 +98,8 @@ def test_users_are_summarized_in_tasks_of_a_steady_size(spark, folder, tasks):
     plan = checked_plan(spark, folder, "user_exposure_summary")
     assert fixed_tasks(plan, "id_usuario") == {tasks}
     assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_deadlines_are_checked_in_tasks_of_a_steady_size(spark, folder, tasks):
+    plan = checked_plan(spark, folder, "missed_notification_deadlines")
+    assert fixed_tasks(plan, "id_usuario") == {tasks}

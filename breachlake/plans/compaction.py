@@ -9,6 +9,7 @@ from breachlake.functions.expressions import named
 from breachlake.model import Model
 from breachlake.operators.frames import literal_table
 from breachlake.operators.joins import estimated_bytes
+from breachlake.operators.skew import grouped
 from breachlake.plans.layouts import BY_USER, arranged
 from breachlake.schema import EXPOSURE, KEYED_TABLES, TABLES, Table
 from breachlake.session import concurrently
@@ -56,10 +57,11 @@ def _audit(table: Table, before: Model, after: Model) -> tuple:
     """A row of ``AUDIT_SCHEMA``; raises if the table's rows differ."""
     old, new = before[table], after[table]
     ids = (f"CAST(nvl({c}, 0) AS decimal(20, 0))" for c in table.columns if c.startswith("id_"))
+    both = old.selectExpr(*table.columns, "false AS is_new").union(
+        new.selectExpr(*table.columns, "true")
+    )
     totals = (
-        old.selectExpr(*table.columns, "false AS is_new")
-        .union(new.selectExpr(*table.columns, "true"))
-        .groupBy(*table.columns)
+        grouped(both, table.columns)
         .agg(*named(antes="count_if(NOT is_new)", despues="count_if(is_new)"))
         .selectExpr(
             "nvl(sum(antes), 0)",

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from breachlake.functions.expressions import named
 from breachlake.model import Model
 from breachlake.operators.frames import repeat_rows, union_all
-from breachlake.operators.joins import as_lookup
+from breachlake.operators.joins import as_lookup, is_small, possibly_matching
+from breachlake.operators.skew import grouped
 from breachlake.schema import EXPOSURE, KEYED_TABLES, Table
 from breachlake.scratch import Scratch
 from breachlake.session import concurrently
@@ -110,8 +111,10 @@ def _repeats(sound: DataFrame, table: Table, scratch: Scratch) -> DataFrame:
     values = sound.selectExpr(
         "row_id", f"{table.id} AS id", f"stack({len(unique)}, {cells}) AS (columna, valor)"
     )
-    shared = values.groupBy(*_VALUE).count().where("count > 1").drop("count")
-    contested = undecided = scratch.materialize(values.join(as_lookup(shared, scratch), _VALUE))
+    shared = as_lookup(grouped(values, _VALUE).count().where("count > 1").drop("count"), scratch)
+    if not is_small(shared):
+        values = possibly_matching(values, shared, _VALUE)
+    contested = undecided = scratch.materialize(values.join(shared, _VALUE))
     held = [contested.limit(0)]
     while not undecided.isEmpty():
         accepted = scratch.materialize(_sure_to_be_accepted(undecided, scratch))

@@ -7,10 +7,12 @@ import pytest
 
 from breachlake import Model, specifications
 from breachlake.operators import skew
+from breachlake.quality import enforcement
+from breachlake.schema import USER
 from breachlake.scratch import Scratch
 from breachlake.session import overridden
 from tests.samples import UNKNOWN, breach, exposure, user
-from tests.support import BROADCAST_LIMIT, JOBS, bag, final_plan, run_sql
+from tests.support import BROADCAST_LIMIT, JOBS, bag, final_plan, rows_of, run_sql
 
 ROWS_PER_TASK = 12
 
@@ -103,3 +105,19 @@ def test_users_are_summarized_in_tasks_of_a_steady_size(spark, folder, tasks):
 def test_deadlines_are_checked_in_tasks_of_a_steady_size(spark, folder, tasks):
     plan = checked_plan(spark, folder, "missed_notification_deadlines")
     assert fixed_tasks(plan, "id_usuario") == {tasks}
+
+
+def test_unique_values_are_enforced_in_tasks_of_a_steady_size(
+    model_of, tasks, scratch, written_plans
+):
+    sound = [user(n) for n in range(1, 3 * tasks)]
+    rival = user(3 * tasks, code=sound[0][1])
+    accepted, refused = enforcement.enforce_table(model_of(usuario=[rival, *sound]), USER, scratch)
+    assert sorted(rows_of(accepted)) == sound
+    assert rows_of(refused) == [(*rival, "repetida:codigo_usuario")]
+    assert fixed_tasks("".join(written_plans), "columna") == {tasks}
+
+
+def test_a_hot_value_is_counted_before_it_is_shuffled(spark, tasks):
+    rows = spark.range(tasks * ROWS_PER_TASK).selectExpr("least(id, 5) AS valor")
+    assert not fixed_tasks(final_plan(skew.grouped(rows, ["valor"]).count()), "valor")

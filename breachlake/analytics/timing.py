@@ -8,7 +8,7 @@ from breachlake.functions.expressions import named, sql_date
 from breachlake.model import Model
 from breachlake.operators.joins import as_lookup
 from breachlake.operators.quantiles import discrete_quantiles
-from breachlake.operators.skew import split_hot
+from breachlake.operators.skew import colocated, split_hot
 from breachlake.schema import EXPOSURE
 
 _BREACH = "id_brecha_seguridad"
@@ -85,14 +85,15 @@ def missed_deadlines(model: Model, deadline_days: int, as_of: date | None) -> Da
 
 def earlier_exposure(model: Model) -> DataFrame:
     """Per breach: its users, those hit on an earlier day, and those losing a new data type."""
-    rows = model.exposures.join(model.breaches, _BREACH).selectExpr(
+    days = model.breaches.select(_BREACH, "fecha_deteccion_brecha")
+    rows = model.with_parent(model.exposures, days, _BREACH).selectExpr(
         _BREACH,
         "id_usuario",
         "id_tipo_dato_expuesto AS type_id",
         "fecha_deteccion_brecha AS detected",
     )
     return (
-        _with_first_days(rows, model.hot_users)
+        _with_first_days(model, rows)
         .groupBy(_BREACH, "id_usuario")
         .agg(
             *named(
@@ -113,19 +114,19 @@ def earlier_exposure(model: Model) -> DataFrame:
     )
 
 
-def _with_first_days(rows: DataFrame, hot_users: list) -> DataFrame:
+def _with_first_days(model: Model, rows: DataFrame) -> DataFrame:
     """Add the first day of each row's user and of that user's data type.
 
     Windows need one shuffle; users too large for a task are aggregated and joined back instead.
     """
-    ordinary, hot = split_hot(rows, "id_usuario", hot_users)
+    ordinary, hot = split_hot(rows, "id_usuario", model.hot_users)
     of_user = "OVER (PARTITION BY id_usuario) AS first_day"
-    result = ordinary.repartition("id_usuario").selectExpr(
+    result = colocated(ordinary, "id_usuario", [], model.exposure_tasks).selectExpr(
         "*",
         "min(detected) OVER (PARTITION BY id_usuario, type_id) AS first_day_of_type",
         f"min(detected) {of_user}",
     )
-    if not hot_users:
+    if not model.hot_users:
         return result
     firsts = (
         hot.groupBy("id_usuario", "type_id")

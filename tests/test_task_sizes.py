@@ -121,3 +121,8 @@ def test_unique_values_are_enforced_in_tasks_of_a_steady_size(
 def test_a_hot_value_is_counted_before_it_is_shuffled(spark, tasks):
     rows = spark.range(tasks * ROWS_PER_TASK).selectExpr("least(id, 5) AS valor")
     assert not fixed_tasks(final_plan(skew.grouped(rows, ["valor"]).count()), "valor")
+
+
+def test_repeat_victims_are_found_in_tasks_of_a_steady_size(spark, folder, tasks):
+    plan = checked_plan(spark, folder, "repeat_victims")
+    assert fixed_tasks(plan, "id_usuario") == fixed_tasks(plan, "id_brecha_seguridad") == {tasks}

@@ -57,7 +57,7 @@ def overlapping_breaches(model: Model, threshold: float) -> DataFrame:
     ratio = Fraction(str(threshold))
     codes = model.breaches.select(_BREACH, "codigo_brecha")
     return (
-        similar_sets(members, ratio, model.hot_users, Scratch(model.spark))
+        similar_sets(members, ratio, model.hot_users, Scratch(model.spark), model.exposure_tasks)
         .join(codes.toDF("a", "code_a"), "a")
         .join(codes.toDF("b", "code_b"), "b")
         .selectExpr(

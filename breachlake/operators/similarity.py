@@ -13,7 +13,11 @@ _TIERS_PER_RARITY = 256
 
 
 def similar_sets(
-    members: DataFrame, threshold: Fraction, hot_members: list, scratch: Scratch
+    members: DataFrame,
+    threshold: Fraction,
+    hot_members: list,
+    scratch: Scratch,
+    tasks: int | None = None,
 ) -> DataFrame:
     """All pairs ``a``, ``b`` of sets whose Jaccard ``similarity`` reaches ``threshold``.
 
@@ -24,7 +28,7 @@ def similar_sets(
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    tiered = scratch.materialize(_tiered_by_rarity(members, hot_members))
+    tiered = scratch.materialize(_tiered_by_rarity(members, hot_members, tasks))
     cuts = as_lookup(_cuts(tiered, threshold), scratch)
     shared = scratch.materialize(tiered.where("is_shared").join(cuts, "set_id"))
 
@@ -60,9 +64,9 @@ def similar_sets(
     )
 
 
-def _tiered_by_rarity(members: DataFrame, hot_members: list) -> DataFrame:
+def _tiered_by_rarity(members: DataFrame, hot_members: list, tasks: int | None) -> DataFrame:
     """The distinct members with a ``tier``, lower for rarer ones, and ``is_shared``."""
-    distinct = colocated(members, "member", hot_members).distinct()
+    distinct = colocated(members, "member", hot_members, tasks).distinct()
     rarity = "floor(4 * log2(holders))"
     return with_group_totals(distinct, "member", hot_members, holders="count(*)").selectExpr(
         "set_id",

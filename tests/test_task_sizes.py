@@ -126,3 +126,14 @@ def test_a_hot_value_is_counted_before_it_is_shuffled(spark, tasks):
 def test_repeat_victims_are_found_in_tasks_of_a_steady_size(spark, folder, tasks):
     plan = checked_plan(spark, folder, "repeat_victims")
     assert fixed_tasks(plan, "id_usuario") == fixed_tasks(plan, "id_brecha_seguridad") == {tasks}
+
+
+def test_notification_dates_are_counted_in_tasks_of_a_steady_size(spark, folder, tasks):
+    assert fixed_tasks(checked_plan(spark, folder, "multi_date_pairs"), "id_usuario") == {tasks}
+
+
+def test_victims_are_ranked_by_rarity_in_tasks_of_a_steady_size(
+    spark, folder, tasks, written_plans
+):
+    JOBS["approx_similar_breaches"](spark, folder)
+    assert fixed_tasks("".join(written_plans), "member") == {tasks}

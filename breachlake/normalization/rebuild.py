@@ -23,11 +23,12 @@ def typed_sheet(model: Model) -> DataFrame:
 
     The organization is the exposure's own. Catalog names are joined last, to keep shuffles narrow.
     """
-    entities = (ORGANIZATION, BREACH, USER, DATA_TYPE)
+    entities = (ORGANIZATION, BREACH, USER)
     rows = model.exposures
     for table in entities:
-        rows = rows.join(_renamed(model, table, [ORGANIZATION]), table.id)
-    for table in entities:
+        rows = model.with_parent(rows, _renamed(model, table, [ORGANIZATION]), table.id)
+    rows = rows.join(_renamed(model, DATA_TYPE, ()), DATA_TYPE.id)
+    for table in (*entities, DATA_TYPE):
         rows = _name_parents(rows, model, table, [ORGANIZATION], "inner")
     return rows.select(*sheet.COLUMNS)
 
@@ -43,7 +44,7 @@ def normalization_losses(rows: DataFrame) -> DataFrame:
     checked = scratch.materialize(sheet.with_fault(rows))
     valid = sheet.converted(checked.where("motivo IS NULL"))
     entities = Entities(valid, None, scratch)
-    exposures = new_exposures(judge_claims(valid, entities))
+    exposures = scratch.materialize(new_exposures(judge_claims(valid, entities)))
     model = Model(rows.sparkSession, entities.new_rows).replacing({EXPOSURE: exposures})
 
     values = f"struct({', '.join(c for c in sheet.COLUMNS if c not in sheet.EXPOSURE_KEY)})"

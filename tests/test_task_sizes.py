@@ -137,3 +137,9 @@ def test_victims_are_ranked_by_rarity_in_tasks_of_a_steady_size(
 ):
     JOBS["approx_similar_breaches"](spark, folder)
     assert fixed_tasks("".join(written_plans), "member") == {tasks}
+
+
+def test_the_sheet_is_rebuilt_in_tasks_of_a_steady_size(spark, folder, tasks):
+    plan = checked_plan(spark, folder, "rebuild_sheet")
+    for key in ("id_organizacion", "id_brecha_seguridad", "id_usuario"):
+        assert fixed_tasks(plan, key) == {tasks}

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from breachlake.functions.expressions import named
 from breachlake.model import Model
 from breachlake.operators.frames import literal_table, union_all
-from breachlake.schema import TABLES, Field, Table
+from breachlake.operators.joins import is_small
+from breachlake.operators.skew import grouped
+from breachlake.schema import CATALOGS, TABLES, Field, Table
 
 _UNIQUE_KEYS = [(table, key) for table in TABLES for key in (table.primary_key, *table.unique)]
 _FOREIGN_KEYS = [(table, key) for table in TABLES for key in table.foreign_keys]
@@ -71,11 +73,10 @@ def audit_columns(model: Model) -> DataFrame:
 
 def _key_values(model: Model, table: Table, key: Sequence[str]) -> DataFrame:
     """Each value of a key with its ``filas``; rows with a null in the key are left out."""
-    return (
-        model[table]
-        .dropna(subset=list(key))
-        .groupBy(*key)
-        .agg(*named(filas="count(*)", tabla=f"'{table.name}'", columnas=f"'{','.join(key)}'"))
+    rows = model[table].dropna(subset=list(key))
+    values = rows.groupBy(*key) if table in CATALOGS or is_small(rows) else grouped(rows, key)
+    return values.agg(
+        *named(filas="count(*)", tabla=f"'{table.name}'", columnas=f"'{','.join(key)}'")
     )
 
 

@@ -143,3 +143,11 @@ def test_the_sheet_is_rebuilt_in_tasks_of_a_steady_size(spark, folder, tasks):
     plan = checked_plan(spark, folder, "rebuild_sheet")
     for key in ("id_organizacion", "id_brecha_seguridad", "id_usuario"):
         assert fixed_tasks(plan, key) == {tasks}
+
+
+@pytest.mark.parametrize(
+    ("name", "key"),
+    [("key_violations", "id_brecha_seguridad"), ("foreign_key_violations", "id_usuario")],
+)
+def test_keys_are_audited_in_tasks_of_a_steady_size(spark, folder, tasks, name, key):
+    assert max(fixed_tasks(checked_plan(spark, folder, name), key)) == tasks

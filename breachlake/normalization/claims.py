@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from breachlake.functions.expressions import computed, named
 from breachlake.model import Model
 from breachlake.normalization.entities import Entities
-from breachlake.operators.joins import as_lookup, possibly_matching, within_key_ranges
+from breachlake.operators.joins import as_lookup, is_small, possibly_matching, within_key_ranges
 from breachlake.schema import BREACH, DATA_TYPE, ENTITIES, EXPOSURE, ORGANIZATION, USER
 from breachlake.scratch import Scratch
 from breachlake.sheet import EXPOSURE_KEY
@@ -69,14 +69,17 @@ def refuse_stored(claims: DataFrame, stored: Model, scratch: Scratch) -> DataFra
     Only a claim on a stored breach, user and data type can be one. The exposure scan skips what
     lies outside those users' ranges, and of the rest only likely matches are shuffled.
     """
-    suspects = claims.where(f"motivo IS NULL AND NOT ({' OR '.join(_NOVELTY)})").select(*_ID_KEY)
+    is_suspect = f"(motivo IS NULL AND NOT ({' OR '.join(_NOVELTY)}))"
+    suspects = claims.where(is_suspect).select(*_ID_KEY)
     nearby = within_key_ranges(stored.exposures.select(*_ID_KEY), suspects, USER.id)
     found = possibly_matching(nearby, suspects, _ID_KEY).distinct().join(suspects, _ID_KEY, "semi")
     marked = scratch.materialize(found.selectExpr("*", f"'{ALREADY_STORED}' AS refusal"))
     return (
-        claims.join(marked, _ID_KEY, "left")
-        .withColumns(computed(motivo="coalesce(motivo, refusal)"))
+        claims.where(is_suspect)
+        .join(marked, _ID_KEY, "left")
+        .withColumns(computed(motivo="refusal"))
         .drop("refusal")
+        .unionByName(claims.where(f"{is_suspect} IS NOT TRUE"))
     )
 
 
@@ -95,14 +98,20 @@ def new_exposures(claims: DataFrame) -> DataFrame:
 def rejected_rows(checked: DataFrame, claims: DataFrame, scratch: Scratch) -> DataFrame:
     """Every row of ``sheet.with_fault`` that becomes no exposure, with its text and the reason.
 
-    Only refused or repeated claims are joined back, and in a sound delivery those are few.
+    Only refused or repeated claims are joined back, and in a sound delivery those are few. If they
+    are too many to broadcast, valid rows that cannot be theirs are dropped before the shuffle.
     """
     doubtful = claims.where("motivo IS NOT NULL OR filas > 1").select(
         *_CLAIM_KEY, *named(first_row="id_fila", refusal="motivo", foreign_column="columna")
     )
+    doubtful = as_lookup(doubtful, scratch)
+    candidates = checked
+    if not is_small(doubtful):
+        suspects = possibly_matching(checked.where("motivo IS NULL"), doubtful, _CLAIM_KEY)
+        candidates = checked.where("motivo IS NOT NULL").unionByName(suspects)
     repeated = f"if(id_fila > first_row, '{REPEATED}', NULL)"
     return (
-        checked.join(as_lookup(doubtful, scratch), _CLAIM_KEY, "left")
+        candidates.join(doubtful, _CLAIM_KEY, "left")
         .withColumns(
             computed(
                 motivo=f"coalesce(motivo, refusal, {repeated})",

@@ -1,7 +1,22 @@
 """The filters that keep a merge from handling rows it has no use for. All rows are made up."""
 
+from breachlake import Model, sheet
+from breachlake.loading import loads
+from breachlake.normalization import claims
 from breachlake.operators.frames import literal_table
 from breachlake.operators.joins import within_key_ranges
+from breachlake.plans.evidence import plan_nodes
+from breachlake.session import overridden
+from tests.samples import sheet_rows, sheet_values
+from tests.support import BROADCAST_LIMIT
+
+
+def largest_shuffle(frame) -> int:
+    """The most rows that one shuffle of a query moves."""
+    frame.collect()
+    nodes = plan_nodes(frame._jdf.queryExecution().executedPlan())
+    shuffles = [node.metrics() for name, node in nodes if name == "Exchange"]
+    return max(metrics.apply("shuffleRecordsWritten").value() for metrics in shuffles)
 
 
 def test_keys_that_lie_everywhere_are_tested_as_one_range(spark):
@@ -16,3 +31,19 @@ def test_scattered_keys_keep_a_range_each(spark):
     keys = literal_table(spark, "id bigint", [(key,) for key in [*wanted, None]])
     kept = within_key_ranges(spark.range(-30_000, 30_000), keys, "id")
     assert sorted(row.id for row in kept.collect()) == wanted
+
+
+def test_sound_new_rows_are_not_shuffled_to_find_the_rejected(spark, store, scratch):
+    loads.merge_sheet(store, literal_table(spark, sheet.SCHEMA, sheet_rows([sheet_values(1, 1)])))
+    delivered = [sheet_values(1, number) for number in range(1, 101)]
+    delivered += [sheet_values(1, 2), sheet_values(1, 2, fecha_deteccion="ayer")]
+    rows = literal_table(spark, sheet.SCHEMA, sheet_rows(delivered))
+    checked = scratch.materialize(sheet.with_fault(rows))
+    valid = sheet.converted(checked.where("motivo IS NULL"))
+    with overridden(spark, {BROADCAST_LIMIT: "-1"}):
+        judged = claims.claims_of(valid, Model.from_store(store), scratch)
+        rejected = claims.rejected_rows(checked, judged, scratch)
+        assert (largest_shuffle(judged), largest_shuffle(rejected)) == (1, 4)
+        assert judged.count() == 100
+        reasons = [row.motivo for row in sorted(rejected.collect())]
+    assert reasons == [claims.ALREADY_STORED, claims.REPEATED, "sin_forma"]
